@@ -1,7 +1,418 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return; tests compare the jobs with it."""
+"""Reference SQL (DuckDB dialect) stating what the jobs return, written independently of the Spark code.
+
+Each query is a chain of named common table expressions over the warehouse
+tables, registered as views under their own names. The parameters are the
+jobs' defaults (``hourglass.jobs.DEFAULTS``). Tests run both and compare.
+"""
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
+# Window of the start/end jobs, run date of the daily jobs and closed month.
+WINDOW_START = "2026-10-01"
+WINDOW_END = "2026-11-01"
+AS_OF = "2026-10-15"
+MONTH = "2026-10-01"
+
+# Java's Unicode White_Space set, spelled for RE2.
+_WS = r"[\s\x{0B}\x{85}\pZ]"
+
+
+def minutes_sql(s: str, e: str) -> str:
+    """Minute boundaries crossed from ``s`` to ``e``."""
+    return f"date_diff('minute', date_trunc('minute', {s}), date_trunc('minute', {e}))"
+
+
+def clean_sql(x: str) -> str:
+    """Display clinic name of a raw office or location string."""
+    no_prefix = f"regexp_replace({x}, '^(?i)ORGANIZATION[:_]{_WS}*', '')"
+    stripped = f"regexp_replace({no_prefix}, '^{_WS}+|{_WS}+$', '', 'g')"
+    removed = f"replace(replace({stripped}, ' Clinic', ''), ' Clin', '')"
+    return f"regexp_replace({removed}, '{_WS}+$', '')"
+
+
+def _window(start: str, end: str) -> str:
+    return f"end_ts >= TIMESTAMP '{start}' AND end_ts < TIMESTAMP '{end}'"
+
+
+def _ctes(start: str, end: str) -> dict[str, str]:
+    m = minutes_sql("start_ts", "end_ts")
+    ledger_order = ", ".join(
+        f"{c} ASC NULLS FIRST"
+        for c in (
+            "client_name",
+            "provider_last",
+            "provider_first",
+            "supervisor_last",
+            "supervisor_first",
+            "direct_location",
+            "supervisor_location",
+        )
+    )
+
+    def first(c: str) -> str:
+        return f"first({c} ORDER BY {ledger_order}) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+    return {
+        "cur": """
+            SELECT entry_id, client_id, provider_id, service_code_id, start_ts, end_ts, location, updated_at, note
+            FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY updated_at DESC) AS rn
+                  FROM billing_entries) WHERE rn = 1""",
+        "codes": """
+            SELECT service_code_id, service_code,
+                   coalesce(service_code ILIKE '%BACB%Supervision%Meeting%client%'
+                            OR service_code ILIKE '%VA%Medicaid%Supervision%client%', false) AS is_bacb,
+                   CASE WHEN lower(rtrim(service_code, ' ')) = '97153' THEN 'direct'
+                        WHEN lower(rtrim(service_code, ' ')) IN ('97155', 'non-billable: pm admin', 'pds | bcba')
+                        THEN 'supervision' END AS role
+            FROM service_codes""",
+        "base": f"""
+            SELECT c.entry_id, c.client_id, r.client_name, r.office, c.provider_id, c.service_code_id,
+                   k.service_code, k.role, c.start_ts, c.end_ts, coalesce(c.location, '(Unknown)') AS location
+            FROM cur c JOIN codes k ON c.service_code_id = k.service_code_id
+                       JOIN client_roster r ON c.client_id = r.client_id
+            WHERE c.{_window(start, end)} AND k.role IS NOT NULL""",
+        "pairs": f"""
+            SELECT d.entry_id AS direct_entry_id, s.entry_id AS supervision_entry_id, d.client_id,
+                   d.client_name, d.office, d.provider_id AS direct_provider_id, s.provider_id AS supervisor_id,
+                   d.location AS direct_location, s.location AS supervisor_location,
+                   {minutes_sql('greatest(d.start_ts, s.start_ts)', 'least(d.end_ts, s.end_ts)')} AS overlap_minutes
+            FROM base d JOIN base s
+              ON d.client_id = s.client_id AND d.start_ts < s.end_ts AND s.start_ts < d.end_ts
+            WHERE d.role = 'direct' AND s.role = 'supervision'""",
+        "ohp": """
+            SELECT client_id, client_name, office, direct_provider_id, supervisor_id, direct_location,
+                   supervisor_location, CAST(round(sum(overlap_minutes)::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS overlap_hours
+            FROM pairs WHERE overlap_minutes > 0
+            GROUP BY client_id, client_name, office, direct_provider_id, supervisor_id, direct_location, supervisor_location""",
+        "cand": "SELECT DISTINCT provider_id FROM base WHERE role = 'direct'",
+        "elig_all": """
+            SELECT cand.provider_id,
+                   CASE WHEN count(e.employee_id) = 0 THEN 1
+                        ELSE count(e.employee_id) FILTER (WHERE e.position IS NULL OR lower(rtrim(e.position, ' '))
+                             NOT IN ('bcba', 'board certified behavior analyst')) END AS weight
+            FROM cand LEFT JOIN contacts p ON p.contact_id = cand.provider_id
+                      LEFT JOIN employees e ON lower(rtrim(e.first_name, ' ')) = lower(rtrim(p.first_name, ' '))
+                                           AND lower(rtrim(e.last_name, ' ')) = lower(rtrim(p.last_name, ' '))
+            GROUP BY cand.provider_id""",
+        "eligible": "SELECT provider_id, CAST(weight AS BIGINT) AS weight FROM elig_all WHERE weight > 0",
+        "dd": """SELECT DISTINCT client_id, client_name, office, provider_id, start_ts, end_ts, location
+                 FROM base WHERE role = 'direct'""",
+        "dtot": f"""
+            SELECT dd.client_id, dd.client_name, dd.office, dd.provider_id, dd.location,
+                   CAST(sum({m} * el.weight) AS BIGINT) AS total_minutes,
+                   CAST(sum({m} * el.weight) AS DOUBLE) / 60 AS total_hours
+            FROM dd JOIN eligible el ON dd.provider_id IS NOT DISTINCT FROM el.provider_id
+            GROUP BY dd.client_id, dd.client_name, dd.office, dd.provider_id, dd.location""",
+        "stot": f"""
+            SELECT client_id, client_name, office, provider_id AS supervisor_id, location,
+                   CAST(sum({m}) AS BIGINT) AS total_minutes, CAST(sum({m}) AS DOUBLE) / 60 AS total_hours
+            FROM base WHERE role = 'supervision'
+            GROUP BY client_id, client_name, office, provider_id, location""",
+        "obd": """SELECT client_id, direct_provider_id, direct_location, sum(overlap_hours) AS ov
+                  FROM ohp GROUP BY client_id, direct_provider_id, direct_location""",
+        "donly": """
+            SELECT t.client_id, t.client_name, t.office, t.provider_id, t.location,
+                   CAST(round(t.total_minutes::DOUBLE / 60 - coalesce(o.ov, 0)::DOUBLE, 2) AS DECIMAL(10,2)) AS direct_only_hours
+            FROM dtot t LEFT JOIN obd o ON o.client_id = t.client_id AND o.direct_provider_id = t.provider_id
+                                       AND o.direct_location = t.location""",
+        "obs": """SELECT client_id, supervisor_id, supervisor_location, sum(overlap_hours) AS ov
+                  FROM ohp GROUP BY client_id, supervisor_id, supervisor_location""",
+        "sonly": """
+            SELECT t.client_id, t.client_name, t.office, t.supervisor_id, t.location,
+                   CAST(round(t.total_minutes::DOUBLE / 60 - coalesce(o.ov, 0)::DOUBLE, 2) AS DECIMAL(10,2)) AS supervision_only_hours
+            FROM stot t LEFT JOIN obs o ON o.client_id = t.client_id AND o.supervisor_id = t.supervisor_id
+                                       AND o.supervisor_location = t.location
+            WHERE t.total_minutes::DOUBLE / 60 - coalesce(o.ov, 0)::DOUBLE > 0""",
+        "ledger": """
+            SELECT d.client_id, d.client_name, d.office, d.provider_id, p.first_name AS provider_first,
+                   p.last_name AS provider_last, d.location AS direct_location, d.direct_only_hours AS direct_hours,
+                   CAST(0 AS DECIMAL(10,2)) AS supervision_hours, NULL::VARCHAR AS supervisor_first,
+                   NULL::VARCHAR AS supervisor_last, NULL::VARCHAR AS supervisor_location,
+                   'Direct (no supervision overlap)' AS row_type
+            FROM donly d LEFT JOIN contacts p ON p.contact_id = d.provider_id
+            WHERE d.direct_only_hours > 0
+            UNION ALL
+            SELECT o.client_id, o.client_name, o.office, o.direct_provider_id, p.first_name, p.last_name,
+                   o.direct_location, o.overlap_hours, o.overlap_hours, s.first_name, s.last_name,
+                   o.supervisor_location, 'Direct overlapped with supervision'
+            FROM ohp o LEFT JOIN contacts p ON p.contact_id = o.direct_provider_id
+                       LEFT JOIN contacts s ON s.contact_id = o.supervisor_id
+            WHERE o.overlap_hours > 0
+              AND EXISTS (SELECT 1 FROM eligible e WHERE e.provider_id IS NOT DISTINCT FROM o.direct_provider_id)
+            UNION ALL
+            SELECT so.client_id, so.client_name, so.office, NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR,
+                   NULL::VARCHAR, CAST(0 AS DECIMAL(10,2)), so.supervision_only_hours, s.first_name, s.last_name,
+                   so.location, 'Supervision without direct overlap'
+            FROM sonly so LEFT JOIN contacts s ON s.contact_id = so.supervisor_id
+            WHERE so.supervision_only_hours > 0""",
+        "bacb": f"""
+            SELECT c.provider_id, true AS bacb_flag,
+                   CAST(round(sum({minutes_sql('c.start_ts', 'c.end_ts')})::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS bacb_hours
+            FROM cur c JOIN codes k ON c.service_code_id = k.service_code_id
+            WHERE k.is_bacb AND c.provider_id IS NOT NULL AND c.{_window(start, end)}
+            GROUP BY c.provider_id""",
+        "exact": "SELECT DISTINCT * FROM ledger",
+        "keyed": f"""
+            SELECT client_id, {first('client_name')}, office, provider_id, {first('provider_first')},
+                   {first('provider_last')}, direct_location, direct_hours, supervision_hours,
+                   {first('supervisor_first')}, {first('supervisor_last')}, {first('supervisor_location')}, row_type
+            FROM exact WHERE provider_id IS NOT NULL
+            GROUP BY client_id, provider_id, office, direct_hours, supervision_hours, row_type, direct_location
+            UNION ALL
+            SELECT * FROM exact WHERE provider_id IS NULL""",
+        "snames": """SELECT DISTINCT supervisor_first AS f, supervisor_last AS l FROM keyed
+                     WHERE supervisor_first IS NOT NULL AND supervisor_last IS NOT NULL""",
+        "kept": """SELECT * FROM keyed k WHERE NOT EXISTS
+                     (SELECT 1 FROM snames s WHERE s.f = k.provider_first AND s.l = k.provider_last)""",
+        "collapsed": """
+            SELECT provider_id, office, client_id, direct_location, max(direct_hours) AS direct_hours,
+                   CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS supervision_hours
+            FROM kept WHERE row_type = 'Direct overlapped with supervision' AND provider_id IS NOT NULL
+              AND office IS NOT NULL AND client_id IS NOT NULL AND direct_location IS NOT NULL
+            GROUP BY provider_id, office, client_id, direct_location""",
+        "rollup": """
+            SELECT provider_id, office, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
+                   CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS supervision_hours,
+                   first(direct_location ORDER BY src, client_id ASC NULLS LAST, oh ASC NULLS LAST,
+                         direct_location ASC NULLS LAST) FILTER (WHERE direct_location IS NOT NULL) AS location
+            FROM (SELECT 0 AS src, provider_id, office, client_id, direct_location, direct_hours,
+                         supervision_hours, NULL::DECIMAL(20,2) AS oh FROM collapsed
+                  UNION ALL
+                  SELECT 1, provider_id, office, client_id, direct_location, direct_hours, supervision_hours,
+                         direct_hours FROM kept WHERE row_type = 'Direct (no supervision overlap)')
+            WHERE provider_id IS NOT NULL AND office IS NOT NULL
+            GROUP BY provider_id, office""",
+        "lab": f"""
+            SELECT *, coalesce(contains(lower(office_clinic), 'diagnostics'), false)
+                      AND cleaned_location IS NOT NULL AS relabelled
+            FROM (SELECT r.*, {clean_sql('office')} AS office_clinic,
+                         CASE WHEN {clean_sql('location')} IN ('', 'nan') THEN NULL
+                              ELSE {clean_sql('location')} END AS cleaned_location
+                  FROM rollup r)""",
+        "pnames": """SELECT provider_id, max(provider_first || ' ' || provider_last) AS provider_name
+                     FROM ledger WHERE provider_id IS NOT NULL GROUP BY provider_id""",
+        "summary": """
+            SELECT CASE WHEN relabelled THEN cleaned_location ELSE office_clinic END AS clinic, l.provider_id,
+                   n.provider_name, l.direct_hours, l.supervision_hours
+            FROM lab l LEFT JOIN pnames n ON n.provider_id = l.provider_id""",
+        "report": """
+            SELECT s.clinic, s.provider_id, s.provider_name, s.direct_hours, s.supervision_hours,
+                   CASE WHEN b.provider_id IS NOT NULL THEN 'Yes' ELSE 'No' END AS bacb_occurred,
+                   CAST(coalesce(b.bacb_hours, 0) AS DECIMAL(10,2)) AS bacb_hours,
+                   CAST(s.supervision_hours + coalesce(b.bacb_hours, 0) AS DECIMAL(20,2)) AS total_supervision_hours,
+                   CASE WHEN s.direct_hours = 0 THEN NULL
+                        ELSE round_even(100 * CAST(s.supervision_hours + coalesce(b.bacb_hours, 0) AS DOUBLE)
+                                        / CAST(s.direct_hours AS DOUBLE), 2) END AS supervision_percent
+            FROM summary s LEFT JOIN bacb b ON b.provider_id = s.provider_id""",
+    }
+
+
+_ORDER = [
+    "cur", "codes", "base", "pairs", "ohp", "cand", "elig_all", "eligible", "dd", "dtot", "stot", "obd",
+    "donly", "obs", "sonly", "ledger", "bacb", "exact", "keyed", "snames", "kept", "collapsed", "rollup",
+    "lab", "pnames", "summary", "report",
+]
+
+
+def _with(final: str, start: str = WINDOW_START, end: str = WINDOW_END, extra: dict[str, str] | None = None) -> str:
+    ctes = _ctes(start, end)
+    body = ",\n".join(f"{name} AS ({ctes[name]})" for name in _ORDER)
+    if extra:
+        body += ",\n" + ",\n".join(f"{k} AS ({v})" for k, v in extra.items())
+    return f"WITH {body}\n{final}"
+
+
+def _band(p: str) -> str:
+    return (
+        f"CASE WHEN {p} <= 5 THEN 'red' WHEN {p} >= 10 THEN 'green' WHEN {p} IS NOT NULL THEN 'yellow' END"
+    )
+
+
+def _daily(as_of: str, start: str | None = None) -> str:
+    """The daily report's rows for run date ``as_of``."""
+    d = date.fromisoformat(as_of)
+    if start is None:
+        ws, we = d.replace(day=1).isoformat(), d.isoformat()
+    else:
+        ws, we = start, (d + timedelta(days=1)).isoformat()
+    return _with(
+        f"""SELECT DATE '{as_of}' AS run_date, clinic, provider_id, provider_name, direct_hours, supervision_hours,
+                   bacb_occurred, bacb_hours, total_supervision_hours, supervision_percent,
+                   {_band('supervision_percent')} AS status_band,
+                   CAST(row_number() OVER (PARTITION BY clinic ORDER BY supervision_percent ASC NULLS LAST,
+                        provider_id ASC, direct_hours ASC) AS INTEGER) AS rank_in_clinic
+            FROM report""",
+        ws,
+        we,
+    )
+
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """DuckDB SQL per job name, for the jobs whose whole result it can state."""
+    d_as_of = date.fromisoformat(AS_OF)
+    mtd_start = d_as_of.replace(day=1).isoformat()
+    month = date.fromisoformat(MONTH)
+    next_month = (month + timedelta(days=32)).replace(day=1)
+    last_day = (next_month - timedelta(days=1)).isoformat()
+    m = minutes_sql("start_ts", "end_ts")
+    q = {
+        "billing_current_versions": _with("SELECT * FROM cur"),
+        "session_minutes": _with(
+            f"""SELECT entry_id, CAST({m} AS BIGINT) AS minutes,
+                       CAST(round({m}::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS hours
+                FROM cur WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL"""
+        ),
+        "month_to_date_entries": _with(
+            f"""SELECT entry_id, end_ts, DATE '{mtd_start}' AS window_start, DATE '{AS_OF}' AS window_end
+                FROM cur WHERE {_window(mtd_start, AS_OF)}"""
+        ),
+        "bacb_code_matches": _with("SELECT service_code_id, service_code, is_bacb, role FROM codes"),
+        "window_base_rows": _with("SELECT * FROM base"),
+        "direct_supervision_overlap_pairs": _with(
+            """SELECT direct_entry_id, supervision_entry_id, client_id, direct_provider_id, supervisor_id,
+                      direct_location, supervisor_location, CAST(overlap_minutes AS BIGINT) AS overlap_minutes FROM pairs"""
+        ),
+        "overlap_hours_by_pair": _with("SELECT * FROM ohp"),
+        "eligible_direct_providers": _with("SELECT * FROM eligible"),
+        "direct_hours_totals": _with("SELECT * FROM dtot"),
+        "supervision_hours_totals": _with("SELECT * FROM stot"),
+        "direct_only_hours": _with("SELECT * FROM donly"),
+        "supervision_only_hours": _with("SELECT * FROM sonly"),
+        "supervision_ledger": _with("SELECT * FROM ledger"),
+        "bacb_supervision_hours": _with("SELECT * FROM bacb"),
+        "ledger_exact_dedup": _with("SELECT *, count(*) AS copies FROM ledger GROUP BY ALL"),
+        "ledger_keyed_dedup": _with("SELECT * FROM keyed"),
+        "supervisor_name_exclusion": _with("SELECT * FROM kept"),
+        "overlap_collapse": _with("SELECT * FROM collapsed"),
+        "provider_office_rollup": _with("SELECT * FROM rollup"),
+        "provider_display_names": _with("SELECT * FROM pnames"),
+        "provider_supervision_summary": _with("SELECT * FROM summary"),
+        "supervision_compliance_report": _with("SELECT * FROM report"),
+        "high_direct_hours_outliers": _with("SELECT * FROM summary WHERE direct_hours > 200"),
+        "diagnostics_relabelled_rows": _with(
+            """SELECT provider_id, office, cleaned_location,
+                      CASE WHEN relabelled THEN cleaned_location ELSE office_clinic END AS clinic, relabelled
+               FROM lab WHERE coalesce(contains(lower(office_clinic), 'diagnostics'), false)"""
+        ),
+        "supervision_percent_bands": _with(
+            f"""SELECT clinic, provider_id, supervision_percent, bacb_occurred,
+                       {_band('supervision_percent')} AS status_band,
+                       CASE WHEN bacb_occurred = 'Yes' THEN 'green' ELSE 'red' END AS bacb_band
+                FROM report"""
+        ),
+        "clinic_sheet_key": _with(
+            """SELECT clinic, clinic_key, count(*) OVER (PARTITION BY clinic_key) > 1 AS collides
+               FROM (SELECT clinic, translate(substr(clinic, 1, 31), '/\\?*[]:', '_______') AS clinic_key
+                     FROM (SELECT DISTINCT clinic FROM report WHERE clinic IS NOT NULL))"""
+        ),
+        "bacb_only_providers": _with(
+            """SELECT b.provider_id, c.first_name || ' ' || c.last_name AS provider_name, b.bacb_hours
+               FROM bacb b LEFT JOIN contacts c ON c.contact_id = b.provider_id
+               WHERE b.provider_id NOT IN (SELECT provider_id FROM report WHERE provider_id IS NOT NULL)"""
+        ),
+        "provider_caseload": _with(
+            f"""SELECT provider_id, count(DISTINCT client_id) AS clients, count(*) AS sessions,
+                       CAST(sum({m}) AS BIGINT) AS direct_minutes
+                FROM base WHERE role = 'direct' AND provider_id IS NOT NULL GROUP BY provider_id"""
+        ),
+        "daily_hours_by_clinic": _with(
+            f"""SELECT CAST(end_ts AS DATE) AS service_date, {clean_sql('office')} AS clinic,
+                       CAST(coalesce(sum({m}) FILTER (WHERE role = 'direct'), 0) AS BIGINT) AS direct_minutes,
+                       CAST(coalesce(sum({m}) FILTER (WHERE role = 'supervision'), 0) AS BIGINT) AS supervision_minutes,
+                       count(*) AS entries
+                FROM base GROUP BY ALL"""
+        ),
+        "client_supervision_coverage": _with(
+            """SELECT client_id, max(client_name) AS client_name, max(office) AS office,
+                      CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct (no supervision overlap)'), 0) AS DECIMAL(20,2)) AS direct_only_hours,
+                      CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DECIMAL(20,2)) AS overlapped_hours,
+                      CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Supervision without direct overlap'), 0) AS DECIMAL(20,2)) AS supervision_only_hours,
+                      CASE WHEN coalesce(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap'), 0) = 0 THEN NULL
+                           ELSE round_even(100 * CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DOUBLE)
+                                / CAST(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap') AS DOUBLE), 2) END AS supervised_percent
+               FROM ledger GROUP BY client_id"""
+        ),
+        "supervisor_workload": _with(
+            f"""SELECT supervisor_id, clinic,
+                       CAST(coalesce(sum(ov), 0) AS DECIMAL(20,2)) AS overlapped_hours,
+                       CAST(coalesce(sum(un), 0) AS DECIMAL(20,2)) AS unoverlapped_hours,
+                       count(DISTINCT client_id) AS clients, count(DISTINCT tech) AS technicians
+                FROM (SELECT supervisor_id, {clean_sql('office')} AS clinic, overlap_hours AS ov, 0 AS un,
+                             client_id, direct_provider_id AS tech FROM ohp
+                      UNION ALL
+                      SELECT supervisor_id, {clean_sql('office')}, 0, supervision_only_hours, client_id, NULL FROM sonly)
+                GROUP BY supervisor_id, clinic"""
+        ),
+        "plain_ledger_rollup": None,
+        "daily_supervision_report": _daily(AS_OF),
+        "closed_month_report": _daily(last_day, MONTH).replace(f"DATE '{last_day}' AS run_date", f"DATE '{last_day}' AS run_date"),
+        "location_mapping_cleanup": "SELECT DISTINCT * FROM location_mapping WHERE location_id IS NOT NULL AND location_name IS NOT NULL AND clinic_name IS NOT NULL",
+        "clinic_name_cleanup": f"""SELECT office, {clean_sql('office')} AS clinic,
+                                          contains(lower({clean_sql('office')}), 'diagnostics') AS is_diagnostics
+                                   FROM (SELECT DISTINCT office FROM client_roster)""",
+        "orphan_reference_check": _with(
+            """SELECT 'client_id' AS id_column, client_id AS missing_id, count(*) AS entries FROM cur
+               WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client_roster WHERE client_id IS NOT NULL) GROUP BY client_id
+               UNION ALL
+               SELECT 'provider_id', provider_id, count(*) FROM cur
+               WHERE provider_id IS NOT NULL AND provider_id NOT IN (SELECT contact_id FROM contacts WHERE contact_id IS NOT NULL) GROUP BY provider_id
+               UNION ALL
+               SELECT 'service_code_id', service_code_id, count(*) FROM cur
+               WHERE service_code_id IS NOT NULL AND service_code_id NOT IN (SELECT service_code_id FROM service_codes WHERE service_code_id IS NOT NULL) GROUP BY service_code_id"""
+        ),
+        "duplicate_session_report": _with(
+            """SELECT client_id, provider_id, service_code_id, start_ts, end_ts, location, count(*) AS entries,
+                      min(entry_id) AS first_entry_id, list_sort(list(entry_id)) AS entry_ids
+               FROM cur GROUP BY client_id, provider_id, service_code_id, start_ts, end_ts, location HAVING count(*) >= 2"""
+        ),
+        "billing_entry_validation": _with(
+            """SELECT entry_id, updated_at, reasons FROM (
+                 SELECT c.entry_id, c.updated_at, concat_ws(';',
+                   CASE WHEN c.start_ts IS NULL THEN 'null_start' END,
+                   CASE WHEN c.end_ts IS NULL THEN 'null_end' END,
+                   CASE WHEN c.end_ts < c.start_ts THEN 'end_before_start' END,
+                   CASE WHEN c.end_ts = c.start_ts THEN 'zero_length' END,
+                   CASE WHEN c.end_ts - c.start_ts > INTERVAL 24 HOUR THEN 'over_24h' END,
+                   CASE WHEN c.service_code_id IS NULL OR NOT EXISTS (SELECT 1 FROM service_codes k WHERE k.service_code_id = c.service_code_id) THEN 'unknown_code' END,
+                   CASE WHEN c.client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM client_roster r WHERE r.client_id = c.client_id) THEN 'unknown_client' END,
+                   CASE WHEN c.provider_id IS NULL OR NOT EXISTS (SELECT 1 FROM contacts p WHERE p.contact_id = c.provider_id) THEN 'unknown_provider' END
+                 ) AS reasons FROM cur c) WHERE reasons <> ''"""
+        ),
+        "late_entries_after_publish": f"""
+            WITH times AS (SELECT entry_id, max(updated_at) AS latest, min(updated_at) AS first_recorded
+                           FROM billing_entries GROUP BY entry_id),
+                 cur AS (SELECT DISTINCT b.entry_id, b.end_ts, b.updated_at, t.first_recorded
+                         FROM billing_entries b JOIN times t ON t.entry_id = b.entry_id AND b.updated_at = t.latest)
+            SELECT entry_id, end_ts, updated_at, first_recorded,
+                   CASE WHEN first_recorded > TIMESTAMP '{AS_OF} 07:30:00' THEN 'new' ELSE 'corrected' END AS kind
+            FROM cur WHERE {_window(mtd_start, AS_OF)} AND updated_at > TIMESTAMP '{AS_OF} 07:30:00'""",
+        "data_freshness_check": _with(
+            f"""SELECT DATE '{AS_OF}' AS as_of, latest AS latest_service_date,
+                       CASE WHEN latest IS NULL THEN NULL ELSE CAST((SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
+                            WHERE dayofweek(d) NOT IN (0, 6)) AS INTEGER) END AS lag_business_days,
+                       CASE WHEN latest IS NULL THEN true ELSE (SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
+                            WHERE dayofweek(d) NOT IN (0, 6)) > 2 END AS stale,
+                       prev AS rows_previous_day
+                FROM (SELECT max(CAST(end_ts AS DATE)) AS latest,
+                             count(*) FILTER (WHERE CAST(end_ts AS DATE) = DATE '{AS_OF}' - 1) AS prev
+                      FROM cur WHERE end_ts < TIMESTAMP '{AS_OF}')"""
+        ),
+        "employee_position_conflicts": f"""
+            WITH m AS (
+              SELECT p.contact_id, p.first_name, p.last_name, count(e.employee_id) AS matches,
+                     count(e.employee_id) FILTER (WHERE e.position IS NULL OR lower(rtrim(e.position, ' '))
+                        NOT IN ('bcba', 'board certified behavior analyst')) AS passing,
+                     list_sort(list(DISTINCT e.position) FILTER (WHERE e.position IS NOT NULL)) AS positions
+              FROM contacts p LEFT JOIN employees e ON lower(rtrim(e.first_name, ' ')) = lower(rtrim(p.first_name, ' '))
+                                                   AND lower(rtrim(e.last_name, ' ')) = lower(rtrim(p.last_name, ' '))
+              GROUP BY p.contact_id, p.first_name, p.last_name),
+            n AS (SELECT first_name, last_name, count(*) - 1 AS namesakes FROM contacts
+                  WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY first_name, last_name)
+            SELECT m.contact_id, m.first_name, m.last_name, m.matches, m.passing, m.positions,
+                   CAST(coalesce(n.namesakes, 0) AS BIGINT) AS namesakes, (m.passing > 0 OR m.matches = 0) AS eligible
+            FROM m LEFT JOIN n ON n.first_name = m.first_name AND n.last_name = m.last_name
+            WHERE m.matches >= 2 OR coalesce(n.namesakes, 0) >= 1""",
+    }
+    return {k: v for k, v in q.items() if v is not None}
