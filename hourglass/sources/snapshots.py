@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+# Header row, comma separators, double-quote quoting, an empty field meaning null; values keep
+# their outer spaces and may span lines.
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
 
 
 def _dated(df: DataFrame, run_date: date) -> DataFrame:
@@ -59,10 +71,14 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def published_run_dates(spark: SparkSession, root: str) -> DataFrame:
+def published_run_dates(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """The distinct run dates already written under ``root``; empty when nothing was published."""
     try:
-        return spark.read.parquet(root).select("run_date").distinct()
+        if fmt == "csv":
+            written = spark.read.options(**CSV_OPTIONS).csv(root)
+        else:
+            written = spark.read.parquet(root)
+        return written.select("run_date").distinct()
     except Exception as exc:  # an absent folder means nothing was published yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], "run_date date")
@@ -80,21 +96,26 @@ def resume_date(run_dates: DataFrame, as_of: date, lookback_days: int = 7) -> da
 
 
 def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clinic: DataFrame) -> None:
-    """One output per non-null clinic under ``root/run_date=<date>/clinic=<clinic>``, in rank order.
-
-    The run date's folder is replaced whole, so clinics that no longer have
-    rows lose their outputs. Each clinic is written by one task, sorted by rank.
+    """One output per non-null clinic under ``root/run_date=<date>/output=<key>-<hash>``, in rank order.
+
+    The folder name is the clinic's short key plus a hash of the full clinic,
+    so clinics whose keys collide (or an empty clinic name, which a partition
+    value cannot hold) still get separate outputs; the rows keep ``clinic``
+    and ``clinic_key``. The run date's folder is replaced whole, so clinics
+    that no longer have rows lose their outputs. Each clinic is written by one
+    task, sorted by rank.
     """
     rows = (
         daily.where(F.col("clinic").isNotNull())
         .join(key_of_clinic.select("clinic", "clinic_key"), "clinic")
         .drop("run_date")
+        .withColumn("output", F.concat_ws("-", F.col("clinic_key"), F.substring(F.sha2(F.col("clinic"), 256), 1, 12)))
     )
     (
-        rows.repartition("clinic")
-        .sortWithinPartitions("clinic", "rank_in_clinic")
+        rows.repartition("output")
+        .sortWithinPartitions("output", "rank_in_clinic")
         .write.mode("overwrite")
-        .partitionBy("clinic")
+        .partitionBy("output")
         .parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
     )
 
