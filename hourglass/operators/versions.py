@@ -49,17 +49,24 @@ def current_in_window(billing: DataFrame, window: ReportWindow, columns: list[st
     """Current versions whose end time lies in ``window``.
 
     Equal to ``window_filter(current_versions(billing), window)`` but cheaper on a
-    long history: only the narrow ``(entry_id, updated_at)`` pair of every row is
-    shuffled, while the wide rows are read with the window predicate pushed into
-    the scan and kept only when they are their entry's latest version. An entry
-    whose latest version moved out of the window is therefore excluded even
-    when an older version lies inside it.
+    long history. The wide rows are read with the window predicate pushed into
+    the scan. An entry is current in the window only if its latest version lies
+    there, so only entries with some version in the window need their latest
+    update time: the history's narrow ``(entry_id, updated_at)`` pairs are
+    semi-joined to those ids (Spark can apply the ids as a runtime bloom filter
+    on the history scan) before the per-entry maximum is taken. A row is kept
+    when it is its entry's latest version, so an entry whose latest version
+    moved out of the window is excluded even when an older version lies inside it.
     """
     columns = columns or BILLING_COLUMNS
-    latest = latest_update_times(billing).withColumnRenamed("entry_id", "_entry_id")
-    in_window = billing.where(window.contains("end_ts")).select(*columns)
     if "updated_at" not in columns or "entry_id" not in columns:
         raise ValueError("columns must include entry_id and updated_at")
+    in_window = billing.where(window.contains("end_ts")).select(*columns)
+    ids = in_window.select(F.col("entry_id").alias("_window_id"))
+    versions = billing.select("entry_id", "updated_at")
+    latest = latest_update_times(
+        versions.join(ids, versions["entry_id"] == ids["_window_id"], "left_semi")
+    ).withColumnRenamed("entry_id", "_entry_id")
     return (
         in_window.join(
             latest,

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
-    """The reliable checkpoint folder the session names, or None when it names none."""
-    sc = df.sparkSession.sparkContext
-    getter = getattr(sc, "getCheckpointDir", None)
-    folder = getter() if getter is not None else None
+    """The shared checkpoint folder the session names, or None when it names none."""
+    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder
-    return df.sparkSession.conf.get("spark.checkpoint.dir", None)
+    getter = getattr(df.sparkSession.sparkContext, "getCheckpointDir", None)
+    return getter() if getter is not None else None
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's shared checkpoint folder and read it from there.
+    """Compute ``df`` once into a parquet table in the session's checkpoint folder and read it back.
 
     Stages that feed several branches (a window's base rows, its ledger) are
     otherwise recomputed per branch, each time rescanning the billing history.
-    Without a checkpoint folder the plan stays lazy, which is correct but slower.
+    Writing a table computes the plan once (a reliable RDD checkpoint would
+    compute it twice unless cached), survives lost executors because the files
+    sit in shared storage, and lets later readers prune columns. Without a
+    checkpoint folder the plan stays lazy, which is correct but slower.
     """
-    sc = df.sparkSession.sparkContext
-    if getattr(sc, "getCheckpointDir", lambda: None)() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = checkpoint_dir(df)
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/hourglass-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
