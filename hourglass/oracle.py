@@ -36,7 +36,7 @@ def _window(start: str, end: str) -> str:
     return f"end_ts >= TIMESTAMP '{start}' AND end_ts < TIMESTAMP '{end}'"
 
 
-def _ctes(start: str, end: str) -> dict[str, str]:
+def _ctes(start: str, end: str, billing: str = "billing_entries") -> dict[str, str]:
     m = minutes_sql("start_ts", "end_ts")
     ledger_order = ", ".join(
         f"{c} ASC NULLS FIRST"
@@ -55,10 +55,10 @@ def _ctes(start: str, end: str) -> dict[str, str]:
         return f"first({c} ORDER BY {ledger_order}) FILTER (WHERE {c} IS NOT NULL) AS {c}"
 
     return {
-        "cur": """
+        "cur": f"""
             SELECT entry_id, client_id, provider_id, service_code_id, start_ts, end_ts, location, updated_at, note
             FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY updated_at DESC) AS rn
-                  FROM billing_entries) WHERE rn = 1""",
+                  FROM {billing}) WHERE rn = 1""",
         "codes": """
             SELECT service_code_id, service_code,
                    coalesce(service_code ILIKE '%BACB%Supervision%Meeting%client%'
@@ -216,9 +216,21 @@ _ORDER = [
 ]
 
 
-def _with(final: str, start: str = WINDOW_START, end: str = WINDOW_END, extra: dict[str, str] | None = None) -> str:
-    ctes = _ctes(start, end)
-    body = ",\n".join(f"{name} AS ({ctes[name]})" for name in _ORDER)
+def _with(
+    final: str,
+    start: str = WINDOW_START,
+    end: str = WINDOW_END,
+    extra: dict[str, str] | None = None,
+    billing: str = "billing_entries",
+    ledger: str | None = None,
+) -> str:
+    ctes = _ctes(start, end, billing)
+    order = list(_ORDER)
+    if ledger is not None:
+        ctes["ledger_raw"] = ctes["ledger"]
+        ctes["ledger"] = ledger
+        order.insert(order.index("ledger"), "ledger_raw")
+    body = ",\n".join(f"{name} AS ({ctes[name]})" for name in order)
     if extra:
         body += ",\n" + ",\n".join(f"{k} AS ({v})" for k, v in extra.items())
     return f"WITH {body}\n{final}"
@@ -230,7 +242,7 @@ def _band(p: str) -> str:
     )
 
 
-def _daily(as_of: str, start: str | None = None) -> str:
+def _daily(as_of: str, start: str | None = None, billing: str = "billing_entries") -> str:
     """The daily report's rows for run date ``as_of``."""
     d = date.fromisoformat(as_of)
     if start is None:
@@ -246,11 +258,17 @@ def _daily(as_of: str, start: str | None = None) -> str:
             FROM report""",
         ws,
         we,
+        billing=billing,
     )
 
 
 def oracle_queries() -> dict[str, str]:
     """DuckDB SQL per job name, for the jobs whose whole result it can state."""
+    return oracle_queries_base(with_history=True)
+
+
+def oracle_queries_base(with_history: bool = False) -> dict[str, str]:
+    """The window and quality queries, and with ``with_history`` also the history and interval ones."""
     d_as_of = date.fromisoformat(AS_OF)
     mtd_start = d_as_of.replace(day=1).isoformat()
     month = date.fromisoformat(MONTH)
@@ -415,4 +433,183 @@ def oracle_queries() -> dict[str, str]:
             FROM m LEFT JOIN n ON n.first_name = m.first_name AND n.last_name = m.last_name
             WHERE m.matches >= 2 OR coalesce(n.namesakes, 0) >= 1""",
     }
+    if with_history:
+        q.update(_history_queries(m))
     return {k: v for k, v in q.items() if v is not None}
+
+
+def _pct(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 THEN NULL ELSE round_even(100 * CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE), 2) END"
+
+
+def _sheet_key(c: str) -> str:
+    return f"translate(substr({c}, 1, 31), '/\\?*[]:', '_______')"
+
+
+def _dates(first: str, last: str) -> list[str]:
+    a, b = date.fromisoformat(first), date.fromisoformat(last)
+    return [(a + timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
+
+
+def _history_queries(m: str) -> dict[str, str]:
+    """Reference SQL of the history, streaming and interval jobs."""
+    month = date.fromisoformat(MONTH)
+    last_day = ((month + timedelta(days=32)).replace(day=1) - timedelta(days=1)).isoformat()
+    prev = (month - timedelta(days=1)).replace(day=1)
+    prev_last = (month - timedelta(days=1)).isoformat()
+    closed = _daily(last_day, MONTH)
+    closed_prev = _daily(prev_last, prev.isoformat())
+    cutoff = f"TIMESTAMP '{AS_OF} 07:30:00'"
+    published = _daily(AS_OF, billing=f"(SELECT * FROM billing_entries WHERE updated_at <= {cutoff})")
+    restated = _daily(AS_OF)
+    d_as_of = date.fromisoformat(AS_OF)
+    resume_start = (d_as_of - timedelta(days=7)).isoformat()
+    resume_end = (d_as_of + timedelta(days=1)).isoformat()
+    publish_dates = sorted({"2026-10-13", "2026-10-14", "2026-10-15"})
+    strings = ("client_name", "office", "provider_first", "provider_last", "direct_location",
+               "supervisor_first", "supervisor_last", "supervisor_location", "row_type")
+    blank_ledger = "SELECT " + ", ".join(
+        f"nullif({c}, '') AS {c}" if c in strings else c
+        for c in ("client_id", "client_name", "office", "provider_id", "provider_first", "provider_last",
+                  "direct_location", "direct_hours", "supervision_hours", "supervisor_first", "supervisor_last",
+                  "supervisor_location", "row_type")
+    ) + " FROM ledger_raw"
+    plain_order = ("client_id ASC NULLS LAST, direct_hours ASC NULLS LAST, supervision_hours ASC NULLS LAST, "
+                   "direct_location ASC NULLS LAST")
+    ledger_order = ", ".join(
+        f"{c} ASC NULLS FIRST" for c in ("client_name", "provider_last", "provider_first", "supervisor_last",
+                                          "supervisor_first", "direct_location", "supervisor_location"))
+
+    def first(c: str) -> str:
+        return f"first({c} ORDER BY {ledger_order}) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+    plain = f"""
+        SELECT provider_id, office, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
+               CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS supervision_hours,
+               first(direct_location ORDER BY {plain_order}) FILTER (WHERE direct_location IS NOT NULL) AS location
+        FROM pkept WHERE provider_id IS NOT NULL AND office IS NOT NULL GROUP BY provider_id, office"""
+    plain_extra = {
+        "pl": "SELECT DISTINCT * EXCLUDE (row_type) FROM ledger",
+        "pkeyed": f"""
+            SELECT client_id, {first('client_name')}, office, provider_id, {first('provider_first')},
+                   {first('provider_last')}, direct_location, direct_hours, supervision_hours,
+                   {first('supervisor_first')}, {first('supervisor_last')}, {first('supervisor_location')}
+            FROM pl WHERE provider_id IS NOT NULL
+            GROUP BY client_id, provider_id, office, direct_hours, supervision_hours, direct_location
+            UNION ALL SELECT * FROM pl WHERE provider_id IS NULL""",
+        "psn": """SELECT DISTINCT supervisor_first AS f, supervisor_last AS l FROM pkeyed
+                  WHERE supervisor_first IS NOT NULL AND supervisor_last IS NOT NULL""",
+        "pkept": """SELECT * FROM pkeyed k WHERE NOT EXISTS
+                    (SELECT 1 FROM psn s WHERE s.f = k.provider_first AND s.l = k.provider_last)""",
+    }
+    union_sp = f"""
+        sp AS (SELECT d.entry_id, s.provider_id AS sprov, greatest(d.start_ts, s.start_ts) AS ss,
+                      least(d.end_ts, s.end_ts) AS se
+               FROM base d JOIN base s ON d.client_id = s.client_id AND d.start_ts < s.end_ts AND s.start_ts < d.end_ts
+               WHERE d.role = 'direct' AND s.role = 'supervision' AND d.start_ts < d.end_ts),
+        fl AS (SELECT *, CASE WHEN prev_end IS NULL OR ss > prev_end THEN 1 ELSE 0 END AS nw
+               FROM (SELECT *, max(se) OVER (PARTITION BY entry_id ORDER BY ss, se
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+                     FROM sp WHERE ss <= se)),
+        isl AS (SELECT *, sum(nw) OVER (PARTITION BY entry_id ORDER BY ss, se ROWS UNBOUNDED PRECEDING) AS island FROM fl),
+        pieces AS (SELECT entry_id, island, min(ss) AS ps, max(se) AS pe FROM isl GROUP BY entry_id, island),
+        cov AS (SELECT entry_id, sum({minutes_sql('ps', 'pe')}) AS mins FROM pieces GROUP BY entry_id),
+        sup AS (SELECT entry_id, count(DISTINCT sprov) AS n FROM sp GROUP BY entry_id)"""
+    return {
+        "streaming_current_entries": _with("SELECT * FROM cur"),
+        "streaming_validation_quarantine": oracle_validation(),
+        "streaming_bacb_hours": _with(
+            f"""SELECT CAST(date_trunc('month', c.end_ts) AS DATE) AS month, c.provider_id,
+                       CAST(round(sum({minutes_sql('c.start_ts', 'c.end_ts')})::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS bacb_hours
+                FROM cur c JOIN codes k ON c.service_code_id = k.service_code_id
+                WHERE k.is_bacb AND c.provider_id IS NOT NULL AND c.end_ts IS NOT NULL
+                GROUP BY 1, 2"""
+        ),
+        "streaming_month_to_date_report": closed,
+        "provider_double_booking": _with(
+            f"""SELECT a.provider_id, a.entry_id AS first_entry_id, b.entry_id AS second_entry_id,
+                       a.client_id AS first_client_id, b.client_id AS second_client_id,
+                       CAST({minutes_sql('greatest(a.start_ts, b.start_ts)', 'least(a.end_ts, b.end_ts)')} AS BIGINT) AS overlap_minutes
+                FROM base a JOIN base b ON a.provider_id = b.provider_id AND a.client_id <> b.client_id
+                 AND a.entry_id < b.entry_id AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts"""
+        ),
+        "supervised_minutes_union": _with(
+            f"""SELECT d.entry_id, d.client_id, d.provider_id, CAST({m} AS BIGINT) AS session_minutes,
+                       CAST(coalesce(cov.mins, 0) AS BIGINT) AS supervised_minutes,
+                       CAST(coalesce(sup.n, 0) AS BIGINT) AS supervisors
+                FROM base d LEFT JOIN cov ON cov.entry_id = d.entry_id LEFT JOIN sup ON sup.entry_id = d.entry_id
+                WHERE d.role = 'direct' AND d.start_ts IS NOT NULL AND d.end_ts IS NOT NULL AND d.start_ts < d.end_ts""",
+        ).replace("\nSELECT d.entry_id", "," + union_sp + "\nSELECT d.entry_id", 1),
+        "clinic_compliance_rollup": f"""
+            SELECT clinic, count(*) AS rows, count(*) FILTER (WHERE status_band = 'red') AS red,
+                   count(*) FILTER (WHERE status_band = 'yellow') AS yellow,
+                   count(*) FILTER (WHERE status_band = 'green') AS green,
+                   count(*) FILTER (WHERE status_band IS NULL) AS unbanded,
+                   CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
+                   CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS total_supervision_hours,
+                   {_pct('sum(total_supervision_hours)', 'sum(direct_hours)')} AS clinic_percent
+            FROM ({_daily(AS_OF)}) GROUP BY clinic""",
+        "clinic_report_split": f"""
+            SELECT clinic, {_sheet_key('clinic')} AS clinic_key, count(*) AS row_count
+            FROM ({_daily(AS_OF)}) WHERE clinic IS NOT NULL GROUP BY clinic""",
+        "month_over_month_provider_change": f"""
+            WITH c AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                              CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
+                       FROM ({closed}) GROUP BY provider_id),
+                 p AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                              CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
+                       FROM ({closed_prev}) GROUP BY provider_id)
+            SELECT coalesce(c.provider_id, p.provider_id) AS provider_id, p.d AS previous_direct_hours,
+                   {_pct('p.s', 'p.d')} AS previous_percent, c.d AS current_direct_hours,
+                   {_pct('c.s', 'c.d')} AS current_percent, {_pct('c.s', 'c.d')} - {_pct('p.s', 'p.d')} AS change
+            FROM p FULL OUTER JOIN c ON p.provider_id = c.provider_id""",
+        "late_entry_impact": f"""
+            WITH p AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                              CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
+                       FROM ({published}) GROUP BY clinic, provider_id),
+                 r AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                              CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
+                       FROM ({restated}) GROUP BY clinic, provider_id)
+            SELECT CASE WHEN p.provider_id IS NOT NULL THEN p.clinic ELSE r.clinic END AS clinic,
+                   coalesce(p.provider_id, r.provider_id) AS provider_id,
+                   p.d AS published_direct_hours, p.t AS published_total_hours,
+                   r.d AS restated_direct_hours, r.t AS restated_total_hours,
+                   (p.provider_id IS NULL OR r.provider_id IS NULL OR p.d IS DISTINCT FROM r.d
+                    OR p.t IS DISTINCT FROM r.t) AS changed
+            FROM p FULL OUTER JOIN r ON p.clinic IS NOT DISTINCT FROM r.clinic AND p.provider_id = r.provider_id""",
+        "report_history_backfill": " UNION ALL ".join(
+            f"SELECT * FROM ({_daily(d)})" for d in _dates("2026-10-01", "2026-10-07")
+        ),
+        "report_snapshot_publish": "SELECT *, run_date = max(run_date) OVER () AS is_current FROM ("
+        + " UNION ALL ".join(f"SELECT * FROM ({_daily(d)})" for d in publish_dates)
+        + ")",
+        "resumed_ledger_extract": _with(
+            f"SELECT DATE '{AS_OF}' AS run_date, DATE '{resume_start}' AS window_start, * FROM ledger",
+            resume_start,
+            resume_end,
+        ),
+        "ledger_snapshot_reprocess": _with("SELECT * FROM report", ledger=blank_ledger),
+        "plain_ledger_rollup": _with(plain, extra=plain_extra),
+        "stage_audit_metrics": _with(
+            """SELECT 'ledger_rows' AS metric, (SELECT count(*) FROM ledger) AS value
+               UNION ALL SELECT 'bacb_rows', (SELECT count(*) FROM bacb)
+               UNION ALL SELECT 'exact_duplicates_removed', (SELECT count(*) FROM ledger) - (SELECT count(*) FROM exact)
+               UNION ALL SELECT 'keyed_duplicates_removed', (SELECT count(*) FROM exact) - (SELECT count(*) FROM keyed)
+               UNION ALL SELECT 'supervisor_names', (SELECT count(*) FROM snames)
+               UNION ALL SELECT 'excluded_rows', (SELECT count(*) FROM keyed) - (SELECT count(*) FROM kept)
+               UNION ALL SELECT 'relabelled_rows', (SELECT count(*) FROM lab WHERE relabelled)
+               UNION ALL SELECT 'summary_rows', (SELECT count(*) FROM summary)
+               UNION ALL SELECT 'report_rows', (SELECT count(*) FROM report)
+               UNION ALL SELECT 'outlier_rows', (SELECT count(*) FROM summary WHERE direct_hours > 200)"""
+        ),
+        "least_supervised_first": _with(
+            """SELECT clinic, provider_id, direct_hours, supervision_percent,
+                      CAST(row_number() OVER (PARTITION BY clinic ORDER BY supervision_percent ASC NULLS LAST,
+                           provider_id ASC, direct_hours ASC) AS INTEGER) AS rank_in_clinic
+               FROM report"""
+        ),
+    }
+
+
+def oracle_validation() -> str:
+    return oracle_queries_base()["billing_entry_validation"]

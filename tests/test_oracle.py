@@ -50,7 +50,25 @@ JOBS = {
     "late_entries_after_publish": jobs.late_entries_after_publish,
     "data_freshness_check": jobs.data_freshness_check,
     "employee_position_conflicts": jobs.employee_position_conflicts,
+    "streaming_current_entries": jobs.streaming_current_entries,
+    "streaming_validation_quarantine": jobs.streaming_validation_quarantine,
+    "streaming_bacb_hours": jobs.streaming_bacb_hours,
+    "streaming_month_to_date_report": jobs.streaming_month_to_date_report,
+    "provider_double_booking": jobs.provider_double_booking,
+    "supervised_minutes_union": jobs.supervised_minutes_union,
+    "clinic_compliance_rollup": jobs.clinic_compliance_rollup,
+    "clinic_report_split": jobs.clinic_report_split,
+    "month_over_month_provider_change": jobs.month_over_month_provider_change,
+    "late_entry_impact": jobs.late_entry_impact,
+    "report_history_backfill": jobs.report_history_backfill,
+    "report_snapshot_publish": jobs.report_snapshot_publish,
+    "resumed_ledger_extract": jobs.resumed_ledger_extract,
+    "plain_ledger_rollup": jobs.plain_ledger_rollup_job,
+    "stage_audit_metrics": jobs.stage_audit_metrics_job,
+    "least_supervised_first": jobs.least_supervised_first,
 }
+# Checked in the entry-file tests, where the snapshots it reads are first written.
+WRITTEN_FIRST = {"ledger_snapshot_reprocess"}
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -61,7 +79,7 @@ def connections(data_dir):
 
 
 def test_every_reference_query_has_a_job():
-    assert set(oracle_queries()) == set(JOBS)
+    assert set(oracle_queries()) == set(JOBS) | WRITTEN_FIRST
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
