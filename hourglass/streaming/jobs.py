@@ -15,17 +15,25 @@ from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import closed_month_report
 from hourglass.sources.snapshots import write_dated
 from hourglass.sources.tables import Tables
-from hourglass.streaming.state import CurrentStateTable, billing_stream, run_to_completion
+from hourglass.streaming.state import (
+    CurrentStateTable,
+    billing_stream,
+    bucket_of,
+    marked,
+    read_unmarked,
+    run_to_completion,
+    write_buckets,
+)
 
 
 def stream_current_entries(spark: SparkSession, source_dir: str, out_root: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Maintain the current-state table from billing versions arriving as files; return it when caught up."""
     state = CurrentStateTable(spark, f"{out_root}/current")
-    run_to_completion(
-        billing_stream(spark, source_dir, file_glob, max_files),
-        lambda batch, batch_id: state.upsert(batch, batch_id),
-        f"{out_root}/_checkpoint_current",
-    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.upsert(batch, batch_id)
+
+    run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_current")
     return state.read()
 
 
@@ -51,8 +59,8 @@ def stream_month_report(
     reports = f"{out_root}/month_report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = state.upsert(batch, batch_id)
-        report = closed_month_report(tables, month, config, current=current)
+        state.upsert(batch, batch_id)
+        report = closed_month_report(tables, month, config, current=state.read())
         write_dated(report, reports, last_day)
 
     run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_month")
@@ -61,12 +69,19 @@ def stream_month_report(
     )
 
 
-def bacb_hours_by_month(current: DataFrame, service_codes: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """BACB hours per calendar month of the end time and provider, over all current entries."""
+def bacb_minutes_by_month(current: DataFrame, service_codes: DataFrame, keys: list[str], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Minutes of client-less supervision meetings per ``keys``, calendar month of the end time and provider."""
     codes = service_code_roles(service_codes, config).where("is_bacb").select("service_code_id")
     rows = current.where(F.col("provider_id").isNotNull() & F.col("end_ts").isNotNull()).join(codes, "service_code_id")
-    return rows.groupBy(F.trunc(F.to_date("end_ts"), "month").alias("month"), "provider_id").agg(
-        decimal_hours(F.sum(minutes_between("start_ts", "end_ts"))).alias("bacb_hours")
+    return rows.groupBy(*keys, F.trunc(F.to_date("end_ts"), "month").alias("month"), "provider_id").agg(
+        F.sum(minutes_between("start_ts", "end_ts")).alias("minutes")
+    )
+
+
+def bacb_hours_by_month(current: DataFrame, service_codes: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """BACB hours per calendar month of the end time and provider, over all current entries."""
+    return bacb_minutes_by_month(current, service_codes, [], config).select(
+        "month", "provider_id", decimal_hours("minutes").alias("bacb_hours")
     )
 
 
@@ -81,23 +96,23 @@ def stream_bacb_hours(
 ) -> DataFrame:
     """Keep BACB hours per calendar month and provider current as billing versions stream in.
 
-    Each batch is merged into the current state and the hours are recomputed
-    from it, so a correction that changes an entry's code, provider or month
-    moves its minutes, and a later version never adds to an earlier one.
+    Minutes are kept per state bucket, month and provider; a batch recomputes
+    only the buckets it touches, so a correction that changes an entry's code,
+    provider or month moves its minutes and a later version never adds to an
+    earlier one. Hours are the rounded sum over buckets.
     """
     state = CurrentStateTable(spark, f"{out_root}/current")
+    partial = f"{out_root}/bacb_minutes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = state.upsert(batch, batch_id)
-        bacb_hours_by_month(current, tables.service_codes, config).write.mode("overwrite").parquet(
-            f"{out_root}/bacb_hours/v={batch_id}"
-        )
+        rows, touched = state.upsert(batch, batch_id)
+        if touched:
+            minutes = bacb_minutes_by_month(rows, tables.service_codes, ["bucket"], config)
+            write_buckets(marked(minutes, touched, spark), partial)
 
     run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_bacb")
-    version = state.committed_version()
-    if version is None:
-        return spark.createDataFrame([], "month date, provider_id bigint, bacb_hours decimal(10,2)")
-    return spark.read.parquet(f"{out_root}/bacb_hours/v={version}")
+    minutes = read_unmarked(spark, partial, "month date, provider_id bigint, minutes bigint")
+    return minutes.groupBy("month", "provider_id").agg(decimal_hours(F.sum("minutes")).alias("bacb_hours"))
 
 
 def stream_validation_quarantine(
@@ -110,20 +125,22 @@ def stream_validation_quarantine(
 ) -> DataFrame:
     """Keep the quarantine of unusable current entries (and the accepted ones) current as versions arrive.
 
-    An entry whose latest version passes leaves the quarantine even if an
-    earlier version failed. Both tables are rewritten from the merged state of
-    each batch, so the final tables do not depend on arrival order or restarts.
+    Validation of an entry depends only on its current row, so a batch
+    revalidates the state buckets it touches and replaces those buckets of the
+    quarantine and accepted tables. An entry whose latest version passes leaves
+    the quarantine even if an earlier version failed.
     """
     state = CurrentStateTable(spark, f"{out_root}/current")
+    quarantine_path, accepted_path = f"{out_root}/quarantine", f"{out_root}/accepted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = state.upsert(batch, batch_id)
-        quarantine, accepted = validate_entries(current, tables.service_codes, tables.client_roster, tables.contacts)
-        quarantine.write.mode("overwrite").parquet(f"{out_root}/quarantine/v={batch_id}")
-        accepted.write.mode("overwrite").parquet(f"{out_root}/accepted/v={batch_id}")
+        rows, touched = state.upsert(batch, batch_id)
+        if not touched:
+            return
+        quarantine, accepted = validate_entries(rows, tables.service_codes, tables.client_roster, tables.contacts)
+        with_bucket = quarantine.withColumn("bucket", bucket_of("entry_id", state.buckets))
+        write_buckets(marked(with_bucket, touched, spark), quarantine_path)
+        write_buckets(marked(accepted, touched, spark), accepted_path)
 
     run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_quarantine")
-    version = state.committed_version()
-    if version is None:
-        return spark.createDataFrame([], "entry_id bigint, updated_at timestamp_ntz, reasons string")
-    return spark.read.parquet(f"{out_root}/quarantine/v={version}")
+    return read_unmarked(spark, quarantine_path, "entry_id bigint, updated_at timestamp_ntz, reasons string")

@@ -1,62 +1,113 @@
-"""A versioned current-state table of billing entries, upserted by micro-batch.
-
-Each micro-batch writes a complete new version ``v=<batch id>`` holding, per
-``entry_id``, the latest of the previous version's row and the batch's rows,
-then records the batch id in a small commit table. Readers take the highest
-committed version. A batch replayed after a failure rewrites the same version
-from the same previous version, and the merge keeps the greatest
-``updated_at`` per entry, so repeats, out-of-order versions and replays never
-change the result.
+"""The current-state table of billing entries, upserted by micro-batch.
+
+The table is partitioned into hash buckets of ``entry_id``. A micro-batch
+rewrites only the buckets its entry ids fall in: their rows and the batch's
+rows are merged (the greatest ``updated_at`` wins per entry), staged in a
+folder of their own, and swapped in with dynamic partition overwrite, which
+replaces exactly those bucket folders when the write commits. The work per
+batch therefore grows with the batch, not with the table.
+
+The merge is idempotent and keeps the latest version, so repeats,
+out-of-order versions, replays after a failure and a restart between staging
+and swap-in all leave the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, StructField, StructType
+
 from hourglass.operators.versions import BILLING_COLUMNS, current_versions
 from hourglass.schemas import BILLING_ENTRIES
 
+# Current entries with the number of their hash bucket.
+BUCKETED_ENTRIES = StructType(BILLING_ENTRIES.fields + [StructField("bucket", IntegerType(), True)])
+
+
+def bucket_of(entry_id: Column | str, buckets: int) -> Column:
+    c = F.col(entry_id) if isinstance(entry_id, str) else entry_id
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the ``bucket`` partitions present in ``df`` under ``path``, leaving the others."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
 
 class CurrentStateTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+    def path(self) -> str:
+        return f"{self.root}/state"
 
-    def committed_version(self, before: int | None = None) -> int | None:
-        """The highest committed version (below ``before`` when given), or None."""
+    def read_bucketed(self) -> DataFrame:
+        """Current entries with their ``bucket``; empty before the first batch."""
         try:
-            commits = self.spark.read.parquet(self._commits)
+            return self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
+            if _missing(exc):
+                return self.spark.createDataFrame([], BUCKETED_ENTRIES)
             raise
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current entries as of the highest committed version; empty before the first batch."""
-        version = self.committed_version(before)
-        if version is None:
-            return self.spark.createDataFrame([], BILLING_ENTRIES)
-        return self.spark.read.schema(BILLING_ENTRIES).parquet(self._version_path(version))
-
-    def upsert(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge a batch into the state (latest ``updated_at`` wins per entry) as version ``batch_id``."""
-        previous = self.read(before=batch_id)
-        merged = current_versions(previous.unionByName(batch.select(*BILLING_COLUMNS)))
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "version bigint").write.mode("append").parquet(self._commits)
-        return self.spark.read.schema(BILLING_ENTRIES).parquet(self._version_path(batch_id))
+
+    def read(self) -> DataFrame:
+        """The current entries, one row per ``entry_id``."""
+        return self.read_bucketed().drop("bucket")
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """Merge a batch into the table; return the new rows of the touched buckets and the bucket numbers.
+
+        The bucket list is at most ``buckets`` integers; it is used for
+        partition pruning of the table read.
+        """
+        incoming = batch.select(*BILLING_COLUMNS).withColumn("bucket", bucket_of("entry_id", self.buckets))
+        touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
+        if not touched:
+            return self.spark.createDataFrame([], BUCKETED_ENTRIES), []
+        previous = self.read_bucketed().where(F.col("bucket").isin(touched))
+        merged = current_versions(previous.unionByName(incoming))
+        staging = f"{self.root}/_staging"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        staged = self.spark.read.schema(BUCKETED_ENTRIES).parquet(staging)
+        write_buckets(staged, self.path)
+        return self.read_bucketed().where(F.col("bucket").isin(touched)), touched
+
+
+def marked(df: DataFrame, touched: list[int], spark: SparkSession) -> DataFrame:
+    """``df`` (with a ``bucket`` column) plus one marker row per touched bucket.
+
+    Dynamic partition overwrite replaces only partitions that receive rows; the
+    marker guarantees that a bucket whose result became empty is replaced too.
+    Readers drop rows with ``_marker`` set.
+    """
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+        *[F.lit(None).cast(t).alias(c) for c, t in df.dtypes if c != "bucket"], "bucket"
+    )
+    return df.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
+
+
+def read_unmarked(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path).where(~F.col("_marker")).drop("_marker", "bucket")
+    except Exception as exc:
+        if _missing(exc):
+            return spark.createDataFrame([], empty_schema)
+        raise
 
 
 def billing_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
