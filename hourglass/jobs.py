@@ -53,7 +53,7 @@ from hourglass.plans import history
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import ReportRun, build_run, closed_month_report, daily_supervision_report
 from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_ledger_snapshots
-from hourglass.plans.materialize import checkpoint_dir
+from hourglass.plans.materialize import checkpoint_dir, materialize
 from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_history, write_clinic_split
 from hourglass.sources.tables import Tables, read_table
 from hourglass.streaming import jobs as streaming
@@ -201,7 +201,8 @@ def window_base_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _base(spark: SparkSession, root: str) -> DataFrame:
-    return window_base_rows(Tables.load(spark, root), window_param(spark))
+    """The window's base rows, written once because the interval jobs read them on both join sides."""
+    return materialize(window_base_rows(Tables.load(spark, root), window_param(spark)))
 
 
 def direct_supervision_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:

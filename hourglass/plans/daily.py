@@ -12,8 +12,21 @@ from hourglass.operators.extract import bacb_rows, window_base_rows
 from hourglass.operators.ledger import LedgerBuild, build_ledger
 from hourglass.operators.report import bacb_supervision_hours, compliance_report, daily_report_rows
 from hourglass.operators.summary import SummaryBuild, build_summary
+from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.materialize import materialize
+
+# Columns of the current entries that a window's run reads.
+WINDOW_ENTRY_COLUMNS = [
+    "entry_id",
+    "client_id",
+    "provider_id",
+    "service_code_id",
+    "start_ts",
+    "end_ts",
+    "location",
+    "updated_at",
+]
 from hourglass.sources.tables import Tables
 
 
@@ -43,6 +56,10 @@ def build_run(
     once into the shared checkpoint folder, because four branches read the
     base rows and the summary reads the ledger several times.
     """
+    if materialized and current is None:
+        # Both the base rows and the BACB rows come from the window's current entries;
+        # computing them once scans the billing history once.
+        current = materialize(current_in_window(tables.billing_entries, window, WINDOW_ENTRY_COLUMNS))
     base = window_base_rows(tables, window, config, current)
     if materialized:
         base = materialize(base)
