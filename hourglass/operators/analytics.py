@@ -112,7 +112,7 @@ def supervised_minutes_union(base: DataFrame, config: ReportConfig = DEFAULT_CON
         keys=[("client_id", "s_client_id")],
         left_interval=("d_start", "d_end"),
         right_interval=("s_start", "s_end"),
-        bucket_days=config.overlap_bucket_days,
+        bucket_hours=config.overlap_bucket_hours,
         max_buckets=config.overlap_max_buckets,
     ).select(
         "entry_id",
@@ -168,7 +168,7 @@ def provider_double_booking(base: DataFrame, config: ReportConfig = DEFAULT_CONF
         keys=[("provider_id", "b_provider_id")],
         left_interval=("a_start", "a_end"),
         right_interval=("b_start", "b_end"),
-        bucket_days=config.overlap_bucket_days,
+        bucket_hours=config.overlap_bucket_hours,
         max_buckets=config.overlap_max_buckets,
         extra_condition=lambda l, r: (l["first_entry_id"] < r["second_entry_id"])
         & (l["first_client_id"] != r["second_client_id"]),

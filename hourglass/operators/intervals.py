@@ -4,8 +4,9 @@ Two rows overlap when their keys are equal and ``a.start < b.end`` and
 ``b.start < a.end``; intervals that only touch do not overlap. A plain
 equi-join on the keys compares every pair of a key, which is quadratic for a
 busy key. Here each well-formed interval (start <= end, spanning at most
-``max_buckets`` buckets) is exploded to the time buckets it touches and the
-join runs on ``keys + bucket``. A pair is kept only in the bucket holding the
+``max_buckets`` buckets of ``bucket_hours`` wall-clock hours) is exploded to
+the time buckets it touches and the join runs on ``keys + bucket``, so the
+candidates of a bucket are roughly the rows that are concurrent with it. A pair is kept only in the bucket holding the
 later of the two starts, which lies inside both intervals, so every
 overlapping pair is produced exactly once. The rare reversed or very long
 intervals join on the keys alone, against all rows of the other side, so the
@@ -18,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _bucket_of(ts: Column, bucket_days: int) -> Column:
-    return F.floor(F.unix_date(F.to_date(ts)) / F.lit(bucket_days)).cast("bigint")
+def _bucket_of(ts: Column, bucket_hours: int) -> Column:
+    """Bucket number of a zone-less timestamp: whole wall-clock hours since 1970 divided by the width."""
+    hours = F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(24) + F.hour(ts).cast("bigint")
+    return F.floor(hours / F.lit(bucket_hours)).cast("bigint")
 
 
-def _explodable(start: Column, end: Column, bucket_days: int, max_buckets: int) -> Column:
-    span = _bucket_of(end, bucket_days) - _bucket_of(start, bucket_days)
+def _explodable(start: Column, end: Column, bucket_hours: int, max_buckets: int) -> Column:
+    span = _bucket_of(end, bucket_hours) - _bucket_of(start, bucket_hours)
     return (start <= end) & (span < F.lit(max_buckets))
 
 
@@ -33,8 +36,8 @@ def interval_overlap_join(
     keys: list[tuple[str, str]],
     left_interval: tuple[str, str],
     right_interval: tuple[str, str],
-    bucket_days: int = 1,
-    max_buckets: int = 31,
+    bucket_hours: int = 4,
+    max_buckets: int = 186,
     extra_condition=None,
 ) -> DataFrame:
     """All pairs of ``left`` and ``right`` rows with equal keys whose intervals strictly overlap.
@@ -50,8 +53,8 @@ def interval_overlap_join(
 
     left = left.where(F.col(ls).isNotNull() & F.col(le).isNotNull())
     right = right.where(F.col(rs).isNotNull() & F.col(re_).isNotNull())
-    l_ok = _explodable(F.col(ls), F.col(le), bucket_days, max_buckets)
-    r_ok = _explodable(F.col(rs), F.col(re_), bucket_days, max_buckets)
+    l_ok = _explodable(F.col(ls), F.col(le), bucket_hours, max_buckets)
+    r_ok = _explodable(F.col(rs), F.col(re_), bucket_hours, max_buckets)
 
     def condition(l: DataFrame, r: DataFrame) -> Column:
         cond = (l[ls] < r[re_]) & (r[rs] < l[le])
@@ -64,12 +67,12 @@ def interval_overlap_join(
     def exploded(df: DataFrame, s: str, e: str) -> DataFrame:
         return df.withColumn(
             "_bucket",
-            F.explode(F.sequence(_bucket_of(F.col(s), bucket_days), _bucket_of(F.col(e), bucket_days))),
+            F.explode(F.sequence(_bucket_of(F.col(s), bucket_hours), _bucket_of(F.col(e), bucket_hours))),
         )
 
     lb = exploded(left.where(l_ok), ls, le).alias("lb")
     rb = exploded(right.where(r_ok), rs, re_).withColumnRenamed("_bucket", "_rbucket").alias("rb")
-    anchor = _bucket_of(F.greatest(lb[ls], rb[rs]), bucket_days)
+    anchor = _bucket_of(F.greatest(lb[ls], rb[rs]), bucket_hours)
     bucketed = lb.join(
         rb, condition(lb, rb) & (lb["_bucket"] == rb["_rbucket"]) & (lb["_bucket"] == anchor)
     ).select(*[F.col(c) for c in out_cols])

@@ -93,7 +93,7 @@ def overlap_pairs(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
         keys=[("client_id", "s_client_id")],
         left_interval=("d_start", "d_end"),
         right_interval=("s_start", "s_end"),
-        bucket_days=config.overlap_bucket_days,
+        bucket_hours=config.overlap_bucket_hours,
         max_buckets=config.overlap_max_buckets,
     )
     return joined.select(

@@ -47,9 +47,9 @@ def test_bucketed_join_equals_brute_force(spark):
     left, right = _rows(rng, 300, "l"), _rows(rng, 300, "r")
     ldf = spark.createDataFrame(left, "lid string, lk bigint, ls timestamp_ntz, le timestamp_ntz")
     rdf = spark.createDataFrame(right, "rid string, rk bigint, rs timestamp_ntz, re timestamp_ntz")
-    for bucket_days, max_buckets in [(1, 31), (1, 2), (7, 4)]:
+    for bucket_hours, max_buckets in [(4, 186), (1, 3), (24, 2), (168, 4)]:
         got = interval_overlap_join(
-            ldf, rdf, [("lk", "rk")], ("ls", "le"), ("rs", "re"), bucket_days=bucket_days, max_buckets=max_buckets
+            ldf, rdf, [("lk", "rk")], ("ls", "le"), ("rs", "re"), bucket_hours=bucket_hours, max_buckets=max_buckets
         ).select("lid", "rid")
         rows = [(r.lid, r.rid) for r in got.collect()]
         assert len(rows) == len(set(rows)), "a pair was produced twice"
