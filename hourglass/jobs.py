@@ -25,7 +25,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.config import DEFAULT_CONFIG
+from hourglass.config import DEFAULT_CONFIG, ROW_OVERLAP
+from hourglass.functions.text import full_name
+from hourglass.functions.timecalc import decimal_hours, minutes_between
 from hourglass.operators import analytics, quality
 from hourglass.operators.extract import WINDOW_BASE_COLUMNS, service_code_roles, window_base_rows
 from hourglass.operators.ledger import PAIR_COLUMNS, overlap_pairs
@@ -108,10 +110,6 @@ def billing_current_versions(spark: SparkSession, root: str) -> DataFrame:
     return current_versions(read_table(spark, root, "billing_entries"))
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return billing_current_versions(spark, root)
-
-
 def billing_entry_validation(spark: SparkSession, root: str) -> DataFrame:
     """Current entries unusable for hour accounting, with every failed check."""
     t = Tables.load(spark, root)
@@ -123,9 +121,7 @@ def billing_entry_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def session_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Billed minutes (minute boundaries crossed) and decimal hours of each current entry with both times."""
-    from hourglass.functions.timecalc import decimal_hours, minutes_between
-
-    cur = _current(spark, root).where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+    cur = billing_current_versions(spark, root).where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
     return cur.select(
         "entry_id",
         minutes_between("start_ts", "end_ts").alias("minutes"),
@@ -135,7 +131,7 @@ def session_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 def month_to_date_entries_job(spark: SparkSession, root: str) -> DataFrame:
     """Current entries of the run date's month-to-date window."""
-    return month_to_date_entries(_current(spark, root), ReportWindow.month_to_date(as_of_param(spark)))
+    return month_to_date_entries(billing_current_versions(spark, root), ReportWindow.month_to_date(as_of_param(spark)))
 
 
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
@@ -146,12 +142,12 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_session_report(spark: SparkSession, root: str) -> DataFrame:
     """Sessions billed more than once under different entry ids."""
-    return quality.duplicate_sessions(_current(spark, root))
+    return quality.duplicate_sessions(billing_current_versions(spark, root))
 
 
 def data_freshness_check(spark: SparkSession, root: str) -> DataFrame:
     """Latest service day before the run date and its lag in business days."""
-    return quality.data_freshness(_current(spark, root), as_of_param(spark))
+    return quality.data_freshness(billing_current_versions(spark, root), as_of_param(spark))
 
 
 def employee_position_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -174,12 +170,12 @@ def location_mapping_cleanup(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_clients_per_provider(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct clients of each provider over the whole history."""
-    return analytics.approx_distinct_clients(_current(spark, root))
+    return analytics.approx_distinct_clients(billing_current_versions(spark, root))
 
 
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Service days whose entry count departs from the same weekday's recent level."""
-    return quality.daily_volume_anomalies(_current(spark, root))
+    return quality.daily_volume_anomalies(billing_current_versions(spark, root))
 
 
 def bacb_code_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -380,8 +376,6 @@ def clinic_sheet_key(spark: SparkSession, root: str) -> DataFrame:
 
 def bacb_only_providers(spark: SparkSession, root: str) -> DataFrame:
     """Providers with BACB hours who have no report row."""
-    from hourglass.functions.text import full_name
-
     t = Tables.load(spark, root)
     run = build_run(t, window_param(spark))
     missing = run.bacb.join(run.report.select("provider_id"), "provider_id", "left_anti")
@@ -393,8 +387,6 @@ def bacb_only_providers(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_to_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each provider's ledger hours against the hours that reach the report."""
-    from hourglass.config import ROW_OVERLAP
-
     run = _run(spark, root)
     ledger = run.ledger.ledger.where(F.col("provider_id").isNotNull())
     led = ledger.groupBy("provider_id").agg(

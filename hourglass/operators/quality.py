@@ -179,13 +179,22 @@ def run_cutoff(as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> datetime:
 
 
 def late_entries_after_publish(billing: DataFrame, as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Current entries of ``as_of``'s default window recorded or corrected after that run's cut-off."""
+    """Current entries of ``as_of``'s default window recorded or corrected after that run's cut-off.
+
+    Only entries with a version inside the window can be current there, so the
+    first and latest update times are taken over the versions of those entries
+    alone (their narrow ``(entry_id, updated_at)`` pairs), never over the whole history.
+    """
     window = ReportWindow.month_to_date(as_of)
     cutoff = F.lit(run_cutoff(as_of, config).isoformat(sep=" ")).cast("timestamp_ntz")
-    times = billing.groupBy(F.col("entry_id").alias("_eid")).agg(
-        F.max("updated_at").alias("_latest"), F.min("updated_at").alias("first_recorded")
-    )
     rows = billing.where(window.contains("end_ts")).select("entry_id", "end_ts", "updated_at")
+    ids = rows.select(F.col("entry_id").alias("_wid"))
+    versions = billing.select(F.col("entry_id").alias("_eid"), "updated_at")
+    times = (
+        versions.join(ids, versions["_eid"] == ids["_wid"], "left_semi")
+        .groupBy("_eid")
+        .agg(F.max("updated_at").alias("_latest"), F.min("updated_at").alias("first_recorded"))
+    )
     current = rows.join(
         times, (rows["entry_id"] == times["_eid"]) & (rows["updated_at"] == times["_latest"])
     ).select("entry_id", "end_ts", "updated_at", "first_recorded").distinct()
