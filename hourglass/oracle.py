@@ -602,6 +602,19 @@ def _history_queries(m: str) -> dict[str, str]:
                UNION ALL SELECT 'report_rows', (SELECT count(*) FROM report)
                UNION ALL SELECT 'outlier_rows', (SELECT count(*) FROM summary WHERE direct_hours > 200)"""
         ),
+        "ledger_to_report_reconciliation": _with(
+            """SELECT l.provider_id, l.ld AS ledger_direct_hours, l.ls AS ledger_supervision_hours,
+                      r.rd AS report_direct_hours, r.rs AS report_supervision_hours,
+                      CASE WHEN r.provider_id IS NULL THEN 'absent'
+                           WHEN l.ld = r.rd AND l.ls = r.rs THEN 'match' ELSE 'differs' END AS status
+               FROM (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS ld,
+                            CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0)
+                                 AS DECIMAL(20,2)) AS ls
+                     FROM ledger WHERE provider_id IS NOT NULL GROUP BY provider_id) l
+               LEFT JOIN (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS rd,
+                                 CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS rs
+                          FROM report GROUP BY provider_id) r ON r.provider_id = l.provider_id"""
+        ),
         "least_supervised_first": _with(
             """SELECT clinic, provider_id, direct_hours, supervision_percent,
                       CAST(row_number() OVER (PARTITION BY clinic ORDER BY supervision_percent ASC NULLS LAST,
