@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+
 
 def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     """Bucket number of a zone-less timestamp: whole wall-clock hours since 1970 divided by the width."""
@@ -39,6 +41,7 @@ def interval_overlap_join(
     bucket_hours: int = 4,
     max_buckets: int = 186,
     extra_condition=None,
+    odd_rows_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """All pairs of ``left`` and ``right`` rows with equal keys whose intervals strictly overlap.
 
@@ -77,13 +80,15 @@ def interval_overlap_join(
         rb, condition(lb, rb) & (lb["_bucket"] == rb["_rbucket"]) & (lb["_bucket"] == anchor)
     ).select(*[F.col(c) for c in out_cols])
 
-    # Reversed or very long left rows against every right row.
-    lx = left.where(~l_ok)
+    # Reversed or very long left rows against every right row, and well-formed left
+    # rows against reversed or very long right rows. These rows are rare, so the
+    # odd side is broadcast when a count shows it small and the other side is not
+    # shuffled for it; beyond the bound both sides shuffle on the keys.
+    lx, _ = broadcast_if_small(left.where(~l_ok), odd_rows_limit)
     ra = right
     odd_left = lx.join(ra, condition(lx, ra)).select(*out_cols)
-    # Well-formed left rows against reversed or very long right rows.
     lw = left.where(l_ok)
-    rx = right.where(~r_ok)
+    rx, _ = broadcast_if_small(right.where(~r_ok), odd_rows_limit)
     odd_right = lw.join(rx, condition(lw, rx)).select(*out_cols)
 
     return bucketed.unionByName(odd_left).unionByName(odd_right)

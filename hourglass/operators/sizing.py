@@ -1,0 +1,20 @@
+"""Broadcasting only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a measured side may have and still be broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows, else ``(df, False)``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stops early on a large
+    side. Use it on inputs that are cheap to scan (a written stage) and usually
+    tiny; beyond the bound the caller's join stays a shuffle join.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return (F.broadcast(df), True) if small else (df, False)
