@@ -79,6 +79,31 @@ def connections(data_dir):
     return {f: duck(os.path.join(data_dir, f)) for f in FOLDERS}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_runs():
+    """Build each folder's window run and base rows once for the whole module.
+
+    Their shared stages are written tables, so reusing them across jobs reads
+    the same rows each time; the jobs themselves still build everything else.
+    """
+    run_cache, base_cache = {}, {}
+    original_run, original_base = jobs._run, jobs._base
+
+    def cached_run(spark, root):
+        if root not in run_cache:
+            run_cache[root] = original_run(spark, root)
+        return run_cache[root]
+
+    def cached_base(spark, root):
+        if root not in base_cache:
+            base_cache[root] = original_base(spark, root)
+        return base_cache[root]
+
+    jobs._run, jobs._base = cached_run, cached_base
+    yield
+    jobs._run, jobs._base = original_run, original_base
+
+
 def test_every_reference_query_has_a_job():
     assert set(oracle_queries()) == set(JOBS) | WRITTEN_FIRST
 
