@@ -43,10 +43,8 @@ from hourglass.operators.summary import (
     high_direct_hours_outliers,
     ledger_exact_dedup,
     ledger_keyed_dedup,
-    overlap_collapse,
     plain_ledger_rollup,
     provider_display_names,
-    provider_office_rollup,
     supervisor_name_exclusion,
 )
 from hourglass.operators.versions import current_versions
@@ -98,10 +96,14 @@ def output_root(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _run(spark: SparkSession, root: str) -> ReportRun:
+def window_run(spark: SparkSession, root: str) -> ReportRun:
+    """Every stage of the configured window's run (base rows and ledger written once, the rest lazy)."""
     return build_run(Tables.load(spark, root), window_param(spark))
 
 
+_run = window_run
+
+
 # ----------------------------------------------------------------- current state and validation
 
 

@@ -207,13 +207,16 @@ def clinic_labels(rollup: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> D
 
 @dataclass(frozen=True)
 class SummaryBuild:
-    """Every intermediate table from a ledger to its summary, all lazy."""
+    """Every intermediate table from a ledger to its summary, all lazy.
+
+    ``collapsed`` is None for a ledger without row kinds, which takes the plain rollup.
+    """
 
     exact: DataFrame
     keyed: DataFrame
     supervisor_names: DataFrame
     kept: DataFrame
-    collapsed: DataFrame
+    collapsed: DataFrame | None
     rollup: DataFrame
     labelled: DataFrame
     names: DataFrame
@@ -235,7 +238,7 @@ def build_summary(ledger: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> S
         collapsed = overlap_collapse(kept)
         rollup = provider_office_rollup(collapsed, kept)
     else:
-        collapsed = kept.limit(0)
+        collapsed = None
         rollup = plain_ledger_rollup(kept)
     labelled = clinic_labels(rollup, config)
     names = provider_display_names(ledger)
