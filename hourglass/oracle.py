@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return, written independently of the Spark code.
 
-Each query is a chain of named common table expressions over the warehouse
-tables, registered as views under their own names. The parameters are the
-jobs' defaults (``hourglass.jobs.DEFAULTS``). Tests run both and compare.
+Each job's SQL is the top-level constant ``<JOB NAME>_SQL``: a chain of named
+common table expressions over the warehouse tables (registered as views under
+their own names) built by :func:`chain_sql`, then the job's own select. The
+parameters are the jobs' defaults (``hourglass.jobs.DEFAULTS``). Tests run both
+and compare the rows.
 """
 
 from __future__ import annotations
@@ -216,7 +218,7 @@ _ORDER = [
 ]
 
 
-def _with(
+def chain_sql(
     final: str,
     start: str = WINDOW_START,
     end: str = WINDOW_END,
@@ -249,7 +251,7 @@ def _daily(as_of: str, start: str | None = None, billing: str = "billing_entries
         ws, we = d.replace(day=1).isoformat(), d.isoformat()
     else:
         ws, we = start, (d + timedelta(days=1)).isoformat()
-    return _with(
+    return chain_sql(
         f"""SELECT DATE '{as_of}' AS run_date, clinic, provider_id, provider_name, direct_hours, supervision_hours,
                    bacb_occurred, bacb_hours, total_supervision_hours, supervision_percent,
                    {_band('supervision_percent')} AS status_band,
@@ -262,180 +264,8 @@ def _daily(as_of: str, start: str | None = None, billing: str = "billing_entries
     )
 
 
-def oracle_queries() -> dict[str, str]:
-    """DuckDB SQL per job name, for the jobs whose whole result it can state."""
-    return oracle_queries_base(with_history=True)
 
 
-def oracle_queries_base(with_history: bool = False) -> dict[str, str]:
-    """The window and quality queries, and with ``with_history`` also the history and interval ones."""
-    d_as_of = date.fromisoformat(AS_OF)
-    mtd_start = d_as_of.replace(day=1).isoformat()
-    month = date.fromisoformat(MONTH)
-    next_month = (month + timedelta(days=32)).replace(day=1)
-    last_day = (next_month - timedelta(days=1)).isoformat()
-    m = minutes_sql("start_ts", "end_ts")
-    q = {
-        "billing_current_versions": _with("SELECT * FROM cur"),
-        "session_minutes": _with(
-            f"""SELECT entry_id, CAST({m} AS BIGINT) AS minutes,
-                       CAST(round({m}::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS hours
-                FROM cur WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL"""
-        ),
-        "month_to_date_entries": _with(
-            f"""SELECT entry_id, end_ts, DATE '{mtd_start}' AS window_start, DATE '{AS_OF}' AS window_end
-                FROM cur WHERE {_window(mtd_start, AS_OF)}"""
-        ),
-        "bacb_code_matches": _with("SELECT service_code_id, service_code, is_bacb, role FROM codes"),
-        "window_base_rows": _with("SELECT * FROM base"),
-        "direct_supervision_overlap_pairs": _with(
-            """SELECT direct_entry_id, supervision_entry_id, client_id, direct_provider_id, supervisor_id,
-                      direct_location, supervisor_location, CAST(overlap_minutes AS BIGINT) AS overlap_minutes FROM pairs"""
-        ),
-        "overlap_hours_by_pair": _with("SELECT * FROM ohp"),
-        "eligible_direct_providers": _with("SELECT * FROM eligible"),
-        "direct_hours_totals": _with("SELECT * FROM dtot"),
-        "supervision_hours_totals": _with("SELECT * FROM stot"),
-        "direct_only_hours": _with("SELECT * FROM donly"),
-        "supervision_only_hours": _with("SELECT * FROM sonly"),
-        "supervision_ledger": _with("SELECT * FROM ledger"),
-        "bacb_supervision_hours": _with("SELECT * FROM bacb"),
-        "ledger_exact_dedup": _with("SELECT *, count(*) AS copies FROM ledger GROUP BY ALL"),
-        "ledger_keyed_dedup": _with("SELECT * FROM keyed"),
-        "supervisor_name_exclusion": _with("SELECT * FROM kept"),
-        "overlap_collapse": _with("SELECT * FROM collapsed"),
-        "provider_office_rollup": _with("SELECT * FROM rollup"),
-        "provider_display_names": _with("SELECT * FROM pnames"),
-        "provider_supervision_summary": _with("SELECT * FROM summary"),
-        "supervision_compliance_report": _with("SELECT * FROM report"),
-        "high_direct_hours_outliers": _with("SELECT * FROM summary WHERE direct_hours > 200"),
-        "diagnostics_relabelled_rows": _with(
-            """SELECT provider_id, office, cleaned_location,
-                      CASE WHEN relabelled THEN cleaned_location ELSE office_clinic END AS clinic, relabelled
-               FROM lab WHERE coalesce(contains(lower(office_clinic), 'diagnostics'), false)"""
-        ),
-        "supervision_percent_bands": _with(
-            f"""SELECT clinic, provider_id, supervision_percent, bacb_occurred,
-                       {_band('supervision_percent')} AS status_band,
-                       CASE WHEN bacb_occurred = 'Yes' THEN 'green' ELSE 'red' END AS bacb_band
-                FROM report"""
-        ),
-        "clinic_sheet_key": _with(
-            """SELECT clinic, clinic_key, count(*) OVER (PARTITION BY clinic_key) > 1 AS collides
-               FROM (SELECT clinic, translate(substr(clinic, 1, 31), '/\\?*[]:', '_______') AS clinic_key
-                     FROM (SELECT DISTINCT clinic FROM report WHERE clinic IS NOT NULL))"""
-        ),
-        "bacb_only_providers": _with(
-            """SELECT b.provider_id, c.first_name || ' ' || c.last_name AS provider_name, b.bacb_hours
-               FROM bacb b LEFT JOIN contacts c ON c.contact_id = b.provider_id
-               WHERE b.provider_id NOT IN (SELECT provider_id FROM report WHERE provider_id IS NOT NULL)"""
-        ),
-        "provider_caseload": _with(
-            f"""SELECT provider_id, count(DISTINCT client_id) AS clients, count(*) AS sessions,
-                       CAST(sum({m}) AS BIGINT) AS direct_minutes
-                FROM base WHERE role = 'direct' AND provider_id IS NOT NULL GROUP BY provider_id"""
-        ),
-        "daily_hours_by_clinic": _with(
-            f"""SELECT CAST(end_ts AS DATE) AS service_date, {clean_sql('office')} AS clinic,
-                       CAST(coalesce(sum({m}) FILTER (WHERE role = 'direct'), 0) AS BIGINT) AS direct_minutes,
-                       CAST(coalesce(sum({m}) FILTER (WHERE role = 'supervision'), 0) AS BIGINT) AS supervision_minutes,
-                       count(*) AS entries
-                FROM base GROUP BY ALL"""
-        ),
-        "client_supervision_coverage": _with(
-            """SELECT client_id, max(client_name) AS client_name, max(office) AS office,
-                      CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct (no supervision overlap)'), 0) AS DECIMAL(20,2)) AS direct_only_hours,
-                      CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DECIMAL(20,2)) AS overlapped_hours,
-                      CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Supervision without direct overlap'), 0) AS DECIMAL(20,2)) AS supervision_only_hours,
-                      CASE WHEN coalesce(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap'), 0) = 0 THEN NULL
-                           ELSE round_even(100 * CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DOUBLE)
-                                / CAST(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap') AS DOUBLE), 2) END AS supervised_percent
-               FROM ledger GROUP BY client_id"""
-        ),
-        "supervisor_workload": _with(
-            f"""SELECT supervisor_id, clinic,
-                       CAST(coalesce(sum(ov), 0) AS DECIMAL(20,2)) AS overlapped_hours,
-                       CAST(coalesce(sum(un), 0) AS DECIMAL(20,2)) AS unoverlapped_hours,
-                       count(DISTINCT client_id) AS clients, count(DISTINCT tech) AS technicians
-                FROM (SELECT supervisor_id, {clean_sql('office')} AS clinic, overlap_hours AS ov, 0 AS un,
-                             client_id, direct_provider_id AS tech FROM ohp
-                      UNION ALL
-                      SELECT supervisor_id, {clean_sql('office')}, 0, supervision_only_hours, client_id, NULL FROM sonly)
-                GROUP BY supervisor_id, clinic"""
-        ),
-        "plain_ledger_rollup": None,
-        "daily_supervision_report": _daily(AS_OF),
-        "closed_month_report": _daily(last_day, MONTH).replace(f"DATE '{last_day}' AS run_date", f"DATE '{last_day}' AS run_date"),
-        "location_mapping_cleanup": "SELECT DISTINCT * FROM location_mapping WHERE location_id IS NOT NULL AND location_name IS NOT NULL AND clinic_name IS NOT NULL",
-        "clinic_name_cleanup": f"""SELECT office, {clean_sql('office')} AS clinic,
-                                          contains(lower({clean_sql('office')}), 'diagnostics') AS is_diagnostics
-                                   FROM (SELECT DISTINCT office FROM client_roster)""",
-        "orphan_reference_check": _with(
-            """SELECT 'client_id' AS id_column, client_id AS missing_id, count(*) AS entries FROM cur
-               WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client_roster WHERE client_id IS NOT NULL) GROUP BY client_id
-               UNION ALL
-               SELECT 'provider_id', provider_id, count(*) FROM cur
-               WHERE provider_id IS NOT NULL AND provider_id NOT IN (SELECT contact_id FROM contacts WHERE contact_id IS NOT NULL) GROUP BY provider_id
-               UNION ALL
-               SELECT 'service_code_id', service_code_id, count(*) FROM cur
-               WHERE service_code_id IS NOT NULL AND service_code_id NOT IN (SELECT service_code_id FROM service_codes WHERE service_code_id IS NOT NULL) GROUP BY service_code_id"""
-        ),
-        "duplicate_session_report": _with(
-            """SELECT client_id, provider_id, service_code_id, start_ts, end_ts, location, count(*) AS entries,
-                      min(entry_id) AS first_entry_id, list_sort(list(entry_id)) AS entry_ids
-               FROM cur GROUP BY client_id, provider_id, service_code_id, start_ts, end_ts, location HAVING count(*) >= 2"""
-        ),
-        "billing_entry_validation": _with(
-            """SELECT entry_id, updated_at, reasons FROM (
-                 SELECT c.entry_id, c.updated_at, concat_ws(';',
-                   CASE WHEN c.start_ts IS NULL THEN 'null_start' END,
-                   CASE WHEN c.end_ts IS NULL THEN 'null_end' END,
-                   CASE WHEN c.end_ts < c.start_ts THEN 'end_before_start' END,
-                   CASE WHEN c.end_ts = c.start_ts THEN 'zero_length' END,
-                   CASE WHEN c.end_ts - c.start_ts > INTERVAL 24 HOUR THEN 'over_24h' END,
-                   CASE WHEN c.service_code_id IS NULL OR NOT EXISTS (SELECT 1 FROM service_codes k WHERE k.service_code_id = c.service_code_id) THEN 'unknown_code' END,
-                   CASE WHEN c.client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM client_roster r WHERE r.client_id = c.client_id) THEN 'unknown_client' END,
-                   CASE WHEN c.provider_id IS NULL OR NOT EXISTS (SELECT 1 FROM contacts p WHERE p.contact_id = c.provider_id) THEN 'unknown_provider' END
-                 ) AS reasons FROM cur c) WHERE reasons <> ''"""
-        ),
-        "late_entries_after_publish": f"""
-            WITH times AS (SELECT entry_id, max(updated_at) AS latest, min(updated_at) AS first_recorded
-                           FROM billing_entries GROUP BY entry_id),
-                 cur AS (SELECT DISTINCT b.entry_id, b.end_ts, b.updated_at, t.first_recorded
-                         FROM billing_entries b JOIN times t ON t.entry_id = b.entry_id AND b.updated_at = t.latest)
-            SELECT entry_id, end_ts, updated_at, first_recorded,
-                   CASE WHEN first_recorded > TIMESTAMP '{AS_OF} 07:30:00' THEN 'new' ELSE 'corrected' END AS kind
-            FROM cur WHERE {_window(mtd_start, AS_OF)} AND updated_at > TIMESTAMP '{AS_OF} 07:30:00'""",
-        "data_freshness_check": _with(
-            f"""SELECT DATE '{AS_OF}' AS as_of, latest AS latest_service_date,
-                       CASE WHEN latest IS NULL THEN NULL ELSE CAST((SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
-                            WHERE dayofweek(d) NOT IN (0, 6)) AS INTEGER) END AS lag_business_days,
-                       CASE WHEN latest IS NULL THEN true ELSE (SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
-                            WHERE dayofweek(d) NOT IN (0, 6)) > 2 END AS stale,
-                       prev AS rows_previous_day
-                FROM (SELECT max(CAST(end_ts AS DATE)) AS latest,
-                             count(*) FILTER (WHERE CAST(end_ts AS DATE) = DATE '{AS_OF}' - 1) AS prev
-                      FROM cur WHERE end_ts < TIMESTAMP '{AS_OF}')"""
-        ),
-        "employee_position_conflicts": f"""
-            WITH m AS (
-              SELECT p.contact_id, p.first_name, p.last_name, count(e.employee_id) AS matches,
-                     count(e.employee_id) FILTER (WHERE e.position IS NULL OR lower(rtrim(e.position, ' '))
-                        NOT IN ('bcba', 'board certified behavior analyst')) AS passing,
-                     list_sort(list(DISTINCT e.position) FILTER (WHERE e.position IS NOT NULL)) AS positions
-              FROM contacts p LEFT JOIN employees e ON lower(rtrim(e.first_name, ' ')) = lower(rtrim(p.first_name, ' '))
-                                                   AND lower(rtrim(e.last_name, ' ')) = lower(rtrim(p.last_name, ' '))
-              GROUP BY p.contact_id, p.first_name, p.last_name),
-            n AS (SELECT first_name, last_name, count(*) - 1 AS namesakes FROM contacts
-                  WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY first_name, last_name)
-            SELECT m.contact_id, m.first_name, m.last_name, m.matches, m.passing, m.positions,
-                   CAST(coalesce(n.namesakes, 0) AS BIGINT) AS namesakes, (m.passing > 0 OR m.matches = 0) AS eligible
-            FROM m LEFT JOIN n ON n.first_name = m.first_name AND n.last_name = m.last_name
-            WHERE m.matches >= 2 OR coalesce(n.namesakes, 0) >= 1""",
-    }
-    if with_history:
-        q.update(_history_queries(m))
-    return {k: v for k, v in q.items() if v is not None}
 
 
 def _pct(num: str, den: str) -> str:
@@ -451,178 +281,507 @@ def _dates(first: str, last: str) -> list[str]:
     return [(a + timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
-def _history_queries(m: str) -> dict[str, str]:
-    """Reference SQL of the history, streaming and interval jobs."""
-    month = date.fromisoformat(MONTH)
-    last_day = ((month + timedelta(days=32)).replace(day=1) - timedelta(days=1)).isoformat()
-    prev = (month - timedelta(days=1)).replace(day=1)
-    prev_last = (month - timedelta(days=1)).isoformat()
-    closed = _daily(last_day, MONTH)
-    closed_prev = _daily(prev_last, prev.isoformat())
-    cutoff = f"TIMESTAMP '{AS_OF} 07:30:00'"
-    published = _daily(AS_OF, billing=f"(SELECT * FROM billing_entries WHERE updated_at <= {cutoff})")
-    restated = _daily(AS_OF)
-    d_as_of = date.fromisoformat(AS_OF)
-    resume_start = (d_as_of - timedelta(days=7)).isoformat()
-    resume_end = (d_as_of + timedelta(days=1)).isoformat()
-    publish_dates = sorted({"2026-10-13", "2026-10-14", "2026-10-15"})
-    strings = ("client_name", "office", "provider_first", "provider_last", "direct_location",
-               "supervisor_first", "supervisor_last", "supervisor_location", "row_type")
-    blank_ledger = "SELECT " + ", ".join(
-        f"nullif({c}, '') AS {c}" if c in strings else c
-        for c in ("client_id", "client_name", "office", "provider_id", "provider_first", "provider_last",
-                  "direct_location", "direct_hours", "supervision_hours", "supervisor_first", "supervisor_last",
-                  "supervisor_location", "row_type")
-    ) + " FROM ledger_raw"
-    plain_order = ("client_id ASC NULLS LAST, direct_hours ASC NULLS LAST, supervision_hours ASC NULLS LAST, "
-                   "direct_location ASC NULLS LAST")
-    ledger_order = ", ".join(
-        f"{c} ASC NULLS FIRST" for c in ("client_name", "provider_last", "provider_first", "supervisor_last",
-                                          "supervisor_first", "direct_location", "supervisor_location"))
+# Dates and fragments shared by the reference queries below.
+_AS_OF_DATE = date.fromisoformat(AS_OF)
+_MTD_START = _AS_OF_DATE.replace(day=1).isoformat()
+_MONTH_DATE = date.fromisoformat(MONTH)
+_NEXT_MONTH = (_MONTH_DATE + timedelta(days=32)).replace(day=1)
+_LAST_DAY = (_NEXT_MONTH - timedelta(days=1)).isoformat()
+_MINUTES = minutes_sql("start_ts", "end_ts")
+_PREV_MONTH = (_MONTH_DATE - timedelta(days=1)).replace(day=1)
+_PREV_LAST = (_MONTH_DATE - timedelta(days=1)).isoformat()
+_CLOSED = _daily(_LAST_DAY, MONTH)
+_CLOSED_PREV = _daily(_PREV_LAST, _PREV_MONTH.isoformat())
+_CUTOFF = f"TIMESTAMP '{AS_OF} 07:30:00'"
+_PUBLISHED = _daily(AS_OF, billing=f"(SELECT * FROM billing_entries WHERE updated_at <= {_CUTOFF})")
+_RESTATED = _daily(AS_OF)
+_RESUME_START = (_AS_OF_DATE - timedelta(days=7)).isoformat()
+_RESUME_END = (_AS_OF_DATE + timedelta(days=1)).isoformat()
+_PUBLISH_DATES = sorted({"2026-10-13", "2026-10-14", "2026-10-15"})
+_PLAIN_ORDER = ("client_id ASC NULLS LAST, direct_hours ASC NULLS LAST, supervision_hours ASC NULLS LAST, "
+               "direct_location ASC NULLS LAST")
+_LEDGER_ORDER_SQL = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ("client_name", "provider_last", "provider_first", "supervisor_last",
+                                      "supervisor_first", "direct_location", "supervisor_location"))
+
+
+def _first_in_ledger_order(c: str) -> str:
+    return f"first({c} ORDER BY {_LEDGER_ORDER_SQL}) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+
+_PLAIN = f"""
+    SELECT provider_id, office, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
+           CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS supervision_hours,
+           first(direct_location ORDER BY {_PLAIN_ORDER}) FILTER (WHERE direct_location IS NOT NULL) AS location
+    FROM pkept WHERE provider_id IS NOT NULL AND office IS NOT NULL GROUP BY provider_id, office"""
+_PLAIN_EXTRA = {
+    "pl": "SELECT DISTINCT * EXCLUDE (row_type) FROM ledger",
+    "pkeyed": f"""
+        SELECT client_id, {_first_in_ledger_order('client_name')}, office, provider_id, {_first_in_ledger_order('provider_first')},
+               {_first_in_ledger_order('provider_last')}, direct_location, direct_hours, supervision_hours,
+               {_first_in_ledger_order('supervisor_first')}, {_first_in_ledger_order('supervisor_last')}, {_first_in_ledger_order('supervisor_location')}
+        FROM pl WHERE provider_id IS NOT NULL
+        GROUP BY client_id, provider_id, office, direct_hours, supervision_hours, direct_location
+        UNION ALL SELECT * FROM pl WHERE provider_id IS NULL""",
+    "psn": """SELECT DISTINCT supervisor_first AS f, supervisor_last AS l FROM pkeyed
+              WHERE supervisor_first IS NOT NULL AND supervisor_last IS NOT NULL""",
+    "pkept": """SELECT * FROM pkeyed k WHERE NOT EXISTS
+                (SELECT 1 FROM psn s WHERE s.f = k.provider_first AND s.l = k.provider_last)""",
+}
+_UNION_SPANS = f"""
+    sp AS (SELECT d.entry_id, s.provider_id AS sprov, greatest(d.start_ts, s.start_ts) AS ss,
+                  least(d.end_ts, s.end_ts) AS se
+           FROM base d JOIN base s ON d.client_id = s.client_id AND d.start_ts < s.end_ts AND s.start_ts < d.end_ts
+           WHERE d.role = 'direct' AND s.role = 'supervision' AND d.start_ts < d.end_ts),
+    fl AS (SELECT *, CASE WHEN prev_end IS NULL OR ss > prev_end THEN 1 ELSE 0 END AS nw
+           FROM (SELECT *, max(se) OVER (PARTITION BY entry_id ORDER BY ss, se
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+                 FROM sp WHERE ss <= se)),
+    isl AS (SELECT *, sum(nw) OVER (PARTITION BY entry_id ORDER BY ss, se ROWS UNBOUNDED PRECEDING) AS island FROM fl),
+    pieces AS (SELECT entry_id, island, min(ss) AS ps, max(se) AS pe FROM isl GROUP BY entry_id, island),
+    cov AS (SELECT entry_id, sum({minutes_sql('ps', 'pe')}) AS mins FROM pieces GROUP BY entry_id),
+    sup AS (SELECT entry_id, count(DISTINCT sprov) AS n FROM sp GROUP BY entry_id)"""
+
+BILLING_CURRENT_VERSIONS_SQL = chain_sql("SELECT * FROM cur")
+
+SESSION_MINUTES_SQL = (
+    chain_sql(
+        f"""SELECT entry_id, CAST({_MINUTES} AS BIGINT) AS minutes,
+                   CAST(round({_MINUTES}::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS hours
+            FROM cur WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL"""
+    )
+)
 
-    def first(c: str) -> str:
-        return f"first({c} ORDER BY {ledger_order}) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+MONTH_TO_DATE_ENTRIES_SQL = (
+    chain_sql(
+        f"""SELECT entry_id, end_ts, DATE '{_MTD_START}' AS window_start, DATE '{AS_OF}' AS window_end
+            FROM cur WHERE {_window(_MTD_START, AS_OF)}"""
+    )
+)
 
-    plain = f"""
-        SELECT provider_id, office, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
-               CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS supervision_hours,
-               first(direct_location ORDER BY {plain_order}) FILTER (WHERE direct_location IS NOT NULL) AS location
-        FROM pkept WHERE provider_id IS NOT NULL AND office IS NOT NULL GROUP BY provider_id, office"""
-    plain_extra = {
-        "pl": "SELECT DISTINCT * EXCLUDE (row_type) FROM ledger",
-        "pkeyed": f"""
-            SELECT client_id, {first('client_name')}, office, provider_id, {first('provider_first')},
-                   {first('provider_last')}, direct_location, direct_hours, supervision_hours,
-                   {first('supervisor_first')}, {first('supervisor_last')}, {first('supervisor_location')}
-            FROM pl WHERE provider_id IS NOT NULL
-            GROUP BY client_id, provider_id, office, direct_hours, supervision_hours, direct_location
-            UNION ALL SELECT * FROM pl WHERE provider_id IS NULL""",
-        "psn": """SELECT DISTINCT supervisor_first AS f, supervisor_last AS l FROM pkeyed
-                  WHERE supervisor_first IS NOT NULL AND supervisor_last IS NOT NULL""",
-        "pkept": """SELECT * FROM pkeyed k WHERE NOT EXISTS
-                    (SELECT 1 FROM psn s WHERE s.f = k.provider_first AND s.l = k.provider_last)""",
-    }
-    union_sp = f"""
-        sp AS (SELECT d.entry_id, s.provider_id AS sprov, greatest(d.start_ts, s.start_ts) AS ss,
-                      least(d.end_ts, s.end_ts) AS se
-               FROM base d JOIN base s ON d.client_id = s.client_id AND d.start_ts < s.end_ts AND s.start_ts < d.end_ts
-               WHERE d.role = 'direct' AND s.role = 'supervision' AND d.start_ts < d.end_ts),
-        fl AS (SELECT *, CASE WHEN prev_end IS NULL OR ss > prev_end THEN 1 ELSE 0 END AS nw
-               FROM (SELECT *, max(se) OVER (PARTITION BY entry_id ORDER BY ss, se
-                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
-                     FROM sp WHERE ss <= se)),
-        isl AS (SELECT *, sum(nw) OVER (PARTITION BY entry_id ORDER BY ss, se ROWS UNBOUNDED PRECEDING) AS island FROM fl),
-        pieces AS (SELECT entry_id, island, min(ss) AS ps, max(se) AS pe FROM isl GROUP BY entry_id, island),
-        cov AS (SELECT entry_id, sum({minutes_sql('ps', 'pe')}) AS mins FROM pieces GROUP BY entry_id),
-        sup AS (SELECT entry_id, count(DISTINCT sprov) AS n FROM sp GROUP BY entry_id)"""
-    return {
-        "streaming_current_entries": _with("SELECT * FROM cur"),
-        "streaming_validation_quarantine": oracle_validation(),
-        "streaming_bacb_hours": _with(
-            f"""SELECT CAST(date_trunc('month', c.end_ts) AS DATE) AS month, c.provider_id,
-                       CAST(round(sum({minutes_sql('c.start_ts', 'c.end_ts')})::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS bacb_hours
-                FROM cur c JOIN codes k ON c.service_code_id = k.service_code_id
-                WHERE k.is_bacb AND c.provider_id IS NOT NULL AND c.end_ts IS NOT NULL
-                GROUP BY 1, 2"""
-        ),
-        "streaming_month_to_date_report": closed,
-        "provider_double_booking": _with(
-            f"""SELECT a.provider_id, a.entry_id AS first_entry_id, b.entry_id AS second_entry_id,
-                       a.client_id AS first_client_id, b.client_id AS second_client_id,
-                       CAST({minutes_sql('greatest(a.start_ts, b.start_ts)', 'least(a.end_ts, b.end_ts)')} AS BIGINT) AS overlap_minutes
-                FROM base a JOIN base b ON a.provider_id = b.provider_id AND a.client_id <> b.client_id
-                 AND a.entry_id < b.entry_id AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts"""
-        ),
-        "supervised_minutes_union": _with(
-            f"""SELECT d.entry_id, d.client_id, d.provider_id, CAST({m} AS BIGINT) AS session_minutes,
-                       CAST(coalesce(cov.mins, 0) AS BIGINT) AS supervised_minutes,
-                       CAST(coalesce(sup.n, 0) AS BIGINT) AS supervisors
-                FROM base d LEFT JOIN cov ON cov.entry_id = d.entry_id LEFT JOIN sup ON sup.entry_id = d.entry_id
-                WHERE d.role = 'direct' AND d.start_ts IS NOT NULL AND d.end_ts IS NOT NULL AND d.start_ts < d.end_ts""",
-        ).replace("\nSELECT d.entry_id", "," + union_sp + "\nSELECT d.entry_id", 1),
-        "clinic_compliance_rollup": f"""
-            SELECT clinic, count(*) AS rows, count(*) FILTER (WHERE status_band = 'red') AS red,
-                   count(*) FILTER (WHERE status_band = 'yellow') AS yellow,
-                   count(*) FILTER (WHERE status_band = 'green') AS green,
-                   count(*) FILTER (WHERE status_band IS NULL) AS unbanded,
-                   CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
-                   CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS total_supervision_hours,
-                   {_pct('sum(total_supervision_hours)', 'sum(direct_hours)')} AS clinic_percent
-            FROM ({_daily(AS_OF)}) GROUP BY clinic""",
-        "clinic_report_split": f"""
-            SELECT clinic, {_sheet_key('clinic')} AS clinic_key, count(*) AS row_count
-            FROM ({_daily(AS_OF)}) WHERE clinic IS NOT NULL GROUP BY clinic""",
-        "month_over_month_provider_change": f"""
-            WITH c AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
-                              CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
-                       FROM ({closed}) GROUP BY provider_id),
-                 p AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
-                              CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
-                       FROM ({closed_prev}) GROUP BY provider_id)
-            SELECT coalesce(c.provider_id, p.provider_id) AS provider_id, p.d AS previous_direct_hours,
-                   {_pct('p.s', 'p.d')} AS previous_percent, c.d AS current_direct_hours,
-                   {_pct('c.s', 'c.d')} AS current_percent, {_pct('c.s', 'c.d')} - {_pct('p.s', 'p.d')} AS change
-            FROM p FULL OUTER JOIN c ON p.provider_id = c.provider_id""",
-        "late_entry_impact": f"""
-            WITH p AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
-                              CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
-                       FROM ({published}) GROUP BY clinic, provider_id),
-                 r AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
-                              CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
-                       FROM ({restated}) GROUP BY clinic, provider_id)
-            SELECT CASE WHEN p.provider_id IS NOT NULL THEN p.clinic ELSE r.clinic END AS clinic,
-                   coalesce(p.provider_id, r.provider_id) AS provider_id,
-                   p.d AS published_direct_hours, p.t AS published_total_hours,
-                   r.d AS restated_direct_hours, r.t AS restated_total_hours,
-                   (p.provider_id IS NULL OR r.provider_id IS NULL OR p.d IS DISTINCT FROM r.d
-                    OR p.t IS DISTINCT FROM r.t) AS changed
-            FROM p FULL OUTER JOIN r ON p.clinic IS NOT DISTINCT FROM r.clinic AND p.provider_id = r.provider_id""",
-        "report_history_backfill": " UNION ALL ".join(
-            f"SELECT * FROM ({_daily(d)})" for d in _dates("2026-10-01", "2026-10-07")
-        ),
-        "report_snapshot_publish": "SELECT *, run_date = max(run_date) OVER () AS is_current FROM ("
-        + " UNION ALL ".join(f"SELECT * FROM ({_daily(d)})" for d in publish_dates)
-        + ")",
-        "resumed_ledger_extract": _with(
-            f"SELECT DATE '{AS_OF}' AS run_date, DATE '{resume_start}' AS window_start, * FROM ledger",
-            resume_start,
-            resume_end,
-        ),
-        "ledger_snapshot_reprocess": _with("SELECT * FROM report", ledger=blank_ledger),
-        "plain_ledger_rollup": _with(plain, extra=plain_extra),
-        "stage_audit_metrics": _with(
-            """SELECT 'ledger_rows' AS metric, (SELECT count(*) FROM ledger) AS value
-               UNION ALL SELECT 'bacb_rows', (SELECT count(*) FROM bacb)
-               UNION ALL SELECT 'exact_duplicates_removed', (SELECT count(*) FROM ledger) - (SELECT count(*) FROM exact)
-               UNION ALL SELECT 'keyed_duplicates_removed', (SELECT count(*) FROM exact) - (SELECT count(*) FROM keyed)
-               UNION ALL SELECT 'supervisor_names', (SELECT count(*) FROM snames)
-               UNION ALL SELECT 'excluded_rows', (SELECT count(*) FROM keyed) - (SELECT count(*) FROM kept)
-               UNION ALL SELECT 'relabelled_rows', (SELECT count(*) FROM lab WHERE relabelled)
-               UNION ALL SELECT 'summary_rows', (SELECT count(*) FROM summary)
-               UNION ALL SELECT 'report_rows', (SELECT count(*) FROM report)
-               UNION ALL SELECT 'outlier_rows', (SELECT count(*) FROM summary WHERE direct_hours > 200)"""
-        ),
-        "ledger_to_report_reconciliation": _with(
-            """SELECT l.provider_id, l.ld AS ledger_direct_hours, l.ls AS ledger_supervision_hours,
-                      r.rd AS report_direct_hours, r.rs AS report_supervision_hours,
-                      CASE WHEN r.provider_id IS NULL THEN 'absent'
-                           WHEN l.ld = r.rd AND l.ls = r.rs THEN 'match' ELSE 'differs' END AS status
-               FROM (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS ld,
-                            CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0)
-                                 AS DECIMAL(20,2)) AS ls
-                     FROM ledger WHERE provider_id IS NOT NULL GROUP BY provider_id) l
-               LEFT JOIN (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS rd,
-                                 CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS rs
-                          FROM report GROUP BY provider_id) r ON r.provider_id = l.provider_id"""
-        ),
-        "least_supervised_first": _with(
-            """SELECT clinic, provider_id, direct_hours, supervision_percent,
-                      CAST(row_number() OVER (PARTITION BY clinic ORDER BY supervision_percent ASC NULLS LAST,
-                           provider_id ASC, direct_hours ASC) AS INTEGER) AS rank_in_clinic
-               FROM report"""
-        ),
-    }
+BACB_CODE_MATCHES_SQL = chain_sql("SELECT service_code_id, service_code, is_bacb, role FROM codes")
+
+WINDOW_BASE_ROWS_SQL = chain_sql("SELECT * FROM base")
+
+DIRECT_SUPERVISION_OVERLAP_PAIRS_SQL = (
+    chain_sql(
+        """SELECT direct_entry_id, supervision_entry_id, client_id, direct_provider_id, supervisor_id,
+                  direct_location, supervisor_location, CAST(overlap_minutes AS BIGINT) AS overlap_minutes FROM pairs"""
+    )
+)
+
+OVERLAP_HOURS_BY_PAIR_SQL = chain_sql("SELECT * FROM ohp")
+
+ELIGIBLE_DIRECT_PROVIDERS_SQL = chain_sql("SELECT * FROM eligible")
+
+DIRECT_HOURS_TOTALS_SQL = chain_sql("SELECT * FROM dtot")
+
+SUPERVISION_HOURS_TOTALS_SQL = chain_sql("SELECT * FROM stot")
+
+DIRECT_ONLY_HOURS_SQL = chain_sql("SELECT * FROM donly")
+
+SUPERVISION_ONLY_HOURS_SQL = chain_sql("SELECT * FROM sonly")
+
+SUPERVISION_LEDGER_SQL = chain_sql("SELECT * FROM ledger")
+
+BACB_SUPERVISION_HOURS_SQL = chain_sql("SELECT * FROM bacb")
+
+LEDGER_EXACT_DEDUP_SQL = chain_sql("SELECT *, count(*) AS copies FROM ledger GROUP BY ALL")
+
+LEDGER_KEYED_DEDUP_SQL = chain_sql("SELECT * FROM keyed")
+
+SUPERVISOR_NAME_EXCLUSION_SQL = chain_sql("SELECT * FROM kept")
+
+OVERLAP_COLLAPSE_SQL = chain_sql("SELECT * FROM collapsed")
+
+PROVIDER_OFFICE_ROLLUP_SQL = chain_sql("SELECT * FROM rollup")
+
+PROVIDER_DISPLAY_NAMES_SQL = chain_sql("SELECT * FROM pnames")
+
+PROVIDER_SUPERVISION_SUMMARY_SQL = chain_sql("SELECT * FROM summary")
+
+SUPERVISION_COMPLIANCE_REPORT_SQL = chain_sql("SELECT * FROM report")
+
+HIGH_DIRECT_HOURS_OUTLIERS_SQL = chain_sql("SELECT * FROM summary WHERE direct_hours > 200")
+
+DIAGNOSTICS_RELABELLED_ROWS_SQL = (
+    chain_sql(
+        """SELECT provider_id, office, cleaned_location,
+                  CASE WHEN relabelled THEN cleaned_location ELSE office_clinic END AS clinic, relabelled
+           FROM lab WHERE coalesce(contains(lower(office_clinic), 'diagnostics'), false)"""
+    )
+)
 
+SUPERVISION_PERCENT_BANDS_SQL = (
+    chain_sql(
+        f"""SELECT clinic, provider_id, supervision_percent, bacb_occurred,
+                   {_band('supervision_percent')} AS status_band,
+                   CASE WHEN bacb_occurred = 'Yes' THEN 'green' ELSE 'red' END AS bacb_band
+            FROM report"""
+    )
+)
+
+CLINIC_SHEET_KEY_SQL = (
+    chain_sql(
+        """SELECT clinic, clinic_key, count(*) OVER (PARTITION BY clinic_key) > 1 AS collides
+           FROM (SELECT clinic, translate(substr(clinic, 1, 31), '/\\?*[]:', '_______') AS clinic_key
+                 FROM (SELECT DISTINCT clinic FROM report WHERE clinic IS NOT NULL))"""
+    )
+)
+
+BACB_ONLY_PROVIDERS_SQL = (
+    chain_sql(
+        """SELECT b.provider_id, c.first_name || ' ' || c.last_name AS provider_name, b.bacb_hours
+           FROM bacb b LEFT JOIN contacts c ON c.contact_id = b.provider_id
+           WHERE b.provider_id NOT IN (SELECT provider_id FROM report WHERE provider_id IS NOT NULL)"""
+    )
+)
+
+PROVIDER_CASELOAD_SQL = (
+    chain_sql(
+        f"""SELECT provider_id, count(DISTINCT client_id) AS clients, count(*) AS sessions,
+                   CAST(sum({_MINUTES}) AS BIGINT) AS direct_minutes
+            FROM base WHERE role = 'direct' AND provider_id IS NOT NULL GROUP BY provider_id"""
+    )
+)
+
+DAILY_HOURS_BY_CLINIC_SQL = (
+    chain_sql(
+        f"""SELECT CAST(end_ts AS DATE) AS service_date, {clean_sql('office')} AS clinic,
+                   CAST(coalesce(sum({_MINUTES}) FILTER (WHERE role = 'direct'), 0) AS BIGINT) AS direct_minutes,
+                   CAST(coalesce(sum({_MINUTES}) FILTER (WHERE role = 'supervision'), 0) AS BIGINT) AS supervision_minutes,
+                   count(*) AS entries
+            FROM base GROUP BY ALL"""
+    )
+)
+
+CLIENT_SUPERVISION_COVERAGE_SQL = (
+    chain_sql(
+        """SELECT client_id, max(client_name) AS client_name, max(office) AS office,
+                  CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct (no supervision overlap)'), 0) AS DECIMAL(20,2)) AS direct_only_hours,
+                  CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DECIMAL(20,2)) AS overlapped_hours,
+                  CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Supervision without direct overlap'), 0) AS DECIMAL(20,2)) AS supervision_only_hours,
+                  CASE WHEN coalesce(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap'), 0) = 0 THEN NULL
+                       ELSE round_even(100 * CAST(coalesce(sum(direct_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0) AS DOUBLE)
+                            / CAST(sum(direct_hours) FILTER (WHERE row_type <> 'Supervision without direct overlap') AS DOUBLE), 2) END AS supervised_percent
+           FROM ledger GROUP BY client_id"""
+    )
+)
+
+SUPERVISOR_WORKLOAD_SQL = (
+    chain_sql(
+        f"""SELECT supervisor_id, clinic,
+                   CAST(coalesce(sum(ov), 0) AS DECIMAL(20,2)) AS overlapped_hours,
+                   CAST(coalesce(sum(un), 0) AS DECIMAL(20,2)) AS unoverlapped_hours,
+                   count(DISTINCT client_id) AS clients, count(DISTINCT tech) AS technicians
+            FROM (SELECT supervisor_id, {clean_sql('office')} AS clinic, overlap_hours AS ov, 0 AS un,
+                         client_id, direct_provider_id AS tech FROM ohp
+                  UNION ALL
+                  SELECT supervisor_id, {clean_sql('office')}, 0, supervision_only_hours, client_id, NULL FROM sonly)
+            GROUP BY supervisor_id, clinic"""
+    )
+)
+
+DAILY_SUPERVISION_REPORT_SQL = _daily(AS_OF)
+
+CLOSED_MONTH_REPORT_SQL = _CLOSED
+
+LOCATION_MAPPING_CLEANUP_SQL = "SELECT DISTINCT * FROM location_mapping WHERE location_id IS NOT NULL AND location_name IS NOT NULL AND clinic_name IS NOT NULL"
+
+CLINIC_NAME_CLEANUP_SQL = (
+    f"""SELECT office, {clean_sql('office')} AS clinic,
+           contains(lower({clean_sql('office')}), 'diagnostics') AS is_diagnostics
+    FROM (SELECT DISTINCT office FROM client_roster)"""
+)
+
+ORPHAN_REFERENCE_CHECK_SQL = (
+    chain_sql(
+        """SELECT 'client_id' AS id_column, client_id AS missing_id, count(*) AS entries FROM cur
+           WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT client_id FROM client_roster WHERE client_id IS NOT NULL) GROUP BY client_id
+           UNION ALL
+           SELECT 'provider_id', provider_id, count(*) FROM cur
+           WHERE provider_id IS NOT NULL AND provider_id NOT IN (SELECT contact_id FROM contacts WHERE contact_id IS NOT NULL) GROUP BY provider_id
+           UNION ALL
+           SELECT 'service_code_id', service_code_id, count(*) FROM cur
+           WHERE service_code_id IS NOT NULL AND service_code_id NOT IN (SELECT service_code_id FROM service_codes WHERE service_code_id IS NOT NULL) GROUP BY service_code_id"""
+    )
+)
 
-def oracle_validation() -> str:
-    return oracle_queries_base()["billing_entry_validation"]
+DUPLICATE_SESSION_REPORT_SQL = (
+    chain_sql(
+        """SELECT client_id, provider_id, service_code_id, start_ts, end_ts, location, count(*) AS entries,
+                  min(entry_id) AS first_entry_id, list_sort(list(entry_id)) AS entry_ids
+           FROM cur GROUP BY client_id, provider_id, service_code_id, start_ts, end_ts, location HAVING count(*) >= 2"""
+    )
+)
+
+BILLING_ENTRY_VALIDATION_SQL = (
+    chain_sql(
+        """SELECT entry_id, updated_at, reasons FROM (
+             SELECT c.entry_id, c.updated_at, concat_ws(';',
+               CASE WHEN c.start_ts IS NULL THEN 'null_start' END,
+               CASE WHEN c.end_ts IS NULL THEN 'null_end' END,
+               CASE WHEN c.end_ts < c.start_ts THEN 'end_before_start' END,
+               CASE WHEN c.end_ts = c.start_ts THEN 'zero_length' END,
+               CASE WHEN c.end_ts - c.start_ts > INTERVAL 24 HOUR THEN 'over_24h' END,
+               CASE WHEN c.service_code_id IS NULL OR NOT EXISTS (SELECT 1 FROM service_codes k WHERE k.service_code_id = c.service_code_id) THEN 'unknown_code' END,
+               CASE WHEN c.client_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM client_roster r WHERE r.client_id = c.client_id) THEN 'unknown_client' END,
+               CASE WHEN c.provider_id IS NULL OR NOT EXISTS (SELECT 1 FROM contacts p WHERE p.contact_id = c.provider_id) THEN 'unknown_provider' END
+             ) AS reasons FROM cur c) WHERE reasons <> ''"""
+    )
+)
+
+LATE_ENTRIES_AFTER_PUBLISH_SQL = (
+    f"""
+    WITH times AS (SELECT entry_id, max(updated_at) AS latest, min(updated_at) AS first_recorded
+                   FROM billing_entries GROUP BY entry_id),
+         cur AS (SELECT DISTINCT b.entry_id, b.end_ts, b.updated_at, t.first_recorded
+                 FROM billing_entries b JOIN times t ON t.entry_id = b.entry_id AND b.updated_at = t.latest)
+    SELECT entry_id, end_ts, updated_at, first_recorded,
+           CASE WHEN first_recorded > TIMESTAMP '{AS_OF} 07:30:00' THEN 'new' ELSE 'corrected' END AS kind
+    FROM cur WHERE {_window(_MTD_START, AS_OF)} AND updated_at > TIMESTAMP '{AS_OF} 07:30:00'"""
+)
+
+DATA_FRESHNESS_CHECK_SQL = (
+    chain_sql(
+        f"""SELECT DATE '{AS_OF}' AS as_of, latest AS latest_service_date,
+                   CASE WHEN latest IS NULL THEN NULL ELSE CAST((SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
+                        WHERE dayofweek(d) NOT IN (0, 6)) AS INTEGER) END AS lag_business_days,
+                   CASE WHEN latest IS NULL THEN true ELSE (SELECT count(*) FROM range(latest + 1, DATE '{AS_OF}', INTERVAL 1 DAY) t(d)
+                        WHERE dayofweek(d) NOT IN (0, 6)) > 2 END AS stale,
+                   prev AS rows_previous_day
+            FROM (SELECT max(CAST(end_ts AS DATE)) AS latest,
+                         count(*) FILTER (WHERE CAST(end_ts AS DATE) = DATE '{AS_OF}' - 1) AS prev
+                  FROM cur WHERE end_ts < TIMESTAMP '{AS_OF}')"""
+    )
+)
+
+EMPLOYEE_POSITION_CONFLICTS_SQL = (
+    f"""
+    WITH m AS (
+      SELECT p.contact_id, p.first_name, p.last_name, count(e.employee_id) AS matches,
+             count(e.employee_id) FILTER (WHERE e.position IS NULL OR lower(rtrim(e.position, ' '))
+                NOT IN ('bcba', 'board certified behavior analyst')) AS passing,
+             list_sort(list(DISTINCT e.position) FILTER (WHERE e.position IS NOT NULL)) AS positions
+      FROM contacts p LEFT JOIN employees e ON lower(rtrim(e.first_name, ' ')) = lower(rtrim(p.first_name, ' '))
+                                           AND lower(rtrim(e.last_name, ' ')) = lower(rtrim(p.last_name, ' '))
+      GROUP BY p.contact_id, p.first_name, p.last_name),
+    n AS (SELECT first_name, last_name, count(*) - 1 AS namesakes FROM contacts
+          WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY first_name, last_name)
+    SELECT m.contact_id, m.first_name, m.last_name, m.matches, m.passing, m.positions,
+           CAST(coalesce(n.namesakes, 0) AS BIGINT) AS namesakes, (m.passing > 0 OR m.matches = 0) AS eligible
+    FROM m LEFT JOIN n ON n.first_name = m.first_name AND n.last_name = m.last_name
+    WHERE m.matches >= 2 OR coalesce(n.namesakes, 0) >= 1"""
+)
+
+STREAMING_CURRENT_ENTRIES_SQL = chain_sql("SELECT * FROM cur")
+
+STREAMING_VALIDATION_QUARANTINE_SQL = BILLING_ENTRY_VALIDATION_SQL
+
+STREAMING_BACB_HOURS_SQL = (
+    chain_sql(
+        f"""SELECT CAST(date_trunc('month', c.end_ts) AS DATE) AS month, c.provider_id,
+                   CAST(round(sum({minutes_sql('c.start_ts', 'c.end_ts')})::DOUBLE / 60, 2) AS DECIMAL(10,2)) AS bacb_hours
+            FROM cur c JOIN codes k ON c.service_code_id = k.service_code_id
+            WHERE k.is_bacb AND c.provider_id IS NOT NULL AND c.end_ts IS NOT NULL
+            GROUP BY 1, 2"""
+    )
+)
+
+STREAMING_MONTH_TO_DATE_REPORT_SQL = _CLOSED
+
+PROVIDER_DOUBLE_BOOKING_SQL = (
+    chain_sql(
+        f"""SELECT a.provider_id, a.entry_id AS first_entry_id, b.entry_id AS second_entry_id,
+                   a.client_id AS first_client_id, b.client_id AS second_client_id,
+                   CAST({minutes_sql('greatest(a.start_ts, b.start_ts)', 'least(a.end_ts, b.end_ts)')} AS BIGINT) AS overlap_minutes
+            FROM base a JOIN base b ON a.provider_id = b.provider_id AND a.client_id <> b.client_id
+             AND a.entry_id < b.entry_id AND a.start_ts < b.end_ts AND b.start_ts < a.end_ts"""
+    )
+)
+
+SUPERVISED_MINUTES_UNION_SQL = (
+    chain_sql(
+        f"""SELECT d.entry_id, d.client_id, d.provider_id, CAST({_MINUTES} AS BIGINT) AS session_minutes,
+                   CAST(coalesce(cov.mins, 0) AS BIGINT) AS supervised_minutes,
+                   CAST(coalesce(sup.n, 0) AS BIGINT) AS supervisors
+            FROM base d LEFT JOIN cov ON cov.entry_id = d.entry_id LEFT JOIN sup ON sup.entry_id = d.entry_id
+            WHERE d.role = 'direct' AND d.start_ts IS NOT NULL AND d.end_ts IS NOT NULL AND d.start_ts < d.end_ts""",
+    ).replace("\nSELECT d.entry_id", "," + _UNION_SPANS + "\nSELECT d.entry_id", 1)
+)
+
+CLINIC_COMPLIANCE_ROLLUP_SQL = (
+    f"""
+    SELECT clinic, count(*) AS rows, count(*) FILTER (WHERE status_band = 'red') AS red,
+           count(*) FILTER (WHERE status_band = 'yellow') AS yellow,
+           count(*) FILTER (WHERE status_band = 'green') AS green,
+           count(*) FILTER (WHERE status_band IS NULL) AS unbanded,
+           CAST(sum(direct_hours) AS DECIMAL(20,2)) AS direct_hours,
+           CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS total_supervision_hours,
+           {_pct('sum(total_supervision_hours)', 'sum(direct_hours)')} AS clinic_percent
+    FROM ({_daily(AS_OF)}) GROUP BY clinic"""
+)
+
+CLINIC_REPORT_SPLIT_SQL = (
+    f"""
+    SELECT clinic, {_sheet_key('clinic')} AS clinic_key, count(*) AS row_count
+    FROM ({_daily(AS_OF)}) WHERE clinic IS NOT NULL GROUP BY clinic"""
+)
+
+MONTH_OVER_MONTH_PROVIDER_CHANGE_SQL = (
+    f"""
+    WITH c AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                      CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
+               FROM ({_CLOSED}) GROUP BY provider_id),
+         p AS (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                      CAST(sum(supervision_hours) + max(bacb_hours) AS DECIMAL(20,2)) AS s
+               FROM ({_CLOSED_PREV}) GROUP BY provider_id)
+    SELECT coalesce(c.provider_id, p.provider_id) AS provider_id, p.d AS previous_direct_hours,
+           {_pct('p.s', 'p.d')} AS previous_percent, c.d AS current_direct_hours,
+           {_pct('c.s', 'c.d')} AS current_percent, {_pct('c.s', 'c.d')} - {_pct('p.s', 'p.d')} AS change
+    FROM p FULL OUTER JOIN c ON p.provider_id = c.provider_id"""
+)
+
+LATE_ENTRY_IMPACT_SQL = (
+    f"""
+    WITH p AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                      CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
+               FROM ({_PUBLISHED}) GROUP BY clinic, provider_id),
+         r AS (SELECT clinic, provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS d,
+                      CAST(sum(total_supervision_hours) AS DECIMAL(20,2)) AS t
+               FROM ({_RESTATED}) GROUP BY clinic, provider_id)
+    SELECT CASE WHEN p.provider_id IS NOT NULL THEN p.clinic ELSE r.clinic END AS clinic,
+           coalesce(p.provider_id, r.provider_id) AS provider_id,
+           p.d AS published_direct_hours, p.t AS published_total_hours,
+           r.d AS restated_direct_hours, r.t AS restated_total_hours,
+           (p.provider_id IS NULL OR r.provider_id IS NULL OR p.d IS DISTINCT FROM r.d
+            OR p.t IS DISTINCT FROM r.t) AS changed
+    FROM p FULL OUTER JOIN r ON p.clinic IS NOT DISTINCT FROM r.clinic AND p.provider_id = r.provider_id"""
+)
+
+REPORT_HISTORY_BACKFILL_SQL = (
+    " UNION ALL ".join(
+        f"SELECT * FROM ({_daily(d)})" for d in _dates("2026-10-01", "2026-10-07")
+    )
+)
+
+REPORT_SNAPSHOT_PUBLISH_SQL = (
+    "SELECT *, run_date = max(run_date) OVER () AS is_current FROM ("
+    + " UNION ALL ".join(f"SELECT * FROM ({_daily(d)})" for d in _PUBLISH_DATES)
+    + ")"
+)
+
+RESUMED_LEDGER_EXTRACT_SQL = (
+    chain_sql(
+        f"SELECT DATE '{AS_OF}' AS run_date, DATE '{_RESUME_START}' AS window_start, * FROM ledger",
+        _RESUME_START,
+        _RESUME_END,
+    )
+)
+
+
+PLAIN_LEDGER_ROLLUP_SQL = chain_sql(_PLAIN, extra=_PLAIN_EXTRA)
+
+STAGE_AUDIT_METRICS_SQL = (
+    chain_sql(
+        """SELECT 'ledger_rows' AS metric, (SELECT count(*) FROM ledger) AS value
+           UNION ALL SELECT 'bacb_rows', (SELECT count(*) FROM bacb)
+           UNION ALL SELECT 'exact_duplicates_removed', (SELECT count(*) FROM ledger) - (SELECT count(*) FROM exact)
+           UNION ALL SELECT 'keyed_duplicates_removed', (SELECT count(*) FROM exact) - (SELECT count(*) FROM keyed)
+           UNION ALL SELECT 'supervisor_names', (SELECT count(*) FROM snames)
+           UNION ALL SELECT 'excluded_rows', (SELECT count(*) FROM keyed) - (SELECT count(*) FROM kept)
+           UNION ALL SELECT 'relabelled_rows', (SELECT count(*) FROM lab WHERE relabelled)
+           UNION ALL SELECT 'summary_rows', (SELECT count(*) FROM summary)
+           UNION ALL SELECT 'report_rows', (SELECT count(*) FROM report)
+           UNION ALL SELECT 'outlier_rows', (SELECT count(*) FROM summary WHERE direct_hours > 200)"""
+    )
+)
+
+LEDGER_TO_REPORT_RECONCILIATION_SQL = (
+    chain_sql(
+        """SELECT l.provider_id, l.ld AS ledger_direct_hours, l.ls AS ledger_supervision_hours,
+                  r.rd AS report_direct_hours, r.rs AS report_supervision_hours,
+                  CASE WHEN r.provider_id IS NULL THEN 'absent'
+                       WHEN l.ld = r.rd AND l.ls = r.rs THEN 'match' ELSE 'differs' END AS status
+           FROM (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS ld,
+                        CAST(coalesce(sum(supervision_hours) FILTER (WHERE row_type = 'Direct overlapped with supervision'), 0)
+                             AS DECIMAL(20,2)) AS ls
+                 FROM ledger WHERE provider_id IS NOT NULL GROUP BY provider_id) l
+           LEFT JOIN (SELECT provider_id, CAST(sum(direct_hours) AS DECIMAL(20,2)) AS rd,
+                             CAST(sum(supervision_hours) AS DECIMAL(20,2)) AS rs
+                      FROM report GROUP BY provider_id) r ON r.provider_id = l.provider_id"""
+    )
+)
+
+LEAST_SUPERVISED_FIRST_SQL = (
+    chain_sql(
+        """SELECT clinic, provider_id, direct_hours, supervision_percent,
+                  CAST(row_number() OVER (PARTITION BY clinic ORDER BY supervision_percent ASC NULLS LAST,
+                       provider_id ASC, direct_hours ASC) AS INTEGER) AS rank_in_clinic
+           FROM report"""
+    )
+)
+
+
+def oracle_queries() -> dict[str, str]:
+    """DuckDB SQL per job name, for the jobs whose whole result it can state."""
+    return {
+        "billing_current_versions": BILLING_CURRENT_VERSIONS_SQL,
+        "session_minutes": SESSION_MINUTES_SQL,
+        "month_to_date_entries": MONTH_TO_DATE_ENTRIES_SQL,
+        "bacb_code_matches": BACB_CODE_MATCHES_SQL,
+        "window_base_rows": WINDOW_BASE_ROWS_SQL,
+        "direct_supervision_overlap_pairs": DIRECT_SUPERVISION_OVERLAP_PAIRS_SQL,
+        "overlap_hours_by_pair": OVERLAP_HOURS_BY_PAIR_SQL,
+        "eligible_direct_providers": ELIGIBLE_DIRECT_PROVIDERS_SQL,
+        "direct_hours_totals": DIRECT_HOURS_TOTALS_SQL,
+        "supervision_hours_totals": SUPERVISION_HOURS_TOTALS_SQL,
+        "direct_only_hours": DIRECT_ONLY_HOURS_SQL,
+        "supervision_only_hours": SUPERVISION_ONLY_HOURS_SQL,
+        "supervision_ledger": SUPERVISION_LEDGER_SQL,
+        "bacb_supervision_hours": BACB_SUPERVISION_HOURS_SQL,
+        "ledger_exact_dedup": LEDGER_EXACT_DEDUP_SQL,
+        "ledger_keyed_dedup": LEDGER_KEYED_DEDUP_SQL,
+        "supervisor_name_exclusion": SUPERVISOR_NAME_EXCLUSION_SQL,
+        "overlap_collapse": OVERLAP_COLLAPSE_SQL,
+        "provider_office_rollup": PROVIDER_OFFICE_ROLLUP_SQL,
+        "provider_display_names": PROVIDER_DISPLAY_NAMES_SQL,
+        "provider_supervision_summary": PROVIDER_SUPERVISION_SUMMARY_SQL,
+        "supervision_compliance_report": SUPERVISION_COMPLIANCE_REPORT_SQL,
+        "high_direct_hours_outliers": HIGH_DIRECT_HOURS_OUTLIERS_SQL,
+        "diagnostics_relabelled_rows": DIAGNOSTICS_RELABELLED_ROWS_SQL,
+        "supervision_percent_bands": SUPERVISION_PERCENT_BANDS_SQL,
+        "clinic_sheet_key": CLINIC_SHEET_KEY_SQL,
+        "bacb_only_providers": BACB_ONLY_PROVIDERS_SQL,
+        "provider_caseload": PROVIDER_CASELOAD_SQL,
+        "daily_hours_by_clinic": DAILY_HOURS_BY_CLINIC_SQL,
+        "client_supervision_coverage": CLIENT_SUPERVISION_COVERAGE_SQL,
+        "supervisor_workload": SUPERVISOR_WORKLOAD_SQL,
+        "daily_supervision_report": DAILY_SUPERVISION_REPORT_SQL,
+        "closed_month_report": CLOSED_MONTH_REPORT_SQL,
+        "location_mapping_cleanup": LOCATION_MAPPING_CLEANUP_SQL,
+        "clinic_name_cleanup": CLINIC_NAME_CLEANUP_SQL,
+        "orphan_reference_check": ORPHAN_REFERENCE_CHECK_SQL,
+        "duplicate_session_report": DUPLICATE_SESSION_REPORT_SQL,
+        "billing_entry_validation": BILLING_ENTRY_VALIDATION_SQL,
+        "late_entries_after_publish": LATE_ENTRIES_AFTER_PUBLISH_SQL,
+        "data_freshness_check": DATA_FRESHNESS_CHECK_SQL,
+        "employee_position_conflicts": EMPLOYEE_POSITION_CONFLICTS_SQL,
+        "streaming_current_entries": STREAMING_CURRENT_ENTRIES_SQL,
+        "streaming_validation_quarantine": STREAMING_VALIDATION_QUARANTINE_SQL,
+        "streaming_bacb_hours": STREAMING_BACB_HOURS_SQL,
+        "streaming_month_to_date_report": STREAMING_MONTH_TO_DATE_REPORT_SQL,
+        "provider_double_booking": PROVIDER_DOUBLE_BOOKING_SQL,
+        "supervised_minutes_union": SUPERVISED_MINUTES_UNION_SQL,
+        "clinic_compliance_rollup": CLINIC_COMPLIANCE_ROLLUP_SQL,
+        "clinic_report_split": CLINIC_REPORT_SPLIT_SQL,
+        "month_over_month_provider_change": MONTH_OVER_MONTH_PROVIDER_CHANGE_SQL,
+        "late_entry_impact": LATE_ENTRY_IMPACT_SQL,
+        "report_history_backfill": REPORT_HISTORY_BACKFILL_SQL,
+        "report_snapshot_publish": REPORT_SNAPSHOT_PUBLISH_SQL,
+        "resumed_ledger_extract": RESUMED_LEDGER_EXTRACT_SQL,
+        "plain_ledger_rollup": PLAIN_LEDGER_ROLLUP_SQL,
+        "stage_audit_metrics": STAGE_AUDIT_METRICS_SQL,
+        "ledger_to_report_reconciliation": LEDGER_TO_REPORT_RECONCILIATION_SQL,
+        "least_supervised_first": LEAST_SUPERVISED_FIRST_SQL,
+    }

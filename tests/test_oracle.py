@@ -105,7 +105,8 @@ def shared_runs():
 
 
 def test_every_reference_query_has_a_job():
-    assert set(oracle_queries()) == set(JOBS) | WRITTEN_FIRST
+    assert set(oracle_queries()) == set(JOBS)
+    assert not WRITTEN_FIRST & set(JOBS)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
