@@ -14,11 +14,14 @@ services run from late August to early November 2026.
 ``hourglass.publish.dates``     run dates published in order (comma list)
 ``hourglass.output.root``       folder for written outputs; by default a new
                                 folder under the session's checkpoint folder
+``hourglass.current.table``     the current-state table merged into by
+                                ``billing_current_versions``
 =============================  ==========================================
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import date
 
@@ -54,9 +57,19 @@ from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import ReportRun, build_run, closed_month_report, daily_supervision_report
 from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_ledger_snapshots
 from hourglass.plans.materialize import checkpoint_dir, materialize
-from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_history, write_clinic_split
+from hourglass.sources.snapshots import (
+    clinic_split_counts,
+    published_run_dates,
+    read_history,
+    write_clinic_split,
+    write_csv_snapshot,
+    write_dated,
+)
 from hourglass.sources.tables import Tables, read_table
 from hourglass.streaming import jobs as streaming
+from hourglass.streaming.state import CurrentStateTable
+
+LOG = logging.getLogger(__name__)
 
 DEFAULTS = {
     "hourglass.window.start": "2026-10-01",
@@ -85,6 +98,11 @@ def as_of_param(spark: SparkSession) -> date:
     return _date(spark, "hourglass.as_of")
 
 
+def window_run_date(spark: SparkSession) -> date:
+    """Run date under which a start/end window's outputs are written: the window's last day."""
+    return date.fromordinal(window_param(spark).end.toordinal() - 1)
+
+
 def output_root(spark: SparkSession, name: str) -> str:
     """Folder for a job's written outputs: the configured root, else a new folder in the checkpoint folder."""
     root = spark.conf.get("hourglass.output.root", None)
@@ -107,23 +125,37 @@ _run = window_run
 # ----------------------------------------------------------------- current state and validation
 
 
-def billing_current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Latest recorded version of every billing entry, all columns as stored."""
+def current_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Latest recorded version of every billing entry, all columns as stored (lazy, nothing written)."""
     return current_versions(read_table(spark, root, "billing_entries"))
 
 
+def billing_current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the billing extract into the current-state table and return the table.
+
+    The merge keeps the latest ``updated_at`` per entry, so a rerun, or the
+    same rows replayed in other batches, leaves the table unchanged.
+    """
+    state = CurrentStateTable(spark, spark.conf.get("hourglass.current.table", None) or output_root(spark, "current"))
+    state.upsert(read_table(spark, root, "billing_entries"), 0)
+    return state.read()
+
+
 def billing_entry_validation(spark: SparkSession, root: str) -> DataFrame:
     """Current entries unusable for hour accounting, with every failed check."""
     t = Tables.load(spark, root)
-    quarantine, _ = quality.validate_entries(
+    quarantine, accepted = quality.validate_entries(
         current_versions(t.billing_entries), t.service_codes, t.client_roster, t.contacts
     )
-    return quarantine
+    target = output_root(spark, "validation")
+    quarantine.write.parquet(f"{target}/quarantine")
+    accepted.write.parquet(f"{target}/accepted")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def session_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Billed minutes (minute boundaries crossed) and decimal hours of each current entry with both times."""
-    cur = billing_current_versions(spark, root).where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
+    cur = current_entries(spark, root).where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
     return cur.select(
         "entry_id",
         minutes_between("start_ts", "end_ts").alias("minutes"),
@@ -133,7 +165,7 @@ def session_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 def month_to_date_entries_job(spark: SparkSession, root: str) -> DataFrame:
     """Current entries of the run date's month-to-date window."""
-    return month_to_date_entries(billing_current_versions(spark, root), ReportWindow.month_to_date(as_of_param(spark)))
+    return month_to_date_entries(current_entries(spark, root), ReportWindow.month_to_date(as_of_param(spark)))
 
 
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
@@ -144,12 +176,19 @@ def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_session_report(spark: SparkSession, root: str) -> DataFrame:
     """Sessions billed more than once under different entry ids."""
-    return quality.duplicate_sessions(billing_current_versions(spark, root))
+    return quality.duplicate_sessions(current_entries(spark, root))
 
 
 def data_freshness_check(spark: SparkSession, root: str) -> DataFrame:
-    """Latest service day before the run date and its lag in business days."""
-    return quality.data_freshness(billing_current_versions(spark, root), as_of_param(spark))
+    """Latest service day before the run date and its lag in business days; logs an alert when stale."""
+    result = materialize(quality.data_freshness(current_entries(spark, root), as_of_param(spark)))
+    row = result.first()
+    if row is not None and row["stale"]:
+        LOG.warning(
+            "billing data is stale for run date %s: latest service day %s, %s business days behind",
+            row["as_of"], row["latest_service_date"], row["lag_business_days"],
+        )
+    return result
 
 
 def employee_position_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -172,12 +211,12 @@ def location_mapping_cleanup(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_clients_per_provider(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct clients of each provider over the whole history."""
-    return analytics.approx_distinct_clients(billing_current_versions(spark, root))
+    return analytics.approx_distinct_clients(current_entries(spark, root))
 
 
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Service days whose entry count departs from the same weekday's recent level."""
-    return quality.daily_volume_anomalies(billing_current_versions(spark, root))
+    return quality.daily_volume_anomalies(current_entries(spark, root))
 
 
 def bacb_code_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -241,14 +280,16 @@ def supervision_only_hours(spark: SparkSession, root: str) -> DataFrame:
 def supervision_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The window's ledger, written as the dated raw snapshot together with its BACB hours."""
     run = _run(spark, root)
-    layout = OutputLayout(output_root(spark, "ledger"))
-    write_ledger_snapshots(run, layout, window_param(spark).start)
+    write_ledger_snapshots(run, OutputLayout(output_root(spark, "ledger")), window_run_date(spark))
     return run.ledger.ledger
 
 
 def bacb_supervision_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Hours of client-less supervision meetings per provider in the window."""
-    return _run(spark, root).bacb
+    """Hours of client-less supervision meetings per provider in the window, written as the dated snapshot."""
+    run = _run(spark, root)
+    layout = OutputLayout(output_root(spark, "bacb"))
+    write_csv_snapshot(run.bacb, layout.bacb_hours, window_run_date(spark))
+    return run.bacb
 
 
 def provider_caseload(spark: SparkSession, root: str) -> DataFrame:
@@ -325,13 +366,23 @@ def provider_display_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_supervision_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Direct and overlapped supervision hours per provider and clinic."""
-    return _run(spark, root).summary.summary
+    """Hours per provider and clinic, written with its outliers and stage counts under the run date."""
+    run = _run(spark, root)
+    layout = OutputLayout(output_root(spark, "summary"))
+    run_date = window_run_date(spark)
+    summary = materialize(run.summary.summary)
+    write_dated(summary, layout.summary, run_date)
+    write_dated(high_direct_hours_outliers(summary, DEFAULT_CONFIG.outlier_direct_hours), layout.outliers, run_date)
+    write_dated(stage_audit_metrics(run), layout.audit, run_date)
+    return summary
 
 
 def high_direct_hours_outliers_job(spark: SparkSession, root: str) -> DataFrame:
-    """Summary rows above the plausibility limit of direct hours."""
-    return high_direct_hours_outliers(_run(spark, root).summary.summary, DEFAULT_CONFIG.outlier_direct_hours)
+    """Summary rows above the plausibility limit of direct hours, written as a warning table."""
+    outliers = high_direct_hours_outliers(_run(spark, root).summary.summary, DEFAULT_CONFIG.outlier_direct_hours)
+    layout = OutputLayout(output_root(spark, "outliers"))
+    write_dated(outliers, layout.outliers, window_run_date(spark))
+    return spark.read.parquet(layout.outliers).drop("run_date")
 
 
 def diagnostics_relabelled_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -345,8 +396,10 @@ def client_supervision_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_audit_metrics_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts of every stage of the window's run."""
-    return stage_audit_metrics(_run(spark, root))
+    """Row counts of every stage of the window's run, stored with the run date."""
+    layout = OutputLayout(output_root(spark, "audit"))
+    write_dated(stage_audit_metrics(_run(spark, root)), layout.audit, window_run_date(spark))
+    return spark.read.parquet(layout.audit).drop("run_date")
 
 
 # ----------------------------------------------------------------- report
@@ -470,14 +523,21 @@ def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def closed_month_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """The complete report of a finished month, dated on its last day."""
-    return closed_month_report(Tables.load(spark, root), _date(spark, "hourglass.month"))
+    """The complete report of a finished month, written under its last day."""
+    report = materialize(closed_month_report(Tables.load(spark, root), _date(spark, "hourglass.month")))
+    layout = OutputLayout(output_root(spark, "closed-month"))
+    window = ReportWindow.calendar_month(_date(spark, "hourglass.month"))
+    write_dated(report, layout.report, date.fromordinal(window.end.toordinal() - 1))
+    return report
 
 
 def report_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The daily report of every run date in the backfill range."""
     return history.report_history_backfill(
-        Tables.load(spark, root), _date(spark, "hourglass.backfill.first"), _date(spark, "hourglass.backfill.last")
+        Tables.load(spark, root),
+        _date(spark, "hourglass.backfill.first"),
+        _date(spark, "hourglass.backfill.last"),
+        layout=OutputLayout(output_root(spark, "backfill")),
     )
 
 

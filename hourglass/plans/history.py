@@ -15,6 +15,7 @@ from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run, closed_month_report
 from hourglass.plans.materialize import materialize
+from hourglass.plans.publish import publish_report, write_ledger_snapshots
 from hourglass.schemas import DAILY_REPORT
 from hourglass.sources.snapshots import resume_date
 from hourglass.sources.tables import Tables
@@ -25,14 +26,20 @@ def _dates(first: date, last: date) -> list[date]:
 
 
 def report_history_backfill(
-    tables: Tables, first: date, last: date, config: ReportConfig = DEFAULT_CONFIG
+    tables: Tables,
+    first: date,
+    last: date,
+    config: ReportConfig = DEFAULT_CONFIG,
+    layout=None,
 ) -> DataFrame:
     """The daily report for every run date in ``[first, last]``, as if each day's run had happened.
 
     All runs use the entries current now. The current versions of the span
     covering every window are computed once and shared by the runs; each run's
     report is materialized before the next starts, so the plan does not grow
-    with the number of dates.
+    with the number of dates. With an output ``layout`` each run date's
+    outputs are written as the daily job writes them, and the report history
+    then marks the greatest run date current.
     """
     dates = _dates(first, last)
     spark = tables.billing_entries.sparkSession
@@ -44,7 +51,11 @@ def report_history_backfill(
     out = None
     for d in runs:
         run = build_run(tables, ReportWindow.month_to_date(d), config, current=current)
-        rows = materialize(daily_report_rows(run.report, d, config))
+        if layout is not None:
+            write_ledger_snapshots(run, layout, d)
+            rows = publish_report(run, layout, d, config)
+        else:
+            rows = materialize(daily_report_rows(run.report, d, config))
         out = rows if out is None else out.unionByName(rows)
     return out
 

@@ -82,3 +82,33 @@ def test_clinic_split_replaces_stale_clinics_and_keeps_rank_order(spark, data_di
     written = spark.read.parquet(f"{scratch}/run_date={as_of.isoformat()}").where(F.col("clinic") == kept)
     ranks = [r.rank_in_clinic for r in written.collect()]
     assert ranks == sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_current_state_merge_is_idempotent(spark, data_dir, scratch):
+    from hourglass import jobs
+    from hourglass.operators.versions import current_versions
+    from hourglass.sources.tables import read_table
+
+    root = os.path.join(data_dir, "odd")
+    spark.conf.set("hourglass.current.table", f"{scratch}/current")
+    try:
+        first = rows_of_spark(jobs.billing_current_versions(spark, root))
+        again = rows_of_spark(jobs.billing_current_versions(spark, root))
+    finally:
+        spark.conf.unset("hourglass.current.table")
+    assert first == again == rows_of_spark(current_versions(read_table(spark, root, "billing_entries")))
+
+
+def test_stale_data_raises_an_alert(spark, data_dir, caplog):
+    import logging
+
+    from hourglass import jobs
+
+    spark.conf.set("hourglass.as_of", "2027-06-01")
+    try:
+        with caplog.at_level(logging.WARNING, logger="hourglass.jobs"):
+            row = jobs.data_freshness_check(spark, os.path.join(data_dir, "sf0.001")).first()
+    finally:
+        spark.conf.unset("hourglass.as_of")
+    assert row.stale
+    assert any("stale" in r.getMessage() for r in caplog.records)
