@@ -138,31 +138,37 @@ def eligible_direct_providers(
     supervising title. Weight is 1 without a contact or matching row, else the
     number of passing rows; candidates with weight 0 are not eligible.
     """
-    titles = [t.lower().rstrip(" ") for t in config.supervisor_positions]
     candidates = direct_rows(base).select("provider_id").distinct()
     people = contacts.select(
         F.col("contact_id"), fold("first_name").alias("_first"), fold("last_name").alias("_last")
     )
-    hr = employees.select(
-        "employee_id",
-        fold("first_name").alias("_e_first"),
-        fold("last_name").alias("_e_last"),
-        "position",
-    )
-    matched = candidates.join(
-        people, candidates["provider_id"] == people["contact_id"], "left"
-    ).join(hr, (F.col("_first") == F.col("_e_first")) & (F.col("_last") == F.col("_e_last")), "left")
-    passes = F.col("employee_id").isNotNull() & (
-        F.col("position").isNull() | ~fold("position").isin(*titles)
+    per_name = hr_matches_by_name(employees, config)
+    matched = candidates.join(people, candidates["provider_id"] == people["contact_id"], "left").join(
+        per_name, (F.col("_first") == F.col("_e_first")) & (F.col("_last") == F.col("_e_last")), "left"
     )
-    weights = matched.groupBy("provider_id").agg(
-        F.count("employee_id").alias("_matches"),
-        F.count(F.when(passes, F.lit(1))).alias("_passing"),
+    weight = F.when(F.coalesce(F.col("_matches"), F.lit(0)) == 0, F.lit(1)).otherwise(F.col("_passing"))
+    return matched.select("provider_id", weight.cast("bigint").alias("weight")).where(F.col("weight") > 0)
+
+
+def hr_matches_by_name(employees: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """HR rows per folded (first, last) name: how many there are and how many pass the position filter.
+
+    Aggregating per name before the join keeps one row per name on the HR
+    side, so a very common name never multiplies the contacts it matches.
+    Rows with a null name part match nobody and are left out.
+    """
+    titles = [t.lower().rstrip(" ") for t in config.supervisor_positions]
+    passes = F.col("position").isNull() | ~fold("position").isin(*titles)
+    return (
+        employees.select(fold("first_name").alias("_e_first"), fold("last_name").alias("_e_last"), "position")
+        .where(F.col("_e_first").isNotNull() & F.col("_e_last").isNotNull())
+        .groupBy("_e_first", "_e_last")
+        .agg(
+            F.count(F.lit(1)).alias("_matches"),
+            F.count(F.when(passes, F.lit(1))).alias("_passing"),
+            F.array_sort(F.collect_set("position")).alias("_positions"),
+        )
     )
-    return weights.select(
-        "provider_id",
-        F.when(F.col("_matches") == 0, F.lit(1)).otherwise(F.col("_passing")).cast("bigint").alias("weight"),
-    ).where(F.col("weight") > 0)
 
 
 def direct_hours_totals(base: DataFrame, eligible: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.functions.text import fold
 from hourglass.functions.timecalc import minutes_between
+from hourglass.operators.ledger import hr_matches_by_name
 from hourglass.operators.windows import ReportWindow
 
 # Validation checks in the order their names are listed in ``reasons``.
@@ -137,22 +138,19 @@ def employee_position_conflicts(
     contacts: DataFrame, employees: DataFrame, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Contacts matching several HR rows, or sharing their exact full name with another contact."""
-    titles = [t.lower().rstrip(" ") for t in config.supervisor_positions]
     people = contacts.select(
         "contact_id", "first_name", "last_name", fold("first_name").alias("_f"), fold("last_name").alias("_l")
     )
-    hr = employees.select(
-        "employee_id", "position", fold("first_name").alias("_ef"), fold("last_name").alias("_el")
-    )
-    passes = F.col("employee_id").isNotNull() & (F.col("position").isNull() | ~fold("position").isin(*titles))
-    per_contact = (
-        people.join(hr, (F.col("_f") == F.col("_ef")) & (F.col("_l") == F.col("_el")), "left")
-        .groupBy("contact_id", "first_name", "last_name")
-        .agg(
-            F.count("employee_id").alias("matches"),
-            F.count(F.when(passes, F.lit(1))).alias("passing"),
-            F.array_sort(F.collect_set("position")).alias("positions"),
-        )
+    per_name = hr_matches_by_name(employees, config)
+    per_contact = people.join(
+        per_name, (F.col("_f") == F.col("_e_first")) & (F.col("_l") == F.col("_e_last")), "left"
+    ).select(
+        "contact_id",
+        "first_name",
+        "last_name",
+        F.coalesce(F.col("_matches"), F.lit(0)).alias("matches"),
+        F.coalesce(F.col("_passing"), F.lit(0)).alias("passing"),
+        F.coalesce(F.col("_positions"), F.array().cast("array<string>")).alias("positions"),
     )
     same_name = (
         contacts.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull())
