@@ -15,7 +15,9 @@ def _metric(name: str, df: DataFrame, value=None) -> DataFrame:
     )
 
 
-def stage_audit_metrics(run, limit: float | None = None) -> DataFrame:
+def stage_audit_metrics(
+    run, limit: float | None = None, summary_rows: DataFrame | None = None, report_rows: DataFrame | None = None
+) -> DataFrame:
     """Counts of ledger, BACB, removed duplicates, supervisors, excluded, relabelled, summary, report and outlier rows.
 
     Each metric is one aggregate over one stage of the same run; differences
@@ -36,7 +38,13 @@ def stage_audit_metrics(run, limit: float | None = None) -> DataFrame:
         & (summary.keyed["provider_last"] == summary.supervisor_names["_slast"]),
         "left_semi",
     )
-    outliers = high_direct_hours_outliers(summary.summary) if limit is None else high_direct_hours_outliers(summary.summary, limit)
+    summary_table = summary.summary if summary_rows is None else summary_rows
+    report_table = run.report if report_rows is None else report_rows
+    outliers = (
+        high_direct_hours_outliers(summary_table)
+        if limit is None
+        else high_direct_hours_outliers(summary_table, limit)
+    )
     parts = [
         _metric("ledger_rows", ledger),
         _metric("bacb_rows", run.bacb),
@@ -45,8 +53,8 @@ def stage_audit_metrics(run, limit: float | None = None) -> DataFrame:
         _metric("supervisor_names", summary.supervisor_names),
         _metric("excluded_rows", excluded),
         _metric("relabelled_rows", summary.labelled, F.count(F.when(F.col("relabelled"), 1))),
-        _metric("summary_rows", summary.summary),
-        _metric("report_rows", run.report),
+        _metric("summary_rows", summary_table),
+        _metric("report_rows", report_table),
         _metric("outlier_rows", outliers),
     ]
     out = parts[0]

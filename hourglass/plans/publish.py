@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
-from hourglass.operators.report import clinic_sheet_keys, daily_report_rows
+from hourglass.operators.report import clinic_sheet_keys, compliance_report, daily_report_rows
 from hourglass.operators.summary import high_direct_hours_outliers
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.audit import stage_audit_metrics
@@ -80,11 +80,17 @@ def write_ledger_snapshots(run: ReportRun, layout: OutputLayout, run_date: date)
 def publish_report(
     run: ReportRun, layout: OutputLayout, run_date: date, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Write summary, outliers, report, stage metrics and per-clinic reports of a run; return the daily rows."""
-    write_dated(run.summary.summary, layout.summary, run_date)
-    write_dated(high_direct_hours_outliers(run.summary.summary, config.outlier_direct_hours), layout.outliers, run_date)
-    daily = materialize(daily_report_rows(run.report, run_date, config))
-    write_dated(stage_audit_metrics(run, config.outlier_direct_hours), layout.audit, run_date)
+    """Write summary, outliers, report, stage metrics and per-clinic reports of a run; return the daily rows.
+
+    The summary is computed once and read back by the report, the outliers and
+    the metrics; the report history is written last.
+    """
+    summary = materialize(run.summary.summary)
+    write_dated(summary, layout.summary, run_date)
+    write_dated(high_direct_hours_outliers(summary, config.outlier_direct_hours), layout.outliers, run_date)
+    daily = materialize(daily_report_rows(compliance_report(summary, run.bacb), run_date, config))
+    metrics = stage_audit_metrics(run, config.outlier_direct_hours, summary_rows=summary, report_rows=daily)
+    write_dated(metrics, layout.audit, run_date)
     write_clinic_split(daily, layout.clinic_reports, run_date, clinic_sheet_keys(daily, config))
     write_dated(daily, layout.report, run_date)
     return daily
