@@ -82,7 +82,8 @@ class CurrentStateTable:
         previous = self.read_bucketed().where(F.col("bucket").isin(touched))
         merged = current_versions(previous.unionByName(incoming))
         staging = f"{self.root}/_staging"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        # One task per bucket, so each bucket folder gets one file instead of one per task.
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
         staged = self.spark.read.schema(BUCKETED_ENTRIES).parquet(staging)
         write_buckets(staged, self.path)
         return self.read_bucketed().where(F.col("bucket").isin(touched)), touched
