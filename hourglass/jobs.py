@@ -107,7 +107,7 @@ def output_root(spark: SparkSession, name: str) -> str:
     """Folder for a job's written outputs: the configured root, else a new folder in the checkpoint folder."""
     root = spark.conf.get("hourglass.output.root", None)
     if not root:
-        base = checkpoint_dir(spark.range(0))
+        base = checkpoint_dir(spark)
         if not base:
             raise ValueError("set hourglass.output.root or spark.checkpoint.dir for jobs that write")
         root = f"{base.rstrip('/')}/hourglass-output"

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    """The shared checkpoint folder the session names, or None when it names none."""
-    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder
-    getter = getattr(df.sparkSession.sparkContext, "getCheckpointDir", None)
-    return getter() if getter is not None else None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate data: the one the session names, else a new one for this machine.
+
+    On a cluster, spark.checkpoint.dir must name a folder that every executor sees. A
+    session without it gets a temporary folder, which suits local runs only.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="hourglass-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,14 +27,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Stages that feed several branches (a window's base rows, its ledger) are
     otherwise recomputed per branch, each time rescanning the billing history.
-    Writing a table computes the plan once (a reliable RDD checkpoint would
-    compute it twice unless cached), survives lost executors because the files
-    sit in shared storage, and lets later readers prune columns. Without a
-    checkpoint folder the plan stays lazy, which is correct but slower.
+    Writing a table computes the plan once, survives lost executors because the files
+    sit in shared storage, and lets later readers prune columns.
     """
-    folder = checkpoint_dir(df)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/hourglass-stages/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/hourglass-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
