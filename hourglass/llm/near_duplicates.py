@@ -94,56 +94,83 @@ def _signer(rules: NearDuplicateRules) -> Callable:
     return sign
 
 
-def _candidates(rules: NearDuplicateRules, crossing: bool) -> Callable:
-    """Pairs in a cell whose estimated similarity is high enough to verify.
+def _sets_of(texts: pa.Array, size: int) -> list[np.ndarray]:
+    return [hashes[begins[i] : begins[i + 1]] for hashes, begins in shingle_sets(texts, size) for i in range(len(begins) - 1)]
 
-    The first pass takes each member's nearest earlier members, which connects
-    groups of copies with few pairs; the second (`crossing`) takes every pair that
-    the links confirmed so far leave in different components.
-    """
+
+def _is_link(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def _estimates(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Similarity from the share of equal values; one byte of each is kept, so 1 in 256 others agree by chance."""
+    return ((sketches == sketch).mean(axis=1) * 256 - 1) / 255
+
+
+def _nearest(rules: NearDuplicateRules) -> Callable:
+    """Each member of a cell with its few most similar earlier members: enough to connect most copies."""
     least = rules.percent / 100 - rules.margin
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "cell"):
-            ids, groups = table.column("doc_id").to_numpy(), table.column("component_id").to_numpy()
-            block, other = table.column("block").to_numpy(), table.column("other").to_numpy()
+            ids, block, other = (table.column(c).to_numpy() for c in ("doc_id", "block", "other"))
             sketches, found = matrix(table.column("sketch"), np.uint8), []
             for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                if crossing and (groups[low:high] == groups[low]).all():
-                    continue
                 order = low + np.argsort(ids[low:high], kind="stable")
                 for at, i in enumerate(order[1:], 1):
                     earlier = order[:at]
-                    usable = ids[earlier] != ids[i]
                     if block[i] != other[i]:
-                        usable &= block[earlier] != block[i]
-                    if crossing:
-                        usable &= groups[earlier] != groups[i]
-                    earlier = earlier[usable]
-                    alike = ((sketches[earlier] == sketches[i]).mean(axis=1) * 256 - 1) / 255
-                    near = alike >= least
-                    earlier, alike = earlier[near], alike[near]
-                    if not crossing and len(earlier) > rules.nearest:
-                        earlier = earlier[np.argsort(-alike, kind="stable")[: rules.nearest]]
-                    if len(earlier):
-                        found.append(np.stack([ids[earlier], np.full(len(earlier), ids[i])]))
+                        earlier = earlier[block[earlier] != block[i]]
+                    alike = _estimates(sketches[earlier], sketches[i])
+                    best = np.argsort(-alike, kind="stable")[: rules.nearest]
+                    best = earlier[best[alike[best] >= least]]
+                    found += [(ids[j], ids[i]) for j in best if ids[j] != ids[i]]
             if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["a", "b"])
+
+    return pair
+
 
-    return compare
+def _crossing(rules: NearDuplicateRules) -> Callable:
+    """Confirmed links between members of a cell that are in different groups so far.
+
+    A pair is compared only in the first band that it shares.
+    """
+    least = rules.percent / 100 - rules.margin
+    bands = 2 * rules.permutations // rules.band_rows
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "cell"):
+            ids, groups, place, block, other = (table.column(c).to_numpy() for c in ("doc_id", "component_id", "place", "block", "other"))
+            sketches, pairs = matrix(table.column("sketch"), np.uint8), []
+            banded = sketches[:, : bands * rules.band_rows].reshape(len(sketches), bands, rules.band_rows)
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                if (groups[low:high] == groups[low]).all():
+                    continue
+                for i in range(low + 1, high):
+                    earlier = low + np.flatnonzero(groups[low:i] != groups[i])
+                    if block[i] != other[i]:
+                        earlier = earlier[block[earlier] != block[i]]
+                    earlier = earlier[_estimates(sketches[earlier], sketches[i]) >= least]
+                    if len(earlier):
+                        first = (banded[earlier] == banded[i]).all(axis=2).argmax(axis=1)
+                        pairs += [(j, i) for j in earlier[first == place[i]]]
+            if pairs:
+                used = np.unique(pairs)
+                sets = dict(zip(used, _sets_of(table.column("text").take(used).combine_chunks(), rules.shingle_words), strict=True))
+                links = [(ids[j], ids[i]) for j, i in pairs if _is_link(sets[j], sets[i], rules.percent)]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
+
+    return confirm
 
 
 def _verifier(rules: NearDuplicateRules) -> Callable:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for name in ("text_a", "text_b"):
-                sides.append([h[b[i] : b[i + 1]] for h, b in shingle_sets(batch.column(name), rules.shingle_words) for i in range(len(b) - 1)])
-            linked = []
-            for x, y in zip(*sides, strict=True):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= rules.percent * (len(x) + len(y) - shared))
+            sides = (_sets_of(batch.column(name), rules.shingle_words) for name in ("text_a", "text_b"))
+            linked = [_is_link(x, y, rules.percent) for x, y in zip(*sides, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return verify
@@ -156,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     doc_id. Representatives that share a band of min-max values are candidates;
     candidate pairs are confirmed on their full shingle sets. A first pass confirms
     each document's nearest candidates, a second all candidate pairs that are still
-    in different groups, so no link that would join two groups is left out and a
+    in different groups. So no link that would join two groups is left out, and a
     group of copies never yields all its pairs.
 
     Texts without a word have an empty set and are linked with nothing. Rows that
@@ -169,23 +196,19 @@ def near_duplicate_groups(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     chosen = named.join(
         classes.select("set_hash", "n_shingles", F.col("representative").alias("doc_id")), ["set_hash", "n_shingles", "doc_id"], "left_semi"
     ).dropDuplicates(["doc_id", "set_hash"])
-    banded = chosen.select("doc_id", F.explode("bands").alias("band"))
-    cells = materialize(comparison_cells(banded, "band", "doc_id", rules.cell_rows).select("doc_id", "cell", "block", "other"))
-    sketches = named.select("doc_id", "sketch")
-
-    def candidates(labels: DataFrame | None) -> DataFrame:
-        rows = cells.join(sketches, "doc_id")
-        rows = rows.withColumn("component_id", F.col("doc_id")) if labels is None else rows.join(labels, rows.doc_id == labels.id, "left").drop("id").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        return gathered(rows).mapInArrow(_candidates(rules, labels is not None), "a long, b long").distinct()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        first, second = (docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
-        return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_verifier(rules), "a long, b long"))
-
-    tested = materialize(candidates(None))
-    links = confirmed(tested)
+    banded = chosen.select("doc_id", F.posexplode("bands").alias("place", "band"))
+    cells = materialize(comparison_cells(banded, "band", "doc_id", rules.cell_rows).select("doc_id", "cell", "block", "other", "place"))
+    rows = cells.join(named.select("doc_id", "sketch"), "doc_id")
+    pairs = gathered(rows).mapInArrow(_nearest(rules), "a long, b long").distinct()
+    first, second = (docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+    texts = pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+    links = materialize(texts.mapInArrow(_verifier(rules), "a long, b long"))
     groups = components(links)
-    more = confirmed(candidates(groups).join(tested, ["a", "b"], "left_anti"))
+
+    labelled = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    divided = labelled.groupBy("cell").agg(F.min("component_id").alias("_low"), F.max("component_id").alias("_high")).where("_low <> _high").select("cell")
+    open_rows = labelled.join(divided, "cell", "left_semi").join(docs, "doc_id")
+    more = materialize(gathered(open_rows).mapInArrow(_crossing(rules), "a long, b long"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     member = classes.join(groups, classes.representative == groups.id, "left").select(
