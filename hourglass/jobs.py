@@ -104,14 +104,16 @@ def window_run_date(spark: SparkSession) -> date:
 
 
 def output_root(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written outputs: the configured root, else a new folder in the checkpoint folder."""
+    """Folder for a job's written outputs.
+
+    Under the configured root it is the same in every run, so runs share one history
+    and streams go on from their last checkpoint. Without a configured root each run
+    gets a new folder in the checkpoint folder.
+    """
     root = spark.conf.get("hourglass.output.root", None)
-    if not root:
-        base = checkpoint_dir(spark)
-        if not base:
-            raise ValueError("set hourglass.output.root or spark.checkpoint.dir for jobs that write")
-        root = f"{base.rstrip('/')}/hourglass-output"
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if root:
+        return f"{root.rstrip('/')}/{name}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/hourglass-output/{name}-{uuid.uuid4().hex}"
 
 
 def window_run(spark: SparkSession, root: str) -> ReportRun:
@@ -280,14 +282,14 @@ def supervision_only_hours(spark: SparkSession, root: str) -> DataFrame:
 def supervision_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The window's ledger, written as the dated raw snapshot together with its BACB hours."""
     run = _run(spark, root)
-    write_ledger_snapshots(run, OutputLayout(output_root(spark, "ledger")), window_run_date(spark))
+    write_ledger_snapshots(run, OutputLayout(output_root(spark, "daily")), window_run_date(spark))
     return run.ledger.ledger
 
 
 def bacb_supervision_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of client-less supervision meetings per provider in the window, written as the dated snapshot."""
     run = _run(spark, root)
-    layout = OutputLayout(output_root(spark, "bacb"))
+    layout = OutputLayout(output_root(spark, "daily"))
     write_csv_snapshot(run.bacb, layout.bacb_hours, window_run_date(spark))
     return run.bacb
 
@@ -368,7 +370,7 @@ def provider_display_names_job(spark: SparkSession, root: str) -> DataFrame:
 def provider_supervision_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hours per provider and clinic, written with its outliers and stage counts under the run date."""
     run = _run(spark, root)
-    layout = OutputLayout(output_root(spark, "summary"))
+    layout = OutputLayout(output_root(spark, "daily"))
     run_date = window_run_date(spark)
     summary = materialize(run.summary.summary)
     write_dated(summary, layout.summary, run_date)
@@ -380,9 +382,9 @@ def provider_supervision_summary(spark: SparkSession, root: str) -> DataFrame:
 def high_direct_hours_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Summary rows above the plausibility limit of direct hours, written as a warning table."""
     outliers = high_direct_hours_outliers(_run(spark, root).summary.summary, DEFAULT_CONFIG.outlier_direct_hours)
-    layout = OutputLayout(output_root(spark, "outliers"))
+    layout = OutputLayout(output_root(spark, "daily"))
     write_dated(outliers, layout.outliers, window_run_date(spark))
-    return spark.read.parquet(layout.outliers).drop("run_date")
+    return spark.read.parquet(layout.outliers).where(F.col("run_date") == F.lit(window_run_date(spark))).drop("run_date")
 
 
 def diagnostics_relabelled_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -397,9 +399,9 @@ def client_supervision_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_audit_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every stage of the window's run, stored with the run date."""
-    layout = OutputLayout(output_root(spark, "audit"))
+    layout = OutputLayout(output_root(spark, "daily"))
     write_dated(stage_audit_metrics(_run(spark, root)), layout.audit, window_run_date(spark))
-    return spark.read.parquet(layout.audit).drop("run_date")
+    return spark.read.parquet(layout.audit).where(F.col("run_date") == F.lit(window_run_date(spark))).drop("run_date")
 
 
 # ----------------------------------------------------------------- report
@@ -514,7 +516,7 @@ def clinic_report_split(spark: SparkSession, root: str) -> DataFrame:
 def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the configured run dates in order and return the report history with ``is_current``."""
     t = Tables.load(spark, root)
-    layout = OutputLayout(output_root(spark, "history"))
+    layout = OutputLayout(output_root(spark, "daily"))
     dates = [date.fromisoformat(d.strip()) for d in _param(spark, "hourglass.publish.dates").split(",") if d.strip()]
     for d in dates:
         run = build_run(t, ReportWindow.month_to_date(d))
@@ -554,7 +556,7 @@ def month_over_month_provider_change(spark: SparkSession, root: str) -> DataFram
 def resumed_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the ledger and BACB hours from the last published run date through the run date."""
     t = Tables.load(spark, root)
-    layout = OutputLayout(spark.conf.get("hourglass.output.root", None) or output_root(spark, "resume"))
+    layout = OutputLayout(output_root(spark, "daily"))
     as_of = as_of_param(spark)
     run, ledger = history.resumed_ledger_rows(t, as_of, published_run_dates(spark, layout.ledger))
     write_ledger_snapshots(run, layout, as_of)
@@ -566,28 +568,28 @@ def resumed_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_current_entries(spark: SparkSession, root: str) -> DataFrame:
     """Current-state table maintained from the billing extract read as a stream."""
-    return streaming.stream_current_entries(spark, root, output_root(spark, "stream-current"), "billing_entries.parquet")
+    return streaming.stream_current_entries(spark, f"{root}/billing_entries.parquet", output_root(spark, "stream-current"))
 
 
 def streaming_month_to_date_report(spark: SparkSession, root: str) -> DataFrame:
     """The month's report kept current as billing versions stream in."""
     return streaming.stream_month_report(
-        spark, Tables.load(spark, root), _date(spark, "hourglass.month"), root,
-        output_root(spark, "stream-month"), "billing_entries.parquet",
+        spark, Tables.load(spark, root), _date(spark, "hourglass.month"), f"{root}/billing_entries.parquet",
+        output_root(spark, "stream-month"),
     )
 
 
 def streaming_bacb_hours(spark: SparkSession, root: str) -> DataFrame:
     """BACB hours per month and provider kept current as billing versions stream in."""
     return streaming.stream_bacb_hours(
-        spark, Tables.load(spark, root), root, output_root(spark, "stream-bacb"), "billing_entries.parquet"
+        spark, Tables.load(spark, root), f"{root}/billing_entries.parquet", output_root(spark, "stream-bacb")
     )
 
 
 def streaming_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of unusable current entries kept current as billing versions stream in."""
     return streaming.stream_validation_quarantine(
-        spark, Tables.load(spark, root), root, output_root(spark, "stream-quarantine"), "billing_entries.parquet"
+        spark, Tables.load(spark, root), f"{root}/billing_entries.parquet", output_root(spark, "stream-quarantine")
     )
 
 

@@ -17,7 +17,6 @@ WINDOW_BASE_COLUMNS = [
     "client_name",
     "office",
     "provider_id",
-    "service_code_id",
     "service_code",
     "role",
     "start_ts",

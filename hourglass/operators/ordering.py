@@ -3,7 +3,9 @@
 The table is range-partitioned on the sort order and sorted within each
 range, each row is numbered within its range, and every range's offset is the
 count of all earlier ranges. Only one count per range is ever combined, so the
-work stays spread over all tasks however large the table is.
+work stays spread over all tasks however large the table is. The ranges are
+written with their numbers before they are counted: planned twice, they could be
+cut at other places.
 """
 
 from __future__ import annotations
@@ -11,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.plans.materialize import materialize
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in ``order``; rows tied on every key take adjacent places."""
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )

@@ -361,7 +361,7 @@ MONTH_TO_DATE_ENTRIES_SQL = (
 
 BACB_CODE_MATCHES_SQL = chain_sql("SELECT service_code_id, service_code, is_bacb, role FROM codes")
 
-WINDOW_BASE_ROWS_SQL = chain_sql("SELECT * FROM base")
+WINDOW_BASE_ROWS_SQL = chain_sql("SELECT * EXCLUDE (service_code_id) FROM base")
 
 DIRECT_SUPERVISION_OVERLAP_PAIRS_SQL = (
     chain_sql(

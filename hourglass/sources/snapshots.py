@@ -4,6 +4,7 @@ Every output is a table partitioned by ``run_date``. Writing uses Spark's
 dynamic partition overwrite, which stages the new files and swaps in only the
 partitions written when the job commits: a same-day rerun replaces that date,
 other dates stay untouched, and a failed run leaves the previous files in place.
+A run without rows has no partition to swap, so its date's folder is written anew.
 """
 
 from __future__ import annotations
@@ -34,7 +35,12 @@ def _dated(df: DataFrame, run_date: date) -> DataFrame:
 
 
 def write_dated(df: DataFrame, root: str, run_date: date, fmt: str = "parquet") -> None:
-    """Write ``df`` under ``root/run_date=<run_date>``, replacing only that date."""
+    """Write ``df`` under ``root/run_date=<run_date>``, replacing only that date, also when ``df`` is empty."""
+    if df.isEmpty():
+        nothing = df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite")
+        path = f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
+        nothing.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else nothing.parquet(path)
+        return
     writer = (
         _dated(df, run_date)
         .write.mode("overwrite")
@@ -67,7 +73,7 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     history = spark.read.parquet(root)
     latest = history.agg(F.max("run_date").alias("_latest"))
     return history.join(F.broadcast(latest), history["run_date"] == latest["_latest"], "left").select(
-        *history.columns, F.col("_latest").isNotNull().alias("is_current")
+        "run_date", *(c for c in history.columns if c != "run_date"), F.col("_latest").isNotNull().alias("is_current")
     )
 
 
@@ -86,12 +92,13 @@ def published_run_dates(spark: SparkSession, root: str, fmt: str = "csv") -> Dat
 
 
 def resume_date(run_dates: DataFrame, as_of: date, lookback_days: int = 7) -> date:
-    """The latest published run date, else ``as_of`` minus ``lookback_days``.
+    """The latest run date published before ``as_of``, else ``as_of`` minus ``lookback_days``.
 
+    Later dates and ``as_of`` itself are ignored, so a repeated run covers the same days.
     A one-row aggregate; only that single date reaches the driver.
     """
     fallback = as_of - timedelta(days=lookback_days)
-    row = run_dates.agg(F.max("run_date").alias("d")).first()
+    row = run_dates.where(F.col("run_date") < F.lit(as_of)).agg(F.max("run_date").alias("d")).first()
     return row["d"] if row is not None and row["d"] is not None else fallback
 
 
@@ -122,5 +129,5 @@ def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clini
 
 def clinic_split_counts(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """Rows per clinic output of a run date, read back from what was written."""
-    written = spark.read.parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
+    written = spark.read.schema("clinic string, clinic_key string").parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
     return written.groupBy("clinic", "clinic_key").agg(F.count(F.lit(1)).alias("row_count"))

@@ -8,8 +8,8 @@ replaces exactly those bucket folders when the write commits. The work per
 batch therefore grows with the batch, not with the table.
 
 The merge is idempotent and keeps the latest version, so repeats,
-out-of-order versions, replays after a failure and a restart between staging
-and swap-in all leave the same table.
+out-of-order versions and replays after a failure all leave the same table. A
+restart first finishes the swap of a complete staged copy.
 """
 
 from __future__ import annotations
@@ -52,10 +52,27 @@ class CurrentStateTable:
         self.root = root.rstrip("/")
         self.buckets = buckets
 
+        self.recovered = False
+
     @property
     def path(self) -> str:
         return f"{self.root}/state"
 
+    @property
+    def staging(self) -> str:
+        return f"{self.root}/_staging"
+
+    def _recover(self) -> None:
+        """Finish a swap that an earlier run may have left half done.
+
+        A complete staged copy is the newest state of its buckets, so writing it again
+        changes nothing when the swap was done and restores the buckets when it was not.
+        """
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.staging}/_SUCCESS")
+        if done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
+            write_buckets(self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.staging), self.path)
+        self.recovered = True
+
     def read_bucketed(self) -> DataFrame:
         """Current entries with their ``bucket``; empty before the first batch."""
         try:
@@ -75,15 +92,16 @@ class CurrentStateTable:
         The bucket list is at most ``buckets`` integers; it is used for
         partition pruning of the table read.
         """
+        if not self.recovered:
+            self._recover()
         incoming = batch.select(*BILLING_COLUMNS).withColumn("bucket", bucket_of("entry_id", self.buckets))
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
         if not touched:
             return self.spark.createDataFrame([], BUCKETED_ENTRIES), []
         previous = self.read_bucketed().where(F.col("bucket").isin(touched))
         merged = current_versions(previous.unionByName(incoming))
-        staging = f"{self.root}/_staging"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.schema(BUCKETED_ENTRIES).parquet(staging)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self.staging)
+        staged = self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.staging)
         write_buckets(staged, self.path)
         return self.read_bucketed().where(F.col("bucket").isin(touched)), touched
 

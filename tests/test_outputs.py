@@ -3,14 +3,19 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from hourglass import jobs
+from hourglass.operators.ordering import with_position
 from hourglass.operators.report import clinic_sheet_keys, daily_report_rows
+from hourglass.operators.versions import current_versions
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run, report_from_snapshots
 from hourglass.plans.publish import OutputLayout, publish_report, reprocess_snapshots, run_daily_job, write_ledger_snapshots
-from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_history, write_clinic_split
+from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_history, write_clinic_split, write_dated
 from hourglass.sources.tables import Tables
+from hourglass.streaming.state import BUCKETED_ENTRIES, CurrentStateTable
 from tests.compare import rows_of_spark
 
 
@@ -112,3 +117,49 @@ def test_stale_data_raises_an_alert(spark, data_dir, caplog):
         spark.conf.unset("hourglass.as_of")
     assert row.stale
     assert any("stale" in r.getMessage() for r in caplog.records)
+
+
+def test_positions_are_gapless_with_many_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(200_000).select((F.col("id") % 5000).alias("a"), F.sha2(F.col("id").cast("string"), 256).alias("b"), "id")
+        placed = with_position(rows, [F.col("a").asc(), F.col("b").asc()])
+        low, high, distinct, ids = placed.agg(F.min("position"), F.max("position"), F.count_distinct("position"), F.count_distinct("id")).first()
+        assert (low, high, distinct, ids) == (1, 200_000, 200_000, 200_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_an_empty_rerun_clears_its_date_only(spark, scratch):
+    rows = spark.createDataFrame([("x", 1)], "name string, n int")
+    for day in (1, 2):
+        write_dated(rows, scratch, dt.date(2026, 10, day))
+    write_dated(rows.where("n > 1"), scratch, dt.date(2026, 10, 2))
+    assert [r.run_date for r in read_history(spark, scratch).collect()] == [dt.date(2026, 10, 1)]
+
+
+@pytest.mark.parametrize("job", [jobs.daily_supervision_report_job, jobs.clinic_report_split])
+def test_reports_of_the_first_of_a_month_are_empty(spark, data_dir, job):
+    spark.conf.set("hourglass.as_of", "2026-10-01")
+    try:
+        assert job(spark, f"{data_dir}/sf0.001").count() == 0
+    finally:
+        spark.conf.unset("hourglass.as_of")
+
+
+def test_current_state_survives_a_lost_bucket_and_reads_folders(spark, data_dir, scratch):
+    entries = spark.read.parquet(f"{data_dir}/sf0.001/billing_entries.parquet")
+    entries.repartition(3).write.parquet(f"{scratch}/billing_entries.parquet")
+    expected = current_versions(entries).count()
+    spark.conf.set("hourglass.output.root", f"{scratch}/out")
+    try:
+        assert jobs.streaming_current_entries(spark, scratch).count() == expected
+    finally:
+        spark.conf.unset("hourglass.output.root")
+    state = CurrentStateTable(spark, f"{scratch}/out/stream-current/current")
+    # A copy as a run leaves it that stops after deleting a bucket and before renaming the new one into place.
+    stopped = CurrentStateTable(spark, f"{scratch}/stopped")
+    state.read_bucketed().where("bucket <> 7").write.partitionBy("bucket").parquet(stopped.path)
+    spark.read.schema(BUCKETED_ENTRIES).parquet(state.staging).write.partitionBy("bucket").parquet(stopped.staging)
+    stopped.upsert(entries.limit(1), 1)
+    assert stopped.read().count() == expected
