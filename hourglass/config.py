@@ -52,10 +52,8 @@ class ReportConfig:
     max_lag_business_days: int = 2
     # Resume date when nothing has been published yet: as_of minus this many days.
     resume_lookback_days: int = 7
-    # Width in hours of the time buckets that partition the interval-overlap join,
-    # and the longest interval (in buckets, here 31 days) that is exploded into them.
+    # Width in hours of the time buckets that partition the interval-overlap join.
     overlap_bucket_hours: int = 4
-    overlap_max_buckets: int = 186
 
 
 DEFAULT_CONFIG = ReportConfig()

@@ -113,7 +113,6 @@ def supervised_minutes_union(base: DataFrame, config: ReportConfig = DEFAULT_CON
         left_interval=("d_start", "d_end"),
         right_interval=("s_start", "s_end"),
         bucket_hours=config.overlap_bucket_hours,
-        max_buckets=config.overlap_max_buckets,
     ).select(
         "entry_id",
         "s_provider_id",
@@ -169,7 +168,6 @@ def provider_double_booking(base: DataFrame, config: ReportConfig = DEFAULT_CONF
         left_interval=("a_start", "a_end"),
         right_interval=("b_start", "b_end"),
         bucket_hours=config.overlap_bucket_hours,
-        max_buckets=config.overlap_max_buckets,
         extra_condition=lambda l, r: (l["first_entry_id"] < r["second_entry_id"])
         & (l["first_client_id"] != r["second_client_id"]),
     )

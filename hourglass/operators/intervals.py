@@ -3,14 +3,14 @@
 Two rows overlap when their keys are equal and ``a.start < b.end`` and
 ``b.start < a.end``; intervals that only touch do not overlap. A plain
 equi-join on the keys compares every pair of a key, which is quadratic for a
-busy key. Here each well-formed interval (start <= end, spanning at most
-``max_buckets`` buckets of ``bucket_hours`` wall-clock hours) is exploded to
-the time buckets it touches and the join runs on ``keys + bucket``, so the
-candidates of a bucket are roughly the rows that are concurrent with it. A pair is kept only in the bucket holding the
-later of the two starts, which lies inside both intervals, so every
-overlapping pair is produced exactly once. The rare reversed or very long
-intervals join on the keys alone, against all rows of the other side, so the
-result is exact without any cap.
+busy key. Here each interval is exploded to the time buckets it touches and the
+join runs on ``keys + bucket``, so a row is compared with the rows that are
+roughly concurrent with it.
+
+A reversed interval (end before start) overlaps exactly the well-formed ones
+that contain both its times, and never another reversed one. It stands in the
+single bucket of its end. A pair is kept only in the bucket of the later of the
+two earliest times, which both rows have, so it is produced exactly once.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
-
 
 def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     """Bucket number of a zone-less timestamp: whole wall-clock hours since 1970 divided by the width."""
@@ -27,9 +25,11 @@ def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("bigint")
 
 
-def _explodable(start: Column, end: Column, bucket_hours: int, max_buckets: int) -> Column:
-    span = _bucket_of(end, bucket_hours) - _bucket_of(start, bucket_hours)
-    return (start <= end) & (span < F.lit(max_buckets))
+def _in_buckets(df: DataFrame, start: str, end: str, bucket_hours: int, name: str) -> DataFrame:
+    """A row for each bucket from an interval's earliest time to its end; null times have none."""
+    first = _bucket_of(F.least(start, end), bucket_hours)
+    known = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+    return known.withColumn(name, F.explode(F.sequence(first, _bucket_of(F.col(end), bucket_hours))))
 
 
 def interval_overlap_join(
@@ -39,56 +39,24 @@ def interval_overlap_join(
     left_interval: tuple[str, str],
     right_interval: tuple[str, str],
     bucket_hours: int = 4,
-    max_buckets: int = 186,
     extra_condition=None,
-    odd_rows_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """All pairs of ``left`` and ``right`` rows with equal keys whose intervals strictly overlap.
 
     Column names of the two sides must be disjoint. ``keys`` pairs a left column
     with a right column; null keys and null times never pair.
-    ``extra_condition(l, r)`` may add a further predicate on the two aliased
+    ``extra_condition(l, r)`` may add a further predicate on the two
     sides. The output has every column of both sides.
     """
     ls, le = left_interval
     rs, re_ = right_interval
-    out_cols = left.columns + right.columns
-
-    left = left.where(F.col(ls).isNotNull() & F.col(le).isNotNull())
-    right = right.where(F.col(rs).isNotNull() & F.col(re_).isNotNull())
-    l_ok = _explodable(F.col(ls), F.col(le), bucket_hours, max_buckets)
-    r_ok = _explodable(F.col(rs), F.col(re_), bucket_hours, max_buckets)
-
-    def condition(l: DataFrame, r: DataFrame) -> Column:
-        cond = (l[ls] < r[re_]) & (r[rs] < l[le])
-        for lk, rk in keys:
-            cond = cond & (l[lk] == r[rk])
-        if extra_condition is not None:
-            cond = cond & extra_condition(l, r)
-        return cond
-
-    def exploded(df: DataFrame, s: str, e: str) -> DataFrame:
-        return df.withColumn(
-            "_bucket",
-            F.explode(F.sequence(_bucket_of(F.col(s), bucket_hours), _bucket_of(F.col(e), bucket_hours))),
-        )
-
-    lb = exploded(left.where(l_ok), ls, le).alias("lb")
-    rb = exploded(right.where(r_ok), rs, re_).withColumnRenamed("_bucket", "_rbucket").alias("rb")
-    anchor = _bucket_of(F.greatest(lb[ls], rb[rs]), bucket_hours)
-    bucketed = lb.join(
-        rb, condition(lb, rb) & (lb["_bucket"] == rb["_rbucket"]) & (lb["_bucket"] == anchor)
-    ).select(*[F.col(c) for c in out_cols])
-
-    # Reversed or very long left rows against every right row, and well-formed left
-    # rows against reversed or very long right rows. These rows are rare, so the
-    # odd side is broadcast when a count shows it small and the other side is not
-    # shuffled for it; beyond the bound both sides shuffle on the keys.
-    lx, _ = broadcast_if_small(left.where(~l_ok), odd_rows_limit)
-    ra = right
-    odd_left = lx.join(ra, condition(lx, ra)).select(*out_cols)
-    lw = left.where(l_ok)
-    rx, _ = broadcast_if_small(right.where(~r_ok), odd_rows_limit)
-    odd_right = lw.join(rx, condition(lw, rx)).select(*out_cols)
-
-    return bucketed.unionByName(odd_left).unionByName(odd_right)
+    lb = _in_buckets(left, ls, le, bucket_hours, "_left_bucket")
+    rb = _in_buckets(right, rs, re_, bucket_hours, "_right_bucket")
+    later = F.greatest(F.least(lb[ls], lb[le]), F.least(rb[rs], rb[re_]))
+    cond = (lb["_left_bucket"] == rb["_right_bucket"]) & (lb["_left_bucket"] == _bucket_of(later, bucket_hours))
+    cond = cond & (lb[ls] < rb[re_]) & (rb[rs] < lb[le])
+    for lk, rk in keys:
+        cond = cond & (lb[lk] == rb[rk])
+    if extra_condition is not None:
+        cond = cond & extra_condition(lb, rb)
+    return lb.join(rb, cond).select(*left.columns, *right.columns)

@@ -94,7 +94,6 @@ def overlap_pairs(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
         left_interval=("d_start", "d_end"),
         right_interval=("s_start", "s_end"),
         bucket_hours=config.overlap_bucket_hours,
-        max_buckets=config.overlap_max_buckets,
     )
     return joined.select(
         "direct_entry_id",

@@ -47,7 +47,7 @@ def test_bucketed_join_equals_brute_force(spark):
     left, right = _rows(rng, 300, "l"), _rows(rng, 300, "r")
     ldf = spark.createDataFrame(left, "lid string, lk bigint, ls timestamp_ntz, le timestamp_ntz")
     rdf = spark.createDataFrame(right, "rid string, rk bigint, rs timestamp_ntz, re timestamp_ntz")
-    for bucket_hours, max_buckets, limit in [(4, 186, 1000), (1, 3, 0), (24, 2, 1000), (168, 4, 5)]:
+    for bucket_hours in (4, 1, 24, 168):
         got = interval_overlap_join(
             ldf,
             rdf,
@@ -55,8 +55,6 @@ def test_bucketed_join_equals_brute_force(spark):
             ("ls", "le"),
             ("rs", "re"),
             bucket_hours=bucket_hours,
-            max_buckets=max_buckets,
-            odd_rows_limit=limit,
         ).select("lid", "rid")
         rows = [(r.lid, r.rid) for r in got.collect()]
         assert len(rows) == len(set(rows)), "a pair was produced twice"
