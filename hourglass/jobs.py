@@ -8,6 +8,10 @@ services run from late August to early November 2026.
 ``hourglass.window.start``      first day of a start/end window (2026-10-01)
 ``hourglass.window.end``        day after its last day (2026-11-01)
 ``hourglass.as_of``             run date of daily jobs (2026-10-15)
+``hourglass.start``             first day of daily jobs, which then include the
+                                run date; by default the month up to the run date
+``hourglass.outlier.hours``     direct hours above which a summary row is an
+                                outlier (200)
 ``hourglass.month``             first day of a closed month (2026-10-01)
 ``hourglass.backfill.first``    first run date of a backfill (2026-10-01)
 ``hourglass.backfill.last``     last run date of a backfill (2026-10-07)
@@ -31,9 +35,9 @@ from pyspark.sql import functions as F
 from hourglass.config import DEFAULT_CONFIG, ROW_OVERLAP
 from hourglass.functions.text import full_name
 from hourglass.functions.timecalc import decimal_hours, minutes_between
-from hourglass.operators import analytics, quality
-from hourglass.operators.extract import WINDOW_BASE_COLUMNS, service_code_roles, window_base_rows
-from hourglass.operators.ledger import PAIR_COLUMNS, overlap_pairs
+from hourglass.operators import analytics, quality, report
+from hourglass.operators.extract import WINDOW_BASE_COLUMNS, bacb_rows, service_code_roles, window_base_rows
+from hourglass.operators.ledger import PAIR_COLUMNS, LedgerBuild, build_ledger, overlap_pairs
 from hourglass.operators.ordering import with_position
 from hourglass.operators.report import (
     clinic_sheet_keys,
@@ -50,19 +54,18 @@ from hourglass.operators.summary import (
     provider_display_names,
     supervisor_name_exclusion,
 )
-from hourglass.operators.versions import current_versions
+from hourglass.operators.versions import current_in_window, current_versions
 from hourglass.operators.windows import ReportWindow, month_to_date_entries
 from hourglass.plans import history
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import ReportRun, build_run, closed_month_report, daily_supervision_report
-from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_ledger_snapshots
+from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_counted_snapshot, write_ledger_snapshots
 from hourglass.plans.materialize import checkpoint_dir, materialize
 from hourglass.sources.snapshots import (
     clinic_split_counts,
     published_run_dates,
     read_history,
     write_clinic_split,
-    write_csv_snapshot,
     write_dated,
 )
 from hourglass.sources.tables import Tables, read_table
@@ -75,6 +78,7 @@ DEFAULTS = {
     "hourglass.window.start": "2026-10-01",
     "hourglass.window.end": "2026-11-01",
     "hourglass.as_of": "2026-10-15",
+    "hourglass.outlier.hours": str(DEFAULT_CONFIG.outlier_direct_hours),
     "hourglass.month": "2026-10-01",
     "hourglass.backfill.first": "2026-10-01",
     "hourglass.backfill.last": "2026-10-07",
@@ -98,6 +102,11 @@ def as_of_param(spark: SparkSession) -> date:
     return _date(spark, "hourglass.as_of")
 
 
+def start_param(spark: SparkSession) -> date | None:
+    start = spark.conf.get("hourglass.start", None)
+    return date.fromisoformat(start) if start else None
+
+
 def window_run_date(spark: SparkSession) -> date:
     """Run date under which a start/end window's outputs are written: the window's last day."""
     return date.fromordinal(window_param(spark).end.toordinal() - 1)
@@ -167,7 +176,9 @@ def session_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 def month_to_date_entries_job(spark: SparkSession, root: str) -> DataFrame:
     """Current entries of the run date's month-to-date window."""
-    return month_to_date_entries(current_entries(spark, root), ReportWindow.month_to_date(as_of_param(spark)))
+    window = ReportWindow.month_to_date(as_of_param(spark), start_param(spark))
+    entries = current_in_window(read_table(spark, root, "billing_entries"), window, ["entry_id", "end_ts", "updated_at"])
+    return month_to_date_entries(entries, window)
 
 
 def orphan_reference_check(spark: SparkSession, root: str) -> DataFrame:
@@ -244,6 +255,12 @@ def _base(spark: SparkSession, root: str) -> DataFrame:
     return materialize(window_base_rows(Tables.load(spark, root), window_param(spark)))
 
 
+def _ledger(spark: SparkSession, root: str) -> LedgerBuild:
+    """Stages of the window's ledger; only the one that a job returns is computed."""
+    t = Tables.load(spark, root)
+    return build_ledger(_base(spark, root), t.contacts, t.employees)
+
+
 def direct_supervision_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Each direct session paired with every overlapping supervision session of its client."""
     return overlap_pairs(_base(spark, root)).select(*PAIR_COLUMNS)
@@ -251,32 +268,32 @@ def direct_supervision_overlap_pairs(spark: SparkSession, root: str) -> DataFram
 
 def overlap_hours_by_pair(spark: SparkSession, root: str) -> DataFrame:
     """Rounded overlap hours per client, direct provider, supervisor and both locations."""
-    return _run(spark, root).ledger.overlap
+    return _ledger(spark, root).overlap
 
 
 def eligible_direct_providers(spark: SparkSession, root: str) -> DataFrame:
     """Direct providers that count, with the weight their HR rows give them."""
-    return _run(spark, root).ledger.eligible
+    return _ledger(spark, root).eligible
 
 
 def direct_hours_totals(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded direct minutes and hours per client, eligible provider and location."""
-    return _run(spark, root).ledger.direct_totals
+    return _ledger(spark, root).direct_totals
 
 
 def supervision_hours_totals(spark: SparkSession, root: str) -> DataFrame:
     """Unrounded supervision minutes and hours per client, supervisor and location."""
-    return _run(spark, root).ledger.supervision_totals
+    return _ledger(spark, root).supervision_totals
 
 
 def direct_only_hours(spark: SparkSession, root: str) -> DataFrame:
     """Direct hours not covered by supervision."""
-    return _run(spark, root).ledger.direct_only
+    return _ledger(spark, root).direct_only
 
 
 def supervision_only_hours(spark: SparkSession, root: str) -> DataFrame:
     """Supervision hours overlapping no direct session."""
-    return _run(spark, root).ledger.supervision_only
+    return _ledger(spark, root).supervision_only
 
 
 def supervision_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -288,10 +305,9 @@ def supervision_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def bacb_supervision_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of client-less supervision meetings per provider in the window, written as the dated snapshot."""
-    run = _run(spark, root)
-    layout = OutputLayout(output_root(spark, "daily"))
-    write_csv_snapshot(run.bacb, layout.bacb_hours, window_run_date(spark))
-    return run.bacb
+    hours = materialize(report.bacb_supervision_hours(bacb_rows(Tables.load(spark, root), window_param(spark))))
+    write_counted_snapshot(hours, OutputLayout(output_root(spark, "daily")), "bacb_hours", window_run_date(spark))
+    return hours
 
 
 def provider_caseload(spark: SparkSession, root: str) -> DataFrame:
@@ -316,8 +332,8 @@ def daily_hours_by_clinic(spark: SparkSession, root: str) -> DataFrame:
 
 def supervisor_workload(spark: SparkSession, root: str) -> DataFrame:
     """Overlapped and unoverlapped hours per supervisor and clinic."""
-    run = _run(spark, root)
-    return analytics.supervisor_workload(run.ledger.overlap, run.ledger.supervision_only)
+    ledger = _ledger(spark, root)
+    return analytics.supervisor_workload(ledger.overlap, ledger.supervision_only)
 
 
 # ----------------------------------------------------------------- ledger to summary
@@ -381,7 +397,8 @@ def provider_supervision_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def high_direct_hours_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     """Summary rows above the plausibility limit of direct hours, written as a warning table."""
-    outliers = high_direct_hours_outliers(_run(spark, root).summary.summary, DEFAULT_CONFIG.outlier_direct_hours)
+    limit = float(_param(spark, "hourglass.outlier.hours"))
+    outliers = high_direct_hours_outliers(_run(spark, root).summary.summary, limit)
     layout = OutputLayout(output_root(spark, "daily"))
     write_dated(outliers, layout.outliers, window_run_date(spark))
     return spark.read.parquet(layout.outliers).where(F.col("run_date") == F.lit(window_run_date(spark))).drop("run_date")
@@ -490,13 +507,14 @@ def daily_supervision_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily month-to-date run with all its dated outputs; returns that run's report rows."""
     layout = OutputLayout(output_root(spark, "daily"))
     as_of = as_of_param(spark)
-    history_rows = run_daily_job(Tables.load(spark, root), as_of, layout)
+    history_rows = run_daily_job(Tables.load(spark, root), as_of, layout, start_param(spark))
     return history_rows.where(F.col("run_date") == F.lit(as_of)).drop("is_current")
 
 
 def clinic_compliance_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per clinic of the daily report: rows per status band and the clinic-wide percent."""
-    return analytics.clinic_compliance_rollup(daily_supervision_report(Tables.load(spark, root), as_of_param(spark)))
+    daily = daily_supervision_report(Tables.load(spark, root), as_of_param(spark), start_param(spark))
+    return analytics.clinic_compliance_rollup(daily)
 
 
 def approx_percent_quantiles_by_clinic(spark: SparkSession, root: str) -> DataFrame:
@@ -507,7 +525,7 @@ def approx_percent_quantiles_by_clinic(spark: SparkSession, root: str) -> DataFr
 def clinic_report_split(spark: SparkSession, root: str) -> DataFrame:
     """One report output per clinic in rank order; returns the rows written per clinic."""
     as_of = as_of_param(spark)
-    daily = daily_supervision_report(Tables.load(spark, root), as_of)
+    daily = daily_supervision_report(Tables.load(spark, root), as_of, start_param(spark))
     target = output_root(spark, "clinic_reports")
     write_clinic_split(daily, target, as_of, clinic_sheet_keys(daily))
     return clinic_split_counts(spark, target, as_of)
@@ -526,11 +544,11 @@ def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def closed_month_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The complete report of a finished month, written under its last day."""
-    report = materialize(closed_month_report(Tables.load(spark, root), _date(spark, "hourglass.month")))
+    rows = materialize(closed_month_report(Tables.load(spark, root), _date(spark, "hourglass.month")))
     layout = OutputLayout(output_root(spark, "closed-month"))
     window = ReportWindow.calendar_month(_date(spark, "hourglass.month"))
-    write_dated(report, layout.report, date.fromordinal(window.end.toordinal() - 1))
-    return report
+    write_dated(rows, layout.report, date.fromordinal(window.end.toordinal() - 1))
+    return rows
 
 
 def report_history_backfill(spark: SparkSession, root: str) -> DataFrame:

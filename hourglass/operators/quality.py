@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,29 +74,22 @@ def orphan_references(
 ) -> DataFrame:
     """Non-null ids used by current entries that have no dimension row, with the entries using each.
 
-    Entries are counted per id before the anti-join, so only one row per
-    distinct id is shuffled against the dimension.
+    Entries are counted per id in one pass before the anti-join, so only one row per
+    distinct id is shuffled against the dimensions.
     """
-    checks = [
-        ("client_id", client_roster, "client_id"),
-        ("provider_id", contacts, "contact_id"),
-        ("service_code_id", service_codes, "service_code_id"),
-    ]
-    parts = []
-    for column, dim, dim_key in checks:
-        used = current.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id")).agg(
-            F.count(F.lit(1)).alias("entries")
-        )
-        keys = dim.select(F.col(dim_key).alias("missing_id"))
-        parts.append(
-            used.join(keys, "missing_id", "left_anti").select(
-                F.lit(column).alias("id_column"), "missing_id", "entries"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    dimensions = {
+        "client_id": client_roster.select("client_id"),
+        "provider_id": contacts.select("contact_id"),
+        "service_code_id": service_codes.select("service_code_id"),
+    }
+    used = (
+        current.unpivot([], list(dimensions), "id_column", "missing_id")
+        .where(F.col("missing_id").isNotNull())
+        .groupBy("id_column", "missing_id")
+        .agg(F.count(F.lit(1)).alias("entries"))
+    )
+    known = reduce(DataFrame.union, (ids.select(F.lit(column), "*") for column, ids in dimensions.items()))
+    return used.join(known.toDF("id_column", "missing_id"), ["id_column", "missing_id"], "left_anti")
 
 
 def duplicate_sessions(current: DataFrame) -> DataFrame:
@@ -216,21 +210,29 @@ def daily_volume_anomalies(current: DataFrame, lookback_weeks: int = 4, threshol
     """Service days whose billing volume departs from the same weekday's recent level.
 
     Entries and billed minutes are counted per service day (date of the end
-    time). The expected volume is the mean of the same weekday over the
-    previous ``lookback_weeks`` weeks that have data; a day is flagged when its
-    entry count differs from that by more than ``threshold`` (as a share of the
-    expectation), or when it has no history but lies outside the span of the
-    bulk of the data. Only one row per day is ever windowed, so the check is
-    cheap at any volume.
+    time); a day without billing between the first and the last one counts none.
+    The expected volume is the mean of the same weekday over the previous
+    ``lookback_weeks`` weeks. A day is flagged when its entry count differs from
+    that by more than ``threshold`` (as a share of the expectation). A day
+    without history is not flagged.
     """
-    daily = (
+    billed = (
         current.where(F.col("end_ts").isNotNull())
-        .groupBy(F.to_date("end_ts").alias("service_date"))
+        .groupBy(F.to_date("end_ts").alias("day"))
         .agg(
-            F.count(F.lit(1)).alias("entries"),
-            F.sum(minutes_between("start_ts", "end_ts")).alias("billed_minutes"),
+            F.count(F.lit(1)).alias("_entries"),
+            F.sum(minutes_between("start_ts", "end_ts")).alias("_minutes"),
         )
-        .withColumn("weekday", F.dayofweek("service_date"))
+    )
+    # One row per day, so that a single task can order them all.
+    followed = billed.withColumn("_next", F.lead("day").over(Window.orderBy("day")))
+    through = F.coalesce(F.date_sub("_next", 1), F.col("day"))
+    has_billing = F.col("service_date") == F.col("day")
+    daily = followed.withColumn("service_date", F.explode(F.sequence("day", through))).select(
+        "service_date",
+        F.when(has_billing, F.col("_entries")).otherwise(0).alias("entries"),
+        F.when(has_billing, F.col("_minutes")).otherwise(0).alias("billed_minutes"),
+        F.dayofweek("service_date").alias("weekday"),
     )
     w = Window.partitionBy("weekday").orderBy("service_date").rowsBetween(-lookback_weeks, -1)
     expected = F.avg("entries").over(w)

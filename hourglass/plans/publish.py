@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.operators.report import clinic_sheet_keys, compliance_report, daily_report_rows
@@ -67,14 +68,21 @@ class OutputLayout:
         return self.path("clinic_reports")
 
 
+def write_counted_snapshot(rows: DataFrame, layout: OutputLayout, name: str, run_date: date) -> None:
+    """Write a dated CSV snapshot of stored rows, preceded by its row count."""
+    count = rows.agg(F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows"))
+    write_dated(count, layout.path(f"row_counts/{name}"), run_date)
+    write_csv_snapshot(rows, layout.path(name), run_date)
+
+
 def write_ledger_snapshots(run: ReportRun, layout: OutputLayout, run_date: date) -> None:
     """Write the BACB hours, then the ledger, as dated CSV snapshots.
 
     The ledger goes last: a run date counts as published once its ledger
     snapshot exists, so a run stopped in between is repeated whole.
     """
-    write_csv_snapshot(run.bacb, layout.bacb_hours, run_date)
-    write_csv_snapshot(run.ledger.ledger, layout.ledger, run_date)
+    write_counted_snapshot(materialize(run.bacb), layout, "bacb_hours", run_date)
+    write_counted_snapshot(run.ledger.ledger, layout, "ledger", run_date)
 
 
 def publish_report(

@@ -1,5 +1,6 @@
 """Jobs whose result is open in part: positions with ties, approximate counts and quantiles."""
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hourglass import jobs
+from hourglass.operators import quality
 from hourglass.operators.analytics import approx_percent_quantiles
 from hourglass.operators.summary import LEDGER_ORDER
 from hourglass.plans.daily import daily_supervision_report
@@ -80,6 +82,16 @@ def test_volume_anomalies_cover_every_service_day(spark, data_dir):
     days = Counter(r.service_date for r in out.collect())
     assert all(v == 1 for v in days.values())
     current = jobs.billing_current_versions(spark, root).where(F.col("end_ts").isNotNull())
-    assert set(days) == {r.d for r in current.select(F.to_date("end_ts").alias("d")).distinct().collect()}
+    first, last = current.select(F.min(F.to_date("end_ts")), F.max(F.to_date("end_ts"))).first()
+    assert set(days) == {first + dt.timedelta(days=i) for i in range((last - first).days + 1)}
     total = out.agg(F.sum("entries")).first()[0]
     assert total == current.count()
+
+
+def test_a_day_without_billing_is_flagged(spark):
+    """Made-up entries: two each day for five weeks, none on one day of the fifth."""
+    start = dt.datetime(2026, 9, 7, 9)
+    times = [start + dt.timedelta(days=d, hours=h) for d in range(35) if d != 30 for h in (0, 2)]
+    entries = spark.createDataFrame([(t, t + dt.timedelta(hours=1)) for t in times], "start_ts timestamp_ntz, end_ts timestamp_ntz")
+    flagged = quality.daily_volume_anomalies(entries).where("is_anomaly").collect()
+    assert [(r.service_date, r.entries, r.billed_minutes) for r in flagged] == [(dt.date(2026, 10, 7), 0, 0)]
