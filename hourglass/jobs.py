@@ -64,6 +64,7 @@ from hourglass.plans.materialize import checkpoint_dir, materialize
 from hourglass.sources.snapshots import (
     clinic_split_counts,
     published_run_dates,
+    read_dated,
     read_history,
     write_clinic_split,
     write_dated,
@@ -153,15 +154,15 @@ def billing_current_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def billing_entry_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Current entries unusable for hour accounting, with every failed check."""
+    """Current entries unusable for hour accounting, with every failed check.
+
+    All checked entries are written once under the run date, with `reasons` and `usable`.
+    """
     t = Tables.load(spark, root)
-    quarantine, accepted = quality.validate_entries(
-        current_versions(t.billing_entries), t.service_codes, t.client_roster, t.contacts
-    )
+    checked = quality.checked_entries(current_versions(t.billing_entries), t.service_codes, t.client_roster, t.contacts)
     target = output_root(spark, "validation")
-    quarantine.write.parquet(f"{target}/quarantine")
-    accepted.write.parquet(f"{target}/accepted")
-    return spark.read.parquet(f"{target}/quarantine")
+    write_dated(checked.withColumn("usable", F.col("reasons") == ""), target, as_of_param(spark))
+    return read_dated(spark, target, as_of_param(spark)).where(~F.col("usable")).select(*quality.QUARANTINE_COLUMNS)
 
 
 def session_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +402,7 @@ def high_direct_hours_outliers_job(spark: SparkSession, root: str) -> DataFrame:
     outliers = high_direct_hours_outliers(_run(spark, root).summary.summary, limit)
     layout = OutputLayout(output_root(spark, "daily"))
     write_dated(outliers, layout.outliers, window_run_date(spark))
-    return spark.read.parquet(layout.outliers).where(F.col("run_date") == F.lit(window_run_date(spark))).drop("run_date")
+    return read_dated(spark, layout.outliers, window_run_date(spark)).drop("run_date")
 
 
 def diagnostics_relabelled_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +419,7 @@ def stage_audit_metrics_job(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every stage of the window's run, stored with the run date."""
     layout = OutputLayout(output_root(spark, "daily"))
     write_dated(stage_audit_metrics(_run(spark, root)), layout.audit, window_run_date(spark))
-    return spark.read.parquet(layout.audit).where(F.col("run_date") == F.lit(window_run_date(spark))).drop("run_date")
+    return read_dated(spark, layout.audit, window_run_date(spark)).drop("run_date")
 
 
 # ----------------------------------------------------------------- report
@@ -536,9 +537,9 @@ def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.load(spark, root)
     layout = OutputLayout(output_root(spark, "daily"))
     dates = [date.fromisoformat(d.strip()) for d in _param(spark, "hourglass.publish.dates").split(",") if d.strip()]
+    current = history.current_for_dates(t, dates)
     for d in dates:
-        run = build_run(t, ReportWindow.month_to_date(d))
-        publish_report(run, layout, d)
+        publish_report(build_run(t, ReportWindow.month_to_date(d), current=current), layout, d)
     return read_history(spark, layout.report)
 
 

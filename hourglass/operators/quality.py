@@ -31,15 +31,16 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.select(F.col(key).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
 
 
-def validate_entries(
+QUARANTINE_COLUMNS = ("entry_id", "updated_at", "reasons")
+
+
+def checked_entries(
     current: DataFrame, service_codes: DataFrame, client_roster: DataFrame, contacts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Split current entries into ``(quarantine, accepted)``.
+) -> DataFrame:
+    """Current entries with ``reasons``: all failed checks joined by ';' in a fixed order, '' if none.
 
-    The quarantine holds ``(entry_id, updated_at, reasons)`` for every entry
-    failing a check, with all failed checks joined by ';' in a fixed order. A
-    null client alone is not a failure; comparisons with a null time fail no
-    other time check. ``accepted`` holds the other entries with all their columns.
+    A null client alone is not a failure; comparisons with a null time fail no other
+    time check.
     """
     codes = _known(service_codes, "service_code_id", "_code_ok")
     clients = _known(client_roster, "client_id", "_client_ok")
@@ -63,8 +64,19 @@ def validate_entries(
     reasons = F.concat_ws(
         ";", *[F.when(F.coalesce(failed[name], F.lit(False)), F.lit(name)) for name in VALIDATION_CHECKS]
     )
-    flagged = checked.withColumn("reasons", reasons)
-    quarantine = flagged.where(F.col("reasons") != "").select("entry_id", "updated_at", "reasons")
+    return checked.select(*current.columns, reasons.alias("reasons"))
+
+
+def validate_entries(
+    current: DataFrame, service_codes: DataFrame, client_roster: DataFrame, contacts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split current entries into ``(quarantine, accepted)``.
+
+    The quarantine holds ``(entry_id, updated_at, reasons)`` for every entry failing a
+    check; ``accepted`` holds the other entries with all their columns.
+    """
+    flagged = checked_entries(current, service_codes, client_roster, contacts)
+    quarantine = flagged.where(F.col("reasons") != "").select(*QUARANTINE_COLUMNS)
     accepted = flagged.where(F.col("reasons") == "").select(*current.columns)
     return quarantine, accepted
 
@@ -93,16 +105,22 @@ def orphan_references(
 
 
 def duplicate_sessions(current: DataFrame) -> DataFrame:
-    """Groups of two or more current entries billing the same session under different entry ids."""
+    """Groups of two or more current entries billing the same session under different entry ids.
+
+    Sessions are counted first, so ids are gathered only for those billed twice or more;
+    both steps use one shuffle.
+    """
     keys = ["client_id", "provider_id", "service_code_id", "start_ts", "end_ts", "location"]
     return (
-        current.groupBy(*keys)
+        current.select("entry_id", *keys)
+        .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        .where(F.col("_copies") >= 2)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("entries"),
             F.min("entry_id").alias("first_entry_id"),
             F.sort_array(F.collect_list("entry_id")).alias("entry_ids"),
         )
-        .where(F.col("entries") >= 2)
     )
 
 

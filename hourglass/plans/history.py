@@ -13,7 +13,7 @@ from hourglass.operators.quality import known_at
 from hourglass.operators.report import daily_report_rows
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
-from hourglass.plans.daily import build_run, closed_month_report
+from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, build_run, closed_month_report
 from hourglass.plans.materialize import materialize
 from hourglass.plans.publish import publish_report, write_ledger_snapshots
 from hourglass.schemas import DAILY_REPORT
@@ -25,6 +25,12 @@ def _dates(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def current_for_dates(tables: Tables, dates: list[date]) -> DataFrame:
+    """Current entries of the span that covers every run date's month to date, computed once for all runs."""
+    span = ReportWindow(min(d.replace(day=1) for d in dates), max(dates) + timedelta(days=1))
+    return materialize(current_in_window(tables.billing_entries, span, WINDOW_ENTRY_COLUMNS))
+
+
 def report_history_backfill(
     tables: Tables,
     first: date,
@@ -46,8 +52,7 @@ def report_history_backfill(
     runs = [d for d in dates if d.day != 1]
     if not runs:
         return spark.createDataFrame([], DAILY_REPORT)
-    span = ReportWindow(min(d.replace(day=1) for d in runs), max(runs))
-    current = materialize(current_in_window(tables.billing_entries, span))
+    current = current_for_dates(tables, runs)
     out = None
     for d in runs:
         run = build_run(tables, ReportWindow.month_to_date(d), config, current=current)

@@ -1,10 +1,8 @@
 """Dated outputs of the daily run, their history and the resume point.
 
-Every output is a table partitioned by ``run_date``. Writing uses Spark's
-dynamic partition overwrite, which stages the new files and swaps in only the
-partitions written when the job commits: a same-day rerun replaces that date,
-other dates stay untouched, and a failed run leaves the previous files in place.
-A run without rows has no partition to swap, so its date's folder is written anew.
+Every output has a folder for each ``run_date``, which is replaced whole (see
+:mod:`hourglass.sources.versioned`): a same-day rerun replaces that date, also when it has
+no rows, other dates stay untouched, and a failed run leaves the previous rows in place.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourglass.sources.versioned import complete_versions, next_version
+
 # Header row, comma separators, double-quote quoting, an empty field meaning null; values keep
 # their outer spaces and may span lines.
 CSV_OPTIONS = {
@@ -30,27 +30,34 @@ CSV_OPTIONS = {
 }
 
 
-def _dated(df: DataFrame, run_date: date) -> DataFrame:
-    return df.withColumn("run_date", F.lit(run_date).cast("date"))
+def _date_folder(root: str, run_date: date) -> str:
+    return f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
+
+
+def newest_by_date(spark: SparkSession, root: str) -> dict[date, str]:
+    """The folder with the valid rows of each published run date."""
+    found = complete_versions(spark, f"{root.rstrip('/')}/run_date=*")
+    return {date.fromisoformat(path.rsplit("/", 2)[1].removeprefix("run_date=")): path for path in found}
 
 
 def write_dated(df: DataFrame, root: str, run_date: date, fmt: str = "parquet") -> None:
-    """Write ``df`` under ``root/run_date=<run_date>``, replacing only that date, also when ``df`` is empty."""
-    if df.isEmpty():
-        nothing = df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite")
-        path = f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
-        nothing.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else nothing.parquet(path)
-        return
-    writer = (
-        _dated(df, run_date)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-    )
+    """Make ``df`` the rows of ``run_date`` under ``root``, replacing only that date."""
+    path = next_version(df.sparkSession, _date_folder(root, run_date))
+    rows = df.drop("run_date").write
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(root)
+        rows.options(**CSV_OPTIONS).csv(path)
     else:
-        writer.parquet(root)
+        rows.parquet(path)
+
+
+def read_dated(spark: SparkSession, root: str, run_date: date | None = None) -> DataFrame:
+    """The rows of one run date, or of all of them, with ``run_date`` first; an unpublished date is an error."""
+    newest = newest_by_date(spark, root)
+    paths = list(newest.values()) if run_date is None else [newest[d] for d in newest if d == run_date]
+    if not paths:
+        raise FileNotFoundError(f"nothing is published under {root} for {run_date or 'any date'}")
+    rows = spark.read.option("basePath", root).parquet(*paths).drop("version")
+    return rows.select("run_date", *(c for c in rows.columns if c != "run_date"))
 
 
 def write_csv_snapshot(df: DataFrame, root: str, run_date: date) -> None:
@@ -60,7 +67,9 @@ def write_csv_snapshot(df: DataFrame, root: str, run_date: date) -> None:
 
 def read_csv_snapshot(spark: SparkSession, root: str, run_date: date, schema: StructType) -> DataFrame:
     """Read one dated CSV snapshot with its declared schema; a missing snapshot raises an error."""
-    path = f"{root.rstrip('/')}/run_date={run_date.isoformat()}"
+    path = newest_by_date(spark, root).get(run_date)
+    if path is None:
+        raise FileNotFoundError(f"no snapshot of {run_date} under {root}")
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
@@ -70,25 +79,16 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     The greatest date is a one-row aggregate joined back on ``run_date``, so no
     single task ever holds the whole history.
     """
-    history = spark.read.parquet(root)
+    history = read_dated(spark, root)
     latest = history.agg(F.max("run_date").alias("_latest"))
     return history.join(F.broadcast(latest), history["run_date"] == latest["_latest"], "left").select(
         "run_date", *(c for c in history.columns if c != "run_date"), F.col("_latest").isNotNull().alias("is_current")
     )
 
 
-def published_run_dates(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
-    """The distinct run dates already written under ``root``; empty when nothing was published."""
-    try:
-        if fmt == "csv":
-            written = spark.read.options(**CSV_OPTIONS).csv(root)
-        else:
-            written = spark.read.parquet(root)
-        return written.select("run_date").distinct()
-    except Exception as exc:  # an absent folder means nothing was published yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "run_date date")
-        raise
+def published_run_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The run dates published under ``root``, from the names of their folders; no rows are read."""
+    return spark.createDataFrame([(day,) for day in newest_by_date(spark, root)], "run_date date")
 
 
 def resume_date(run_dates: DataFrame, as_of: date, lookback_days: int = 7) -> date:
@@ -103,7 +103,7 @@ def resume_date(run_dates: DataFrame, as_of: date, lookback_days: int = 7) -> da
 
 
 def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clinic: DataFrame) -> None:
-    """One output per non-null clinic under ``root/run_date=<date>/output=<key>-<hash>``, in rank order.
+    """One output per non-null clinic in a folder ``output=<key>-<hash>`` of the run date, in rank order.
 
     The folder name is the clinic's short key plus a hash of the full clinic,
     so clinics whose keys collide (or an empty clinic name, which a partition
@@ -121,13 +121,12 @@ def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clini
     (
         rows.repartition("output")
         .sortWithinPartitions("output", "rank_in_clinic")
-        .write.mode("overwrite")
-        .partitionBy("output")
-        .parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
+        .write.partitionBy("output")
+        .parquet(next_version(daily.sparkSession, _date_folder(root, run_date)))
     )
 
 
 def clinic_split_counts(spark: SparkSession, root: str, run_date: date) -> DataFrame:
     """Rows per clinic output of a run date, read back from what was written."""
-    written = spark.read.schema("clinic string, clinic_key string").parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
+    written = spark.read.schema("clinic string, clinic_key string").parquet(newest_by_date(spark, root)[run_date])
     return written.groupBy("clinic", "clinic_key").agg(F.count(F.lit(1)).alias("row_count"))

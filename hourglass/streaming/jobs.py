@@ -13,7 +13,7 @@ from hourglass.operators.extract import service_code_roles
 from hourglass.operators.quality import validate_entries
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import closed_month_report
-from hourglass.sources.snapshots import write_dated
+from hourglass.sources.snapshots import read_dated, write_dated
 from hourglass.sources.tables import Tables
 from hourglass.streaming.state import (
     CurrentStateTable,
@@ -64,9 +64,7 @@ def stream_month_report(
         write_dated(report, reports, last_day)
 
     run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_month")
-    return spark.read.parquet(f"{reports}/run_date={last_day.isoformat()}").select(
-        F.lit(last_day).cast("date").alias("run_date"), "*"
-    )
+    return read_dated(spark, reports, last_day)
 
 
 def bacb_minutes_by_month(current: DataFrame, service_codes: DataFrame, keys: list[str], config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -138,7 +136,7 @@ def stream_validation_quarantine(
         if not touched:
             return
         quarantine, accepted = validate_entries(rows, tables.service_codes, tables.client_roster, tables.contacts)
-        with_bucket = quarantine.withColumn("bucket", bucket_of("entry_id", state.buckets))
+        with_bucket = quarantine.withColumn("bucket", bucket_of("entry_id", state.ids_per_bucket))
         write_buckets(marked(with_bucket, touched, spark), quarantine_path)
         write_buckets(marked(accepted, touched, spark), accepted_path)
 

@@ -1,86 +1,65 @@
 """The current-state table of billing entries, upserted by micro-batch.
 
-The table is partitioned into hash buckets of ``entry_id``. A micro-batch
-rewrites only the buckets its entry ids fall in: their rows and the batch's
-rows are merged (the greatest ``updated_at`` wins per entry), staged in a
-folder of their own, and swapped in with dynamic partition overwrite, which
-replaces exactly those bucket folders when the write commits. The work per
-batch therefore grows with the batch, not with the table.
-
-The merge is idempotent and keeps the latest version, so repeats,
-out-of-order versions and replays after a failure all leave the same table. A
-restart first finishes the swap of a complete staged copy.
+The table is cut into buckets, ranges of ``entry_id``. Ids grow with the time an entry was
+first recorded, so a micro-batch of recent entries touches the last buckets and a few
+older ones with corrections. Only these are merged with the batch (the greatest
+``updated_at`` wins per entry) and written anew, once, as a new version of the bucket (see
+:mod:`hourglass.sources.versioned`). The work per batch therefore grows with the batch,
+not with the table, and a run that stops at any point leaves the table as it was.
+
+The merge is idempotent and keeps the latest version, so repeats, out-of-order versions
+and replays after a failure all leave the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hourglass.operators.versions import BILLING_COLUMNS, current_versions
 from hourglass.schemas import BILLING_ENTRIES
+from hourglass.sources.versioned import complete_versions, folders, next_version
 
-# Current entries with the number of their hash bucket.
-BUCKETED_ENTRIES = StructType(BILLING_ENTRIES.fields + [StructField("bucket", IntegerType(), True)])
+# Current entries with the number of their bucket.
+BUCKETED_ENTRIES = StructType(BILLING_ENTRIES.fields + [StructField("bucket", LongType(), True)])
 
 
-def bucket_of(entry_id: Column | str, buckets: int) -> Column:
+def bucket_of(entry_id: Column | str, ids_per_bucket: int) -> Column:
+    """Number of an entry's id range; -1 without an id."""
     c = F.col(entry_id) if isinstance(entry_id, str) else entry_id
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+    return F.coalesce(F.floor(c / F.lit(ids_per_bucket)).cast("long"), F.lit(-1).cast("long"))
 
 
 def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the ``bucket`` partitions present in ``df`` under ``path``, leaving the others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    """Replace the buckets present in ``df``, leaving the others. One task writes each, so ``df`` should hold whole buckets."""
+    df.repartition("bucket").write.partitionBy("bucket").parquet(next_version(df.sparkSession, path))
 
 
-class CurrentStateTable:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
+def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The newest complete version of every bucket, or of the given ones; empty if there is none."""
+    complete = set(complete_versions(spark, path))
+    newest = {}
+    for folder in folders(spark, f"{path}/version=*/bucket=*"):
+        version, bucket = folder.rsplit("/bucket=", 1)
+        if version in complete and (buckets is None or int(bucket) in buckets):
+            newest[int(bucket)] = folder
+    if not newest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*newest.values()).select(*schema.names)
 
-        self.recovered = False
 
-    @property
-    def path(self) -> str:
-        return f"{self.root}/state"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/_staging"
-
-    def _recover(self) -> None:
-        """Finish a swap that an earlier run may have left half done.
+class CurrentStateTable:
+    """The table in the folder ``root``. At full scale, ``ids_per_bucket`` should make buckets of some 100 MB."""
 
-        A complete staged copy is the newest state of its buckets, so writing it again
-        changes nothing when the swap was done and restores the buckets when it was not.
-        """
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.staging}/_SUCCESS")
-        if done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
-            write_buckets(self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.staging), self.path)
-        self.recovered = True
+    def __init__(self, spark: SparkSession, root: str, ids_per_bucket: int = 250_000):
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/state"
+        self.ids_per_bucket = ids_per_bucket
 
-    def read_bucketed(self) -> DataFrame:
+    def read_bucketed(self, buckets: list[int] | None = None) -> DataFrame:
         """Current entries with their ``bucket``; empty before the first batch."""
-        try:
-            return self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.path)
-        except Exception as exc:
-            if _missing(exc):
-                return self.spark.createDataFrame([], BUCKETED_ENTRIES)
-            raise
+        return read_buckets(self.spark, self.path, BUCKETED_ENTRIES, buckets)
 
     def read(self) -> DataFrame:
         """The current entries, one row per ``entry_id``."""
@@ -89,43 +68,32 @@ class CurrentStateTable:
     def upsert(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
         """Merge a batch into the table; return the new rows of the touched buckets and the bucket numbers.
 
-        The bucket list is at most ``buckets`` integers; it is used for
-        partition pruning of the table read.
+        The list holds one number for each id range that the batch touches.
         """
-        if not self.recovered:
-            self._recover()
-        incoming = batch.select(*BILLING_COLUMNS).withColumn("bucket", bucket_of("entry_id", self.buckets))
+        incoming = batch.select(*BILLING_COLUMNS).withColumn("bucket", bucket_of("entry_id", self.ids_per_bucket))
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-        if not touched:
-            return self.spark.createDataFrame([], BUCKETED_ENTRIES), []
-        previous = self.read_bucketed().where(F.col("bucket").isin(touched))
-        merged = current_versions(previous.unionByName(incoming))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(self.staging)
-        staged = self.spark.read.schema(BUCKETED_ENTRIES).parquet(self.staging)
-        write_buckets(staged, self.path)
-        return self.read_bucketed().where(F.col("bucket").isin(touched)), touched
+        if touched:
+            write_buckets(current_versions(self.read_bucketed(touched).unionByName(incoming)), self.path)
+        return self.read_bucketed(touched), touched
 
 
 def marked(df: DataFrame, touched: list[int], spark: SparkSession) -> DataFrame:
     """``df`` (with a ``bucket`` column) plus one marker row per touched bucket.
 
-    Dynamic partition overwrite replaces only partitions that receive rows; the
-    marker guarantees that a bucket whose result became empty is replaced too.
+    A write replaces only buckets that receive rows; the marker guarantees that a
+    bucket whose result became empty is replaced too.
     Readers drop rows with ``_marker`` set.
     """
-    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket long").select(
         *[F.lit(None).cast(t).alias(c) for c, t in df.dtypes if c != "bucket"], "bucket"
     )
     return df.withColumn("_marker", F.lit(False)).unionByName(markers.withColumn("_marker", F.lit(True)))
 
 
-def read_unmarked(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).where(~F.col("_marker")).drop("_marker", "bucket")
-    except Exception as exc:
-        if _missing(exc):
-            return spark.createDataFrame([], empty_schema)
-        raise
+def read_unmarked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The buckets under ``path`` without their markers; ``schema`` names the columns."""
+    fields = StructType.fromDDL(f"{schema}, _marker boolean, bucket long")
+    return read_buckets(spark, path, fields).where(~F.col("_marker")).drop("_marker", "bucket")
 
 
 def billing_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:

@@ -13,9 +13,10 @@ from hourglass.operators.versions import current_versions
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run, report_from_snapshots
 from hourglass.plans.publish import OutputLayout, publish_report, reprocess_snapshots, run_daily_job, write_ledger_snapshots
-from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_history, write_clinic_split, write_dated
+from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_dated, read_history, write_clinic_split, write_dated
 from hourglass.sources.tables import Tables
-from hourglass.streaming.state import BUCKETED_ENTRIES, CurrentStateTable
+from hourglass.sources.versioned import next_version
+from hourglass.streaming.state import CurrentStateTable
 from tests.compare import rows_of_spark
 
 
@@ -69,7 +70,7 @@ def test_daily_job_writes_every_output(spark, data_dir, scratch):
     for folder in ("ledger", "bacb_hours", "summary", "outliers", "report", "audit", "clinic_reports"):
         assert os.path.isdir(os.path.join(scratch, folder)), folder
     assert {r.run_date for r in published_run_dates(spark, layout.ledger).collect()} == {as_of}
-    metrics = {r.metric for r in spark.read.parquet(layout.audit).collect()}
+    metrics = {r.metric for r in read_dated(spark, layout.audit).collect()}
     assert "ledger_rows" in metrics and "outlier_rows" in metrics
 
 
@@ -84,7 +85,7 @@ def test_clinic_split_replaces_stale_clinics_and_keeps_rank_order(spark, data_di
     write_clinic_split(daily.where(F.col("clinic") == kept), scratch, as_of, keys)
     counts = clinic_split_counts(spark, scratch, as_of).collect()
     assert {r.clinic for r in counts} == {kept}
-    written = spark.read.parquet(f"{scratch}/run_date={as_of.isoformat()}").where(F.col("clinic") == kept)
+    written = read_dated(spark, scratch, as_of).where(F.col("clinic") == kept)
     ranks = [r.rank_in_clinic for r in written.collect()]
     assert ranks == sorted(ranks) == list(range(1, len(ranks) + 1))
 
@@ -147,7 +148,7 @@ def test_reports_of_the_first_of_a_month_are_empty(spark, data_dir, job):
         spark.conf.unset("hourglass.as_of")
 
 
-def test_current_state_survives_a_lost_bucket_and_reads_folders(spark, data_dir, scratch):
+def test_current_state_survives_a_stopped_write_and_reads_folders(spark, data_dir, scratch):
     entries = spark.read.parquet(f"{data_dir}/sf0.001/billing_entries.parquet")
     entries.repartition(3).write.parquet(f"{scratch}/billing_entries.parquet")
     expected = current_versions(entries).count()
@@ -156,10 +157,21 @@ def test_current_state_survives_a_lost_bucket_and_reads_folders(spark, data_dir,
         assert jobs.streaming_current_entries(spark, scratch).count() == expected
     finally:
         spark.conf.unset("hourglass.output.root")
-    state = CurrentStateTable(spark, f"{scratch}/out/stream-current/current")
-    # A copy as a run leaves it that stops after deleting a bucket and before renaming the new one into place.
-    stopped = CurrentStateTable(spark, f"{scratch}/stopped")
-    state.read_bucketed().where("bucket <> 7").write.partitionBy("bucket").parquet(stopped.path)
-    spark.read.schema(BUCKETED_ENTRIES).parquet(state.staging).write.partitionBy("bucket").parquet(stopped.staging)
-    stopped.upsert(entries.limit(1), 1)
-    assert stopped.read().count() == expected
+    state = CurrentStateTable(spark, f"{scratch}/out/stream-current/current", ids_per_bucket=250_000)
+    # A write that stops before its end leaves files without the mark of a complete version.
+    unfinished = state.read_bucketed().limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.partitionBy("bucket").parquet(next_version(spark, state.path))
+    assert state.read().count() == expected
+    state.upsert(entries.limit(1), 1)
+    assert state.read().count() == expected
+
+
+def test_a_batch_of_recent_entries_rewrites_few_buckets(spark, data_dir, scratch):
+    entries = spark.read.parquet(f"{data_dir}/sf0.01/billing_entries.parquet")
+    state = CurrentStateTable(spark, scratch, ids_per_bucket=1000)
+    _, everything = state.upsert(entries, 0)
+    newest = entries.orderBy(F.col("entry_id").desc()).limit(400)
+    rows, touched = state.upsert(newest, 1)
+    assert len(everything) > 50 and len(touched) <= 3
+    assert {r.bucket for r in rows.select("bucket").distinct().collect()} == set(touched)
+    assert rows_of_spark(state.read()) == rows_of_spark(current_versions(entries))
