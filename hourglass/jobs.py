@@ -54,7 +54,7 @@ from hourglass.operators.summary import (
     provider_display_names,
     supervisor_name_exclusion,
 )
-from hourglass.operators.versions import current_in_window, current_versions
+from hourglass.operators.versions import current_in_window, current_versions, version_history
 from hourglass.operators.windows import ReportWindow, month_to_date_entries
 from hourglass.plans import history
 from hourglass.plans.audit import stage_audit_metrics
@@ -233,6 +233,21 @@ def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return quality.daily_volume_anomalies(current_entries(spark, root))
 
 
+def billing_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded version of each entry with its period of validity, written under the run date."""
+    target = output_root(spark, "version_history")
+    write_dated(version_history(read_table(spark, root, "billing_entries")), target, as_of_param(spark))
+    return read_dated(spark, target, as_of_param(spark)).drop("run_date")
+
+
+def service_day_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each day's billing was recorded in time; logs an alert for each weekday without billing."""
+    days = materialize(quality.service_day_completeness(read_table(spark, root, "billing_entries"), window_param(spark)))
+    for row in days.where("missing").select("service_date").collect():  # at most one row for each day of the window
+        LOG.warning("no billing for %s", row["service_date"])
+    return days
+
+
 def bacb_code_matches(spark: SparkSession, root: str) -> DataFrame:
     """Which service codes are client-less supervision meetings and which play the direct or supervision role."""
     return service_code_roles(read_table(spark, root, "service_codes"))
@@ -316,6 +331,17 @@ def provider_caseload(spark: SparkSession, root: str) -> DataFrame:
     return analytics.provider_caseload(_base(spark, root))
 
 
+def supervisor_location_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Supervisors whose overlapped sessions are billed at another place than the direct session."""
+    return analytics.supervisor_location_mismatch(overlap_pairs(_base(spark, root)))
+
+
+def hours_by_service_clinic(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes by the client's home clinic and the clinic where the service took place."""
+    t = Tables.load(spark, root)
+    return analytics.hours_by_service_clinic(window_base_rows(t, window_param(spark)), read_table(spark, root, "location_mapping"))
+
+
 def supervised_minutes_union(spark: SparkSession, root: str) -> DataFrame:
     """Minutes of each direct session with at least one supervisor present."""
     return analytics.supervised_minutes_union(_base(spark, root))

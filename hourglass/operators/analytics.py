@@ -271,3 +271,50 @@ def clinic_names(client_roster: DataFrame, config: ReportConfig = DEFAULT_CONFIG
     offices = client_roster.select("office").distinct()
     clinic = clean_clinic_name("office", config)
     return offices.select("office", clinic.alias("clinic"), is_relabel_clinic(clinic, config).alias("is_diagnostics"))
+
+
+def supervisor_location_mismatch(pairs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per supervisor and clinic: overlapped sessions billed at another place than the direct session.
+
+    Places are compared by their cleaned names, ignoring case. An unknown place agrees with
+    every other. Only supervisors and clinics with a mismatch have a row.
+    """
+
+    def place(column: str):
+        cleaned = clean_clinic_name(column, config)
+        return F.when((F.col(column) != config.unknown_location) & ~cleaned.isin(*config.blank_locations), F.lower(cleaned))
+
+    differs = F.coalesce(place("direct_location") != place("supervisor_location"), F.lit(False))
+    return (
+        pairs.where(F.col("overlap_minutes") > 0)
+        .groupBy("supervisor_id", clean_clinic_name("office", config).alias("clinic"))
+        .agg(
+            F.count(F.lit(1)).alias("overlapped_pairs"),
+            F.count_if(differs).alias("mismatched_pairs"),
+            F.sum(F.when(differs, F.col("overlap_minutes"))).cast("long").alias("mismatched_minutes"),
+        )
+        .where(F.col("mismatched_pairs") > 0)
+    )
+
+
+def hours_by_service_clinic(base: DataFrame, location_mapping: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Direct and supervision minutes by the client's home clinic and the clinic where the service took place.
+
+    The place of service is looked up by its cleaned name, ignoring case. A place that is
+    not in the lookup, or stands there for several clinics, has no service clinic.
+    """
+    name = F.lower(clean_clinic_name("location_name", config))
+    places = (
+        location_mapping.groupBy(name.alias("_place"))
+        .agg(F.min("clinic_name").alias("service_clinic"), F.max("clinic_name").alias("_other"))
+        .where((F.col("_place") != "") & (F.col("service_clinic") == F.col("_other")))
+    )
+    minutes = minutes_between("start_ts", "end_ts")
+
+    def total(role: str):
+        return F.coalesce(F.sum(F.when(F.col("role") == role, minutes)), F.lit(0)).cast("long").alias(f"{role}_minutes")
+
+    placed = base.join(places, F.lower(clean_clinic_name("location", config)) == F.col("_place"), "left")
+    return placed.groupBy(clean_clinic_name("office", config).alias("home_clinic"), "service_clinic").agg(
+        total("direct"), total("supervision"), F.count(F.lit(1)).alias("entries")
+    )

@@ -266,3 +266,38 @@ def daily_volume_anomalies(current: DataFrame, lookback_weeks: int = 4, threshol
         F.coalesce(F.abs(F.col("deviation")) > F.lit(threshold), F.lit(False)).alias("is_anomaly"),
     )
 
+
+def service_day_completeness(billing: DataFrame, window: ReportWindow, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every calendar day of the window: how much of its billing was recorded in time.
+
+    An entry is on time when its first version was recorded before the next morning's run,
+    and within the limit when that happened by the end of the second weekday after the
+    service. ``missing`` marks weekdays without any billing. Later corrections do not make
+    an entry late.
+    """
+    entries = (
+        billing.groupBy("entry_id")
+        .agg(F.min("updated_at").alias("_first"), F.max_by("end_ts", "updated_at").alias("end_ts"))
+        .where(window.contains("end_ts"))
+        .withColumn("_day", F.to_date("end_ts"))
+    )
+    next_run = F.date_add("_day", 1).cast("timestamp_ntz") + F.expr(f"INTERVAL '{config.run_cutoff.isoformat()}' HOUR TO SECOND")
+    weekday = F.dayofweek("_day")
+    two_weekdays = F.when(weekday.isin(5, 6), 4).when(weekday == 7, 3).otherwise(2)
+    limit = F.date_add("_day", two_weekdays + 1).cast("timestamp_ntz")
+    counted = entries.groupBy("_day").agg(
+        F.count(F.lit(1)).alias("_entries"),
+        F.count_if(F.col("_first") <= next_run).alias("_on_time"),
+        F.count_if(F.col("_first") < limit).alias("_within"),
+    )
+    length = (window.end - window.start).days
+    days = billing.sparkSession.range(length).select(F.date_add(F.lit(window.start), F.col("id").cast("int")).alias("service_date"))
+    filled = days.join(counted, F.col("service_date") == F.col("_day"), "left").na.fill(0, ["_entries", "_on_time", "_within"])
+    return filled.select(
+        "service_date",
+        F.col("_entries").alias("entries"),
+        F.col("_on_time").alias("on_time_entries"),
+        F.col("_within").alias("within_limit_entries"),
+        F.try_divide(100 * F.col("_on_time"), F.col("_entries")).alias("on_time_percent"),
+        ((F.col("_entries") == 0) & F.dayofweek("service_date").between(2, 6)).alias("missing"),
+    )

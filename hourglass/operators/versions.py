@@ -76,3 +76,26 @@ def current_in_window(billing: DataFrame, window: ReportWindow, columns: list[st
         .select(*columns)
         .distinct()
     )
+
+
+def version_history(billing: DataFrame) -> DataFrame:
+    """Every recorded version of each entry, with its period of validity and what it changed.
+
+    ``version`` counts from 1 in order of ``updated_at``; ``valid_to`` is the next version's
+    time, null for the current one. ``changed_columns`` names the columns that differ from
+    the version before; two nulls are equal. Exact repeats count once. Everything happens in
+    one shuffle on ``entry_id``.
+    """
+    in_time = Window.partitionBy("entry_id").orderBy("updated_at")
+    compared = [c for c in BILLING_COLUMNS if c not in ("entry_id", "updated_at")]
+    version = F.row_number().over(in_time)
+    changes = [F.when((version > 1) & ~F.col(c).eqNullSafe(F.lag(c).over(in_time)), F.lit(c)) for c in compared]
+    versions = billing.select(*BILLING_COLUMNS).repartition("entry_id").dropDuplicates(["entry_id", "updated_at"])
+    return versions.select(
+        "entry_id",
+        version.cast("long").alias("version"),
+        "updated_at",
+        F.lead("updated_at").over(in_time).alias("valid_to"),
+        F.array_compact(F.array(*changes)).alias("changed_columns"),
+        *compared,
+    )
