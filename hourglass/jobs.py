@@ -611,15 +611,20 @@ def resumed_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------- streaming
 
 
+def _arrivals(root: str) -> str:
+    """The billing extract as a pattern: a stream accepts a plain path only for a folder, a pattern also for one file."""
+    return f"{root}/{{billing_entries.parquet}}"
+
+
 def streaming_current_entries(spark: SparkSession, root: str) -> DataFrame:
     """Current-state table maintained from the billing extract read as a stream."""
-    return streaming.stream_current_entries(spark, f"{root}/billing_entries.parquet", output_root(spark, "stream-current"))
+    return streaming.stream_current_entries(spark, _arrivals(root), output_root(spark, "stream-current"))
 
 
 def streaming_month_to_date_report(spark: SparkSession, root: str) -> DataFrame:
     """The month's report kept current as billing versions stream in."""
     return streaming.stream_month_report(
-        spark, Tables.load(spark, root), _date(spark, "hourglass.month"), f"{root}/billing_entries.parquet",
+        spark, Tables.load(spark, root), _date(spark, "hourglass.month"), _arrivals(root),
         output_root(spark, "stream-month"),
     )
 
@@ -627,14 +632,14 @@ def streaming_month_to_date_report(spark: SparkSession, root: str) -> DataFrame:
 def streaming_bacb_hours(spark: SparkSession, root: str) -> DataFrame:
     """BACB hours per month and provider kept current as billing versions stream in."""
     return streaming.stream_bacb_hours(
-        spark, Tables.load(spark, root), f"{root}/billing_entries.parquet", output_root(spark, "stream-bacb")
+        spark, Tables.load(spark, root), _arrivals(root), output_root(spark, "stream-bacb")
     )
 
 
 def streaming_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of unusable current entries kept current as billing versions stream in."""
     return streaming.stream_validation_quarantine(
-        spark, Tables.load(spark, root), f"{root}/billing_entries.parquet", output_root(spark, "stream-quarantine")
+        spark, Tables.load(spark, root), _arrivals(root), output_root(spark, "stream-quarantine")
     )
 
 

@@ -56,7 +56,7 @@ def read_dated(spark: SparkSession, root: str, run_date: date | None = None) ->
     paths = list(newest.values()) if run_date is None else [newest[d] for d in newest if d == run_date]
     if not paths:
         raise FileNotFoundError(f"nothing is published under {root} for {run_date or 'any date'}")
-    rows = spark.read.option("basePath", root).parquet(*paths).drop("version")
+    rows = spark.read.option("basePath", root).parquet(*paths).drop("output_version")
     return rows.select("run_date", *(c for c in rows.columns if c != "run_date"))
 
 

@@ -20,10 +20,10 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
 
 def next_version(spark: SparkSession, folder: str) -> str:
     """Where the next version goes. Two writers that pick the same place do not mix: the second one fails."""
-    begun = (int(path.rsplit("=", 1)[1]) for path in folders(spark, f"{folder}/version=*"))
-    return f"{folder}/version={max(begun, default=0) + 1:09d}"
+    begun = (int(path.rsplit("=", 1)[1]) for path in folders(spark, f"{folder}/output_version=*"))
+    return f"{folder}/output_version={max(begun, default=0) + 1:09d}"
 
 
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     """Complete versions, oldest first, of each folder that matches."""
-    return [path.removesuffix("/_SUCCESS") for path in folders(spark, f"{folder}/version=*/_SUCCESS")]
+    return [path.removesuffix("/_SUCCESS") for path in folders(spark, f"{folder}/output_version=*/_SUCCESS")]

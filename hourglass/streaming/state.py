@@ -40,7 +40,7 @@ def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: li
     """The newest complete version of every bucket, or of the given ones; empty if there is none."""
     complete = set(complete_versions(spark, path))
     newest = {}
-    for folder in folders(spark, f"{path}/version=*/bucket=*"):
+    for folder in folders(spark, f"{path}/output_version=*/bucket=*"):
         version, bucket = folder.rsplit("/bucket=", 1)
         if version in complete and (buckets is None or int(bucket) in buckets):
             newest[int(bucket)] = folder

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from hourglass import jobs
 from hourglass.operators.quality import validate_entries
 from hourglass.operators.versions import current_versions
 from hourglass.sources.tables import Tables, read_table
@@ -67,3 +68,9 @@ def test_stream_quarantine_and_bacb(spark, data_dir, scratch):
     assert rows_of_spark(q) == rows_of_spark(want)
     b = stream_bacb_hours(spark, tables, _flatten(scratch), f"{scratch}/b", "*.parquet", max_files=2)
     assert rows_of_spark(b) == rows_of_spark(bacb_hours_by_month(current_versions(billing), tables.service_codes))
+
+
+def test_streams_read_a_table_stored_as_one_file(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    assert os.path.isfile(f"{root}/billing_entries.parquet")
+    assert jobs.streaming_current_entries(spark, root).count() == jobs.current_entries(spark, root).count()
