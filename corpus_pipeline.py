@@ -18,13 +18,17 @@ from hourglass.llm.repeated_spans import remove_repeated_spans
 from hourglass.llm.source_mix import mix_sources
 from hourglass.plans.materialize import materialize
 
-LEAST_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which at least half is in one known language. Learns from the documents that name theirs."""
-    found = detect_languages(docs, fit_languages(docs))
-    known = found.where((F.col("language") != UNDETERMINED) & (F.col("share") >= LEAST_SHARE))
+    """Documents in one or several known languages. Learns from the documents that name theirs.
+
+    The shares of a text's languages sum to one, so a mixture of known languages stays
+    however even it is. All documents stay if none names its language.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    known = detect_languages(docs, model).where(F.col("language") != UNDETERMINED)
     return known.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
