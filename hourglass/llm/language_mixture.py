@@ -63,14 +63,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, most_documents: int = 8000) -> LanguageModel:
-    """Learn every language in `lang` from the texts of up to `most_documents` labelled documents.
+    """Learn every language in `lang`, each from the texts of about `most_documents` labelled documents.
 
-    The sample is the documents with the smallest hashes of doc_id. The model has
-    2 ** 17 numbers for each language, whatever the size of the corpus.
+    A language with no more documents than that is learned from all of them, another from
+    those with the smallest hashes, so a rare language is learned in a corpus of any size.
+    The model has 2 ** 17 numbers for each language, whatever the size of the corpus.
     """
     known = labelled.where("lang is not null and text is not null and doc_id is not null")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents).distinct()
-    sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
+    known = known.select("lang", "text", (F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5).alias("_place"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    bars = sizes.select("lang", F.greatest("_first", F.lit(float(most_documents)) / F.col("_size")).alias("_bar"))
+    sample = known.join(F.broadcast(bars), "lang").where("_place <= _bar").select("lang", "text")
     rows = sample.mapInArrow(_count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     found = rows.groupBy("lang").agg(F.collect_list(F.struct("feature", "n")).alias("features")).orderBy("lang").toArrow()
     languages = found.column("lang").to_pylist()

@@ -37,6 +37,15 @@ def test_languages_and_mixtures(spark):
     assert {r.language for r in detect_languages(corpus(spark, texts), untaught).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    draw = random.Random(8)
+    rows = [(i, sentence(draw, 20, "fr" if i % 1000 == 7 else "en"), "fr" if i % 1000 == 7 else "en", "s", 0) for i in range(4000)]
+    model = fit_languages(spark.createDataFrame(rows, COLUMNS), most_documents=50)
+    assert model.languages == ["en", "fr"]
+    found = detect_languages(corpus(spark, [sentence(draw, 40, "fr")]), model).first()
+    assert found.language == "fr"
+
+
 def test_toxicity_learns_terms_that_matter_only_together(spark):
     draw = random.Random(2)
     # "blorks" and "zug" are made-up words; only both in one text make it toxic.
