@@ -135,16 +135,16 @@ def _nearest(rules: NearDuplicateRules) -> Callable:
 def _crossing(rules: NearDuplicateRules) -> Callable:
     """Confirmed links between members of a cell that are in different groups so far.
 
-    A pair is compared only in the first band that it shares.
+    A pair is compared only in the first band that it shares, found from the keys by
+    which documents were brought together.
     """
     least = rules.percent / 100 - rules.margin
-    bands = 2 * rules.permutations // rules.band_rows
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "cell"):
             ids, groups, place, block, other = (table.column(c).to_numpy() for c in ("doc_id", "component_id", "place", "block", "other"))
             sketches, pairs = matrix(table.column("sketch"), np.uint8), []
-            banded = sketches[:, : bands * rules.band_rows].reshape(len(sketches), bands, rules.band_rows)
+            keys = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
             for low, high in zip(cuts[:-1], cuts[1:], strict=True):
                 if (groups[low:high] == groups[low]).all():
                     continue
@@ -154,7 +154,7 @@ def _crossing(rules: NearDuplicateRules) -> Callable:
                         earlier = earlier[block[earlier] != block[i]]
                     earlier = earlier[_estimates(sketches[earlier], sketches[i]) >= least]
                     if len(earlier):
-                        first = (banded[earlier] == banded[i]).all(axis=2).argmax(axis=1)
+                        first = (keys[earlier] == keys[i]).argmax(axis=1)
                         pairs += [(j, i) for j in earlier[first == place[i]]]
             if pairs:
                 used = np.unique(pairs)
@@ -205,9 +205,9 @@ def near_duplicate_groups(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     links = materialize(texts.mapInArrow(_verifier(rules), "a long, b long"))
     groups = components(links)
 
-    labelled = rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = cells.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     divided = labelled.groupBy("cell").agg(F.min("component_id").alias("_low"), F.max("component_id").alias("_high")).where("_low <> _high").select("cell")
-    open_rows = labelled.join(divided, "cell", "left_semi").join(docs, "doc_id")
+    open_rows = labelled.join(divided, "cell", "left_semi").join(named.select("doc_id", "sketch", "bands"), "doc_id").join(docs, "doc_id")
     more = materialize(gathered(open_rows).mapInArrow(_crossing(rules), "a long, b long"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))

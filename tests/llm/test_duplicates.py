@@ -42,6 +42,16 @@ def test_near_duplicates_match_all_pairs(spark, cell_rows):
     assert {r.doc_id for r in drop_near_duplicates(docs, rules).collect()} == set(expected)
 
 
+def test_second_pass_alone_finds_every_link(spark):
+    draw = random.Random(7)
+    texts = []
+    for _ in range(1500):
+        words = [str(draw.randrange(10**6)) for _ in range(104)]
+        texts += [" ".join(words), " ".join([*words[:93], *(str(draw.randrange(10**6)) for _ in range(11))])]
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(corpus(spark, texts), NearDuplicateRules(nearest=0)).collect()}
+    assert [found[i] for i in range(len(texts))] == [i - i % 2 for i in range(len(texts))]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(300, 200), (200, 250), (7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
