@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +17,18 @@ from hourglass.plans.materialize import materialize
 
 @dataclass(frozen=True)
 class CapRules:
-    """When two vectors are linked, and how many filters each falls into.
+    """When two vectors are linked, and how surely a link is found.
 
     A filter is the spherical cap around one direction of a product code: the
-    components are cut into four parts, and a direction takes one of `words`
-    random codewords for each. The cap height is set so that a random vector lies
-    in `filters` caps on average; two vectors at a cosine of 0.95 then share one
-    with a probability above 0.99. A vector in fewer than `least` caps lowers its
-    own bar. Vectors shorter than `exhaustive_below` are all compared instead.
+    components, turned at random, are cut into four parts, and a direction takes one
+    of `words` random codewords for each. A vector lies in the caps of its nearest
+    directions: in as many as two vectors at the cosine `cosine` need to share one
+    with the probability `recall`. That number grows with the code, and is measured on
+    random pairs. Vectors shorter than `exhaustive_below` are all compared instead.
     """
 
     cosine: float = 0.95
-    filters: int = 16
-    least: int = 4
+    recall: float = 0.995
     exhaustive_below: int = 16
     cell_rows: int = 2000
 
@@ -43,24 +41,45 @@ def product_code(dimensions: int, words: int) -> list[np.ndarray]:
     return [p / np.linalg.norm(p, axis=1, keepdims=True) / 2 for p in parts]
 
 
-def exceeding_filters(vector: np.ndarray, words: int, rules: CapRules) -> np.ndarray:
-    """List-decode a unit vector: the numbers of all directions whose product with it passes the bar.
+@lru_cache(maxsize=8)
+def random_turn(dimensions: int) -> np.ndarray:
+    """A rotation that spreads any vector evenly over the parts of the code."""
+    return np.linalg.qr(np.random.default_rng(dimensions + 1).standard_normal((dimensions, dimensions)))[0]
+
+
+def nearest_filters(vector: np.ndarray, words: int, count: int) -> np.ndarray:
+    """List-decode a unit vector: the numbers of the `count` directions nearest to it, nearest first.
 
-    Sums over the first two and the last two parts are formed once; only first
-    halves that could still pass with the best second half are combined.
+    Sums over the first two and the last two parts are formed once. The bar falls from
+    the best product until enough directions pass; only halves that could still pass
+    with the best other half are combined.
     """
     code = product_code(len(vector), words)
-    parts = np.array_split(vector, 4)
+    parts = np.array_split(random_turn(len(vector)) @ vector, 4)
     near = [c @ p for c, p in zip(code, parts, strict=True)]
     first, second = (np.add.outer(near[k], near[k + 1]).ravel() for k in (0, 2))
     spread = len(vector) ** -0.5
-    bar = NormalDist().inv_cdf(1 - min(0.5, rules.filters / words**4)) * spread
+    bar = first.max() + second.max()
     while True:
-        rows = np.flatnonzero(first >= bar - second.max())
-        at, others = np.nonzero(first[rows, None] + second >= bar)
-        if len(at) >= min(rules.least, words**4):
-            return np.sort(rows[at] * words**2 + others)
         bar -= 0.25 * spread
+        rows, columns = np.flatnonzero(first >= bar - second.max()), np.flatnonzero(second >= bar - first.max())
+        products = np.add.outer(first[rows], second[columns])
+        at, others = np.nonzero(products >= bar)
+        if len(at) >= min(count, words**4):
+            best = np.argsort(-products[at, others], kind="stable")[:count]
+            return rows[at[best]] * words**2 + columns[others[best]]
+
+
+@lru_cache(maxsize=8)
+def needed_filters(dimensions: int, words: int, rules: CapRules) -> int:
+    """In how many filters each vector must lie, from 3,000 random pairs at the cosine of a link."""
+    draw, most, needed = np.random.default_rng(3), 256, []
+    for _ in range(3000):
+        one, other = np.linalg.qr(draw.standard_normal((dimensions, 2)))[0].T
+        near = rules.cosine * one + (1 - rules.cosine**2) ** 0.5 * other
+        _, x, y = np.intersect1d(nearest_filters(one, words, most), nearest_filters(near, words, most), return_indices=True)
+        needed.append(np.maximum(x, y).min() + 1 if len(x) else most)
+    return int(np.quantile(needed, rules.recall, method="higher"))
 
 
 def _decoder(words: int, rules: CapRules) -> Callable:
@@ -78,7 +97,7 @@ def _decoder(words: int, rules: CapRules) -> Callable:
                 vector /= np.linalg.norm(vector)
                 few = len(vector) < rules.exhaustive_below
                 ids.append(i)
-                filters.append(np.zeros(1, np.int64) if few else exceeding_filters(vector, words, rules))
+                filters.append(np.zeros(1, np.int64) if few else np.sort(nearest_filters(vector, words, needed_filters(len(vector), words, rules))))
                 vectors.append(vector.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(filters, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],

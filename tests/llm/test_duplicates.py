@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourglass.llm.embedding_links import CapRules, embedding_links
+from hourglass.llm.embedding_links import CapRules, embedding_links, nearest_filters, needed_filters
 from hourglass.llm.grouping import components
 from hourglass.llm.near_duplicates import NearDuplicateRules, drop_near_duplicates, near_duplicate_groups
 from hourglass.llm.repeated_spans import remove_repeated_spans
@@ -109,6 +109,17 @@ def test_embedding_links_match_all_cosines(spark, cell_rows):
     assert found[n + 6].component_id == n + 5 and not found[n + 6].kept
 
 
+@pytest.mark.parametrize("words", [20, 64, 200])
+def test_linked_vectors_share_a_filter_in_tables_of_any_size(words):
+    draw, rules, missed = np.random.default_rng(6), CapRules(), 0
+    count = needed_filters(64, words, rules)
+    for _ in range(500):
+        one, other = np.linalg.qr(draw.normal(size=(64, 2)))[0].T
+        near = 0.95 * one + (1 - 0.95**2) ** 0.5 * other
+        missed += not set(nearest_filters(one, words, count)) & set(nearest_filters(near, words, count))
+    assert missed <= 7
+
+
 def test_empty_tables(spark):
     docs = corpus(spark, ["a"]).where(F.lit(False))
     assert near_duplicate_groups(docs).count() == 0
