@@ -85,10 +85,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 10_00
     """Learn from the documents that `labels` marks, up to `most_documents` in all, half of each class at most.
 
     The sample has the smallest hashes of doc_id. A term takes part if its share of toxic
-    documents differs from the average by five standard errors. Without both classes the
+    documents differs from the average by five standard errors. The bias is set to the share
+    of toxic documents among all labels, so scores do not depend on how many were left out
+    of the sample. Without both classes the
     machine scores every text with the share of toxic ones (0 without labels).
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    totals = dict(known.groupBy("toxic").count().collect())
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents // 2) for k in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
@@ -125,7 +128,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 10_00
             square += gradient**2
             steps.append(0.2 * gradient / np.sqrt(square))
         bias, weights, vectors = bias - steps[0][0], weights - steps[1], vectors - 0.2 * steps[2]
-    return FactorizationMachine(float(bias), weights, vectors, place)
+    clean_part, toxic_part = (min(1.0, most_documents // 2 / totals[k]) for k in (0, 1))
+    return FactorizationMachine(float(bias + np.log(clean_part / toxic_part)), weights, vectors, place)
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:

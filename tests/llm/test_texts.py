@@ -64,6 +64,14 @@ def test_toxicity_learns_terms_that_matter_only_together(spark):
     assert all(0 <= r.score <= 1 for r in score_toxicity(odd, fit_toxicity(odd, marks.where("toxic = 0"))).collect())
 
 
+def test_toxicity_scores_keep_the_share_of_all_labels(spark):
+    draw = random.Random(10)
+    docs = spark.createDataFrame([(i, sentence(draw, 20), "en", "s", 0) for i in range(1000)], COLUMNS)
+    marks = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    scores = [r.score for r in score_toxicity(docs, fit_toxicity(docs, marks, most_documents=160)).collect()]
+    assert sum(scores) / len(scores) == pytest.approx(0.1, abs=0.03)
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
