@@ -3,7 +3,8 @@
 A text is taken as words drawn from several languages. The likelihood of a word in
 a language comes from its byte trigrams and the word itself. Expectation-
 maximisation estimates the proportions; a language stays in the mixture only if the
-likelihood it adds is worth its parameter.
+likelihood it adds is worth its parameter. A background component, under which every
+feature is equally likely, takes the words that none of these languages explains.
 """
 
 from __future__ import annotations
@@ -122,6 +123,20 @@ def select_languages(logs: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return best
 
 
+def known_share(logs: np.ndarray, background: np.ndarray, begins: np.ndarray, shares: np.ndarray, passes: int = 8) -> np.ndarray:
+    """The share of each text's words that its languages explain better than the background does."""
+    sizes = np.diff(np.append(begins, len(logs)))
+    top = np.maximum(logs.max(axis=1), background)
+    mixed = (np.exp(logs - top[:, None]) * np.repeat(shares, sizes, axis=0)).sum(axis=1)
+    chance = np.exp(background - top)
+    known = np.full(len(begins), 0.5)
+    for _ in range(passes):
+        spread = np.repeat(known, sizes)
+        explained = spread * mixed
+        known = np.add.reduceat(explained / np.maximum(explained + (1 - spread) * chance, 1e-300), begins) / sizes
+    return known
+
+
 def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     found = np.diff(np.concatenate([[0], np.cumsum(_LETTERS[data])])[offsets]) > 0
     for i in np.flatnonzero(~found & (np.diff(offsets) > 0)):
@@ -134,7 +149,7 @@ def _predictor(model: LanguageModel) -> Callable:
         for batch in batches:
             for row, end, data, offsets in text_slices(batch.column("text")):
                 starts, ends, first, trigrams, whole = _features(data, offsets)
-                shares = np.zeros((end - row, len(model.languages)))
+                shares, known = np.zeros((end - row, len(model.languages))), np.zeros(end - row)
                 usable = np.flatnonzero(_has_letter(data, offsets) & (np.diff(first) > 0))
                 if len(usable) and model.languages:
                     logs = np.empty((len(starts), len(model.languages)))
@@ -144,11 +159,13 @@ def _predictor(model: LanguageModel) -> Callable:
                         logs[:, k] = np.where(last > starts, sums[last] - sums[starts], 0) + scores[whole]
                     held = np.repeat(np.isin(np.arange(end - row), usable), np.diff(first))
                     sizes = np.diff(first)[usable]
-                    shares[usable] = select_languages(logs[held], np.cumsum(sizes) - sizes)
+                    begins, spoken = np.cumsum(sizes) - sizes, logs[held]
+                    shares[usable] = select_languages(spoken, begins)
+                    features = 1 + np.maximum(ends - starts - 2, 0)[held]
+                    known[usable] = known_share(spoken, -_BITS * np.log(2) * features, begins, shares[usable])
                 top = shares.argmax(axis=1) if model.languages else np.zeros(end - row, int)
                 score = shares.max(axis=1) if model.languages else np.zeros(end - row)
-                known = score > 0
-                names = [model.languages[t] if ok else UNDETERMINED for t, ok in zip(top, known, strict=True)]
+                names = [model.languages[t] if ok else UNDETERMINED for t, ok in zip(top, score > 0, strict=True)]
                 mixture = [[(model.languages[k], s[k]) for k in np.flatnonzero(s)] for s in shares]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -157,8 +174,9 @@ def _predictor(model: LanguageModel) -> Callable:
                         pa.array(names, pa.string()),
                         pa.array(np.minimum(score, 1.0)),
                         pa.array(mixture, pa.map_(pa.string(), pa.float64())),
+                        pa.array(known),
                     ],
-                    names=["others", "text", "language", "share", "mixture"],
+                    names=["others", "text", "language", "share", "mixture", "known"],
                 )
 
     return predict
@@ -168,8 +186,10 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every document as `others` (a struct of its columns but the text) and `text`, with its languages.
 
     `language` is the one with the largest share of the words, `share` that share, and
-    `mixture` maps each language of the text to its share. A text that is null or has no
-    letter, and any text if the model knows no language, is `und` with share 0.
+    `mixture` maps each language of the text to its share. `known` is the share of words that
+    these languages explain; it is near 0 for a text in a language that was not learned. A text
+    that is null or has no letter, and any text if the model knows no language, is `und` with
+    share and `known` 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -178,4 +198,4 @@ def detect_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("others"), "text")
     kind = rows.schema["others"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"others {kind}, text string, language string, share double, mixture map<string,double>")
+    return rows.mapInArrow(predict, f"others {kind}, text string, language string, share double, mixture map<string,double>, known double")

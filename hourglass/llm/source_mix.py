@@ -24,7 +24,7 @@ def word_count(text: str = "text") -> Column:
 
 def text_quality(text: str = "text") -> Column:
     """A sampling weight between 0.05 and 1 that falls with the share of markup symbols in a text."""
-    plain = F.length(F.translate(text, "#*$%&|<>", "")) / F.length(text)
+    plain = F.try_divide(F.length(F.translate(text, "#*$%&|<>", "")), F.length(text))
     return F.greatest(F.lit(0.05), F.coalesce(1 - 4 * (1 - plain), F.lit(0.05)))
 
 
@@ -58,7 +58,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epoc
     ever sorted, and texts are not shuffled.
 
     Keys depend on doc_id and seed alone: reruns agree, and rows that repeat a doc_id
-    are taken together. A null text has size 0; null is a source of its own.
+    are taken together. A null or empty text has size 0; null is a source of its own.
     """
     draw = (F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(2**52)) + 0.5) / float(2**52)
     measure = F.struct(word_count().alias("size"), (-F.log(draw) / text_quality()).alias("key"))
@@ -82,10 +82,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epoc
         F.min("bin").alias("bin"), F.max(F.when(F.col("through") - F.col("size") / 2 <= F.col("rest"), F.col("key"))).alias("cut")
     )
     plan = targets.join(cuts.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left")
-    plan = materialize(plan.select(F.struct("source", "source_size", "target", "epochs", "bin", "cut").alias("_plan")))
+    plan = materialize(plan.select(F.struct("source", "source_size", "target", "epochs", "rest", "bin", "cut").alias("_plan")))
     joined = docs.withColumn("_m", measure).join(plan, F.col("source").eqNullSafe(F.col("_plan.source")), "left")
     at = _bin("_m.key")
-    extra = F.coalesce((at < F.col("_plan.bin")) | ((at == F.col("_plan.bin")) & (F.col("_m.key") <= F.col("_plan.cut"))), F.lit(False))
+    below = (at < F.col("_plan.bin")) | ((at == F.col("_plan.bin")) & (F.col("_m.key") <= F.col("_plan.cut")))
+    extra = F.coalesce((F.col("_plan.rest") > 0) & below, F.lit(False))
     mixed = F.struct(
         F.col("_m.size").alias("size"),
         F.col("_plan.source_size").alias("source_size"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.text_arrays import LOWER, RollingHash, mix, text_slices
+from hourglass.plans.materialize import materialize
 
 _BITS = 20
 _STEMS = (4, 5, 6, 7, 8)
@@ -78,24 +79,65 @@ def _collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for row, end, data, offsets in text_slices(batch.column("text")):
             terms, begins = text_terms(data, offsets)
             lists = pa.ListArray.from_arrays(begins.astype(np.int32), terms.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(row, end - row), lists], names=["toxic", "terms"])
+            kept = [batch.column(c).slice(row, end - row) for c in ("toxic", "place")]
+            yield pa.RecordBatch.from_arrays([*kept, lists], names=["toxic", "place", "terms"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 10_000, factors: int = 4, seed: int = 5) -> FactorizationMachine:
+def terms_of_pairs(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, most_terms: int = 4096, errors: float = 6.5) -> np.ndarray:
+    """Which terms belong to a pair that is toxic more or less often than its two terms explain.
+
+    The expected share of a pair adds what each term alone does to the log-odds; a pair counts
+    when it departs by `errors` standard errors. Pairs are taken among the `most_terms` terms
+    found in most documents, which bounds the counts to that number squared.
+    """
+    count, share = len(toxic), toxic.mean()
+    seen = np.bincount(terms, minlength=1 << _BITS)
+    common = np.argsort(-seen, kind="stable")[:most_terms]
+    common = common[seen[common] >= 10]
+    column = np.full(1 << _BITS, -1, dtype=np.int32)
+    column[common] = np.arange(len(common))
+    at = column[terms]
+    holds = np.zeros((count, len(common)), dtype=np.float32)
+    holds[rows[at >= 0], at[at >= 0]] = 1
+    alone = seen[common].astype(np.float32)
+    odds = np.log((toxic @ holds + 4 * share) / (alone - toxic @ holds + 4 * (1 - share)))
+    found = np.zeros(len(common), dtype=bool)
+    for begin in range(0, len(common), 512):
+        block = slice(begin, begin + 512)
+        together = holds[:, block].T @ holds
+        expected = together / (1 + np.exp(np.log(share / (1 - share)) - odds[block, None] - odds))
+        error = np.sqrt(np.maximum(expected * (1 - expected / np.maximum(together, 1)), np.maximum(together, 8) * share * (1 - share)))
+        apart = np.abs((holds[:, block] * toxic[:, None].astype(np.float32)).T @ holds - expected) > errors * error
+        # Terms that nearly always stand together, like a word and its stem, are no pair.
+        apart &= (together >= 10) & (together < 0.8 * np.minimum(alone[block, None], alone))
+        found |= apart.any(axis=0)
+    pairs = np.zeros(1 << _BITS, dtype=bool)
+    pairs[common[found]] = True
+    return pairs
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, most_documents: int = 10_000, most_terms: int = 20_000_000, factors: int = 4, seed: int = 5
+) -> FactorizationMachine:
     """Learn from the documents that `labels` marks, up to `most_documents` in all, half of each class at most.
 
-    The sample has the smallest hashes of doc_id. A term takes part if its share of toxic
-    documents differs from the average by five standard errors. The bias is set to the share
-    of toxic documents among all labels, so scores do not depend on how many were left out
-    of the sample. Without both classes the
+    The sample has the smallest hashes of doc_id, and ends where its documents hold
+    `most_terms` terms together. A term takes part if its share of toxic documents differs
+    from the average by five standard errors, or if it does so together with another term
+    (see `terms_of_pairs`). The bias is set to the share of toxic documents among all labels,
+    so scores do not depend on how many were left out of the sample. Without both classes the
     machine scores every text with the share of toxic ones (0 without labels).
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     totals = dict(known.groupBy("toxic").count().collect())
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents // 2) for k in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text")
-    found = sample.mapInArrow(_collect_terms, "toxic int, terms array<int>").toArrow().combine_chunks()
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", F.xxhash64("doc_id").alias("place"), "text")
+    listed = materialize(sample.mapInArrow(_collect_terms, "toxic int, place long, terms array<int>"))
+    sizes = listed.select("place", F.size("terms").alias("size")).orderBy("place").toArrow()  # at most `most_documents` rows
+    within = np.cumsum(sizes.column("size").to_numpy()) <= most_terms
+    last = int(sizes.column("place").to_numpy()[within].max()) if within.any() else -(2**63)
+    found = listed.where(F.col("place") <= last).select("toxic", "terms").toArrow().combine_chunks()
     toxic = found.column("toxic").to_numpy().astype(float)
     lists = pa.concat_arrays(found.column("terms").chunks) if found.num_rows else pa.array([], pa.list_(pa.int32()))
     terms, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
@@ -107,6 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 10_00
     seen = np.bincount(terms, minlength=1 << _BITS)
     marked = np.bincount(terms, toxic[rows], minlength=1 << _BITS)
     signal = np.abs(marked - seen * share) > 5 * np.sqrt(np.maximum(seen, 5) * share * (1 - share))
+    signal |= terms_of_pairs(terms, rows, toxic)
     place[signal] = np.arange(signal.sum())
     kept = signal[terms]
     terms, rows = place[terms[kept]], rows[kept]

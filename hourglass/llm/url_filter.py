@@ -34,7 +34,7 @@ FEATURES = {
     "secure": "int(url like 'https%')",
     "suffix_length": "length(substring_index(host, '.', -1))",
     "last_segment_length": "length(substring_index(path, '/', -1))",
-    "entropy": "aggregate(transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / length(url)),"
+    "entropy": "aggregate(transform(array_distinct(split(url, '')), c -> (length(url) - length(replace(url, c, ''))) / greatest(length(url), 1)),"
     " 0D, (total, share) -> total - if(share > 0, share * log2(share), 0D))",
 }
 SUFFIX_FEATURES = ("suffix_share", "suffix_blocked")
@@ -63,7 +63,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], most_examples
     smallest hashes). How often URLs of a host suffix are blocked is counted on one half
     of the judged URLs and learned from on the other. If the rules judge no URL, or all
     the same way, there is nothing to learn and the rest take that verdict, else allow.
-    A null url, or one without ://, has an empty host and path.
+    A null or empty url, or one without ://, has an empty host and path.
     """
     url = F.coalesce("url", F.lit(""))
     parts = pages.select("page_id", "url", F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _LOWER).alias("host"), F.regexp_extract(url, _PARTS, 2).alias("path"))

@@ -29,10 +29,11 @@ def test_languages_and_mixtures(spark):
     model = fit_languages(spark.createDataFrame(rows, COLUMNS))
     mixed = sentence(draw, 300, "fr") + " " + sentence(draw, 100, "en")
     texts = [sentence(draw, 30, "en"), sentence(draw, 30, "fr"), mixed, None, "", "12 %%", "ЖЖ"]
-    found = detect_languages(corpus(spark, texts, language="x"), model).select("others.doc_id", "language", "share", "mixture").orderBy("doc_id").collect()
+    found = detect_languages(corpus(spark, texts, language="x"), model).select("others.doc_id", "language", "share", "mixture", "known").orderBy("doc_id").collect()
     assert [r.language for r in found[:6]] == ["en", "fr", "fr", "und", "und", "und"]
     assert found[6].language != "und"
     assert found[2].mixture["fr"] == pytest.approx(0.75, abs=0.05) and set(found[0].mixture) == {"en"}
+    assert found[0].known > 0.9 and found[2].known > 0.9 and found[6].known < 0.1 and found[3].known == 0
     untaught = fit_languages(corpus(spark, texts).where(F.lit(False)))
     assert {r.language for r in detect_languages(corpus(spark, texts), untaught).collect()} == {"und"}
 
@@ -64,6 +65,25 @@ def test_toxicity_learns_terms_that_matter_only_together(spark):
     assert all(0 <= r.score <= 1 for r in score_toxicity(odd, fit_toxicity(odd, marks.where("toxic = 0"))).collect())
 
 
+def test_toxicity_learns_pairs_that_no_sum_of_weights_explains(spark):
+    draw = random.Random(12)
+    # "blorks" and "zug" are made-up words; exactly one of them in a text makes it toxic.
+    rows, labels = [], []
+    for i in range(1200):
+        words = sentence(draw, 20).split() + [[], ["blorks"], ["zug"], ["blorks", "zug"]][i % 4]
+        draw.shuffle(words)
+        rows.append((i, " ".join(words), "en", "s", 0))
+        labels.append((i, int(i % 4 in (1, 2))))
+    docs, marks = spark.createDataFrame(rows, COLUMNS), spark.createDataFrame(labels, "doc_id long, toxic int")
+    machine = fit_toxicity(docs, marks.where("doc_id < 800"))
+    right = {False: 0, True: 0}
+    for additive in right:
+        used = machine._replace(factors=machine.factors * (not additive))
+        scores = {r.doc_id: r.score for r in score_toxicity(docs.where("doc_id >= 800"), used).collect()}
+        right[additive] = sum((s >= 0.5) == (i % 4 in (1, 2)) for i, s in scores.items()) / len(scores)
+    assert right[False] >= 0.97 and right[True] <= 0.8
+
+
 def test_toxicity_scores_keep_the_share_of_all_labels(spark):
     draw = random.Random(10)
     docs = spark.createDataFrame([(i, sentence(draw, 20), "en", "s", 0) for i in range(1000)], COLUMNS)
@@ -155,7 +175,7 @@ def test_mix_meets_its_targets(spark):
     draw = random.Random(6)
     sources = ["a", "b", "c", "d", "e", None]
     rows = [(i, sentence(draw, draw.randint(5, 40)), "en", sources[min(5, int(draw.expovariate(0.6)))], 0) for i in range(3000)]
-    rows += [(5000, None, "en", "empty", 0)]
+    rows += [(5000, None, "en", "empty", 0), (5001, "", "en", "empty", 0), (5002, " \n", "en", "empty", 0)]
     mixed = mix_sources(spark.createDataFrame(rows, COLUMNS).withColumn("mixed", F.lit(1))).select("doc_id", "source", "mix.*").collect()
     names = ["a", "b", "c", "d", "e", "empty", None]
     sizes = [sum(r.size for r in mixed if r.source == s) for s in names]
@@ -178,6 +198,7 @@ def test_urls_follow_rules_and_learn_the_rest(spark):
         ("https://x.org", "x.org", "", None, None),
         ("no scheme", "", "", None, None),
         (None, "", "", None, None),
+        ("", "", "", None, None),
     ]
     more = [f"https://h{i}.{'com/de' if i % 2 else 'org/en'}/{i}" for i in range(300)] + [f"https://h{i}.net/{'de' if i % 2 else 'en'}/{i}" for i in range(40)]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate([u[0] for u in urls] + more)], "page_id long, url string").withColumn("verdict", F.lit("x"))
@@ -187,6 +208,12 @@ def test_urls_follow_rules_and_learn_the_rest(spark):
         assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule)
         assert found[i].verdict == verdict or verdict is None and found[i].verdict in ("allow", "block")
     assert {r.verdict for r in judge_urls(pages, ()).collect()} == {"allow"}
+    # Under .net no rule fits; hosts and paths there look like the judged ones of their language.
+    rules = (("com/", "block"), ("org/", "allow"))
+    urls = [f"https://shop{i}.{'com' if i % 2 else 'org'}/{'item?id=' + str(i * 7919) + '&ref=9' if i % 2 else 'about/team'}" for i in range(400)]
+    urls += [f"https://shop{i}.net/{'item?id=' + str(i * 7907) + '&ref=8' if i % 2 else 'about/team'}" for i in range(100)]
+    judged = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, trees=5).where("page_id >= 400").collect()
+    assert {(r.page_id % 2, r.verdict) for r in judged} == {(0, "allow"), (1, "block")}
 
 
 def test_empty_tables(spark):
