@@ -19,16 +19,20 @@ from hourglass.llm.source_mix import mix_sources
 from hourglass.plans.materialize import materialize
 
 
+LEAST_KNOWN_SHARE = 0.3  # of the words; numbers and names belong to no language
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one or several known languages. Learns from the documents that name theirs.
 
-    The shares of a text's languages sum to one, so a mixture of known languages stays
-    however even it is. All documents stay if none names its language.
+    All known languages of a text count together, so a mixture of them stays however even it
+    is. A text goes when they explain too few of its words. All documents stay if none names
+    its language.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    known = detect_languages(docs, model).where(F.col("language") != UNDETERMINED)
+    known = detect_languages(docs, model).where((F.col("language") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN_SHARE))
     return known.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
@@ -43,7 +47,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     A character cut in the middle goes as a whole. `n_chars` is counted anew.
     """
     rest = remove_repeated_spans(docs).where((F.octet_length("kept") > 0) | (F.col("n_removed") == 0))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    kept = F.col("kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(kept), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(""))
+    text = F.when(F.is_valid_utf8(kept), kept).otherwise(whole)
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return rest.select(*(new.get(c, F.col("others").getField(c) if c != "text" else text).alias(c) for c in docs.columns))
 
