@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm.byte_pairs import encode_documents
+from hourglass.llm.collocations import collocations
 from hourglass.llm.embedding_links import embedding_links
 from hourglass.llm.language_mixture import detect_languages, fit_languages
 from hourglass.llm.near_duplicates import NearDuplicateRules, near_duplicate_groups
+from hourglass.llm.phrase_index import contamination, find_passages, index_documents
 from hourglass.llm.quality_ledger import passes, quality_ledger
+from hourglass.llm.ranked_search import ranked_search
 from hourglass.llm.repeated_spans import remove_repeated_spans
 from hourglass.llm.sharding import assign_shards
 from hourglass.llm.source_mix import mix_sources
@@ -99,3 +102,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (~passes("base")).alias("base_failed"), passes("2026-2").alias("kept"), "failures"
     )
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), top=20)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in runs of ten words of benchmark items, and in which items."""
+    index = index_documents(_table(spark, folder, "documents"))
+    found = contamination(index, find_passages(index, _table(spark, folder, "benchmark"), window=10))
+    items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations(_table(spark, folder, "documents"), top=2000)

@@ -21,6 +21,9 @@ _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Bytes of search terms: digits, letters and every character outside ASCII.
+TERM_BYTES = np.zeros(256, dtype=bool)
+TERM_BYTES[48:58] = TERM_BYTES[65:91] = TERM_BYTES[97:123] = TERM_BYTES[128:] = True
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -41,14 +44,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first row, end row, bytes, offsets) for runs of rows; a null text has no bytes."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield (first row, end row, bytes, offsets) for runs of rows of about `size` bytes; a null text has no bytes."""
     column = texts.fill_null("").cast(pa.large_string())
     ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1)
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + size, side="right")) - 1)
         yield row, end, data[ends[row] : ends[end]], ends[row : end + 1] - ends[row]
         row = end
 
@@ -73,13 +76,13 @@ class RollingHash:
         return mix((self.sums[length : length + count] - self.sums[:count]) * self.inverses[:count])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each text's first word.
+def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = ~_WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs of bytes of one `kind`, by default no white space), and each text's first word.
 
     The third array has one more entry than there are texts: text i holds words first[i] to first[i + 1].
     """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_WHITE[data]
+    inside[1:-1] = kind[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -87,6 +90,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def word_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: np.ndarray) -> pa.Array:
+    """The words that `words` found, as an Arrow column."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kind[data]])])
+
+
 def shingles(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of `size` words, and each text's first run; a shorter text is one run."""
     counts = np.diff(first)
