@@ -83,14 +83,14 @@ def _collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([*kept, lists], names=["toxic", "place", "terms"])
 
 
-def terms_of_pairs(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, most_terms: int = 4096, errors: float = 6.5) -> np.ndarray:
+def terms_of_pairs(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, most_terms: int = 2048, errors: float = 7.0) -> np.ndarray:
     """Which terms belong to a pair that is toxic more or less often than its two terms explain.
 
     The expected share of a pair adds what each term alone does to the log-odds; a pair counts
     when it departs by `errors` standard errors. Pairs are taken among the `most_terms` terms
     found in most documents, which bounds the counts to that number squared.
     """
-    count, share = len(toxic), toxic.mean()
+    count, share, toxic = len(toxic), toxic.mean(), toxic.astype(np.float32)
     seen = np.bincount(terms, minlength=1 << _BITS)
     common = np.argsort(-seen, kind="stable")[:most_terms]
     common = common[seen[common] >= 10]
@@ -100,14 +100,16 @@ def terms_of_pairs(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, most_
     holds = np.zeros((count, len(common)), dtype=np.float32)
     holds[rows[at >= 0], at[at >= 0]] = 1
     alone = seen[common].astype(np.float32)
-    odds = np.log((toxic @ holds + 4 * share) / (alone - toxic @ holds + 4 * (1 - share)))
+    marked = toxic @ holds
+    odds = np.log((marked + 4 * share) / (alone - marked + 4 * (1 - share))).astype(np.float32)
+    average = np.float32(np.log(share / (1 - share)))
     found = np.zeros(len(common), dtype=bool)
     for begin in range(0, len(common), 512):
         block = slice(begin, begin + 512)
         together = holds[:, block].T @ holds
-        expected = together / (1 + np.exp(np.log(share / (1 - share)) - odds[block, None] - odds))
+        expected = together / (1 + np.exp(average - odds[block, None] - odds))
         error = np.sqrt(np.maximum(expected * (1 - expected / np.maximum(together, 1)), np.maximum(together, 8) * share * (1 - share)))
-        apart = np.abs((holds[:, block] * toxic[:, None].astype(np.float32)).T @ holds - expected) > errors * error
+        apart = np.abs((holds[:, block] * toxic[:, None]).T @ holds - expected) > errors * error
         # Terms that nearly always stand together, like a word and its stem, are no pair.
         apart &= (together >= 10) & (together < 0.8 * np.minimum(alone[block, None], alone))
         found |= apart.any(axis=0)
