@@ -12,6 +12,10 @@ services run from late August to early November 2026.
                                 run date; by default the month up to the run date
 ``hourglass.outlier.hours``     direct hours above which a summary row is an
                                 outlier (200)
+``hourglass.since``             time up to which a stored ledger knows the billing
+                                versions (2026-10-15 07:30:00)
+``hourglass.max.edits``         edits between a provider's name and an HR record's (2)
+``hourglass.target.percent``    supervision percent that technicians should reach (10)
 ``hourglass.month``             first day of a closed month (2026-10-01)
 ``hourglass.backfill.first``    first run date of a backfill (2026-10-01)
 ``hourglass.backfill.last``     last run date of a backfill (2026-10-07)
@@ -34,8 +38,8 @@ from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, ROW_OVERLAP
 from hourglass.functions.text import full_name
-from hourglass.functions.timecalc import decimal_hours, minutes_between
-from hourglass.operators import analytics, quality, report
+from hourglass.functions.timecalc import decimal_hours, minutes_between, to_ntz
+from hourglass.operators import analytics, names, quality, report, sessions, timeline, trace
 from hourglass.operators.extract import WINDOW_BASE_COLUMNS, bacb_rows, service_code_roles, window_base_rows
 from hourglass.operators.ledger import PAIR_COLUMNS, LedgerBuild, build_ledger, overlap_pairs
 from hourglass.operators.ordering import with_position
@@ -58,7 +62,8 @@ from hourglass.operators.versions import current_in_window, current_versions, ve
 from hourglass.operators.windows import ReportWindow, month_to_date_entries
 from hourglass.plans import history
 from hourglass.plans.audit import stage_audit_metrics
-from hourglass.plans.daily import ReportRun, build_run, closed_month_report, daily_supervision_report
+from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, ReportRun, build_run, closed_month_report, daily_supervision_report
+from hourglass.plans.incremental import LedgerStore, ledger_changes
 from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_counted_snapshot, write_ledger_snapshots
 from hourglass.plans.materialize import checkpoint_dir, materialize
 from hourglass.sources.snapshots import (
@@ -80,6 +85,9 @@ DEFAULTS = {
     "hourglass.window.end": "2026-11-01",
     "hourglass.as_of": "2026-10-15",
     "hourglass.outlier.hours": str(DEFAULT_CONFIG.outlier_direct_hours),
+    "hourglass.since": "2026-10-15 07:30:00",
+    "hourglass.max.edits": "2",
+    "hourglass.target.percent": "10",
     "hourglass.month": "2026-10-01",
     "hourglass.backfill.first": "2026-10-01",
     "hourglass.backfill.last": "2026-10-07",
@@ -216,11 +224,18 @@ def late_entries_after_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_mapping_cleanup(spark: SparkSession, root: str) -> DataFrame:
-    """The location lookup without repeated rows and rows with a missing value, written to a new folder."""
+    """The location lookup without repeated rows and rows with a missing value, written to a new folder in each run."""
     cleaned = quality.location_mapping_cleanup(read_table(spark, root, "location_mapping"))
     target = output_root(spark, "location_mapping")
-    cleaned.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    write_dated(cleaned, target, as_of_param(spark))
+    return read_dated(spark, target, as_of_param(spark)).drop("run_date")
+
+
+def unmatched_provider_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """HR records whose name is almost that of a provider without any record."""
+    t = Tables.load(spark, root)
+    edits = int(_param(spark, "hourglass.max.edits"))
+    return names.unmatched_provider_candidates(current_versions(t.billing_entries), t.contacts, t.employees, edits)
 
 
 def approx_distinct_clients_per_provider(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +367,43 @@ def provider_double_booking(spark: SparkSession, root: str) -> DataFrame:
     return analytics.provider_double_booking(_base(spark, root))
 
 
+def unsupervised_session_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each technician's longest series of sessions without supervision, and the one still open."""
+    t = Tables.load(spark, root)
+    return sessions.unsupervised_session_runs(sessions.eligible_sessions(_base(spark, root), t.contacts, t.employees))
+
+
+def supervision_gap_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The fewest unsupervised sessions that would have lifted each technician to the target percent."""
+    t = Tables.load(spark, root)
+    found = materialize(sessions.eligible_sessions(_base(spark, root), t.contacts, t.employees))
+    hours = report.bacb_supervision_hours(bacb_rows(t, window_param(spark)))
+    return sessions.supervision_gap_plan(found, hours, float(_param(spark, "hourglass.target.percent")))
+
+
+def last_supervised_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Each direct session with its client's latest supervision visit up to then, however long ago."""
+    t, window = Tables.load(spark, root), window_param(spark)
+    begun = current_versions(t.billing_entries).where(F.col("start_ts") < to_ntz(window.end))
+    rows = window_base_rows(t, ReportWindow(date(1000, 1, 1), date.max), current=begun).where("start_ts < end_ts")
+    rows = materialize(rows.where((F.col("role") == "supervision") | window.contains("end_ts")))
+    direct = rows.where((F.col("role") == "direct") & window.contains("end_ts"))
+    return timeline.last_supervised_visit(direct, rows.where("role = 'supervision'"))
+
+
+def supervisor_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    """The most direct sessions each supervisor was billed as covering at one moment."""
+    return timeline.supervisor_peak_concurrency(timeline.covered_spans(_base(spark, root)))
+
+
+def session_report_trace(spark: SparkSession, root: str) -> DataFrame:
+    """Every billed session of the window: reported, or left out by which rule."""
+    t, window = Tables.load(spark, root), window_param(spark)
+    entries = materialize(current_in_window(t.billing_entries, window, WINDOW_ENTRY_COLUMNS))
+    run = build_run(t, window, current=entries)
+    return trace.session_report_trace(entries, t.service_codes, t.client_roster, t.contacts, run.ledger.eligible, run.summary)
+
+
 def daily_hours_by_clinic(spark: SparkSession, root: str) -> DataFrame:
     """Direct and supervision minutes per service day and clinic."""
     return analytics.daily_hours_by_clinic(_base(spark, root))
@@ -598,6 +650,26 @@ def month_over_month_provider_change(spark: SparkSession, root: str) -> DataFram
     return history.month_over_month_provider_change(Tables.load(spark, root), _date(spark, "hourglass.month"))
 
 
+def incremental_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the window's stored ledger up to date with later billing versions; return the rows that changed.
+
+    The ledger known at ``hourglass.since`` is stored first, if it is not there yet. Repeating
+    the job applies the same versions again, which changes nothing.
+    """
+    t = Tables.load(spark, root)
+    since = F.lit(_param(spark, "hourglass.since")).cast("timestamp_ntz")
+    target = output_root(spark, "incremental-ledger")
+    store = LedgerStore(t, window_param(spark), target)
+    try:
+        old = read_dated(spark, f"{target}/before", window_run_date(spark))
+    except FileNotFoundError:
+        store.apply(t.billing_entries.where(F.col("updated_at") <= since))
+        write_dated(store.read(), f"{target}/before", window_run_date(spark))
+        old = read_dated(spark, f"{target}/before", window_run_date(spark))
+    store.apply(t.billing_entries.where(F.col("updated_at") > since))
+    return ledger_changes(old, store.read())
+
+
 def resumed_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the ledger and BACB hours from the last published run date through the run date."""
     t = Tables.load(spark, root)
@@ -643,6 +715,11 @@ def streaming_validation_quarantine(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def streaming_late_entry_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The run's late entries, kept current as billing versions stream in."""
+    return streaming.stream_late_entry_alerts(spark, as_of_param(spark), _arrivals(root), output_root(spark, "stream-late-entries"))
+
+
 def daily_report_of(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     """The daily report of any run date, without writing outputs."""
     return daily_report_rows(build_run(Tables.load(spark, root), ReportWindow.month_to_date(as_of)).report, as_of)

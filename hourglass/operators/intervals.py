@@ -7,6 +7,18 @@ busy key. Here each interval is exploded to the time buckets it touches and the
 join runs on ``keys + bucket``, so a row is compared with the rows that are
 roughly concurrent with it.
 
+A long interval would touch very many buckets, so it stands in wide ones instead. Other
+intervals have a place there too, in which they meet only the other side's long intervals.
+Each combination of lengths thus meets in one kind of bucket, numbered by ``_kind``:
+
+=================  ============  =================
+left               right         buckets
+=================  ============  =================
+usual              usual         0, narrow
+usual              long          1, wide
+long               any           2, wide
+=================  ============  =================
+
 A reversed interval (end before start) overlaps exactly the well-formed ones
 that contain both its times, and never another reversed one. It stands in the
 single bucket of its end. A pair is kept only in the bucket of the later of the
@@ -25,11 +37,27 @@ def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("bigint")
 
 
-def _in_buckets(df: DataFrame, start: str, end: str, bucket_hours: int, name: str) -> DataFrame:
-    """A row for each bucket from an interval's earliest time to its end; null times have none."""
-    first = _bucket_of(F.least(start, end), bucket_hours)
+LONG_BUCKETS = 12  # an interval over more narrow buckets than this is long
+WIDE = 512  # narrow buckets in a wide one
+
+
+def _in_buckets(df: DataFrame, start: str, end: str, bucket_hours: int, wide_kinds: tuple[list[int], list[int]], name: str) -> DataFrame:
+    """A row for each bucket from an interval's earliest time to its end; null times have none.
+
+    ``wide_kinds`` lists the kinds of wide buckets for usual and for long intervals.
+    """
+    earliest = F.least(start, end)
+
+    def buckets(kind: int) -> Column:
+        hours = bucket_hours * (WIDE if kind else 1)
+        spans = F.sequence(_bucket_of(earliest, hours), _bucket_of(F.col(end), hours))
+        return F.transform(spans, lambda b: F.struct(F.lit(kind).alias("kind"), b.alias("bucket")))
+
+    usual, long = (F.concat(*map(buckets, kinds)) for kinds in ([0, *wide_kinds[0]], wide_kinds[1]))
+    is_long = _bucket_of(F.col(end), bucket_hours) - _bucket_of(earliest, bucket_hours) >= LONG_BUCKETS
     known = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    return known.withColumn(name, F.explode(F.sequence(first, _bucket_of(F.col(end), bucket_hours))))
+    placed = known.withColumn("_place", F.explode(F.when(is_long, long).otherwise(usual)))
+    return placed.withColumns({f"{name}_kind": F.col("_place.kind"), f"{name}_bucket": F.col("_place.bucket")}).drop("_place")
 
 
 def interval_overlap_join(
@@ -50,10 +78,11 @@ def interval_overlap_join(
     """
     ls, le = left_interval
     rs, re_ = right_interval
-    lb = _in_buckets(left, ls, le, bucket_hours, "_left_bucket")
-    rb = _in_buckets(right, rs, re_, bucket_hours, "_right_bucket")
+    lb = _in_buckets(left, ls, le, bucket_hours, ([1], [2]), "_left")
+    rb = _in_buckets(right, rs, re_, bucket_hours, ([2], [1, 2]), "_right")
     later = F.greatest(F.least(lb[ls], lb[le]), F.least(rb[rs], rb[re_]))
-    cond = (lb["_left_bucket"] == rb["_right_bucket"]) & (lb["_left_bucket"] == _bucket_of(later, bucket_hours))
+    owner = F.when(lb["_left_kind"] == 0, _bucket_of(later, bucket_hours)).otherwise(_bucket_of(later, bucket_hours * WIDE))
+    cond = (lb["_left_bucket"] == rb["_right_bucket"]) & (lb["_left_kind"] == rb["_right_kind"]) & (lb["_left_bucket"] == owner)
     cond = cond & (lb[ls] < rb[re_]) & (rb[rs] < lb[le])
     for lk, rk in keys:
         cond = cond & (lb[lk] == rb[rk])

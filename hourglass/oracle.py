@@ -723,6 +723,57 @@ LEAST_SUPERVISED_FIRST_SQL = (
 )
 
 
+UNMATCHED_PROVIDER_CANDIDATES_SQL = chain_sql(
+    """SELECT p.contact_id, e.employee_id, CAST(levenshtein(p.n, e.n) AS INTEGER) AS edits, e.position,
+              coalesce(lower(rtrim(e.position, ' ')) IN ('bcba', 'board certified behavior analyst'), false) AS would_exclude
+       FROM people p JOIN records e ON levenshtein(p.n, e.n) <= 2
+       WHERE p.contact_id IN (SELECT provider_id FROM cur)
+         AND NOT EXISTS (SELECT 1 FROM records x WHERE x.f = p.f AND x.l = p.l)""",
+    extra={
+        name: f"""SELECT *, lower(rtrim(first_name, ' ')) AS f, lower(rtrim(last_name, ' ')) AS l,
+                         regexp_replace(lower(first_name), '^{_WS}+|{_WS}+$', '', 'g') || ' ' ||
+                         regexp_replace(lower(last_name), '^{_WS}+|{_WS}+$', '', 'g') AS n
+                  FROM {table} WHERE first_name IS NOT NULL AND last_name IS NOT NULL"""
+        for name, table in (("people", "contacts"), ("records", "employees"))
+    },
+)
+
+LAST_SUPERVISED_VISIT_SQL = chain_sql(
+    """SELECT b.entry_id, b.client_id, b.provider_id, b.end_ts, v.visit_entry_id, v.supervisor_id, v.visit_start,
+              CAST(CAST(b.end_ts AS DATE) - CAST(v.visit_start AS DATE) AS INTEGER) AS days_since
+       FROM base b LEFT JOIN LATERAL (
+            SELECT c.entry_id AS visit_entry_id, c.provider_id AS supervisor_id, c.start_ts AS visit_start
+            FROM visits c WHERE c.client_id = b.client_id AND c.start_ts < b.end_ts
+            ORDER BY c.start_ts DESC, c.entry_id DESC LIMIT 1) v ON true
+       WHERE b.role = 'direct' AND b.start_ts < b.end_ts""",
+    extra={
+        "visits": """SELECT c.entry_id, c.client_id, c.provider_id, c.start_ts
+                     FROM cur c JOIN codes k ON k.service_code_id = c.service_code_id
+                                JOIN client_roster r ON r.client_id = c.client_id
+                     WHERE k.role = 'supervision' AND c.start_ts < c.end_ts"""
+    },
+)
+
+SESSION_REPORT_TRACE_SQL = chain_sql(
+    f"""SELECT c.entry_id, c.provider_id, c.client_id, {minutes_sql('c.start_ts', 'c.end_ts')} AS minutes,
+               CASE WHEN k.service_code_id IS NULL THEN 'unknown_code'
+                    WHEN c.provider_id IS NULL THEN 'no_provider'
+                    WHEN k.is_bacb THEN 'bacb'
+                    WHEN k.role IS NULL THEN 'other_code'
+                    WHEN r.client_id IS NULL THEN 'unknown_client'
+                    WHEN k.role = 'supervision' THEN 'supervision'
+                    WHEN c.provider_id NOT IN (SELECT provider_id FROM eligible WHERE provider_id IS NOT NULL) THEN 'ineligible_provider'
+                    WHEN r.office IS NULL THEN 'no_office'
+                    WHEN EXISTS (SELECT 1 FROM contacts p JOIN snames s ON s.f = p.first_name AND s.l = p.last_name
+                                 WHERE p.contact_id = c.provider_id) THEN 'supervisor_name'
+                    WHEN NOT EXISTS (SELECT 1 FROM rollup o WHERE o.provider_id = c.provider_id AND o.office = r.office) THEN 'no_hours'
+                    ELSE 'reported' END AS outcome
+        FROM cur c LEFT JOIN codes k ON k.service_code_id = c.service_code_id
+                   LEFT JOIN client_roster r ON r.client_id = c.client_id
+        WHERE c.{_window(WINDOW_START, WINDOW_END)}"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """DuckDB SQL per job name, for the jobs whose whole result it can state."""
     return {
@@ -784,4 +835,8 @@ def oracle_queries() -> dict[str, str]:
         "stage_audit_metrics": STAGE_AUDIT_METRICS_SQL,
         "ledger_to_report_reconciliation": LEDGER_TO_REPORT_RECONCILIATION_SQL,
         "least_supervised_first": LEAST_SUPERVISED_FIRST_SQL,
+        "unmatched_provider_candidates": UNMATCHED_PROVIDER_CANDIDATES_SQL,
+        "last_supervised_visit": LAST_SUPERVISED_VISIT_SQL,
+        "session_report_trace": SESSION_REPORT_TRACE_SQL,
+        "streaming_late_entry_alerts": LATE_ENTRIES_AFTER_PUBLISH_SQL,
     }

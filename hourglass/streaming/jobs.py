@@ -6,11 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.functions.timecalc import decimal_hours, minutes_between
 from hourglass.operators.extract import service_code_roles
-from hourglass.operators.quality import validate_entries
+from hourglass.operators.quality import run_cutoff, validate_entries
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import closed_month_report
 from hourglass.sources.snapshots import read_dated, write_dated
@@ -20,6 +21,7 @@ from hourglass.streaming.state import (
     billing_stream,
     bucket_of,
     marked,
+    read_buckets,
     read_unmarked,
     run_to_completion,
     write_buckets,
@@ -142,3 +144,38 @@ def stream_validation_quarantine(
 
     run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_quarantine")
     return read_unmarked(spark, quarantine_path, "entry_id bigint, updated_at timestamp_ntz, reasons string")
+
+
+def stream_late_entry_alerts(
+    spark: SparkSession,
+    as_of: date,
+    source_dir: str,
+    out_root: str,
+    file_glob: str = "*.parquet",
+    max_files: int | None = None,
+    config: ReportConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Keep the list of entries that a run missed or misstated current as billing versions arrive.
+
+    The stream's state holds each entry's first and latest recording time and its latest end
+    time. These do not depend on the order of arrival, and no version is dropped for being
+    late. A batch stores the entries it changed, if any of their versions ever lay in the run's
+    window; the list is the newest of these rows for each entry.
+    """
+    window, cutoff = ReportWindow.month_to_date(as_of), F.lit(run_cutoff(as_of, config).isoformat(sep=" ")).cast("timestamp_ntz")
+    changes = f"{out_root}/late_entries"
+    entries = billing_stream(spark, source_dir, file_glob, max_files).groupBy("entry_id").agg(
+        F.max_by("end_ts", "updated_at").alias("end_ts"),
+        F.max("updated_at").alias("updated_at"),
+        F.min("updated_at").alias("first_recorded"),
+        F.max(F.coalesce(window.contains("end_ts"), F.lit(False))).alias("_in_window"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_buckets(batch.where("_in_window").drop("_in_window").withColumn("bucket", F.lit(batch_id).cast("long")), changes)
+
+    run_to_completion(entries, handle, f"{out_root}/_checkpoint_late_entries", "update")
+    fields = StructType.fromDDL("entry_id bigint, end_ts timestamp_ntz, updated_at timestamp_ntz, first_recorded timestamp_ntz, bucket bigint")
+    newest = read_buckets(spark, changes, fields).groupBy("entry_id").agg(F.max_by(F.struct("end_ts", "updated_at", "first_recorded"), "bucket").alias("e"))
+    late = newest.select("entry_id", "e.*").where(window.contains("end_ts") & (F.col("updated_at") > cutoff))
+    return late.withColumn("kind", F.when(F.col("first_recorded") > cutoff, F.lit("new")).otherwise(F.lit("corrected")))

@@ -104,7 +104,7 @@ def billing_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.par
     return reader.parquet(source_dir)
 
 
-def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_to_completion(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process every available file in micro-batches through ``handler(batch, batch_id)``, then stop.
 
     Progress is kept in ``checkpoint``: a restart resumes after the last
@@ -112,6 +112,7 @@ def run_to_completion(stream: DataFrame, handler, checkpoint: str) -> None:
     """
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -67,6 +67,10 @@ JOBS = {
     "stage_audit_metrics": jobs.stage_audit_metrics_job,
     "least_supervised_first": jobs.least_supervised_first,
     "ledger_to_report_reconciliation": jobs.ledger_to_report_reconciliation,
+    "unmatched_provider_candidates": jobs.unmatched_provider_candidates,
+    "last_supervised_visit": jobs.last_supervised_visit,
+    "session_report_trace": jobs.session_report_trace,
+    "streaming_late_entry_alerts": jobs.streaming_late_entry_alerts,
 }
 # Checked in the entry-file tests, where the snapshots it reads are first written.
 WRITTEN_FIRST = {"ledger_snapshot_reprocess"}

@@ -1,14 +1,23 @@
 """Streaming jobs against their batch equivalents, with shuffled batches, repeats and a restart."""
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from hourglass import jobs
 from hourglass.operators.quality import validate_entries
 from hourglass.operators.versions import current_versions
+from hourglass.schemas import BILLING_ENTRIES
 from hourglass.sources.tables import Tables, read_table
-from hourglass.streaming.jobs import bacb_hours_by_month, stream_bacb_hours, stream_current_entries, stream_validation_quarantine
+from hourglass.streaming.jobs import (
+    bacb_hours_by_month,
+    stream_bacb_hours,
+    stream_current_entries,
+    stream_late_entry_alerts,
+    stream_validation_quarantine,
+)
 from hourglass.streaming.state import CurrentStateTable, billing_stream, run_to_completion
 from tests.compare import rows_of_spark
 
@@ -74,3 +83,27 @@ def test_streams_read_a_table_stored_as_one_file(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     assert os.path.isfile(f"{root}/billing_entries.parquet")
     assert jobs.streaming_current_entries(spark, root).count() == jobs.current_entries(spark, root).count()
+
+
+def test_late_entry_alerts_follow_any_order_and_a_restart(spark, scratch):
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    # (entry, end, recorded); the run of 10 January starts at 7:30.
+    versions = [
+        (1, at(5, 9), at(10, 9)),  # new
+        (2, at(5, 9), at(6, 9)), (2, at(6, 9), at(11, 9)),  # corrected
+        (3, at(5, 9), at(11, 9)), (3, at(12, 9), at(12, 9)),  # moved out of the window
+        (4, at(12, 9), at(6, 9)), (4, at(5, 9), at(12, 9)),  # moved into it
+        (5, at(5, 9), at(6, 9)), (6, None, at(11, 9)), (1, at(5, 9), at(10, 9)),
+    ]
+    wanted = {1: "new", 2: "corrected", 4: "corrected"}
+    fields = {"entry_id": "long", "end_ts": "timestamp_ntz", "updated_at": "timestamp_ntz"}
+    for seed in range(2):
+        random.Random(seed).shuffle(versions)
+        source, out = f"{scratch}/in{seed}", f"{scratch}/out{seed}"
+        for n, part in enumerate((versions[:4], versions[4:7], versions[7:])):
+            rows = spark.createDataFrame(part, ", ".join(f"{k} {v}" for k, v in fields.items()))
+            missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in BILLING_ENTRIES.fields if f.name not in fields]
+            rows.select("*", *missing).select(BILLING_ENTRIES.names).coalesce(1).write.parquet(f"{source}/part={n}")
+            # Each call goes on from the checkpoint of the one before.
+            found = stream_late_entry_alerts(spark, dt.date(2024, 1, 10), f"{source}/part=*", out)
+        assert {r.entry_id: r.kind for r in found.collect()} == wanted
