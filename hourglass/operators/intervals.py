@@ -7,17 +7,9 @@ busy key. Here each interval is exploded to the time buckets it touches and the
 join runs on ``keys + bucket``, so a row is compared with the rows that are
 roughly concurrent with it.
 
-A long interval would touch very many buckets, so it stands in wide ones instead. Other
-intervals have a place there too, in which they meet only the other side's long intervals.
-Each combination of lengths thus meets in one kind of bucket, numbered by ``_kind``:
-
-=================  ============  =================
-left               right         buckets
-=================  ============  =================
-usual              usual         0, narrow
-usual              long          1, wide
-long               any           2, wide
-=================  ============  =================
+A long interval, often a mistyped year, would touch very many buckets. Long
+intervals are joined apart from the usual ones: broadcast if they are counted
+and few, else in buckets of several weeks.
 
 A reversed interval (end before start) overlaps exactly the well-formed ones
 that contain both its times, and never another reversed one. It stands in the
@@ -30,6 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONG_DAYS = 7  # an interval over more days than this is long
+WIDE = 512  # buckets in a wide one
+BROADCAST_ROWS = 20_000  # long intervals of one side that may be sent to every task
+
 
 def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     """Bucket number of a zone-less timestamp: whole wall-clock hours since 1970 divided by the width."""
@@ -37,27 +33,10 @@ def _bucket_of(ts: Column, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("bigint")
 
 
-LONG_BUCKETS = 12  # an interval over more narrow buckets than this is long
-WIDE = 512  # narrow buckets in a wide one
-
-
-def _in_buckets(df: DataFrame, start: str, end: str, bucket_hours: int, wide_kinds: tuple[list[int], list[int]], name: str) -> DataFrame:
-    """A row for each bucket from an interval's earliest time to its end; null times have none.
-
-    ``wide_kinds`` lists the kinds of wide buckets for usual and for long intervals.
-    """
-    earliest = F.least(start, end)
-
-    def buckets(kind: int) -> Column:
-        hours = bucket_hours * (WIDE if kind else 1)
-        spans = F.sequence(_bucket_of(earliest, hours), _bucket_of(F.col(end), hours))
-        return F.transform(spans, lambda b: F.struct(F.lit(kind).alias("kind"), b.alias("bucket")))
-
-    usual, long = (F.concat(*map(buckets, kinds)) for kinds in ([0, *wide_kinds[0]], wide_kinds[1]))
-    is_long = _bucket_of(F.col(end), bucket_hours) - _bucket_of(earliest, bucket_hours) >= LONG_BUCKETS
-    known = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
-    placed = known.withColumn("_place", F.explode(F.when(is_long, long).otherwise(usual)))
-    return placed.withColumns({f"{name}_kind": F.col("_place.kind"), f"{name}_bucket": F.col("_place.bucket")}).drop("_place")
+def _in_buckets(df: DataFrame, interval: tuple[str, str], bucket_hours: int, name: str) -> DataFrame:
+    """A row for each bucket from an interval's earliest time to its end."""
+    first = _bucket_of(F.least(*interval), bucket_hours)
+    return df.withColumn(name, F.explode(F.sequence(first, _bucket_of(F.col(interval[1]), bucket_hours))))
 
 
 def interval_overlap_join(
@@ -68,24 +47,51 @@ def interval_overlap_join(
     right_interval: tuple[str, str],
     bucket_hours: int = 4,
     extra_condition=None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """All pairs of ``left`` and ``right`` rows with equal keys whose intervals strictly overlap.
 
     Column names of the two sides must be disjoint. ``keys`` pairs a left column
     with a right column; null keys and null times never pair.
     ``extra_condition(l, r)`` may add a further predicate on the two
-    sides. The output has every column of both sides.
+    sides. The output has every column of both sides. Both sides are read once to count
+    their long intervals, so they should be stored tables or cheap to compute.
     """
-    ls, le = left_interval
-    rs, re_ = right_interval
-    lb = _in_buckets(left, ls, le, bucket_hours, ([1], [2]), "_left")
-    rb = _in_buckets(right, rs, re_, bucket_hours, ([2], [1, 2]), "_right")
-    later = F.greatest(F.least(lb[ls], lb[le]), F.least(rb[rs], rb[re_]))
-    owner = F.when(lb["_left_kind"] == 0, _bucket_of(later, bucket_hours)).otherwise(_bucket_of(later, bucket_hours * WIDE))
-    cond = (lb["_left_bucket"] == rb["_right_bucket"]) & (lb["_left_kind"] == rb["_right_kind"]) & (lb["_left_bucket"] == owner)
-    cond = cond & (lb[ls] < rb[re_]) & (rb[rs] < lb[le])
-    for lk, rk in keys:
-        cond = cond & (lb[lk] == rb[rk])
-    if extra_condition is not None:
-        cond = cond & extra_condition(lb, rb)
-    return lb.join(rb, cond).select(*left.columns, *right.columns)
+    (ls, le), (rs, re_) = left_interval, right_interval
+
+    def joined(l: DataFrame, r: DataFrame, hours: int | None) -> DataFrame:
+        if hours is not None:
+            l, r = _in_buckets(l, left_interval, hours, "_left_bucket"), _in_buckets(r, right_interval, hours, "_right_bucket")
+        cond = (l[ls] < r[re_]) & (r[rs] < l[le])
+        if hours is not None:
+            later = F.greatest(F.least(l[ls], l[le]), F.least(r[rs], r[re_]))
+            cond = cond & (l["_left_bucket"] == r["_right_bucket"]) & (l["_left_bucket"] == _bucket_of(later, hours))
+        for lk, rk in keys:
+            cond = cond & (l[lk] == r[rk])
+        if extra_condition is not None:
+            cond = cond & extra_condition(l, r)
+        return l.join(r, cond).select(*left.columns, *right.columns)
+
+    def known(df: DataFrame, interval: tuple[str, str]) -> tuple[DataFrame, Column]:
+        start, end = interval
+        is_long = F.datediff(F.to_date(end), F.to_date(F.least(start, end))) > LONG_DAYS
+        return df.where(F.col(start).isNotNull() & F.col(end).isNotNull()), is_long
+
+    (every_left, left_is_long), (every_right, right_is_long) = known(left, left_interval), known(right, right_interval)
+    sides = every_left.where(left_is_long).select(F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        every_right.where(right_is_long).select(F.lit(0).alias("l"), F.lit(1).alias("r"))
+    )
+    count_left, count_right = (n or 0 for n in sides.agg(F.sum("l"), F.sum("r")).first())
+    if not count_left and not count_right:
+        return joined(every_left, every_right, bucket_hours)
+    usual_left, long_left = every_left.where(~left_is_long), every_left.where(left_is_long)
+    usual_right, long_right = every_right.where(~right_is_long), every_right.where(right_is_long)
+    pairs = joined(usual_left, usual_right, bucket_hours)
+    for count, l, r, rare in ((count_right, every_left, long_right, 1), (count_left, long_left, usual_right, 0)):
+        if 0 < count <= broadcast_rows:
+            both = [l, r]
+            both[rare] = F.broadcast(both[rare])
+            pairs = pairs.unionByName(joined(*both, None))
+        elif count:
+            pairs = pairs.unionByName(joined(l, r, bucket_hours * WIDE))
+    return pairs

@@ -6,7 +6,7 @@ import io
 import random
 
 
-from hourglass.operators.intervals import interval_overlap_join
+from hourglass.operators.intervals import WIDE, _in_buckets, interval_overlap_join
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -47,7 +47,7 @@ def test_bucketed_join_equals_brute_force(spark):
     left, right = _rows(rng, 300, "l"), _rows(rng, 300, "r")
     ldf = spark.createDataFrame(left, "lid string, lk bigint, ls timestamp_ntz, le timestamp_ntz")
     rdf = spark.createDataFrame(right, "rid string, rk bigint, rs timestamp_ntz, re timestamp_ntz")
-    for bucket_hours in (4, 1, 24, 168):
+    for bucket_hours, broadcast_rows in ((4, 100), (4, 0), (1, 0), (24, 0), (168, 100)):
         got = interval_overlap_join(
             ldf,
             rdf,
@@ -55,6 +55,7 @@ def test_bucketed_join_equals_brute_force(spark):
             ("ls", "le"),
             ("rs", "re"),
             bucket_hours=bucket_hours,
+            broadcast_rows=broadcast_rows,
         ).select("lid", "rid")
         rows = [(r.lid, r.rid) for r in got.collect()]
         assert len(rows) == len(set(rows)), "a pair was produced twice"
@@ -80,3 +81,8 @@ def test_plan_has_no_cartesian_product(spark):
     plan = buf.getvalue()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_a_year_long_interval_makes_few_rows(spark):
+    year = spark.createDataFrame([(BASE, BASE + dt.timedelta(days=365))], "s timestamp_ntz, e timestamp_ntz")
+    assert _in_buckets(year, ("s", "e"), 4 * WIDE, "b").count() <= 12
