@@ -164,13 +164,14 @@ def billing_current_versions(spark: SparkSession, root: str) -> DataFrame:
 def billing_entry_validation(spark: SparkSession, root: str) -> DataFrame:
     """Current entries unusable for hour accounting, with every failed check.
 
-    All checked entries are written once under the run date, with `reasons` and `usable`.
+    The unusable entries are written as the run date's quarantine, the others as its accepted entries.
     """
     t = Tables.load(spark, root)
     checked = quality.checked_entries(current_versions(t.billing_entries), t.service_codes, t.client_roster, t.contacts)
-    target = output_root(spark, "validation")
-    write_dated(checked.withColumn("usable", F.col("reasons") == ""), target, as_of_param(spark))
-    return read_dated(spark, target, as_of_param(spark)).where(~F.col("usable")).select(*quality.QUARANTINE_COLUMNS)
+    checked, target, run_date = materialize(checked), output_root(spark, "validation"), as_of_param(spark)
+    write_dated(checked.where("reasons = ''").drop("reasons"), f"{target}/accepted", run_date)
+    write_dated(checked.where("reasons != ''").select(*quality.QUARANTINE_COLUMNS), f"{target}/quarantine", run_date)
+    return read_dated(spark, f"{target}/quarantine", run_date).drop("run_date")
 
 
 def session_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -586,8 +587,8 @@ def daily_supervision_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily month-to-date run with all its dated outputs; returns that run's report rows."""
     layout = OutputLayout(output_root(spark, "daily"))
     as_of = as_of_param(spark)
-    history_rows = run_daily_job(Tables.load(spark, root), as_of, layout, start_param(spark))
-    return history_rows.where(F.col("run_date") == F.lit(as_of)).drop("is_current")
+    run_daily_job(Tables.load(spark, root), as_of, layout, start_param(spark))
+    return read_dated(spark, layout.report, as_of)
 
 
 def clinic_compliance_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data: the one the session names, else a new one for this machine.
 
-    On a cluster, spark.checkpoint.dir must name a folder that every executor sees. A
-    session without it gets a temporary folder, which suits local runs only.
+    On a cluster, spark.checkpoint.dir must name a folder that every executor sees; without
+    it this is an error. A local session gets a temporary folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hourglass-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
