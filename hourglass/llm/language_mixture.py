@@ -21,6 +21,7 @@ from hourglass.llm.text_arrays import LOWER, RollingHash, text_slices, words
 
 UNDETERMINED = "und"
 _BITS = 16
+_PREDICTED_BYTES = 1_000_000  # texts judged at once; each of their words has a number for every language
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[65:91] = _LETTERS[97:123] = True
 
@@ -127,7 +128,9 @@ def known_share(logs: np.ndarray, background: np.ndarray, begins: np.ndarray, sh
     """The share of each text's words that its languages explain better than the background does."""
     sizes = np.diff(np.append(begins, len(logs)))
     top = np.maximum(logs.max(axis=1), background)
-    mixed = (np.exp(logs - top[:, None]) * np.repeat(shares, sizes, axis=0)).sum(axis=1)
+    mixed = np.zeros(len(logs))
+    for k in range(logs.shape[1]):
+        mixed += np.exp(logs[:, k] - top) * np.repeat(shares[:, k], sizes)
     chance = np.exp(background - top)
     known = np.full(len(begins), 0.5)
     for _ in range(passes):
@@ -147,7 +150,7 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _predictor(model: LanguageModel) -> Callable:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in text_slices(batch.column("text")):
+            for row, end, data, offsets in text_slices(batch.column("text"), _PREDICTED_BYTES):
                 starts, ends, first, trigrams, whole = _features(data, offsets)
                 shares, known = np.zeros((end - row, len(model.languages))), np.zeros(end - row)
                 usable = np.flatnonzero(_has_letter(data, offsets) & (np.diff(first) > 0))
@@ -159,10 +162,10 @@ def _predictor(model: LanguageModel) -> Callable:
                         logs[:, k] = np.where(last > starts, sums[last] - sums[starts], 0) + scores[whole]
                     held = np.repeat(np.isin(np.arange(end - row), usable), np.diff(first))
                     sizes = np.diff(first)[usable]
-                    begins, spoken = np.cumsum(sizes) - sizes, logs[held]
-                    shares[usable] = select_languages(spoken, begins)
+                    begins, logs = np.cumsum(sizes) - sizes, logs[held]
+                    shares[usable] = select_languages(logs, begins)
                     features = 1 + np.maximum(ends - starts - 2, 0)[held]
-                    known[usable] = known_share(spoken, -_BITS * np.log(2) * features, begins, shares[usable])
+                    known[usable] = known_share(logs, -_BITS * np.log(2) * features, begins, shares[usable])
                 top = shares.argmax(axis=1) if model.languages else np.zeros(end - row, int)
                 score = shares.max(axis=1) if model.languages else np.zeros(end - row)
                 names = [model.languages[t] if ok else UNDETERMINED for t, ok in zip(top, score > 0, strict=True)]
