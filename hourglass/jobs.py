@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from hourglass.config import DEFAULT_CONFIG, ROW_OVERLAP
 from hourglass.functions.text import full_name
 from hourglass.functions.timecalc import decimal_hours, minutes_between, to_ntz
-from hourglass.operators import analytics, names, quality, report, sessions, timeline, trace
+from hourglass.operators import analytics, cover, names, quality, report, sessions, timeline, trace
 from hourglass.operators.extract import WINDOW_BASE_COLUMNS, bacb_rows, service_code_roles, window_base_rows
 from hourglass.operators.ledger import PAIR_COLUMNS, LedgerBuild, build_ledger, overlap_pairs
 from hourglass.operators.ordering import with_position
@@ -397,6 +397,19 @@ def supervisor_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     return timeline.supervisor_peak_concurrency(timeline.covered_spans(_base(spark, root)))
 
 
+def supervision_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Direct and supervised minutes per clinic, weekday and hour of the day."""
+    return cover.supervision_by_weekday_hour(_base(spark, root))
+
+
+def provider_percent_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each reported provider's supervision percent beside one in which no time counts twice."""
+    t, window = Tables.load(spark, root), window_param(spark)
+    entries = materialize(current_in_window(t.billing_entries, window, WINDOW_ENTRY_COLUMNS))
+    base = materialize(window_base_rows(t, window, current=entries))
+    return cover.provider_percent_audit(build_run(t, window, current=entries).report, sessions.supervised_sessions(base))
+
+
 def session_report_trace(spark: SparkSession, root: str) -> DataFrame:
     """Every billed session of the window: reported, or left out by which rule."""
     t, window = Tables.load(spark, root), window_param(spark)

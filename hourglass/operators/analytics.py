@@ -81,32 +81,21 @@ def clinic_compliance_rollup(daily: DataFrame) -> DataFrame:
     return out.withColumn("clinic_percent", exact_percent("total_supervision_hours", "direct_hours"))
 
 
-def supervised_minutes_union(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per well-formed direct session: minutes during which at least one supervisor was present.
+def well_formed_sessions(base: DataFrame) -> DataFrame:
+    """Direct rows with both times, the start before the end."""
+    return direct_rows(base).where(F.col("start_ts") < F.col("end_ts"))
 
-    The session's intersections with its overlapping supervision rows are
-    merged into disjoint pieces (spans that overlap or touch join), so
-    concurrent supervision counts once. Pieces are merged per session with a
-    running maximum over the spans in start order.
-    """
-    d = (
-        direct_rows(base)
-        .where(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("start_ts") < F.col("end_ts")))
-        .select(
-            F.col("entry_id"),
-            F.col("client_id"),
-            F.col("provider_id"),
-            F.col("start_ts").alias("d_start"),
-            F.col("end_ts").alias("d_end"),
-        )
-    )
+
+def supervision_spans(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every direct session's intersections with the supervision rows that overlap it."""
+    d = well_formed_sessions(base).select("entry_id", "client_id", F.col("start_ts").alias("d_start"), F.col("end_ts").alias("d_end"))
     s = supervision_rows(base).select(
         F.col("client_id").alias("s_client_id"),
         F.col("provider_id").alias("s_provider_id"),
         F.col("start_ts").alias("s_start"),
         F.col("end_ts").alias("s_end"),
     )
-    pairs = interval_overlap_join(
+    return interval_overlap_join(
         d,
         s,
         keys=[("client_id", "s_client_id")],
@@ -119,25 +108,41 @@ def supervised_minutes_union(base: DataFrame, config: ReportConfig = DEFAULT_CON
         F.greatest("d_start", "s_start").alias("span_start"),
         F.least("d_end", "s_end").alias("span_end"),
     )
-    supervisors = pairs.groupBy("entry_id").agg(F.countDistinct("s_provider_id").alias("supervisors"))
-    spans = pairs.where(F.col("span_start") <= F.col("span_end"))
+
+
+def supervised_pieces(spans: DataFrame) -> DataFrame:
+    """Each session's ``supervision_spans`` merged into disjoint pieces: entry_id, piece_start, piece_end.
+
+    Spans that overlap or touch join, found by a running maximum in start order.
+    """
     w = Window.partitionBy("entry_id").orderBy("span_start", "span_end")
     reach = F.max("span_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.withColumn(
-        "_new", F.when(reach.isNull() | (F.col("span_start") > reach), 1).otherwise(0)
-    ).withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = islands.groupBy("entry_id", "_island").agg(
-        F.min("span_start").alias("_ps"), F.max("span_end").alias("_pe")
+    islands = (
+        spans.where(F.col("span_start") <= F.col("span_end"))
+        .withColumn("_new", F.when(reach.isNull() | (F.col("span_start") > reach), 1).otherwise(0))
+        .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    covered = pieces.groupBy("entry_id").agg(F.sum(minutes_between("_ps", "_pe")).alias("supervised_minutes"))
+    pieces = islands.groupBy("entry_id", "_island").agg(F.min("span_start").alias("piece_start"), F.max("span_end").alias("piece_end"))
+    return pieces.drop("_island")
+
+
+def supervised_minutes_union(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per well-formed direct session: minutes during which at least one supervisor was present.
+
+    Concurrent supervision counts once.
+    """
+    spans = supervision_spans(base, config)
+    supervisors = spans.groupBy("entry_id").agg(F.countDistinct("s_provider_id").alias("supervisors"))
+    covered = supervised_pieces(spans).groupBy("entry_id").agg(F.sum(minutes_between("piece_start", "piece_end")).alias("supervised_minutes"))
     return (
-        d.join(covered, "entry_id", "left")
+        well_formed_sessions(base)
+        .join(covered, "entry_id", "left")
         .join(supervisors, "entry_id", "left")
         .select(
             "entry_id",
             "client_id",
             "provider_id",
-            minutes_between("d_start", "d_end").alias("session_minutes"),
+            minutes_between("start_ts", "end_ts").alias("session_minutes"),
             F.coalesce(F.col("supervised_minutes"), F.lit(0)).cast("bigint").alias("supervised_minutes"),
             F.coalesce(F.col("supervisors"), F.lit(0)).cast("bigint").alias("supervisors"),
         )

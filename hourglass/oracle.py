@@ -773,6 +773,34 @@ SESSION_REPORT_TRACE_SQL = chain_sql(
         WHERE c.{_window(WINDOW_START, WINDOW_END)}"""
 )
 
+_HOURS = "unnest(generate_series(date_trunc('hour', s), date_trunc('hour', e), INTERVAL 1 HOUR))"
+
+SUPERVISION_BY_WEEKDAY_HOUR_SQL = chain_sql(
+    f""",{_UNION_SPANS},
+    times AS (SELECT office, start_ts AS s, end_ts AS e, 1 AS direct FROM base WHERE role = 'direct' AND start_ts < end_ts
+              UNION ALL SELECT office, ps, pe, 0 FROM pieces JOIN base USING (entry_id)),
+    hours AS (SELECT *, {_HOURS} AS h FROM times),
+    parts AS (SELECT {clean_sql('office')} AS clinic, h, direct,
+                     {minutes_sql('greatest(s, h)', 'least(e, h + INTERVAL 1 HOUR)')} AS m FROM hours)
+    SELECT clinic, isodow(h) AS weekday, hour(h) AS hour, sum(m * direct) AS direct_minutes, sum(m * (1 - direct)) AS supervised_minutes
+    FROM parts GROUP BY ALL HAVING sum(m * direct) > 0"""
+)
+
+PROVIDER_PERCENT_AUDIT_SQL = chain_sql(
+    f""",{_UNION_SPANS},
+    single AS (SELECT d.provider_id, any_value({_MINUTES}) AS m, any_value(coalesce(mins, 0)) AS covered
+               FROM base d LEFT JOIN cov USING (entry_id) WHERE role = 'direct' AND start_ts < end_ts
+               GROUP BY d.provider_id, client_id, start_ts, end_ts, location),
+    worked AS (SELECT provider_id, sum(m) AS m, sum(covered) AS covered FROM single GROUP BY provider_id),
+    reported AS (SELECT provider_id, sum(direct_hours) AS direct, coalesce(sum(supervision_hours), 0) AS supervision FROM report GROUP BY provider_id),
+    audit AS (SELECT r.provider_id, coalesce(w.m, 0) AS direct_minutes, coalesce(w.covered, 0) AS supervised_minutes, coalesce(b.bacb_hours, 0) AS bacb_hours,
+                     {_pct('(coalesce(w.covered, 0) + 60 * coalesce(b.bacb_hours, 0))', 'coalesce(w.m, 0)')} AS audited_percent,
+                     {_pct('(r.supervision + coalesce(b.bacb_hours, 0))', 'r.direct')} AS reported_percent
+              FROM reported r LEFT JOIN worked w USING (provider_id) LEFT JOIN bacb b USING (provider_id))
+    SELECT *, {_band('audited_percent')} AS audited_band, {_band('reported_percent')} AS reported_band,
+           {_band('audited_percent')} IS DISTINCT FROM {_band('reported_percent')} AS band_changed FROM audit"""
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """DuckDB SQL per job name, for the jobs whose whole result it can state."""
@@ -839,4 +867,6 @@ def oracle_queries() -> dict[str, str]:
         "last_supervised_visit": LAST_SUPERVISED_VISIT_SQL,
         "session_report_trace": SESSION_REPORT_TRACE_SQL,
         "streaming_late_entry_alerts": LATE_ENTRIES_AFTER_PUBLISH_SQL,
+        "supervision_by_weekday_hour": SUPERVISION_BY_WEEKDAY_HOUR_SQL,
+        "provider_percent_audit": PROVIDER_PERCENT_AUDIT_SQL,
     }

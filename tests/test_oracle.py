@@ -71,6 +71,8 @@ JOBS = {
     "last_supervised_visit": jobs.last_supervised_visit,
     "session_report_trace": jobs.session_report_trace,
     "streaming_late_entry_alerts": jobs.streaming_late_entry_alerts,
+    "supervision_by_weekday_hour": jobs.supervision_by_weekday_hour,
+    "provider_percent_audit": jobs.provider_percent_audit,
 }
 # Checked in the entry-file tests, where the snapshots it reads are first written.
 WRITTEN_FIRST = {"ledger_snapshot_reprocess"}
