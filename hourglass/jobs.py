@@ -64,7 +64,7 @@ from hourglass.plans import history
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, ReportRun, build_run, closed_month_report, daily_supervision_report
 from hourglass.plans.incremental import LedgerStore, ledger_changes
-from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_counted_snapshot, write_ledger_snapshots
+from hourglass.plans.publish import OutputLayout, publish_report, run_daily_job, write_ledger_snapshots
 from hourglass.plans.materialize import checkpoint_dir, materialize
 from hourglass.sources.snapshots import (
     clinic_split_counts,
@@ -72,6 +72,7 @@ from hourglass.sources.snapshots import (
     read_dated,
     read_history,
     write_clinic_split,
+    write_csv_snapshot,
     write_dated,
 )
 from hourglass.sources.tables import Tables, read_table
@@ -338,7 +339,7 @@ def supervision_ledger(spark: SparkSession, root: str) -> DataFrame:
 def bacb_supervision_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours of client-less supervision meetings per provider in the window, written as the dated snapshot."""
     hours = materialize(report.bacb_supervision_hours(bacb_rows(Tables.load(spark, root), window_param(spark))))
-    write_counted_snapshot(hours, OutputLayout(output_root(spark, "daily")), "bacb_hours", window_run_date(spark))
+    write_csv_snapshot({"bacb_hours": hours}, OutputLayout(output_root(spark, "daily")).bacb_hours, window_run_date(spark))
     return hours
 
 
@@ -689,7 +690,7 @@ def resumed_ledger_extract(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.load(spark, root)
     layout = OutputLayout(output_root(spark, "daily"))
     as_of = as_of_param(spark)
-    run, ledger = history.resumed_ledger_rows(t, as_of, published_run_dates(spark, layout.ledger))
+    run, ledger = history.resumed_ledger_rows(t, as_of, published_run_dates(spark, layout.extract))
     write_ledger_snapshots(run, layout, as_of)
     return ledger
 

@@ -36,8 +36,8 @@ class OutputLayout:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def ledger(self) -> str:
-        return self.path("ledger")
+    def extract(self) -> str:
+        return self.path("extract")
 
     @property
     def bacb_hours(self) -> str:
@@ -68,21 +68,12 @@ class OutputLayout:
         return self.path("clinic_reports")
 
 
-def write_counted_snapshot(rows: DataFrame, layout: OutputLayout, name: str, run_date: date) -> None:
-    """Write a dated CSV snapshot of stored rows, preceded by its row count."""
-    count = rows.agg(F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows"))
-    write_dated(count, layout.path(f"row_counts/{name}"), run_date)
-    write_csv_snapshot(rows, layout.path(name), run_date)
-
-
 def write_ledger_snapshots(run: ReportRun, layout: OutputLayout, run_date: date) -> None:
-    """Write the BACB hours, then the ledger, as dated CSV snapshots.
+    """Write the ledger and the BACB hours with their row counts as one dated CSV snapshot.
 
-    The ledger goes last: a run date counts as published once its ledger
-    snapshot exists, so a run stopped in between is repeated whole.
+    A run that stops on the way leaves no snapshot of its date, so it is repeated whole.
     """
-    write_counted_snapshot(materialize(run.bacb), layout, "bacb_hours", run_date)
-    write_counted_snapshot(run.ledger.ledger, layout, "ledger", run_date)
+    write_csv_snapshot({"ledger": run.ledger.ledger, "bacb_hours": materialize(run.bacb)}, layout.extract, run_date)
 
 
 def publish_report(
@@ -131,8 +122,8 @@ def reprocess_snapshots(
     The snapshots are read with declared schemas and never modified; a missing
     snapshot raises before anything is written.
     """
-    ledger = read_csv_snapshot(spark, layout.ledger, run_date, LEDGER)
-    bacb = read_csv_snapshot(spark, layout.bacb_hours, run_date, BACB_HOURS)
+    ledger = read_csv_snapshot(spark, layout.extract, run_date, "ledger", LEDGER)
+    bacb = read_csv_snapshot(spark, layout.extract, run_date, "bacb_hours", BACB_HOURS)
     summary, report = report_from_snapshots(materialize(ledger), bacb, config)
     write_dated(summary.summary, layout.summary, run_date)
     report = materialize(report)

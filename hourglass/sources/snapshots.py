@@ -40,14 +40,9 @@ def newest_by_date(spark: SparkSession, root: str) -> dict[date, str]:
     return {date.fromisoformat(path.rsplit("/", 2)[1].removeprefix("run_date=")): path for path in found}
 
 
-def write_dated(df: DataFrame, root: str, run_date: date, fmt: str = "parquet") -> None:
+def write_dated(df: DataFrame, root: str, run_date: date) -> None:
     """Make ``df`` the rows of ``run_date`` under ``root``, replacing only that date."""
-    path = next_version(df.sparkSession, _date_folder(root, run_date))
-    rows = df.drop("run_date").write
-    if fmt == "csv":
-        rows.options(**CSV_OPTIONS).csv(path)
-    else:
-        rows.parquet(path)
+    df.drop("run_date").write.parquet(next_version(df.sparkSession, _date_folder(root, run_date)))
 
 
 def read_dated(spark: SparkSession, root: str, run_date: date | None = None) -> DataFrame:
@@ -60,17 +55,27 @@ def read_dated(spark: SparkSession, root: str, run_date: date | None = None) ->
     return rows.select("run_date", *(c for c in rows.columns if c != "run_date"))
 
 
-def write_csv_snapshot(df: DataFrame, root: str, run_date: date) -> None:
-    """Dated CSV snapshot with a header row; an empty field means null."""
-    write_dated(df, root, run_date, fmt="csv")
+def write_csv_snapshot(tables: dict[str, DataFrame], root: str, run_date: date) -> None:
+    """Make the named tables the CSV snapshot of ``run_date``: all of them, or nothing.
+
+    They are written into one version of the date's folder, which their row counts complete.
+    A write that stops before leaves the date as it was. An empty field means null.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = next_version(spark, _date_folder(root, run_date))
+    counts = spark.createDataFrame([], "table string, snapshot string, rows long")
+    for name, rows in tables.items():
+        rows.write.options(**CSV_OPTIONS).csv(f"{version}/table={name}")
+        counts = counts.unionByName(rows.agg(F.lit("row_counts").alias("table"), F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows")))
+    counts.write.mode("append").partitionBy("table").options(**CSV_OPTIONS).csv(version)
 
 
-def read_csv_snapshot(spark: SparkSession, root: str, run_date: date, schema: StructType) -> DataFrame:
-    """Read one dated CSV snapshot with its declared schema; a missing snapshot raises an error."""
+def read_csv_snapshot(spark: SparkSession, root: str, run_date: date, table: str, schema: StructType) -> DataFrame:
+    """Read one table of a dated CSV snapshot with its declared schema; a missing snapshot raises an error."""
     path = newest_by_date(spark, root).get(run_date)
     if path is None:
         raise FileNotFoundError(f"no snapshot of {run_date} under {root}")
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(f"{path}/table={table}")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,16 @@ from hourglass.operators.versions import current_versions
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run, report_from_snapshots
 from hourglass.plans.publish import OutputLayout, publish_report, reprocess_snapshots, run_daily_job, write_ledger_snapshots
-from hourglass.sources.snapshots import clinic_split_counts, published_run_dates, read_dated, read_history, write_clinic_split, write_dated
+from hourglass.sources.snapshots import (
+    clinic_split_counts,
+    published_run_dates,
+    read_csv_snapshot,
+    read_dated,
+    read_history,
+    write_clinic_split,
+    write_csv_snapshot,
+    write_dated,
+)
 from hourglass.sources.tables import Tables
 from hourglass.sources.versioned import next_version
 from hourglass.streaming.state import CurrentStateTable
@@ -67,9 +76,9 @@ def test_daily_job_writes_every_output(spark, data_dir, scratch):
     as_of = dt.date(2026, 10, 15)
     hist = run_daily_job(tables, as_of, layout)
     assert hist.where("is_current").count() > 0
-    for folder in ("ledger", "bacb_hours", "summary", "outliers", "report", "audit", "clinic_reports"):
+    for folder in ("extract", "summary", "outliers", "report", "audit", "clinic_reports"):
         assert os.path.isdir(os.path.join(scratch, folder)), folder
-    assert {r.run_date for r in published_run_dates(spark, layout.ledger).collect()} == {as_of}
+    assert {r.run_date for r in published_run_dates(spark, layout.extract).collect()} == {as_of}
     metrics = {r.metric for r in read_dated(spark, layout.audit).collect()}
     assert "ledger_rows" in metrics and "outlier_rows" in metrics
 
@@ -131,6 +140,22 @@ def test_positions_are_gapless_with_many_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
+def test_a_stopped_snapshot_leaves_its_date_as_it_was(spark, scratch):
+    names, hours = spark.createDataFrame([("x, y", 1), (None, 2)], "name string, id int"), spark.createDataFrame([(1,)], "n int")
+    fails = hours.select(F.raise_error(F.lit("stopped")).cast("int").alias("n"))
+    first, second = dt.date(2026, 10, 1), dt.date(2026, 10, 2)
+    write_csv_snapshot({"names": names, "hours": hours}, scratch, first)
+    for day in (first, second):
+        with pytest.raises(Exception, match="stopped"):
+            write_csv_snapshot({"names": names.limit(0), "hours": fails}, scratch, day)
+    assert [r.run_date for r in published_run_dates(spark, scratch).collect()] == [first]
+    assert rows_of_spark(read_csv_snapshot(spark, scratch, first, "names", names.schema)) == rows_of_spark(names)
+    counts = read_csv_snapshot(spark, scratch, first, "row_counts", spark.createDataFrame([], "snapshot string, rows long").schema)
+    assert {tuple(r) for r in counts.collect()} == {("names", 2), ("hours", 1)}
+    write_csv_snapshot({"names": names, "hours": hours}, scratch, second)
+    assert published_run_dates(spark, scratch).count() == 2
+
+
 def test_an_empty_rerun_clears_its_date_only(spark, scratch):
     rows = spark.createDataFrame([("x", 1)], "name string, n int")
     for day in (1, 2):
