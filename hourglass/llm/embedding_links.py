@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.grouping import comparison_cells, components, gathered, linked_roots, whole_groups
+from hourglass.llm.grouping import comparison_cells, components, gathered, linked_roots, matrix, whole_groups
 from hourglass.plans.materialize import materialize
 
 
@@ -25,12 +25,21 @@ class CapRules:
     directions: in as many as two vectors at the cosine `cosine` need to share one
     with the probability `recall`. That number grows with the code, and is measured on
     random pairs. Vectors shorter than `exhaustive_below` are all compared instead.
+
+    Vectors in one cap are first compared by `code_bits` signs, a multiple of eight. Linked
+    vectors differ in few of them: the bar lies six standard deviations above the
+    expected number.
     """
 
     cosine: float = 0.95
     recall: float = 0.995
     exhaustive_below: int = 16
     cell_rows: int = 2000
+    code_bits: int = 128
+
+    def most_different_bits(self) -> float:
+        share = np.arccos(self.cosine) / np.pi
+        return self.code_bits * share + 6 * (self.code_bits * share * (1 - share)) ** 0.5
 
 
 @lru_cache(maxsize=8)
@@ -47,6 +56,12 @@ def random_turn(dimensions: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(dimensions + 1).standard_normal((dimensions, dimensions)))[0]
 
 
+@lru_cache(maxsize=8)
+def code_planes(dimensions: int, bits: int) -> np.ndarray:
+    """Random planes; the sides on which a vector lies are its sign code."""
+    return np.random.default_rng(dimensions + 2).standard_normal((bits, dimensions))
+
+
 def nearest_filters(vector: np.ndarray, words: int, count: int) -> np.ndarray:
     """List-decode a unit vector: the numbers of the `count` directions nearest to it, nearest first.
 
@@ -85,7 +100,7 @@ def needed_filters(dimensions: int, words: int, rules: CapRules) -> int:
 def _decoder(words: int, rules: CapRules) -> Callable:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, filters, vectors = [], [], []
+            ids, filters, codes, vectors = [], [], [], []
             for i, values in zip(batch.column("vec_id").to_pylist(), batch.column("embedding"), strict=True):
                 if i is None or not values.is_valid or not len(values) or values.values.null_count:
                     continue
@@ -98,15 +113,38 @@ def _decoder(words: int, rules: CapRules) -> Callable:
                 few = len(vector) < rules.exhaustive_below
                 ids.append(i)
                 filters.append(np.zeros(1, np.int64) if few else np.sort(nearest_filters(vector, words, needed_filters(len(vector), words, rules))))
+                codes.append(np.packbits(code_planes(len(vector), rules.code_bits) @ vector > 0).tobytes())
                 vectors.append(vector.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(filters, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
-                names=["vec_id", "filters", "vector"],
+                [pa.array(ids, pa.int64()), pa.array(filters, pa.list_(pa.int64())), pa.array(codes, pa.binary()), pa.array(vectors, pa.binary())],
+                names=["vec_id", "filters", "code", "vector"],
             )
 
     return decode
 
 
+def _screen(rules: CapRules) -> Callable:
+    """The members of each cell whose sign code is close enough to another's for a link."""
+    least = rules.code_bits - 2 * rules.most_different_bits()
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "cell"):
+            block, other = table.column("block").to_numpy(), table.column("other").to_numpy()
+            signs = np.unpackbits(matrix(table.column("code"), np.uint8), axis=1)
+            near = np.zeros(len(signs), dtype=bool)
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                sides = signs[low:high].astype(np.float32) * 2 - 1
+                alike = sides @ sides.T >= least  # equal signs less different ones
+                if block[low] != other[low]:
+                    alike &= block[low:high, None] != block[low:high]
+                else:
+                    np.fill_diagonal(alike, False)
+                near[low:high] = alike.any(axis=1)
+            yield from table.select(["vec_id", "filter", "cell", "block", "other"]).filter(pa.array(near)).to_batches()
+
+    return screen
+
+
 def smallest_shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, the smallest value that two matrices of filter numbers share (-1 pads a row)."""
     best = np.full(len(left), np.iinfo(np.int64).max)
@@ -155,9 +193,10 @@ def _linker(rules: CapRules) -> Callable:
 def embedding_links(vectors: DataFrame, rules: CapRules = CapRules()) -> DataFrame:
     """Each vector's links and linked group: vec_id, n_links, component_id, kept.
 
-    Vectors that share a cap filter are compared by exact cosine. A pair that
-    shares several filters counts only in the smallest, so links are summed
-    without listing pairs. Only vectors of one length are compared.
+    Vectors that share a cap filter are compared, first by their short sign codes.
+    Whole vectors are sent only to the filters where a partner is left, and decided by
+    exact cosine. A pair that shares several filters counts only in the smallest, so
+    links are summed without listing pairs. Only vectors of one length are compared.
 
     Null, zero and non-finite vectors, and vectors with a null component, have no
     links. Rows that repeat a vec_id count as one vector, with the smallest of their
@@ -165,12 +204,13 @@ def embedding_links(vectors: DataFrame, rules: CapRules = CapRules()) -> DataFra
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     single = rows.where("vec_id is not null").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    words = max(8, int(np.ceil((16 * rows.count()) ** 0.25)))
-    decoded = materialize(single.mapInArrow(_decoder(words, rules), "vec_id long, filters array<long>, vector binary"))
-    members = decoded.select("vec_id", F.octet_length("vector").alias("_bytes"), F.explode("filters").alias("filter"))
+    words = max(8, int(np.ceil((rows.count() / 4) ** 0.25)))
+    decoded = materialize(single.mapInArrow(_decoder(words, rules), "vec_id long, filters array<long>, code binary, vector binary"))
+    members = decoded.select("vec_id", "code", F.octet_length("vector").alias("_bytes"), F.explode("filters").alias("filter"))
     members = members.withColumn("bucket", F.xxhash64("_bytes", "filter")).drop("_bytes")
-    cells = comparison_cells(members, "bucket", "vec_id", rules.cell_rows).join(decoded, "vec_id")
-    found = materialize(gathered(cells).mapInArrow(_linker(rules), "vec_id long, n_links long, root long"))
+    cells = gathered(comparison_cells(members, "bucket", "vec_id", rules.cell_rows).drop("bucket"))
+    near = materialize(cells.mapInArrow(_screen(rules), "vec_id long, filter long, cell long, block int, other int"))
+    found = materialize(gathered(near.join(decoded.drop("code"), "vec_id")).mapInArrow(_linker(rules), "vec_id long, n_links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = components(found.where("vec_id <> root").select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (
