@@ -132,32 +132,49 @@ def _nearest(rules: NearDuplicateRules) -> Callable:
     return pair
 
 
-def _crossing(rules: NearDuplicateRules) -> Callable:
-    """Confirmed links between members of a cell that are in different groups so far.
+def _open_pairs(table: pa.Table, cuts: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Rows of one cell that may be near copies and are in different groups so far.
 
-    A pair is compared only in the first band that it shares, found from the keys by
-    which documents were brought together.
+    A pair counts only in the first band that it shares, found from the keys by which
+    documents were brought together.
     """
-    least = rules.percent / 100 - rules.margin
+    groups, place, block, other = (table.column(c).to_numpy() for c in ("component_id", "place", "block", "other"))
+    sketches, pairs = matrix(table.column("sketch"), np.uint8), []
+    keys = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        if (groups[low:high] == groups[low]).all():
+            continue
+        for i in range(low + 1, high):
+            earlier = low + np.flatnonzero(groups[low:i] != groups[i])
+            if block[i] != other[i]:
+                earlier = earlier[block[earlier] != block[i]]
+            earlier = earlier[_estimates(sketches[earlier], sketches[i]) >= least]
+            if len(earlier):
+                first = (keys[earlier] == keys[i]).argmax(axis=1)
+                pairs += [(j, i) for j in earlier[first == place[i]]]
+    return pairs
+
+
+def _undecided(rules: NearDuplicateRules) -> Callable:
+    """The members of each cell that are in a pair still to be confirmed there."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "cell"):
+            pairs = _open_pairs(table, cuts, rules.percent / 100 - rules.margin)
+            if pairs:
+                yield from table.take(np.unique(pairs)).to_batches()
+
+    return choose
+
+
+def _crossing(rules: NearDuplicateRules) -> Callable:
+    """Confirmed links between members of a cell that are in different groups so far."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "cell"):
-            ids, groups, place, block, other = (table.column(c).to_numpy() for c in ("doc_id", "component_id", "place", "block", "other"))
-            sketches, pairs = matrix(table.column("sketch"), np.uint8), []
-            keys = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(sketches), -1)
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                if (groups[low:high] == groups[low]).all():
-                    continue
-                for i in range(low + 1, high):
-                    earlier = low + np.flatnonzero(groups[low:i] != groups[i])
-                    if block[i] != other[i]:
-                        earlier = earlier[block[earlier] != block[i]]
-                    earlier = earlier[_estimates(sketches[earlier], sketches[i]) >= least]
-                    if len(earlier):
-                        first = (keys[earlier] == keys[i]).argmax(axis=1)
-                        pairs += [(j, i) for j in earlier[first == place[i]]]
+            pairs = _open_pairs(table, cuts, rules.percent / 100 - rules.margin)
             if pairs:
-                used = np.unique(pairs)
+                ids, used = table.column("doc_id").to_numpy(), np.unique(pairs)
                 sets = dict(zip(used, _sets_of(table.column("text").take(used).combine_chunks(), rules.shingle_words), strict=True))
                 links = [(ids[j], ids[i]) for j, i in pairs if _is_link(sets[j], sets[i], rules.percent)]
                 if links:
@@ -184,7 +201,8 @@ def near_duplicate_groups(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     candidate pairs are confirmed on their full shingle sets. A first pass confirms
     each document's nearest candidates, a second all candidate pairs that are still
     in different groups. So no link that would join two groups is left out, and a
-    group of copies never yields all its pairs.
+    group of copies never yields all its pairs. Both choose from short signatures and
+    fetch texts only for what is left to confirm.
 
     Texts without a word have an empty set and are linked with nothing. Rows that
     repeat a doc_id count as one document. Rows without a doc_id are kept, in no group.
@@ -207,8 +225,9 @@ def near_duplicate_groups(docs: DataFrame, rules: NearDuplicateRules = NearDupli
 
     labelled = cells.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     divided = labelled.groupBy("cell").agg(F.min("component_id").alias("_low"), F.max("component_id").alias("_high")).where("_low <> _high").select("cell")
-    open_rows = labelled.join(divided, "cell", "left_semi").join(named.select("doc_id", "sketch", "bands"), "doc_id").join(docs, "doc_id")
-    more = materialize(gathered(open_rows).mapInArrow(_crossing(rules), "a long, b long"))
+    open_rows = labelled.join(divided, "cell", "left_semi").join(named.select("doc_id", "sketch", "bands"), "doc_id")
+    undecided = materialize(gathered(open_rows).mapInArrow(_undecided(rules), open_rows.schema))
+    more = materialize(gathered(undecided.join(docs, "doc_id")).mapInArrow(_crossing(rules), "a long, b long"))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
     member = classes.join(groups, classes.representative == groups.id, "left").select(
