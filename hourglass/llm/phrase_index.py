@@ -101,7 +101,8 @@ class _Segment:
         self.span = int(positions.max(initial=0)) + width + GAP + 1
         self.postings = np.repeat(np.arange(len(counts)), counts) * self.span + positions
         self.begins = np.append(np.cumsum(counts) - counts, len(positions))
-        self.place = pc.index_in(vocabulary, value_set=pa.array(row["terms"], vocabulary.type)).fill_null(-1).to_numpy()
+        place = pc.index_in(vocabulary, value_set=pa.array(row["terms"], vocabulary.type))
+        self.place = place.fill_null(-1).to_numpy().astype(np.int64)  # 32 bits do not hold term * span
         sizes = np.asarray(row["sizes"], dtype=np.int64)
         self.documents, self.sizes = np.cumsum(sizes) - sizes + GAP * np.arange(len(sizes)), sizes
 

@@ -85,6 +85,15 @@ def test_passages_equal_comparing_every_position(spark):
     assert index_documents(docs.where("false")).count() == 0
 
 
+def test_passages_in_a_segment_of_many_words_and_terms(spark):
+    texts = [" ".join(f"w{i}" for i in range(begin, begin + 30_000)) for begin in (0, 30_000)] + ["a b a b a b"]
+    items = [" ".join(f"W{i}" for i in range(begin, begin + 12)) for begin in (5, 29_995, 59_000)] + ["a b"]
+    index = index_documents(corpus(spark, texts).coalesce(1))
+    assert index.count() == 1
+    found = find_passages(index, queries_of(spark, items), window=10)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 5, 17), (1, 2, 29_000, 29_012), (2, 3, 0, 6)]
+
+
 def test_passages_with_words_moved_apart(spark):
     texts = ["one x two y three", "three one two", "one two", "one x x x x two three", "", "two three", "one"]
     index = index_documents(corpus(spark, texts))
