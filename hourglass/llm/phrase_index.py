@@ -23,7 +23,8 @@ from hourglass.llm.query_blocks import query_blocks
 from hourglass.llm.text_arrays import LOWER, TERM_BYTES, text_slices, word_strings, words
 from hourglass.plans.materialize import materialize
 
-SEGMENT_BYTES = 8_000_000
+SEGMENT_BYTES = 2_000_000
+POSTINGS = 1_000_000  # occurrences followed at once; one term's list may be longer
 GAP = 64  # unused positions between two documents, so that no match reaches from one into the next
 _SEGMENT = "doc_ids array<long>, sizes array<int>, terms array<string>, counts array<int>, positions binary"
 
@@ -37,24 +38,26 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes, sizes = terms.indices.to_numpy(), np.diff(first)
             order = np.argsort(codes, kind="stable")
             positions = (np.arange(len(codes)) + GAP * np.repeat(np.arange(end - row), sizes))[order]
-            segment = (
-                batch.column("doc_id").slice(row, end - row).to_numpy(),
-                sizes.astype(np.int32),
-                terms.dictionary.to_pylist(),
-                np.bincount(codes, minlength=len(terms.dictionary)).astype(np.int32),
-                positions.astype(np.int32).tobytes(),
+            lists = (
+                batch.column("doc_id").slice(row, end - row),
+                pa.array(sizes.astype(np.int32)),
+                terms.dictionary.cast(pa.string()),
+                pa.array(np.bincount(codes, minlength=len(terms.dictionary)).astype(np.int32)),
             )
-            types = (pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(segment, types, strict=True)], names=["doc_ids", "sizes", "terms", "counts", "positions"])
+            columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists]
+            columns.append(pa.array([positions.astype(np.int32).tobytes()], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_ids", "sizes", "terms", "counts", "positions"])
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
     """Write the index of every whole text and return it, one row for each segment.
 
     Terms are runs of digits, letters and characters outside ASCII, with A-Z lower-cased. A
-    null text has none. doc_id must be an integer; rows that repeat one are kept.
+    null text has none. doc_id must be an integer; rows that repeat one are kept. Each
+    segment is a row group of its own, so neither writing nor reading holds several of them.
     """
-    return materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_index, _SEGMENT))
+    segments = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_index, _SEGMENT)
+    return materialize(segments, {"parquet.block.row.count.limit": "1"})
 
 
 def document_sizes(index: DataFrame) -> DataFrame:
@@ -95,15 +98,15 @@ def read_windows(rows: pa.Table, key: str, text: str, size: int) -> Windows:
 class _Segment:
     """The posting lists of one segment, as one sorted array of term * span + position."""
 
-    def __init__(self, row: dict, vocabulary: pa.Array, width: int):
-        counts = np.asarray(row["counts"], dtype=np.int64)
-        positions = np.frombuffer(row["positions"], dtype=np.int32)
+    def __init__(self, row: pa.RecordBatch, vocabulary: pa.Array, width: int):
+        counts, sizes = (row.column(name).flatten().to_numpy().astype(np.int64) for name in ("counts", "sizes"))
+        positions = np.frombuffer(row.column("positions")[0].as_buffer(), dtype=np.int32)
         self.span = int(positions.max(initial=0)) + width + GAP + 1
         self.postings = np.repeat(np.arange(len(counts)), counts) * self.span + positions
         self.begins = np.append(np.cumsum(counts) - counts, len(positions))
-        place = pc.index_in(vocabulary, value_set=pa.array(row["terms"], vocabulary.type))
+        place = pc.index_in(vocabulary, value_set=row.column("terms").flatten().cast(vocabulary.type))
         self.place = place.fill_null(-1).to_numpy().astype(np.int64)  # 32 bits do not hold term * span
-        sizes = np.asarray(row["sizes"], dtype=np.int64)
+        self.doc_ids = row.column("doc_ids").flatten().to_numpy()
         self.documents, self.sizes = np.cumsum(sizes) - sizes + GAP * np.arange(len(sizes)), sizes
 
     def distance(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -113,29 +116,38 @@ class _Segment:
 
     def matches(self, codes: np.ndarray, near: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Windows that occur, their first positions, and a position inside each occurrence that holds a word."""
-        terms = np.where(codes >= 0, self.place[codes], -2)
-        held = np.flatnonzero((terms != -1).all(axis=1))
-        terms = terms[held]
+        held = np.flatnonzero(((codes < 0) | (self.place[codes] >= 0)).all(axis=1))
+        terms = np.where(codes[held] >= 0, self.place[codes[held]], -2)
         lengths = np.where(terms >= 0, np.diff(self.begins)[terms], 2**62)
         by_rarity = np.argsort(lengths, axis=1, kind="stable")
+        blocks = np.cumsum(lengths[np.arange(len(held)), by_rarity[:, 0]]) // (POSTINGS // (near or 1))
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(held)]
+        found = []
+        for begin, end in zip(cuts, cuts[1:]):
+            row, start, inside = self._follow(terms[begin:end], by_rarity[begin:end], near)
+            found.append((held[begin:end][row], start, inside))
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def _follow(self, terms: np.ndarray, by_rarity: np.ndarray, near: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The occurrences of each row's rarest term around which its other terms stand as well."""
         rarest = by_rarity[:, 0]
-        every = np.arange(len(held))
-        times = lengths[every, rarest]
-        row = np.repeat(every, times)
-        posting = np.repeat(self.begins[terms[every, rarest]] - (np.cumsum(times) - times), times) + np.arange(len(row))
+        first = terms[np.arange(len(terms)), rarest]
+        times = np.diff(self.begins)[first]
+        row = np.repeat(np.arange(len(terms)), times)
+        posting = np.repeat(self.begins[first] - (np.cumsum(times) - times), times) + np.arange(len(row))
         inside = self.postings[posting] % self.span
         if near is None:
             start = inside - rarest[row]
         else:
             start = (inside[:, None] - np.arange(near)).reshape(-1)
             row, inside = np.repeat(row, near), np.repeat(inside, near)
-        for k in range(1, codes.shape[1]):
+        for k in range(1, terms.shape[1]):
             column = by_rarity[row, k]
             term = terms[row, column]
             far = self.distance(term, start + column if near is None else start)
             right = (term < 0) | (far <= (0 if near is None else near - 1))
             row, start, inside = row[right], start[right], inside[right]
-        return held[row], start, inside
+        return row, start, inside
 
 
 def _search(windows: Windows, near: int | None) -> Callable:
@@ -144,8 +156,8 @@ def _search(windows: Windows, near: int | None) -> Callable:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                segment = _Segment(row, windows.vocabulary, windows.codes.shape[1])
+            for at in range(batch.num_rows):
+                segment = _Segment(batch.slice(at, 1), windows.vocabulary, windows.codes.shape[1])
                 window, start, inside = segment.matches(windows.codes, near)
                 doc = np.searchsorted(segment.documents, inside, side="right") - 1
                 end = np.minimum(start + lengths[window] - segment.documents[doc], segment.sizes[doc])
@@ -155,8 +167,7 @@ def _search(windows: Windows, near: int | None) -> Callable:
                 new = np.ones(len(doc) + 1, dtype=bool)
                 new[1:-1] = (doc[1:] != doc[:-1]) | (owner[1:] != owner[:-1]) | (start[1:] > end[:-1])
                 first, last = np.flatnonzero(new)[:-1], np.flatnonzero(new)[1:] - 1
-                ids = np.asarray(row["doc_ids"], dtype=np.int64)[doc[first]]
-                columns = [pa.array(ids), windows.ids.take(pa.array(owner[first])), pa.array(start[first]), pa.array(end[last])]
+                columns = [pa.array(segment.doc_ids[doc[first]]), windows.ids.take(pa.array(owner[first])), pa.array(start[first]), pa.array(end[last])]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "first_word", "end_word"])
 
     return search

@@ -24,14 +24,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``df`` once into a parquet table in the session's checkpoint folder and read it back.
 
     Stages that feed several branches (a window's base rows, its ledger) are
     otherwise recomputed per branch, each time rescanning the billing history.
     Writing a table computes the plan once, survives lost executors because the files
-    sit in shared storage, and lets later readers prune columns.
+    sit in shared storage, and lets later readers prune columns. ``options`` are those
+    of Spark's parquet writer.
     """
     path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/hourglass-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hourglass.llm.collocations import collocations, phrase_counts
@@ -94,6 +96,12 @@ def test_passages_in_a_segment_of_many_words_and_terms(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 0, 5, 17), (1, 2, 29_000, 29_012), (2, 3, 0, 6)]
 
 
+def test_segments_are_read_one_at_a_time(spark):
+    index = index_documents(corpus(spark, [f"{word} " * 500_000 for word in ("one", "two", "six")]).coalesce(1))
+    stored = [pq.ParquetFile(unquote(urlparse(path).path)).metadata for path in index.inputFiles()]
+    assert [file.row_group(i).num_rows for file in stored for i in range(file.num_row_groups)] == [1, 1, 1]
+
+
 def test_passages_with_words_moved_apart(spark):
     texts = ["one x two y three", "three one two", "one two", "one x x x x two three", "", "two three", "one"]
     index = index_documents(corpus(spark, texts))
