@@ -23,6 +23,7 @@ although they look like defects:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -365,11 +366,19 @@ class LedgerBuild:
 
 
 def build_ledger(
-    base: DataFrame, contacts: DataFrame, employees: DataFrame, config: ReportConfig = DEFAULT_CONFIG
+    base: DataFrame,
+    contacts: DataFrame,
+    employees: DataFrame,
+    config: ReportConfig = DEFAULT_CONFIG,
+    store: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> LedgerBuild:
-    """All stages from a window's base rows to its ledger."""
+    """All stages from a window's base rows to its ledger.
+
+    All three row kinds need the overlap hours. ``store`` may compute them once for all
+    (see :func:`hourglass.plans.materialize.materialize`); by default each joins the sessions anew.
+    """
     pairs = overlap_pairs(base, config)
-    overlap = overlap_hours_by_pair(pairs)
+    overlap = store(overlap_hours_by_pair(pairs))
     eligible = eligible_direct_providers(base, contacts, employees, config)
     d_tot = direct_hours_totals(base, eligible)
     s_tot = supervision_hours_totals(base)

@@ -16,6 +16,7 @@ report this reproduces, although they look like defects:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,12 @@ KEYED_DEDUP_KEYS = [
 
 
 def ledger_exact_dedup(ledger: DataFrame) -> DataFrame:
-    """Distinct ledger rows (nulls equal) with ``copies``, the number of input rows equal to each."""
+    """Distinct ledger rows (nulls equal) with ``copies``, the number of input rows equal to each.
+
+    The rows are dealt by client, so later steps that group by client and more need no further shuffle.
+    """
     cols = [c for c in LEDGER_COLUMNS if c in ledger.columns]
-    return ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return ledger.repartition("client_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _first_in_order(c: str, order: Column) -> Column:
@@ -223,15 +227,18 @@ class SummaryBuild:
     summary: DataFrame
 
 
-def build_summary(ledger: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> SummaryBuild:
+def build_summary(
+    ledger: DataFrame, config: ReportConfig = DEFAULT_CONFIG, store: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> SummaryBuild:
     """Ledger to summary rows ``(clinic, provider_id, provider_name, direct_hours, supervision_hours)``.
 
     A ledger without ``row_type`` takes the plain rollup instead of the
-    collapse-and-rollup path.
+    collapse-and-rollup path. Several steps read the rows left after both dedups;
+    ``store`` may compute these once for all.
     """
     has_kind = "row_type" in ledger.columns
     exact = ledger_exact_dedup(ledger).drop("copies")
-    keyed = ledger_keyed_dedup(exact)
+    keyed = store(ledger_keyed_dedup(exact))
     names_of_supervisors = supervisor_names(keyed)
     kept = supervisor_name_exclusion(keyed)
     if has_kind:

@@ -25,14 +25,15 @@ BILLING_COLUMNS = [
 ]
 
 
-def current_versions(billing: DataFrame) -> DataFrame:
+def current_versions(billing: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per ``entry_id``: its latest recorded version, all columns as stored.
 
     One shuffle on ``entry_id``; Spark inserts a partial per-key limit before the
     exchange, so repeats and superseded versions are mostly dropped map-side.
-    Columns a caller does not select are pruned below the window.
+    Columns a caller does not select are pruned below the window. Rows already dealt to
+    partitions by columns that follow from ``entry_id`` stay there if ``dealt_by`` names these.
     """
-    latest_first = Window.partitionBy("entry_id").orderBy(F.col("updated_at").desc())
+    latest_first = Window.partitionBy(*dealt_by, "entry_id").orderBy(F.col("updated_at").desc())
     return (
         billing.withColumn("_version_rank", F.row_number().over(latest_first))
         .where(F.col("_version_rank") == 1)
@@ -40,42 +41,22 @@ def current_versions(billing: DataFrame) -> DataFrame:
     )
 
 
-def latest_update_times(billing: DataFrame) -> DataFrame:
-    """``(entry_id, latest_updated_at)``: a narrow, hash-aggregated table of every entry's current version time."""
-    return billing.groupBy("entry_id").agg(F.max("updated_at").alias("latest_updated_at"))
-
-
 def current_in_window(billing: DataFrame, window: ReportWindow, columns: list[str] | None = None) -> DataFrame:
     """Current versions whose end time lies in ``window``.
 
     Equal to ``window_filter(current_versions(billing), window)`` but cheaper on a
-    long history. The wide rows are read with the window predicate pushed into
-    the scan. An entry is current in the window only if its latest version lies
-    there, so only entries with some version in the window need their latest
-    update time: the history's narrow ``(entry_id, updated_at)`` pairs are
-    semi-joined to those ids (Spark can apply the ids as a runtime bloom filter
-    on the history scan) before the per-entry maximum is taken. A row is kept
-    when it is its entry's latest version, so an entry whose latest version
-    moved out of the window is excluded even when an older version lies inside it.
+    long history. The wide rows are read with the window predicate pushed into the
+    scan. Of all other versions only entry and update time are needed, to tell whether
+    a later one took the entry out of the window. Both meet in one shuffle on
+    ``entry_id``, and only the latest version of an entry is looked at there.
     """
     columns = columns or BILLING_COLUMNS
     if "updated_at" not in columns or "entry_id" not in columns:
         raise ValueError("columns must include entry_id and updated_at")
-    in_window = billing.where(window.contains("end_ts")).select(*columns)
-    ids = in_window.select(F.col("entry_id").alias("_window_id"))
-    versions = billing.select("entry_id", "updated_at")
-    latest = latest_update_times(
-        versions.join(ids, versions["entry_id"] == ids["_window_id"], "left_semi")
-    ).withColumnRenamed("entry_id", "_entry_id")
-    return (
-        in_window.join(
-            latest,
-            (in_window["entry_id"] == latest["_entry_id"])
-            & (in_window["updated_at"] == latest["latest_updated_at"]),
-        )
-        .select(*columns)
-        .distinct()
-    )
+    inside = F.coalesce(window.contains("end_ts"), F.lit(False))
+    in_window = billing.where(window.contains("end_ts")).select(*columns, F.lit(True).alias("_inside"))
+    others = billing.where(~inside).select("entry_id", "updated_at", F.lit(False).alias("_inside"))
+    return current_versions(in_window.unionByName(others, allowMissingColumns=True)).where("_inside").select(*columns)
 
 
 def version_history(billing: DataFrame) -> DataFrame:

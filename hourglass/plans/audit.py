@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.operators.summary import KEYED_DEDUP_KEYS, high_direct_hours_outliers
+from hourglass.operators.summary import KEYED_DEDUP_KEYS, high_direct_hours_outliers, ledger_exact_dedup
 
 
 def _metric(name: str, df: DataFrame, value=None) -> DataFrame:
@@ -26,7 +26,7 @@ def stage_audit_metrics(
     """
     ledger = run.ledger.ledger
     summary = run.summary
-    exact = ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    exact = ledger_exact_dedup(ledger)
     keyed_groups = (
         summary.exact.where(F.col("provider_id").isNotNull())
         .groupBy(*[k for k in KEYED_DEDUP_KEYS if k in summary.exact.columns])
@@ -48,7 +48,7 @@ def stage_audit_metrics(
     parts = [
         _metric("ledger_rows", ledger),
         _metric("bacb_rows", run.bacb),
-        _metric("exact_duplicates_removed", exact, F.sum(F.col("_copies") - 1)),
+        _metric("exact_duplicates_removed", exact, F.sum(F.col("copies") - 1)),
         _metric("keyed_duplicates_removed", keyed_groups, F.sum(F.col("_members") - 1)),
         _metric("supervisor_names", summary.supervisor_names),
         _metric("excluded_rows", excluded),

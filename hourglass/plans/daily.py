@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -32,13 +34,21 @@ from hourglass.sources.tables import Tables
 
 @dataclass(frozen=True)
 class ReportRun:
-    """All stages of one window's run; nothing is computed until an action."""
+    """All stages of one window's run. Those after the ledger are built when they are first asked for."""
 
     window: ReportWindow
     ledger: LedgerBuild
     bacb: DataFrame
-    summary: SummaryBuild
-    report: DataFrame
+    config: ReportConfig
+    store: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def summary(self) -> SummaryBuild:
+        return build_summary(self.ledger.ledger, self.config, self.store)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return compliance_report(self.summary.summary, self.bacb)
 
 
 def build_run(
@@ -52,29 +62,25 @@ def build_run(
 
     ``current`` may pass a maintained current-state billing table; by default
     the current versions are derived from the raw extract. With
-    ``materialized`` the window's base rows and its ledger are each computed
-    once into the shared checkpoint folder, because four branches read the
-    base rows and the summary reads the ledger several times.
+    ``materialized`` every table that several later stages read is computed once
+    into the shared checkpoint folder: the window's base rows, the overlap hours,
+    the ledger and its rows left after both dedups.
     """
+    store = materialize if materialized else lambda df: df
     if materialized and current is None:
         # Both the base rows and the BACB rows come from the window's current entries;
         # computing them once scans the billing history once.
         current = materialize(current_in_window(tables.billing_entries, window, WINDOW_ENTRY_COLUMNS))
-    base = window_base_rows(tables, window, config, current)
-    if materialized:
-        base = materialize(base)
-    ledger = build_ledger(base, tables.contacts, tables.employees, config)
-    if materialized:
-        ledger = replace(ledger, ledger=materialize(ledger.ledger))
+    base = store(window_base_rows(tables, window, config, current))
+    ledger = build_ledger(base, tables.contacts, tables.employees, config, store)
+    ledger = replace(ledger, ledger=store(ledger.ledger))
     bacb = bacb_supervision_hours(bacb_rows(tables, window, config, current))
-    summary = build_summary(ledger.ledger, config)
-    report = compliance_report(summary.summary, bacb)
-    return ReportRun(window, ledger, bacb, summary, report)
+    return ReportRun(window, ledger, bacb, config, store)
 
 
 def report_from_snapshots(ledger: DataFrame, bacb: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> tuple[SummaryBuild, DataFrame]:
     """Summary and report rebuilt from a ledger and BACB hours read back from snapshots."""
-    summary = build_summary(ledger, config)
+    summary = build_summary(ledger, config, materialize)
     return summary, compliance_report(summary.summary, bacb)
 
 
