@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.operators.extract import window_base_rows
 from hourglass.operators.ledger import build_ledger
-from hourglass.operators.versions import BILLING_COLUMNS, current_versions
+from hourglass.operators.versions import BILLING_COLUMNS
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.materialize import materialize
 from hourglass.schemas import LEDGER
@@ -57,8 +57,8 @@ class LedgerStore:
         touched = sorted(r["bucket"] for r in clients.select("bucket").distinct().collect())  # at most `buckets` numbers
         if touched:
             others = known.where(self.window.contains("end_ts")).join(clients, "client_id", "left_semi").select(*BILLING_COLUMNS)
-            base = window_base_rows(self.tables, self.window, self.config, current_versions(others.unionByName(changed)))
-            fresh = build_ledger(materialize(base), self.tables.contacts, self.tables.employees, self.config).ledger
+            base = window_base_rows(self.tables.with_billing(others.unionByName(changed)), self.window, self.config)
+            fresh = build_ledger(materialize(base), self.tables.contacts, self.tables.employees, self.config, materialize).ledger
             kept = self.read(touched).join(clients, "client_id", "left_anti").select(*LEDGER.names)
             rows = kept.unionByName(fresh).select(*LEDGER.names, self._bucket())
             write_buckets(marked(rows, touched, self.spark), self.path)

@@ -31,9 +31,12 @@ def bucket_of(entry_id: Column | str, ids_per_bucket: int) -> Column:
     return F.coalesce(F.floor(c / F.lit(ids_per_bucket)).cast("long"), F.lit(-1).cast("long"))
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df``, leaving the others. One task writes each, so ``df`` should hold whole buckets."""
-    df.repartition("bucket").write.partitionBy("bucket").parquet(next_version(df.sparkSession, path))
+def write_buckets(df: DataFrame, path: str, dealt: bool = False) -> None:
+    """Replace the buckets present in ``df``, leaving the others. One task writes each, so ``df`` should hold whole buckets.
+
+    ``dealt`` tells that every bucket's rows are in one partition already.
+    """
+    (df if dealt else df.repartition("bucket")).write.partitionBy("bucket").parquet(next_version(df.sparkSession, path))
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
@@ -73,7 +76,8 @@ class CurrentStateTable:
         incoming = batch.select(*BILLING_COLUMNS).withColumn("bucket", bucket_of("entry_id", self.ids_per_bucket))
         touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
         if touched:
-            write_buckets(current_versions(self.read_bucketed(touched).unionByName(incoming)), self.path)
+            versions = self.read_bucketed(touched).unionByName(incoming).repartition("bucket")
+            write_buckets(current_versions(versions, "bucket"), self.path, dealt=True)
         return self.read_bucketed(touched), touched
 
 

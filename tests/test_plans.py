@@ -8,6 +8,7 @@ from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run
 from hourglass.schemas import BILLING_ENTRIES, INPUTS, LEDGER
 from hourglass.sources.tables import Tables
+from hourglass.streaming.state import CurrentStateTable
 
 
 def plan(df):
@@ -40,3 +41,11 @@ def test_overlap_hours_and_deduplicated_rows_are_computed_once(spark):
     tables = Tables(*(spark.createDataFrame([], INPUTS[t]) for t in ("billing_entries", "service_codes", "client_roster", "contacts", "employees")))
     run = build_run(tables, ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)))
     assert shuffles(run.ledger.overlap) == shuffles(run.summary.keyed) == 0
+
+
+def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr("hourglass.streaming.state.write_buckets", lambda df, *_, **options: written.append((df, options)))
+    CurrentStateTable(spark, scratch).upsert(billing(spark, (1, 2, 1), (1, 9, 2)), 0)
+    (merged, options), = written
+    assert shuffles(merged) == 1 and options == {"dealt": True} and merged.count() == 1
