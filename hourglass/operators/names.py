@@ -35,11 +35,12 @@ def similar_texts(left: DataFrame, right: DataFrame, max_edits: int) -> DataFram
     Two such texts have a form in common that is left after deleting at most that many
     characters from each. They meet on a hash of it, then the exact distance decides, so
     only texts that nearly agree are ever compared. The number of forms grows with the
-    length of a text to the power of ``max_edits``; it suits names and codes.
+    length of a text to the power of ``max_edits``; it suits names and codes. Forms are
+    many times the texts, which size estimates do not see, so neither side is broadcast.
     """
     l = left.select("a").distinct().withColumn("_form", F.explode(_shortened(F.col("a"), max_edits)))
     r = right.select("b").distinct().withColumn("_form", F.explode(_shortened(F.col("b"), max_edits)))
-    met = l.join(r, "_form").select("a", "b").distinct()
+    met = l.join(r.hint("merge"), "_form").select("a", "b").distinct()
     return met.withColumn("edits", F.levenshtein("a", "b")).where(F.col("edits") <= max_edits)
 
 

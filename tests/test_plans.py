@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
@@ -49,3 +50,8 @@ def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monk
     CurrentStateTable(spark, scratch).upsert(billing(spark, (1, 2, 1), (1, 9, 2)), 0)
     (merged, options), = written
     assert shuffles(merged) == 1 and options == {"dealt": True} and merged.count() == 1
+
+
+def test_shortened_names_are_not_broadcast(spark):
+    names = spark.createDataFrame([("jo marsh",)], "a string")
+    assert "SortMergeJoin [_form" in plan(similar_texts(names, names.withColumnRenamed("a", "b"), 2))
