@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,11 +247,16 @@ def month_over_month_change(previous: DataFrame, current: DataFrame) -> DataFram
 
 
 def approx_distinct_clients(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each provider's distinct clients; repeats never change it."""
+    """HyperLogLog estimate of each provider's distinct clients; repeats never change it.
+
+    ``rsd`` is the largest relative standard deviation. A sketch grows with the clients it has
+    seen, and a task holds few of them at once, so memory does not grow with the providers.
+    """
+    log2_registers = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         current.where(F.col("provider_id").isNotNull())
         .groupBy("provider_id")
-        .agg(F.approx_count_distinct("client_id", rsd).alias("approx_clients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_registers)).alias("approx_clients"))
     )
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from hourglass.operators.analytics import approx_distinct_clients
 from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
@@ -55,3 +56,10 @@ def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monk
 def test_shortened_names_are_not_broadcast(spark):
     names = spark.createDataFrame([("jo marsh",)], "a string")
     assert "SortMergeJoin [_form" in plan(similar_texts(names, names.withColumnRenamed("a", "b"), 2))
+
+
+def test_client_sketches_are_not_all_held_at_once(spark):
+    current = spark.createDataFrame([(1, 5), (1, 5), (1, 6), (2, None), (None, 5)], "provider_id long, client_id long")
+    found = approx_distinct_clients(current)
+    assert "ObjectHashAggregate" in plan(found)  # goes on by sorting once it has met many keys
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (2, 0)]
