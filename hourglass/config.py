@@ -52,8 +52,9 @@ class ReportConfig:
     max_lag_business_days: int = 2
     # Resume date when nothing has been published yet: as_of minus this many days.
     resume_lookback_days: int = 7
-    # Width in hours of the time buckets that partition the interval-overlap join.
-    overlap_bucket_hours: int = 4
+    # Width in hours of the time buckets that partition the interval-overlap join. Few sessions
+    # pass midnight, so with whole days almost every session is in one bucket only.
+    overlap_bucket_hours: int = 24
 
 
 DEFAULT_CONFIG = ReportConfig()

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONG_DAYS = 7  # an interval over more days than this is long
-WIDE = 512  # buckets in a wide one
+WIDE = 512  # buckets of four hours in a wide one, which long intervals are joined in
 BROADCAST_ROWS = 20_000  # long intervals of one side that may be sent to every task
 
 
@@ -93,5 +93,5 @@ def interval_overlap_join(
             both[rare] = F.broadcast(both[rare])
             pairs = pairs.unionByName(joined(*both, None))
         elif count:
-            pairs = pairs.unionByName(joined(l, r, bucket_hours * WIDE))
+            pairs = pairs.unionByName(joined(l, r, max(bucket_hours, 4 * WIDE)))
     return pairs

@@ -68,13 +68,11 @@ def overlap_pairs(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
     Providers and locations are not compared. Double direct entries pair
     separately. ``overlap_minutes`` follows the minute-boundary rule from the
     later start to the earlier end. Client name and office ride along for the
-    per-pair rollup.
+    per-pair rollup, on the supervision rows because these are fewer.
     """
     d = direct_rows(base).select(
         F.col("entry_id").alias("direct_entry_id"),
         F.col("client_id").alias("client_id"),
-        F.col("client_name").alias("client_name"),
-        F.col("office").alias("office"),
         F.col("provider_id").alias("direct_provider_id"),
         F.col("location").alias("direct_location"),
         F.col("start_ts").alias("d_start"),
@@ -83,6 +81,8 @@ def overlap_pairs(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
     s = supervision_rows(base).select(
         F.col("entry_id").alias("supervision_entry_id"),
         F.col("client_id").alias("s_client_id"),
+        F.col("client_name").alias("client_name"),
+        F.col("office").alias("office"),
         F.col("provider_id").alias("supervisor_id"),
         F.col("location").alias("supervisor_location"),
         F.col("start_ts").alias("s_start"),
@@ -175,19 +175,19 @@ def direct_hours_totals(base: DataFrame, eligible: DataFrame) -> DataFrame:
     """Unrounded direct minutes and hours per client, eligible provider and direct location.
 
     Direct rows are first made distinct on client, provider, times and location,
-    so a session entered twice counts once; each row's minutes are multiplied by
-    its provider's weight.
+    so a session entered twice counts once; the minutes are multiplied by the
+    provider's weight. The rows are dealt once for both steps, and only their
+    totals meet the weights.
     """
-    distinct = direct_rows(base).select(
-        "client_id", "client_name", "office", "provider_id", "start_ts", "end_ts", "location"
-    ).distinct()
-    weighted = distinct.join(
-        eligible.withColumnRenamed("provider_id", "_eligible_id"),
-        distinct["provider_id"].eqNullSafe(F.col("_eligible_id")),
+    keys = ["client_id", "provider_id", "location"]
+    distinct = direct_rows(base).select(*keys, "client_name", "office", "start_ts", "end_ts").repartition(*keys).distinct()
+    totals = distinct.groupBy(*keys, "client_name", "office").agg(F.sum(minutes_between("start_ts", "end_ts")).alias("_minutes"))
+    weights = eligible.groupBy(F.col("provider_id").alias("_eligible_id")).agg(F.sum("weight").alias("weight"))
+    return (
+        totals.join(weights, totals["provider_id"].eqNullSafe(F.col("_eligible_id")))
+        .select("client_id", "client_name", "office", "provider_id", "location", (F.col("_minutes") * F.col("weight")).alias("total_minutes"))
+        .withColumn("total_hours", float_hours("total_minutes"))
     )
-    return weighted.groupBy("client_id", "client_name", "office", "provider_id", "location").agg(
-        F.sum(minutes_between("start_ts", "end_ts") * F.col("weight")).alias("total_minutes")
-    ).withColumn("total_hours", float_hours("total_minutes"))
 
 
 def supervision_hours_totals(base: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from hourglass.config import DEFAULT_CONFIG
 from hourglass.operators.analytics import approx_distinct_clients
+from hourglass.operators.intervals import _in_buckets
+from hourglass.operators.ledger import direct_hours_totals
 from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
@@ -45,6 +48,23 @@ def test_overlap_hours_and_deduplicated_rows_are_computed_once(spark):
     assert shuffles(run.ledger.overlap) == shuffles(run.summary.keyed) == 0
 
 
+def no_tables(spark):
+    return Tables(*(spark.createDataFrame([], INPUTS[t]) for t in ("billing_entries", "service_codes", "client_roster", "contacts", "employees")))
+
+
+def test_a_day_session_is_joined_in_one_bucket(spark):
+    session = spark.createDataFrame([(dt.datetime(2026, 10, 2, 9), dt.datetime(2026, 10, 2, 15))], "s timestamp_ntz, e timestamp_ntz")
+    assert _in_buckets(session, ("s", "e"), DEFAULT_CONFIG.overlap_bucket_hours, "b").count() == 1
+
+
+def test_direct_sessions_are_dealt_once_for_their_totals(spark):
+    session = (5, "Jo", "North", 7, dt.datetime(2026, 10, 2, 9), dt.datetime(2026, 10, 2, 10), "Home", "direct")
+    base = spark.createDataFrame([session, session], "client_id long, client_name string, office string, provider_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, location string, role string")
+    found = direct_hours_totals(base, spark.createDataFrame([(7, 2), (None, 1)], "provider_id long, weight long"))
+    assert plan(found).count("Exchange hashpartitioning(client_id") == 1
+    assert [(r.provider_id, r.total_minutes) for r in found.collect()] == [(7, 120)]
+
+
 def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monkeypatch):
     written = []
     monkeypatch.setattr("hourglass.streaming.state.write_buckets", lambda df, *_, **options: written.append((df, options)))
