@@ -630,9 +630,8 @@ def report_snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     t = Tables.load(spark, root)
     layout = OutputLayout(output_root(spark, "daily"))
     dates = [date.fromisoformat(d.strip()) for d in _param(spark, "hourglass.publish.dates").split(",") if d.strip()]
-    current = history.current_for_dates(t, dates)
-    for d in dates:
-        publish_report(build_run(t, ReportWindow.month_to_date(d), current=current), layout, d)
+    for d, run in history.month_to_date_runs(t, dates):
+        publish_report(run, layout, d)
     return read_history(spark, layout.report)
 
 

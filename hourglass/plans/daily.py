@@ -15,7 +15,7 @@ from hourglass.operators.ledger import LedgerBuild, build_ledger
 from hourglass.operators.report import bacb_supervision_hours, compliance_report, daily_report_rows
 from hourglass.operators.summary import SummaryBuild, build_summary
 from hourglass.operators.versions import current_in_window
-from hourglass.operators.windows import ReportWindow
+from hourglass.operators.windows import ReportWindow, window_filter
 from hourglass.plans.materialize import materialize
 
 # Columns of the current entries that a window's run reads.
@@ -57,11 +57,13 @@ def build_run(
     config: ReportConfig = DEFAULT_CONFIG,
     current: DataFrame | None = None,
     materialized: bool = True,
+    base: DataFrame | None = None,
 ) -> ReportRun:
     """Ledger, BACB hours, summary and report of ``window``.
 
     ``current`` may pass a maintained current-state billing table; by default
-    the current versions are derived from the raw extract. With
+    the current versions are derived from the raw extract. ``base`` may pass stored
+    base rows of a window that covers this one, for several runs to share. With
     ``materialized`` every table that several later stages read is computed once
     into the shared checkpoint folder: the window's base rows, the overlap hours,
     the ledger and its rows left after both dedups.
@@ -71,7 +73,10 @@ def build_run(
         # Both the base rows and the BACB rows come from the window's current entries;
         # computing them once scans the billing history once.
         current = materialize(current_in_window(tables.billing_entries, window, WINDOW_ENTRY_COLUMNS))
-    base = store(window_base_rows(tables, window, config, current))
+    if base is None:
+        base = store(window_base_rows(tables, window, config, current))
+    else:
+        base = window_filter(base, window)
     ledger = build_ledger(base, tables.contacts, tables.employees, config, store)
     ledger = replace(ledger, ledger=store(ledger.ledger))
     bacb = bacb_supervision_hours(bacb_rows(tables, window, config, current))

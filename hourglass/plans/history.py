@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.operators.analytics import month_over_month_change
+from hourglass.operators.extract import window_base_rows
 from hourglass.operators.quality import known_at
 from hourglass.operators.report import daily_report_rows
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
-from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, build_run, closed_month_report
+from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, ReportRun, build_run, closed_month_report
 from hourglass.plans.materialize import materialize
 from hourglass.plans.publish import publish_report, write_ledger_snapshots
 from hourglass.schemas import DAILY_REPORT
@@ -25,10 +27,22 @@ def _dates(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def current_for_dates(tables: Tables, dates: list[date]) -> DataFrame:
-    """Current entries of the span that covers every run date's month to date, computed once for all runs."""
-    span = ReportWindow(min(d.replace(day=1) for d in dates), max(dates) + timedelta(days=1))
-    return materialize(current_in_window(tables.billing_entries, span, WINDOW_ENTRY_COLUMNS))
+def month_to_date_runs(tables: Tables, dates: list[date], config: ReportConfig = DEFAULT_CONFIG) -> Iterator[tuple[date, ReportRun]]:
+    """Each run date, in the given order, with its month-to-date run.
+
+    All runs use the entries current now. These and the base rows are computed once, for a span
+    that covers every window. A date that comes again gets the same run again.
+    """
+    if not dates:
+        return
+    span = ReportWindow(min(d.replace(day=1) for d in dates), max(dates))
+    current = materialize(current_in_window(tables.billing_entries, span, WINDOW_ENTRY_COLUMNS))
+    base = materialize(window_base_rows(tables, span, config, current))
+    runs: dict[date, ReportRun] = {}
+    for d in dates:
+        if d not in runs:
+            runs[d] = build_run(tables, ReportWindow.month_to_date(d), config, current, base=base)
+        yield d, runs[d]
 
 
 def report_history_backfill(
@@ -40,8 +54,7 @@ def report_history_backfill(
 ) -> DataFrame:
     """The daily report for every run date in ``[first, last]``, as if each day's run had happened.
 
-    All runs use the entries current now. The current versions of the span
-    covering every window are computed once and shared by the runs; each run's
+    All runs use the entries current now, which they share with the base rows; each run's
     report is materialized before the next starts, so the plan does not grow
     with the number of dates. With an output ``layout`` each run date's
     outputs are written as the daily job writes them, and the report history
@@ -52,10 +65,8 @@ def report_history_backfill(
     runs = [d for d in dates if d.day != 1]
     if not runs:
         return spark.createDataFrame([], DAILY_REPORT)
-    current = current_for_dates(tables, runs)
     out = None
-    for d in runs:
-        run = build_run(tables, ReportWindow.month_to_date(d), config, current=current)
+    for d, run in month_to_date_runs(tables, runs, config):
         if layout is not None:
             write_ledger_snapshots(run, layout, d)
             rows = publish_report(run, layout, d, config)

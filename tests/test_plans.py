@@ -11,6 +11,7 @@ from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run
+from hourglass.plans.history import month_to_date_runs
 from hourglass.schemas import BILLING_ENTRIES, INPUTS, LEDGER
 from hourglass.sources.tables import Tables
 from hourglass.streaming.state import CurrentStateTable
@@ -65,6 +66,13 @@ def test_direct_sessions_are_dealt_once_for_their_totals(spark):
     assert [(r.provider_id, r.total_minutes) for r in found.collect()] == [(7, 120)]
 
 
+def test_run_dates_share_their_entries_and_a_repeated_date_its_run(spark):
+    days = [dt.date(2026, 10, d) for d in (3, 4, 3)]
+    found = list(month_to_date_runs(no_tables(spark), days))
+    assert [d for d, _ in found] == days and found[0][1] is found[2][1]
+    assert found[0][1].ledger.base.inputFiles() == found[1][1].ledger.base.inputFiles()
+
+
 def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monkeypatch):
     written = []
     monkeypatch.setattr("hourglass.streaming.state.write_buckets", lambda df, *_, **options: written.append((df, options)))
