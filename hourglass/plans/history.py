@@ -119,8 +119,10 @@ def month_over_month_provider_change(tables: Tables, month: date, config: Report
     """Each provider's supervision percent in ``month`` against the calendar month before."""
     first = month.replace(day=1)
     previous = (first - timedelta(days=1)).replace(day=1)
+    both = ReportWindow(previous, ReportWindow.calendar_month(first).end)
+    current = materialize(current_in_window(tables.billing_entries, both, WINDOW_ENTRY_COLUMNS))
     return month_over_month_change(
-        closed_month_report(tables, previous, config), closed_month_report(tables, first, config)
+        closed_month_report(tables, previous, config, current), closed_month_report(tables, first, config, current)
     )
 
 

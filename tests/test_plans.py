@@ -11,7 +11,7 @@ from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import build_run
-from hourglass.plans.history import month_to_date_runs
+from hourglass.plans.history import month_over_month_provider_change, month_to_date_runs
 from hourglass.schemas import BILLING_ENTRIES, INPUTS, LEDGER
 from hourglass.sources.tables import Tables
 from hourglass.streaming.state import CurrentStateTable
@@ -73,6 +73,15 @@ def test_run_dates_share_their_entries_and_a_repeated_date_its_run(spark):
     assert found[0][1].ledger.base.inputFiles() == found[1][1].ledger.base.inputFiles()
 
 
+def test_two_months_are_compared_after_one_pass_over_the_versions(spark, monkeypatch):
+    passes = []
+    counted = lambda *args: passes.append(args) or current_in_window(*args)
+    monkeypatch.setattr("hourglass.plans.history.current_in_window", counted)
+    monkeypatch.setattr("hourglass.plans.daily.current_in_window", counted)
+    assert month_over_month_provider_change(no_tables(spark), dt.date(2026, 10, 1)).count() == 0
+    assert len(passes) == 1
+
+
 def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monkeypatch):
     written = []
     monkeypatch.setattr("hourglass.streaming.state.write_buckets", lambda df, *_, **options: written.append((df, options)))
