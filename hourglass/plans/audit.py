@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.operators.report import compliance_report
 from hourglass.operators.summary import KEYED_DEDUP_KEYS, high_direct_hours_outliers, ledger_exact_dedup
 
 
@@ -20,17 +21,21 @@ def stage_audit_metrics(
 ) -> DataFrame:
     """Counts of ledger, BACB, removed duplicates, supervisors, excluded, relabelled, summary, report and outlier rows.
 
-    Each metric is one aggregate over one stage of the same run; differences
+    Each metric is an aggregate over one stage of the same run; differences
     are counted directly (copies beyond the first, group members beyond the
     first, rows matching a supervisor name), never by subtracting two jobs.
     """
     ledger = run.ledger.ledger
     summary = run.summary
-    exact = ledger_exact_dedup(ledger)
-    keyed_groups = (
-        summary.exact.where(F.col("provider_id").isNotNull())
-        .groupBy(*[k for k in KEYED_DEDUP_KEYS if k in summary.exact.columns])
-        .agg(F.count(F.lit(1)).alias("_members"))
+    # Both kinds of duplicates are counted in one pass, as both dedups deal the rows by client.
+    groups = (
+        ledger_exact_dedup(ledger)
+        .groupBy(*[k for k in KEYED_DEDUP_KEYS if k in ledger.columns])
+        .agg(F.sum(F.col("copies") - 1).alias("_copies"), (F.count(F.lit(1)) - 1).alias("_others"))
+    )
+    removed = groups.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("_exact"),
+        F.coalesce(F.sum(F.when(F.col("provider_id").isNotNull(), F.col("_others"))), F.lit(0)).alias("_keyed"),
     )
     excluded = summary.keyed.join(
         summary.supervisor_names,
@@ -38,8 +43,8 @@ def stage_audit_metrics(
         & (summary.keyed["provider_last"] == summary.supervisor_names["_slast"]),
         "left_semi",
     )
-    summary_table = summary.summary if summary_rows is None else summary_rows
-    report_table = run.report if report_rows is None else report_rows
+    summary_table = run.store(summary.summary) if summary_rows is None else summary_rows
+    report_table = compliance_report(summary_table, run.bacb) if report_rows is None else report_rows
     outliers = (
         high_direct_hours_outliers(summary_table)
         if limit is None
@@ -48,8 +53,7 @@ def stage_audit_metrics(
     parts = [
         _metric("ledger_rows", ledger),
         _metric("bacb_rows", run.bacb),
-        _metric("exact_duplicates_removed", exact, F.sum(F.col("copies") - 1)),
-        _metric("keyed_duplicates_removed", keyed_groups, F.sum(F.col("_members") - 1)),
+        removed.selectExpr("stack(2, 'exact_duplicates_removed', _exact, 'keyed_duplicates_removed', _keyed) AS (metric, value)"),
         _metric("supervisor_names", summary.supervisor_names),
         _metric("excluded_rows", excluded),
         _metric("relabelled_rows", summary.labelled, F.count(F.when(F.col("relabelled"), 1))),

@@ -10,6 +10,7 @@ from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow
+from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import build_run
 from hourglass.plans.history import month_over_month_provider_change, month_to_date_runs
 from hourglass.schemas import BILLING_ENTRIES, INPUTS, LEDGER
@@ -82,6 +83,11 @@ def test_two_months_are_compared_after_one_pass_over_the_versions(spark, monkeyp
     assert len(passes) == 1
 
 
+def test_duplicates_are_counted_in_one_pass(spark):
+    run = build_run(no_tables(spark), ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)))
+    assert plan(stage_audit_metrics(run)).count("REPARTITION_BY_COL") == 1
+
+
 def test_a_batch_is_merged_into_the_state_after_one_shuffle(spark, scratch, monkeypatch):
     written = []
     monkeypatch.setattr("hourglass.streaming.state.write_buckets", lambda df, *_, **options: written.append((df, options)))
