@@ -485,7 +485,7 @@ def provider_supervision_summary(spark: SparkSession, root: str) -> DataFrame:
     summary = materialize(run.summary.summary)
     write_dated(summary, layout.summary, run_date)
     write_dated(high_direct_hours_outliers(summary, DEFAULT_CONFIG.outlier_direct_hours), layout.outliers, run_date)
-    write_dated(stage_audit_metrics(run), layout.audit, run_date)
+    write_dated(stage_audit_metrics(run, summary_rows=summary), layout.audit, run_date)
     return summary
 
 
