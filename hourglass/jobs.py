@@ -408,7 +408,7 @@ def provider_percent_audit(spark: SparkSession, root: str) -> DataFrame:
     t, window = Tables.load(spark, root), window_param(spark)
     entries = materialize(current_in_window(t.billing_entries, window, WINDOW_ENTRY_COLUMNS))
     base = materialize(window_base_rows(t, window, current=entries))
-    return cover.provider_percent_audit(build_run(t, window, current=entries).report, sessions.supervised_sessions(base))
+    return cover.provider_percent_audit(build_run(t, window, current=entries, base=base).report, sessions.supervised_sessions(base))
 
 
 def session_report_trace(spark: SparkSession, root: str) -> DataFrame:
