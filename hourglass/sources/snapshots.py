@@ -59,13 +59,14 @@ def write_csv_snapshot(tables: dict[str, DataFrame], root: str, run_date: date)
     """Make the named tables the CSV snapshot of ``run_date``: all of them, or nothing.
 
     They are written into one version of the date's folder, which their row counts complete.
-    A write that stops before leaves the date as it was. An empty field means null.
+    A write that stops before leaves the date as it was. An empty field means null. The files
+    are compressed, as a ledger repeats the same names on many rows.
     """
     spark = next(iter(tables.values())).sparkSession
     version = next_version(spark, _date_folder(root, run_date))
     counts = spark.createDataFrame([], "table string, snapshot string, rows long")
     for name, rows in tables.items():
-        rows.write.options(**CSV_OPTIONS).csv(f"{version}/table={name}")
+        rows.write.options(**CSV_OPTIONS).csv(f"{version}/table={name}", compression="gzip")
         counts = counts.unionByName(rows.agg(F.lit("row_counts").alias("table"), F.lit(name).alias("snapshot"), F.count(F.lit(1)).alias("rows")))
     counts.write.mode("append").partitionBy("table").options(**CSV_OPTIONS).csv(version)
 

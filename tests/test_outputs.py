@@ -150,6 +150,8 @@ def test_a_stopped_snapshot_leaves_its_date_as_it_was(spark, scratch):
             write_csv_snapshot({"names": names.limit(0), "hours": fails}, scratch, day)
     assert [r.run_date for r in published_run_dates(spark, scratch).collect()] == [first]
     assert rows_of_spark(read_csv_snapshot(spark, scratch, first, "names", names.schema)) == rows_of_spark(names)
+    written = read_csv_snapshot(spark, scratch, first, "names", names.schema).inputFiles()
+    assert written and all(file.endswith(".csv.gz") for file in written)
     counts = read_csv_snapshot(spark, scratch, first, "row_counts", spark.createDataFrame([], "snapshot string, rows long").schema)
     assert {tuple(r) for r in counts.collect()} == {("names", 2), ("hours", 1)}
     write_csv_snapshot({"names": names, "hours": hours}, scratch, second)
