@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
@@ -213,10 +213,10 @@ def late_entries_after_publish(billing: DataFrame, as_of: date, config: ReportCo
     )
 
 
-def known_at(billing: DataFrame, as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The billing versions recorded at or before ``as_of``'s run cut-off."""
+def known_at(as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """Whether a billing version was recorded at or before ``as_of``'s run cut-off."""
     cutoff = F.lit(run_cutoff(as_of, config).isoformat(sep=" ")).cast("timestamp_ntz")
-    return billing.where(F.col("updated_at") <= cutoff)
+    return F.col("updated_at") <= cutoff
 
 
 def location_mapping_cleanup(mapping: DataFrame) -> DataFrame:

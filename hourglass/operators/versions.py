@@ -7,7 +7,7 @@ version with the latest ``updated_at``. Versions sharing ``entry_id`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.operators.windows import ReportWindow
@@ -51,12 +51,33 @@ def current_in_window(billing: DataFrame, window: ReportWindow, columns: list[st
     ``entry_id``, and only the latest version of an entry is looked at there.
     """
     columns = columns or BILLING_COLUMNS
+    return current_versions(_narrow_outside(billing, window, columns)).where("_inside").select(*columns)
+
+
+def _narrow_outside(billing: DataFrame, window: ReportWindow, columns: list[str]) -> DataFrame:
+    """All versions with ``_inside``; those that end outside ``window`` keep entry and update time only."""
     if "updated_at" not in columns or "entry_id" not in columns:
         raise ValueError("columns must include entry_id and updated_at")
     inside = F.coalesce(window.contains("end_ts"), F.lit(False))
     in_window = billing.where(window.contains("end_ts")).select(*columns, F.lit(True).alias("_inside"))
     others = billing.where(~inside).select("entry_id", "updated_at", F.lit(False).alias("_inside"))
-    return current_versions(in_window.unionByName(others, allowMissingColumns=True)).where("_inside").select(*columns)
+    return in_window.unionByName(others, allowMissingColumns=True)
+
+
+def current_then_and_now(billing: DataFrame, window: ReportWindow, known: Column, columns: list[str]) -> DataFrame:
+    """Versions in ``window`` that were current when only ``known`` ones were recorded (``current_then``), are so now (``current_now``), or both.
+
+    Either flag selects what :func:`current_in_window` gives for the known versions or for
+    all, but the history is read and dealt by entry only once.
+    """
+    versions = _narrow_outside(billing, window, columns).withColumn("_late", ~known).repartition("entry_id")
+    latest_first = Window.partitionBy("entry_id", "_late").orderBy(F.col("updated_at").desc())
+    return (
+        versions.withColumn("_corrected", F.max("_late").over(Window.partitionBy("entry_id")))
+        .withColumn("_version_rank", F.row_number().over(latest_first))
+        .where((F.col("_version_rank") == 1) & F.col("_inside"))
+        .select(*columns, (~F.col("_late")).alias("current_then"), (F.col("_late") == F.col("_corrected")).alias("current_now"))
+    )
 
 
 def version_history(billing: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from hourglass.operators.analytics import month_over_month_change
 from hourglass.operators.extract import window_base_rows
 from hourglass.operators.quality import known_at
 from hourglass.operators.report import daily_report_rows
-from hourglass.operators.versions import current_in_window
+from hourglass.operators.versions import current_in_window, current_then_and_now
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, ReportRun, build_run, closed_month_report
 from hourglass.plans.materialize import materialize
@@ -79,12 +79,11 @@ def report_history_backfill(
 def late_entry_impact(tables: Tables, as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """A run's report as publishable at its cut-off against the same report restated from all rows now."""
     window = ReportWindow.month_to_date(as_of)
-    published = daily_report_rows(
-        build_run(tables.with_billing(known_at(tables.billing_entries, as_of, config)), window, config).report,
-        as_of,
-        config,
+    entries = materialize(current_then_and_now(tables.billing_entries, window, known_at(as_of, config), WINDOW_ENTRY_COLUMNS))
+    published, restated = (
+        daily_report_rows(build_run(tables, window, config, entries.where(when)).report, as_of, config)
+        for when in ("current_then", "current_now")
     )
-    restated = daily_report_rows(build_run(tables, window, config).report, as_of, config)
 
     def per_pair(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy("clinic", "provider_id").agg(

@@ -2,13 +2,16 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hourglass.config import DEFAULT_CONFIG
 from hourglass.operators.analytics import approx_distinct_clients
 from hourglass.operators.intervals import _in_buckets
 from hourglass.operators.ledger import direct_hours_totals
 from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
-from hourglass.operators.versions import current_in_window
+from hourglass.operators.trace import session_report_trace
+from hourglass.operators.versions import current_in_window, current_then_and_now
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import build_run
@@ -106,3 +109,14 @@ def test_client_sketches_are_not_all_held_at_once(spark):
     found = approx_distinct_clients(current)
     assert "ObjectHashAggregate" in plan(found)  # goes on by sorting once it has met many keys
     assert sorted(map(tuple, found.collect())) == [(1, 2), (2, 0)]
+
+
+def test_then_and_now_are_told_apart_in_one_shuffle(spark):
+    window, columns = ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)), ["entry_id", "end_ts", "updated_at"]
+    # Unchanged; moved out late; moved in late; corrected late; recorded late; recorded twice and corrected early.
+    versions = billing(spark, (1, 2, 1), (2, 2, 1), (2, 9, 7), (3, 9, 1), (3, 3, 7), (4, 2, 1), (4, 3, 7), (5, 4, 8), (6, 1, 1), (6, 2, 3), (6, 2, 3))
+    known = F.col("updated_at") <= F.lit("2026-10-05").cast("timestamp_ntz")
+    both = current_then_and_now(versions, window, known, columns)
+    assert shuffles(both) == 1
+    for flag, rows in (("current_then", versions.where(known)), ("current_now", versions)):
+        assert sorted(both.where(flag).select(*columns).collect()) == sorted(current_in_window(rows, window, columns).collect())
