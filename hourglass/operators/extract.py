@@ -65,35 +65,55 @@ def window_base_rows(
     ``current`` may supply already-current entries (for example a maintained
     current-state table); otherwise they are derived from the raw versions.
     """
+    return base_rows_of(window_sessions(tables, window, config, current)).select(
+        "entry_id",
+        "client_id",
+        "client_name",
+        "office",
+        "provider_id",
+        "service_code_id",
+        "service_code",
+        "role",
+        "start_ts",
+        "end_ts",
+        "location",
+    )
+
+
+def window_sessions(
+    tables: Tables,
+    window: ReportWindow,
+    config: ReportConfig = DEFAULT_CONFIG,
+    current: DataFrame | None = None,
+) -> DataFrame:
+    """Current entries of a window that any hours come from, with code and client.
+
+    Their code has a role or is a client-less supervision meeting. Both the base rows and the
+    meetings are found in this one table; ``known_client`` is null for entries without a client.
+    """
     if current is None:
         entries = current_in_window(tables.billing_entries, window, _ENTRY_COLUMNS)
     else:
         entries = current.where(window.contains("end_ts")).select(*_ENTRY_COLUMNS)
-    codes = (
-        service_code_roles(tables.service_codes, config)
-        .where(F.col("role").isNotNull())
-        .select("service_code_id", "service_code", "role")
-    )
-    clients = tables.client_roster.select("client_id", "client_name", "office")
+    codes = service_code_roles(tables.service_codes, config).where(F.col("role").isNotNull() | F.col("is_bacb"))
+    clients = tables.client_roster.select("client_id", "client_name", "office", F.lit(True).alias("known_client"))
     return (
         entries.join(codes, "service_code_id")
-        .join(clients, "client_id")
-        .select(
-            "entry_id",
-            "client_id",
-            "client_name",
-            "office",
-            "provider_id",
-            "service_code_id",
-            "service_code",
-            "role",
-            "start_ts",
-            "end_ts",
-            F.coalesce(F.col("location"), F.lit(config.unknown_location)).alias("location"),
-        )
+        .join(clients, "client_id", "left")
+        .withColumn("location", F.coalesce(F.col("location"), F.lit(config.unknown_location)))
     )
 
 
+def base_rows_of(found: DataFrame) -> DataFrame:
+    """The direct and supervision rows of known clients among :func:`window_sessions`."""
+    return found.where(F.col("role").isNotNull() & F.col("known_client").isNotNull())
+
+
+def bacb_rows_of(found: DataFrame) -> DataFrame:
+    """The client-less supervision meetings with a provider among :func:`window_sessions`."""
+    return found.where(F.col("is_bacb") & F.col("provider_id").isNotNull())
+
+
 def bacb_rows(
     tables: Tables,
     window: ReportWindow,

@@ -10,11 +10,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from hourglass.config import DEFAULT_CONFIG, ReportConfig
-from hourglass.operators.extract import bacb_rows, window_base_rows
+from hourglass.operators.extract import bacb_rows, bacb_rows_of, base_rows_of, window_sessions
 from hourglass.operators.ledger import LedgerBuild, build_ledger
 from hourglass.operators.report import bacb_supervision_hours, compliance_report, daily_report_rows
 from hourglass.operators.summary import SummaryBuild, build_summary
-from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow, window_filter
 from hourglass.plans.materialize import materialize
 
@@ -65,21 +64,19 @@ def build_run(
     the current versions are derived from the raw extract. ``base`` may pass stored
     base rows of a window that covers this one, for several runs to share. With
     ``materialized`` every table that several later stages read is computed once
-    into the shared checkpoint folder: the window's base rows, the overlap hours,
+    into the shared checkpoint folder: the window's sessions, the overlap hours,
     the ledger and its rows left after both dedups.
     """
     store = materialize if materialized else lambda df: df
-    if materialized and current is None:
-        # Both the base rows and the BACB rows come from the window's current entries;
-        # computing them once scans the billing history once.
-        current = materialize(current_in_window(tables.billing_entries, window, WINDOW_ENTRY_COLUMNS))
     if base is None:
-        base = store(window_base_rows(tables, window, config, current))
+        # One stored table gives both the base rows and the BACB rows.
+        found = store(window_sessions(tables, window, config, current).drop("service_code_id", "service_code", "updated_at"))
+        base, meetings = base_rows_of(found), bacb_rows_of(found)
     else:
-        base = window_filter(base, window)
+        base, meetings = window_filter(base, window), bacb_rows(tables, window, config, current)
     ledger = build_ledger(base, tables.contacts, tables.employees, config, store)
     ledger = replace(ledger, ledger=store(ledger.ledger))
-    bacb = bacb_supervision_hours(bacb_rows(tables, window, config, current))
+    bacb = bacb_supervision_hours(meetings)
     return ReportRun(window, ledger, bacb, config, store)
 
 

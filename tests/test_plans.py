@@ -120,3 +120,8 @@ def test_then_and_now_are_told_apart_in_one_shuffle(spark):
     assert shuffles(both) == 1
     for flag, rows in (("current_then", versions.where(known)), ("current_now", versions)):
         assert sorted(both.where(flag).select(*columns).collect()) == sorted(current_in_window(rows, window, columns).collect())
+
+
+def test_sessions_and_meetings_of_a_run_share_one_stored_table(spark):
+    run = build_run(no_tables(spark), ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)))
+    assert set(run.ledger.base.inputFiles()) == set(run.bacb.inputFiles())
