@@ -27,17 +27,23 @@ def session_report_trace(
     """
     codes = service_code_roles(service_codes, config).select("service_code_id", "is_bacb", "role", F.lit(True).alias("_code"))
     clients = client_roster.select("client_id", "office", F.lit(True).alias("_client"))
-    allowed = eligible.where(F.col("provider_id").isNotNull()).select("provider_id", F.lit(True).alias("_eligible"))
+    allowed = eligible.select("provider_id", F.lit(True).alias("_eligible"))
     supervisors = contacts.join(
         summary.supervisor_names, (F.col("first_name") == F.col("_sfirst")) & (F.col("last_name") == F.col("_slast")), "left_semi"
     ).select(F.col("contact_id").alias("provider_id"), F.lit(True).alias("_supervisor"))
-    reported = summary.rollup.select("provider_id", "office", F.lit(True).alias("_reported")).distinct()
+    reported = summary.rollup.select("provider_id", F.col("office").alias("_reported"))
+    # All that is known of a provider meets the sessions in one join; a provider works for few offices.
+    providers = (
+        allowed.unionByName(supervisors, allowMissingColumns=True)
+        .unionByName(reported, allowMissingColumns=True)
+        .where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id")
+        .agg(F.max("_eligible").alias("_eligible"), F.max("_supervisor").alias("_supervisor"), F.collect_set("_reported").alias("_offices"))
+    )
     joined = (
         entries.join(codes, "service_code_id", "left")
         .join(clients, "client_id", "left")
-        .join(allowed, "provider_id", "left")
-        .join(supervisors, "provider_id", "left")
-        .join(reported, ["provider_id", "office"], "left")
+        .join(providers, "provider_id", "left")
     )
     outcome = (
         F.when(F.col("_code").isNull(), "unknown_code")
@@ -49,7 +55,7 @@ def session_report_trace(
         .when(F.col("_eligible").isNull(), "ineligible_provider")
         .when(F.col("office").isNull(), "no_office")
         .when(F.col("_supervisor"), "supervisor_name")
-        .when(F.col("_reported").isNull(), "no_hours")
-        .otherwise("reported")
+        .when(F.array_contains("_offices", F.col("office")), "reported")
+        .otherwise("no_hours")
     )
     return joined.select("entry_id", "provider_id", "client_id", minutes_between("start_ts", "end_ts").alias("minutes"), outcome.alias("outcome"))

@@ -125,3 +125,11 @@ def test_then_and_now_are_told_apart_in_one_shuffle(spark):
 def test_sessions_and_meetings_of_a_run_share_one_stored_table(spark):
     run = build_run(no_tables(spark), ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)))
     assert set(run.ledger.base.inputFiles()) == set(run.bacb.inputFiles())
+
+
+def test_sessions_meet_their_provider_once(spark):
+    t, window = no_tables(spark), ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5))
+    run = build_run(t, window)
+    traced = session_report_trace(t.billing_entries, t.service_codes, t.client_roster, t.contacts, run.ledger.eligible, run.summary)
+    # Two joins find the eligible providers; sessions meet their code, their client and their provider.
+    assert traced._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") <= 5
