@@ -14,6 +14,7 @@ from hourglass.operators.extract import bacb_rows, bacb_rows_of, base_rows_of, w
 from hourglass.operators.ledger import LedgerBuild, build_ledger
 from hourglass.operators.report import bacb_supervision_hours, compliance_report, daily_report_rows
 from hourglass.operators.summary import SummaryBuild, build_summary
+from hourglass.operators.versions import current_in_window
 from hourglass.operators.windows import ReportWindow, window_filter
 from hourglass.plans.materialize import materialize
 
@@ -69,6 +70,8 @@ def build_run(
     """
     store = materialize if materialized else lambda df: df
     if base is None:
+        if current is None:
+            current = current_in_window(tables.billing_entries, window, WINDOW_ENTRY_COLUMNS)
         # One stored table gives both the base rows and the BACB rows.
         found = store(window_sessions(tables, window, config, current).drop("service_code_id", "service_code", "updated_at"))
         base, meetings = base_rows_of(found), bacb_rows_of(found)
