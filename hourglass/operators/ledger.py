@@ -54,6 +54,12 @@ PAIR_COLUMNS = [
 ]
 
 
+def staff_of(base: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The contacts who billed any of the base rows."""
+    billed = base.select(F.col("provider_id").alias("contact_id")).distinct()
+    return contacts.select("contact_id", "first_name", "last_name").join(billed, "contact_id", "left_semi")
+
+
 def direct_rows(base: DataFrame) -> DataFrame:
     return base.where(F.col("role") == "direct")
 
@@ -111,9 +117,13 @@ def overlap_pairs(base: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
 
 
 def overlap_hours_by_pair(pairs: DataFrame) -> DataFrame:
-    """Positive overlap summed per client, direct provider, supervisor and both locations, rounded to hundredths."""
+    """Positive overlap summed per client, direct provider, supervisor and both locations, rounded to hundredths.
+
+    Pairs are dealt by client and direct provider, so that rows which repeat the same names lie together.
+    """
     return (
         pairs.where(F.col("overlap_minutes") > 0)
+        .repartition("client_id", "direct_provider_id")
         .groupBy(
             "client_id",
             "client_name",
@@ -191,9 +201,13 @@ def direct_hours_totals(base: DataFrame, eligible: DataFrame) -> DataFrame:
 
 
 def supervision_hours_totals(base: DataFrame) -> DataFrame:
-    """Unrounded supervision minutes and hours per client, supervisor and location; no dedup."""
+    """Unrounded supervision minutes and hours per client, supervisor and location; no dedup.
+
+    The rows are dealt as the overlap hours will be that are subtracted from these totals.
+    """
     return (
         supervision_rows(base)
+        .repartition("client_id", "provider_id", "location")
         .groupBy(
             "client_id", "client_name", "office", F.col("provider_id").alias("supervisor_id"), "location"
         )
@@ -370,16 +384,23 @@ def build_ledger(
     contacts: DataFrame,
     employees: DataFrame,
     config: ReportConfig = DEFAULT_CONFIG,
-    store: Callable[[DataFrame], DataFrame] = lambda df: df,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LedgerBuild:
     """All stages from a window's base rows to its ledger.
 
     All three row kinds need the overlap hours. ``store`` may compute them once for all
     (see :func:`hourglass.plans.materialize.materialize`); by default each joins the sessions anew.
+    The window's staff and the eligible providers are stored too. They are few among all
+    contacts, and as Spark knows a stored table's size, it need not shuffle the hours to join them.
     """
     pairs = overlap_pairs(base, config)
-    overlap = store(overlap_hours_by_pair(pairs))
+    overlap = overlap_hours_by_pair(pairs)
+    if store is not None:
+        overlap = store(overlap.sortWithinPartitions("client_id", "direct_provider_id"))
+        contacts = store(staff_of(base, contacts))
     eligible = eligible_direct_providers(base, contacts, employees, config)
+    if store is not None:
+        eligible = store(eligible)
     d_tot = direct_hours_totals(base, eligible)
     s_tot = supervision_hours_totals(base)
     d_only = direct_only_hours(d_tot, overlap)

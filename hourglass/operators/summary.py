@@ -89,9 +89,12 @@ def supervisor_names(rows: DataFrame) -> DataFrame:
     )
 
 
-def supervisor_name_exclusion(rows: DataFrame) -> DataFrame:
-    """Rows whose provider's exact name is not any supervisor's name; null name parts are always kept."""
-    names = supervisor_names(rows)
+def supervisor_name_exclusion(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Rows whose provider's exact name is not any supervisor's name; null name parts are always kept.
+
+    ``names`` may pass the stored :func:`supervisor_names` of the rows.
+    """
+    names = supervisor_names(rows) if names is None else names
     return rows.join(
         names,
         (rows["provider_first"] == names["_sfirst"]) & (rows["provider_last"] == names["_slast"]),
@@ -233,14 +236,15 @@ def build_summary(
     """Ledger to summary rows ``(clinic, provider_id, provider_name, direct_hours, supervision_hours)``.
 
     A ledger without ``row_type`` takes the plain rollup instead of the
-    collapse-and-rollup path. Several steps read the rows left after both dedups;
-    ``store`` may compute these once for all.
+    collapse-and-rollup path. Several steps read the rows left after both dedups and the
+    supervisors' names; ``store`` may compute these once for all. The names are few, and with
+    their size known Spark need not shuffle the rows to compare them.
     """
     has_kind = "row_type" in ledger.columns
     exact = ledger_exact_dedup(ledger).drop("copies")
     keyed = store(ledger_keyed_dedup(exact))
-    names_of_supervisors = supervisor_names(keyed)
-    kept = supervisor_name_exclusion(keyed)
+    names_of_supervisors = store(supervisor_names(keyed))
+    kept = supervisor_name_exclusion(keyed, names_of_supervisors)
     if has_kind:
         collapsed = overlap_collapse(kept)
         rollup = provider_office_rollup(collapsed, kept)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hourglass.config import DEFAULT_CONFIG
 from hourglass.operators.analytics import approx_distinct_clients
 from hourglass.operators.intervals import _in_buckets
-from hourglass.operators.ledger import direct_hours_totals
+from hourglass.operators.ledger import build_ledger, direct_hours_totals
 from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.trace import session_report_trace
@@ -16,6 +16,7 @@ from hourglass.operators.windows import ReportWindow
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import build_run
 from hourglass.plans.history import month_over_month_provider_change, month_to_date_runs
+from hourglass.plans.materialize import materialize
 from hourglass.schemas import BILLING_ENTRIES, INPUTS, LEDGER
 from hourglass.sources.tables import Tables
 from hourglass.streaming.state import CurrentStateTable
@@ -53,6 +54,25 @@ def test_overlap_hours_and_deduplicated_rows_are_computed_once(spark):
     assert shuffles(run.ledger.overlap) == shuffles(run.summary.keyed) == 0
 
 
+def test_names_are_looked_up_among_the_few_who_billed(spark):
+    session = (1, 5, "Jo", "North", 7, dt.datetime(2026, 10, 2, 9), dt.datetime(2026, 10, 2, 10), "Home", "direct")
+    columns = "entry_id long, client_id long, client_name string, office string, provider_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, location string, role string"
+    contacts = spark.range(50_000).selectExpr("id AS contact_id", "concat('A', id) AS first_name", "concat('B', id) AS last_name")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        ledger = build_ledger(spark.createDataFrame([session], columns), contacts, spark.createDataFrame([], INPUTS["employees"]), store=materialize).ledger
+        assert "hashpartitioning(_pid" not in plan(ledger) and "hashpartitioning(_sid" not in plan(ledger)
+        assert [(r.provider_first, r.direct_hours) for r in ledger.collect()] == [("A7", 1)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_supervisors_are_excluded_where_the_rows_lie(spark):
+    run = build_run(no_tables(spark), ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5)))
+    assert shuffles(run.summary.kept) == 0
+
+
 def no_tables(spark):
     return Tables(*(spark.createDataFrame([], INPUTS[t]) for t in ("billing_entries", "service_codes", "client_roster", "contacts", "employees")))
 
