@@ -64,6 +64,17 @@ def _narrow_outside(billing: DataFrame, window: ReportWindow, columns: list[str]
     return in_window.unionByName(others, allowMissingColumns=True)
 
 
+def blank_outside(billing: DataFrame, window: ReportWindow, columns: list[str]) -> DataFrame:
+    """All versions, with ``columns`` filled only if they end in ``window``.
+
+    Entry and update time always stay: they tell whether a later version took an entry out of
+    the window. Current versions of the result that lie in the window equal those of ``billing``.
+    """
+    inside = window.contains("end_ts")
+    filled = {c: F.when(inside & F.lit(c in columns), F.col(c)) for c in BILLING_COLUMNS if c not in ("entry_id", "updated_at")}
+    return billing.select(*BILLING_COLUMNS).withColumns(filled)
+
+
 def current_then_and_now(billing: DataFrame, window: ReportWindow, known: Column, columns: list[str]) -> DataFrame:
     """Versions in ``window`` that were current when only ``known`` ones were recorded (``current_then``), are so now (``current_now``), or both.
 

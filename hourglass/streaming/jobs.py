@@ -12,8 +12,9 @@ from hourglass.config import DEFAULT_CONFIG, ReportConfig
 from hourglass.functions.timecalc import decimal_hours, minutes_between
 from hourglass.operators.extract import service_code_roles
 from hourglass.operators.quality import run_cutoff, validate_entries
+from hourglass.operators.versions import blank_outside
 from hourglass.operators.windows import ReportWindow
-from hourglass.plans.daily import closed_month_report
+from hourglass.plans.daily import WINDOW_ENTRY_COLUMNS, closed_month_report
 from hourglass.sources.snapshots import read_dated, write_dated
 from hourglass.sources.tables import Tables
 from hourglass.streaming.state import (
@@ -53,19 +54,21 @@ def stream_month_report(
 
     Each batch is merged into the current state, the month is recomputed from
     that state and republished under its last day; no watermark drops late
-    rows, so corrections after month end are reflected.
+    rows, so corrections after month end are reflected. The state and the progress
+    belong to this month, as entries of other months are kept without their details.
     """
-    state = CurrentStateTable(spark, f"{out_root}/current")
     window = ReportWindow.calendar_month(month)
+    own = f"{out_root}/month_{window.start:%Y_%m}"
+    state = CurrentStateTable(spark, own)
     last_day = date.fromordinal(window.end.toordinal() - 1)
     reports = f"{out_root}/month_report"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch, batch_id)
+        state.upsert(blank_outside(batch, window, WINDOW_ENTRY_COLUMNS), batch_id)
         report = closed_month_report(tables, month, config, current=state.read())
         write_dated(report, reports, last_day)
 
-    run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{out_root}/_checkpoint_month")
+    run_to_completion(billing_stream(spark, source_dir, file_glob, max_files), handle, f"{own}/_checkpoint")
     return read_dated(spark, reports, last_day)
 
 

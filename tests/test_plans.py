@@ -11,7 +11,7 @@ from hourglass.operators.ledger import build_ledger, direct_hours_totals
 from hourglass.operators.names import similar_texts
 from hourglass.operators.summary import ledger_exact_dedup, ledger_keyed_dedup
 from hourglass.operators.trace import session_report_trace
-from hourglass.operators.versions import current_in_window, current_then_and_now
+from hourglass.operators.versions import blank_outside, current_in_window, current_then_and_now
 from hourglass.operators.windows import ReportWindow
 from hourglass.plans.audit import stage_audit_metrics
 from hourglass.plans.daily import build_run
@@ -73,6 +73,17 @@ def test_supervisors_are_excluded_where_the_rows_lie(spark):
     assert shuffles(run.summary.kept) == 0
 
 
+def test_entries_of_other_months_keep_only_their_times(spark):
+    window = ReportWindow(dt.date(2026, 10, 1), dt.date(2026, 10, 5))
+    versions = billing(spark, (1, 2, 1), (1, 9, 2), (2, 9, 1), (2, 3, 2), (3, 2, 1), (3, None, 2), (4, 4, 5)).withColumn("location", F.lit("Home"))
+    blanked = blank_outside(versions, window, ["location", "end_ts"])
+    assert blanked.dtypes == versions.dtypes
+    assert {(r.entry_id, r.updated_at.day) for r in blanked.where("location IS NULL AND end_ts IS NULL").collect()} == {(1, 2), (2, 1), (3, 2)}
+    assert sorted(current_in_window(blanked, window, ["entry_id", "end_ts", "location", "updated_at"]).collect()) == sorted(
+        current_in_window(versions, window, ["entry_id", "end_ts", "location", "updated_at"]).collect()
+    )
+
+
 def no_tables(spark):
     return Tables(*(spark.createDataFrame([], INPUTS[t]) for t in ("billing_entries", "service_codes", "client_roster", "contacts", "employees")))
 
