@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,25 +57,26 @@ def report_history_backfill(
     """The daily report for every run date in ``[first, last]``, as if each day's run had happened.
 
     All runs use the entries current now, which they share with the base rows; each run's
-    report is materialized before the next starts, so the plan does not grow
-    with the number of dates. With an output ``layout`` each run date's
-    outputs are written as the daily job writes them, and the report history
-    then marks the greatest run date current.
+    report is materialized, so the plan does not grow with the number of dates. With an
+    output ``layout`` each run date's outputs are written as the daily job writes them, and
+    the report history then marks the greatest run date current. Up to two dates are written
+    while the next one's ledger is built, as many of these steps are too small to use all cores.
     """
     dates = _dates(first, last)
     spark = tables.billing_entries.sparkSession
     runs = [d for d in dates if d.day != 1]
     if not runs:
         return spark.createDataFrame([], DAILY_REPORT)
-    out = None
-    for d, run in month_to_date_runs(tables, runs, config):
-        if layout is not None:
-            write_ledger_snapshots(run, layout, d)
-            rows = publish_report(run, layout, d, config)
-        else:
-            rows = materialize(daily_report_rows(run.report, d, config))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+
+    def finished(d: date, run: ReportRun) -> DataFrame:
+        if layout is None:
+            return materialize(daily_report_rows(run.report, d, config))
+        write_ledger_snapshots(run, layout, d)
+        return publish_report(run, layout, d, config)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        reports = [pool.submit(finished, d, run) for d, run in month_to_date_runs(tables, runs, config)]
+    return reduce(DataFrame.unionByName, [report.result() for report in reports])
 
 
 def late_entry_impact(tables: Tables, as_of: date, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -116,7 +116,8 @@ def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clini
     value cannot hold) still get separate outputs; the rows keep ``clinic``
     and ``clinic_key``. The run date's folder is replaced whole, so clinics
     that no longer have rows lose their outputs. Each clinic is written by one
-    task, sorted by rank.
+    task, sorted by rank. The clinics are spread over all cores however few rows they have,
+    since most of the time goes into opening files.
     """
     rows = (
         daily.where(F.col("clinic").isNotNull())
@@ -125,7 +126,7 @@ def write_clinic_split(daily: DataFrame, root: str, run_date: date, key_of_clini
         .withColumn("output", F.concat_ws("-", F.col("clinic_key"), F.substring(F.sha2(F.col("clinic"), 256), 1, 12)))
     )
     (
-        rows.repartition("output")
+        rows.repartition(daily.sparkSession.sparkContext.defaultParallelism, "output")
         .sortWithinPartitions("output", "rank_in_clinic")
         .write.partitionBy("output")
         .parquet(next_version(daily.sparkSession, _date_folder(root, run_date)))

@@ -99,6 +99,13 @@ def test_clinic_split_replaces_stale_clinics_and_keeps_rank_order(spark, data_di
     assert ranks == sorted(ranks) == list(range(1, len(ranks) + 1))
 
 
+def test_clinics_are_written_by_several_tasks(spark, scratch):
+    daily = spark.range(40).selectExpr("DATE'2026-10-02' AS run_date", "concat('Clinic ', id) AS clinic", "1 AS rank_in_clinic")
+    write_clinic_split(daily, scratch, dt.date(2026, 10, 2), daily.selectExpr("clinic", "clinic AS clinic_key"))
+    files = spark.read.parquet(scratch).inputFiles()
+    assert len(files) == 40 and len({f.rsplit("/part-", 1)[1][:5] for f in files}) > 1
+
+
 def test_current_state_merge_is_idempotent(spark, data_dir, scratch):
     from hourglass import jobs
     from hourglass.operators.versions import current_versions
